@@ -91,3 +91,20 @@ def count_flags(df: DataFrame, flags: Sequence[str], total: str = "total") -> Da
 def bool_or_flags(df: DataFrame, key: str, flags: Sequence[str]) -> DataFrame:
     """Collapse tagged rows to one row per key, each flag true if any row sets it."""
     return df.groupBy(key).agg(*[F.coalesce(F.bool_or(F.col(f)), F.lit(False)).alias(f) for f in flags])
+
+
+def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column],
+                  payload: dict[str, Column], pick: str = "min") -> DataFrame:
+    """Top-1 row per key as a plain aggregate: ``min`` (or ``max``) of a struct.
+
+    The struct holds the ordering keys first and the wanted values after them,
+    so the aggregate keeps exactly the first row under that order (remaining
+    fields break ties).  Unlike a window, this combines map-side: a key that
+    holds a third of all rows still ships one row per task to the reducer.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    names = list(payload)
+    wrapped = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(order)],
+                       *[payload[n].alias(n) for n in names])
+    agg = F.min(wrapped) if pick == "min" else F.max(wrapped)
+    return df.groupBy(*keys).agg(agg.alias("_top")).select(*keys, *[F.col("_top")[n].alias(n) for n in names])
