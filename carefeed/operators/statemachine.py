@@ -42,7 +42,9 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
     s = state.select(*STATE_COLUMNS, F.lit(True).alias("_in_s"))
     n = snapshot.select(F.col("person_id").alias("_n_pid"), F.col("legacy_id").alias("_n_legacy"),
                         F.col("json_payload").alias("_n_payload"), F.col("current_hash").alias("_n_hash"))
-    j = s.join(n, s["person_id"] == n["_n_pid"], "full_outer")
+    # The join is written once to the shared checkpoint folder: both the kept
+    # and the inserted rows read it, and numbering new rows needs fixed input.
+    j = s.join(n, s["person_id"] == n["_n_pid"], "full_outer").checkpoint(eager=True)
     in_s, in_n = F.col("_in_s").isNotNull(), F.col("_n_pid").isNotNull()
     changed = in_s & in_n & (F.col("current_hash").isNull()
                              | (F.lower(F.col("current_hash")) != F.lower(F.col("_n_hash"))))

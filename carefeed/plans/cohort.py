@@ -386,3 +386,32 @@ WITH a AS (
 SELECT person_id, min(t) AS first_activity, max(t) AS last_activity, count(*) AS activities
 FROM a WHERE person_id IS NOT NULL AND t > TIMESTAMP '1900-01-01 00:00:00' GROUP BY person_id
 """
+
+
+# ---------------------------------------------------------- provenance cohort
+def provenance_frame(sources: dict[str, DataFrame], exclude_keys=("-1",)) -> DataFrame:
+    """One row per person across tagged sources.
+
+    Each source frame has ``person_id`` and optionally ``activity_at`` and
+    ``legacy_id``.  The result has a ``has_<source>`` flag per source, the first
+    and last activity, and the greatest legacy id.  Placeholder keys are
+    excluded.  All sources are unioned and collapsed in one aggregation, which
+    combines map-side, so a person with most of the rows costs one row per task.
+    """
+    names = list(sources)
+    parts = None
+    for name, df in sources.items():
+        cols = df.columns
+        part = df.select(
+            F.col("person_id").cast("string").alias("person_id"),
+            (F.col("activity_at") if "activity_at" in cols else F.lit(None).cast("timestamp_ntz")).alias("activity_at"),
+            (F.col("legacy_id").cast("string") if "legacy_id" in cols else F.lit(None).cast("string")).alias("legacy_id"),
+            *[F.lit(n == name).alias(f"has_{n}") for n in names],
+        )
+        parts = part if parts is None else parts.unionByName(part)
+    parts = parts.filter(F.col("person_id").isNotNull() & ~F.col("person_id").isin(*exclude_keys))
+    return parts.groupBy("person_id").agg(
+        *[F.bool_or(F.col(f"has_{n}")).alias(f"has_{n}") for n in names],
+        F.min("activity_at").alias("first_activity"), F.max("activity_at").alias("last_activity"),
+        F.max("legacy_id").alias("legacy_id"),
+    )

@@ -167,3 +167,7 @@ def semantic_fingerprint(spark: SparkSession, base_dir: str, run_date=DEFAULT_RU
     w = reporting_window(run_date)
     people = spec_cohort_frame(t, w).select("person_id")
     return semantic_projection(t, people, w).select("person_id", fingerprint("semantic_payload").alias("semantic_hash"))
+
+
+# Reference SQL (DuckDB) for the stored-document fingerprint.
+DOCUMENT_FINGERPRINT_SQL = "SELECT id, person_id, sha256(json_payload) AS payload_hash FROM api_data_staging"

@@ -181,4 +181,3 @@ SELECT CAST(row_number() OVER (ORDER BY length(json_payload) DESC, id DESC) AS I
 FROM api_data_staging ORDER BY rank LIMIT 10
 """
 
-DOCUMENT_FINGERPRINT_SQL = "SELECT id, person_id, sha256(json_payload) AS payload_hash FROM api_data_staging"

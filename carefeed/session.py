@@ -2,47 +2,78 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import zipfile
+
 from pyspark.sql import SparkSession
 
 # Settings every feed job expects.  They only fill gaps: a value the cluster
-# already set wins.
+# already set wins, except the session time zone, which must be UTC because
+# the extracts carry zone-less wall-clock times.
 FEED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Delivery posts from executors; a speculative copy would post twice.
-    "spark.speculation": "false",
 }
 
+_PREPARED: set[int] = set()
 
-def apply_feed_conf(spark: SparkSession) -> SparkSession:
-    """Set the feed's runtime SQL settings where the session leaves them unset."""
-    for key, value in FEED_CONF.items():
-        if key == "spark.speculation":
-            continue
-        try:
-            current = spark.conf.get(key, None)
-        except Exception:
-            current = None
-        if current is None or key == "spark.sql.session.timeZone":
-            spark.conf.set(key, value)
-    return spark
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Jobs cut lineage only into this folder, which the cluster must put on shared
-    storage.  It raises when the folder is not configured instead of guessing a
-    machine-local path.
+    Jobs cut lineage only into this folder, which a cluster must put on shared
+    storage.  Only a local session (a single machine) without the setting gets
+    a fresh folder of its own; on a cluster a missing setting is an error.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if path:
         return path
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    conf = sc.getConf().get("spark.checkpoint.dir", None)
     if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir() or conf
+        sc.setCheckpointDir(conf)
+        return sc.getCheckpointDir() or conf
+    if _is_local(spark):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="carefeed-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir is not set; configure a shared checkpoint folder")
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """On a local session, make this package importable by Python workers.
+
+    A cluster installs the package on its executors; a local session started
+    from another folder would otherwise leave workers unable to import it.
+    """
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="carefeed-pkg-"), "carefeed.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(archive)
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply the feed's settings once per session."""
+    key = id(spark.sparkContext._jsc)
+    if key in _PREPARED:
+        return spark
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for k, v in FEED_CONF.items():
+        if spark.conf.get(k, None) is None:
+            spark.conf.set(k, v)
+    checkpoint_dir(spark)
+    if _is_local(spark):
+        _ship_package(spark)
+    _PREPARED.add(key)
+    return spark

@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from carefeed.session import prepare
 from carefeed.sources.schemas import CORE_TABLES, OPTIONAL_TABLES, SCHEMAS
 
 
@@ -39,6 +40,7 @@ def read_table(spark: SparkSession, base: str, name: str, optional: bool = False
     ``base`` is a folder holding ``<name>.parquet`` files, or ``catalog:<db>`` to
     read managed tables named ``<db>.<name>``.
     """
+    prepare(spark)
     schema = SCHEMAS[name]
     if base.startswith("catalog:"):
         db = base.split(":", 1)[1]
