@@ -18,7 +18,6 @@ from carefeed.operators.keys import assign_ids
 from carefeed.sources.schemas import STATE_SCHEMA
 
 STATE_COLUMNS = [f.name for f in STATE_SCHEMA.fields]
-NULL_S = F.lit(None).cast("string")
 
 
 def hashes_differ(a, b) -> Column:
@@ -62,7 +61,7 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
         pick("legacy_id", F.col("_n_legacy")).alias("legacy_id"),
         pick("previous_json_payload", F.col("json_payload")).alias("previous_json_payload"),
         pick("json_payload", F.col("_n_payload")).alias("json_payload"),
-        pick("partial_json_payload", NULL_S).alias("partial_json_payload"),
+        pick("partial_json_payload", F.lit(None).cast("string")).alias("partial_json_payload"),
         pick("current_hash", F.col("_n_hash")).alias("current_hash"),
         pick("previous_hash", F.col("current_hash")).alias("previous_hash"),
         F.when(changed | revived, F.lit("pending")).otherwise(F.col("submission_status")).alias("submission_status"),
@@ -73,10 +72,10 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
     )
     fresh = j.filter(~in_s).select(
         F.col("_n_pid").alias("person_id"), F.col("_n_legacy").alias("legacy_id"),
-        NULL_S.alias("previous_json_payload"), F.col("_n_payload").alias("json_payload"),
-        NULL_S.alias("partial_json_payload"), F.col("_n_hash").alias("current_hash"),
-        NULL_S.alias("previous_hash"), F.lit("pending").alias("submission_status"),
-        t.alias("submission_timestamp"), NULL_S.alias("api_response"),
+        F.lit(None).cast("string").alias("previous_json_payload"), F.col("_n_payload").alias("json_payload"),
+        F.lit(None).cast("string").alias("partial_json_payload"), F.col("_n_hash").alias("current_hash"),
+        F.lit(None).cast("string").alias("previous_hash"), F.lit("pending").alias("submission_status"),
+        t.alias("submission_timestamp"), F.lit(None).cast("string").alias("api_response"),
         F.lit("new").alias("row_state"), t.alias("last_updated"),
     )
     base = state.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
@@ -109,7 +108,7 @@ def reflag(state: DataFrame, now: dt.datetime) -> DataFrame:
     return state.withColumns({
         "row_state": F.when(ch, F.lit("updated")).otherwise(F.col("row_state")),
         "submission_status": F.when(ch, F.lit("pending")).otherwise(F.col("submission_status")),
-        "api_response": F.when(ch, NULL_S).otherwise(F.col("api_response")),
+        "api_response": F.when(ch, F.lit(None).cast("string")).otherwise(F.col("api_response")),
         "last_updated": F.when(ch, ts_lit(now)).otherwise(F.col("last_updated")),
     })
 
@@ -120,7 +119,7 @@ def requeue(state: DataFrame, where: Column, now: dt.datetime) -> DataFrame:
     return state.withColumns({
         "row_state": F.when(c, F.lit("new")).otherwise(F.col("row_state")),
         "submission_status": F.when(c, F.lit("pending")).otherwise(F.col("submission_status")),
-        "api_response": F.when(c, NULL_S).otherwise(F.col("api_response")),
+        "api_response": F.when(c, F.lit(None).cast("string")).otherwise(F.col("api_response")),
         "last_updated": F.when(c, ts_lit(now)).otherwise(F.col("last_updated")),
     })
 

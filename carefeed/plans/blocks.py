@@ -20,7 +20,6 @@ from carefeed.operators.aggregates import asc, code_set, desc_num, desc_time, fi
 from carefeed.operators.filters import active_on, in_window, overlaps
 from carefeed.sources.tables import read_table
 
-FALSE = F.lit(False)
 
 
 def _ids(c, n: int = 36) -> Column:
@@ -128,7 +127,7 @@ def cin_plan_items(plans: DataFrame, w: ReportingWindow, referrals: DataFrame |
     s, e = F.col("cinp_cin_plan_start_date"), F.col("cinp_cin_plan_end_date")
     q = _keep_referrals(plans.filter(overlaps(s, e, w)), "cinp_referral_id", referrals)
     item = F.struct(_ids("cinp_cin_plan_id").alias("child_in_need_plan_id"), X.iso_date(s).alias("start_date"),
-                    X.iso_date(e).alias("end_date"), FALSE.alias("purge"))
+                    X.iso_date(e).alias("end_date"), F.lit(False).alias("purge"))
     return nest(q, "cinp_referral_id", item, asc(s) + asc(e) + asc("cinp_cin_plan_id"), "child_in_need_plans") \
         .withColumnRenamed("cinp_referral_id", "referral_id")
 
@@ -142,7 +141,7 @@ def cp_plan_items(cp: DataFrame, w: ReportingWindow, referrals: DataFrame | None
     s, e = F.col("cppl_cp_plan_start_date"), F.col("cppl_cp_plan_end_date")
     q = _keep_referrals(cp.filter(overlaps(s, e, w)), "cppl_referral_id", referrals)
     item = F.struct(_ids("cppl_cp_plan_id").alias("child_protection_plan_id"), X.iso_date(s).alias("start_date"),
-                    X.iso_date(e).alias("end_date"), FALSE.alias("purge"))
+                    X.iso_date(e).alias("end_date"), F.lit(False).alias("purge"))
     return nest(q, "cppl_referral_id", item, asc(s) + asc(e) + asc("cppl_cp_plan_id"), "child_protection_plans") \
         .withColumnRenamed("cppl_referral_id", "referral_id")
 
@@ -150,13 +149,13 @@ def cp_plan_items(cp: DataFrame, w: ReportingWindow, referrals: DataFrame | None
 def assessment_items(assessments: DataFrame, factors: DataFrame, w: ReportingWindow,
                      referrals: DataFrame | None = None) -> DataFrame:
     s, a = F.col("cina_assessment_start_date"), F.col("cina_assessment_auth_date")
-    q = assessments.filter(F.coalesce(in_window(s, w), FALSE) | F.coalesce(in_window(a, w), FALSE))
+    q = assessments.filter(F.coalesce(in_window(s, w), F.lit(False)) | F.coalesce(in_window(a, w), F.lit(False)))
     q = _keep_referrals(q, "cina_referral_id", referrals)
     f = factors.select(F.col("cinf_assessment_id").alias("_aid"), F.col("cinf_assessment_factors_json").alias("_fj"))
     q = q.join(f, q["cina_assessment_id"] == f["_aid"], "left")
     item = F.struct(_ids("cina_assessment_id").alias("child_and_family_assessment_id"),
                     X.iso_date(s).alias("start_date"), X.iso_date(a).alias("authorisation_date"),
-                    X.json_codes("_fj").alias("factors"), FALSE.alias("purge"))
+                    X.json_codes("_fj").alias("factors"), F.lit(False).alias("purge"))
     return nest(q, "cina_referral_id", item, asc(s) + asc(a) + asc("cina_assessment_id"),
                 "child_and_family_assessments").withColumnRenamed("cina_referral_id", "referral_id")
 
@@ -176,10 +175,10 @@ def enquiry_items(s47: DataFrame, conferences: DataFrame, w: ReportingWindow,
     q = _keep_referrals(s47, "s47e_referral_id", referrals)
     q = q.join(latest, q["s47e_s47_enquiry_id"] == latest["_eid"], "left")
     s, e = F.col("s47e_s47_start_date"), F.col("s47e_s47_end_date")
-    q = q.filter(overlaps(s, e, w) | F.coalesce(in_window("_icpc", w), FALSE))
+    q = q.filter(overlaps(s, e, w) | F.coalesce(in_window("_icpc", w), F.lit(False)))
     item = F.struct(_ids("s47e_s47_enquiry_id").alias("section_47_assessment_id"), X.iso_date(s).alias("start_date"),
                     X.json_flag("s47e_s47_outcome_json").alias("icpc_required_flag"),
-                    X.iso_date("_icpc").alias("icpc_date"), X.iso_date(e).alias("end_date"), FALSE.alias("purge"))
+                    X.iso_date("_icpc").alias("icpc_date"), X.iso_date(e).alias("end_date"), F.lit(False).alias("purge"))
     return nest(q, "s47e_referral_id", item, asc(s) + asc(e) + asc("s47e_s47_enquiry_id"),
                 "section_47_assessments").withColumnRenamed("s47e_referral_id", "referral_id")
 
@@ -201,7 +200,7 @@ def placement_items(placements: DataFrame, cla: DataFrame, w: ReportingWindow,
         X.iso_date(X.valid_end(s, e)).alias("end_date"),
         X.compact_code("clae_cla_episode_ceased_reason", 3).alias("end_reason"),
         F.col("clap_cla_placement_change_reason").alias("change_reason"),
-        FALSE.alias("purge"),
+        F.lit(False).alias("purge"),
     )
     # Identical items collapse before nesting; the latest raw start orders them.
     d = j.groupBy(F.col("clae_referral_id").alias("referral_id"), item.alias("_item")).agg(F.max(s).alias("_start"))
@@ -253,8 +252,8 @@ def adoption_items(permanence: DataFrame, cla: DataFrame, w: ReportingWindow) ->
     """
     from carefeed.operators.joins import link_by_either
     d, m, p = F.col("perm_adm_decision_date"), F.col("perm_matched_date"), F.col("perm_placed_for_adoption_date")
-    rows = permanence.filter(F.coalesce(in_window(d, w), FALSE) | F.coalesce(in_window(m, w), FALSE)
-                             | F.coalesce(in_window(p, w), FALSE))
+    rows = permanence.filter(F.coalesce(in_window(d, w), F.lit(False)) | F.coalesce(in_window(m, w), F.lit(False))
+                             | F.coalesce(in_window(p, w), F.lit(False)))
     linked = link_by_either(rows, "perm_person_id", "perm_cla_id", cla, "clae_cla_id", "clae_person_id")
     latest = F.coalesce(p, m, d)
     top = first_per_key(linked, "person_id",
@@ -262,7 +261,7 @@ def adoption_items(permanence: DataFrame, cla: DataFrame, w: ReportingWindow) ->
                         payload={"adoption": F.struct(X.iso_date(d).alias("initial_decision_date"),
                                                       X.iso_date(m).alias("matched_date"),
                                                       X.iso_date(p).alias("placed_date"),
-                                                      FALSE.alias("purge"))})
+                                                      F.lit(False).alias("purge"))})
     return top
 
 
@@ -330,9 +329,9 @@ def child_details_frame(t: dict[str, DataFrame], people: DataFrame, w: Reporting
         X.clean_code("pers_ethnicity", 4).alias("ethnicity"),
         with_default_codes("disabilities").alias("disabilities"),
         F.col("postcode").alias("postcode"),
-        F.coalesce(F.col("uasc_flag"), FALSE).alias("uasc_flag"),
+        F.coalesce(F.col("uasc_flag"), F.lit(False)).alias("uasc_flag"),
         F.col("uasc_end_date").alias("uasc_end_date"),
-        FALSE.alias("purge"),
+        F.lit(False).alias("purge"),
     )
     return p.select("person_id", F.substring("person_id", 1, 20).alias("la_child_id"),
                     X.clean_code("pers_legacy_id", 36).alias("mis_child_id"),
@@ -364,7 +363,7 @@ def episode_frame(t: dict[str, DataFrame], people: DataFrame, w: ReportingWindow
     adoption = adoption_items(t["permanence"], t["cla_episodes"], w).withColumnRenamed("person_id", "cine_person_id")
     leaver = care_leaver_items(t["care_leavers"]).select(
         F.col("person_id").alias("cine_person_id"),
-        F.struct("contact_date", "activity", "accommodation", FALSE.alias("purge")).alias("care_leavers"))
+        F.struct("contact_date", "activity", "accommodation", F.lit(False).alias("purge")).alias("care_leavers"))
     e = e.join(adoption, "cine_person_id", "left").join(leaver, "cine_person_id", "left")
     r = F.col("cine_referral_date")
     item = F.struct(
@@ -382,7 +381,7 @@ def episode_frame(t: dict[str, DataFrame], people: DataFrame, w: ReportingWindow
         F.col("adoption"),
         F.col("care_leavers"),
         F.col("care_worker_details"),
-        FALSE.alias("purge"),
+        F.lit(False).alias("purge"),
     )
     return nest(e, "cine_person_id", item, asc(r) + asc("referral_id"), "social_care_episodes") \
         .withColumnRenamed("cine_person_id", "person_id")

@@ -22,8 +22,11 @@ from carefeed.sources.tables import read_table
 
 COHORT_GROUPS = ("active_referral", "awaiting_assessment", "cin_plan", "looked_after", "care_leaver")
 
-INTERVAL_26Y = F.expr("INTERVAL '26' YEAR")
-INTERVAL_16Y = F.expr("INTERVAL '16' YEAR")
+
+
+def years(n: int):
+    """A calendar-year interval literal (month arithmetic: 29 February clamps to 28)."""
+    return F.expr(f"INTERVAL '{int(n)}' YEAR")
 
 
 # ---------------------------------------------------------------- window rows
@@ -95,7 +98,7 @@ def care_leaver_members(person: DataFrame, leavers: DataFrame, episodes: DataFra
                         w: ReportingWindow) -> DataFrame:
     """Aged 16 to 25 in the window, a contact in [ws, we), and an open referral by we."""
     dob = F.col("pers_dob")
-    aged = person.filter(dob.isNotNull() & ((dob + INTERVAL_16Y) < w.we) & ((dob + INTERVAL_26Y) >= w.ws))
+    aged = person.filter(dob.isNotNull() & ((dob + years(16)) < w.we) & ((dob + years(26)) >= w.ws))
     contact = F.col("clea_care_leaver_latest_contact")
     contacts = leavers.filter((contact >= w.ws) & (contact < w.we)).select(F.col("clea_person_id").alias("_p1"))
     open_refs = episodes.filter((F.col("cine_referral_date") <= w.we) & F.col("cine_close_date").isNull()) \

@@ -18,7 +18,6 @@ from carefeed.plans import blocks as B
 from carefeed.plans.cohort import eligible_people, spec_cohort_frame
 from carefeed.sources.tables import load_sources, read_table
 
-FALSE = F.lit(False)
 
 
 def fingerprint(c) -> F.Column:
@@ -33,9 +32,9 @@ def build_documents(t: dict[str, DataFrame], people: DataFrame, w: ReportingWind
     episodes = B.episode_frame(t, people, w)
     d = details.join(sdq, "person_id", "left").join(episodes, "person_id", "left")
     wellbeing = F.when(F.col("sdq_assessments").isNotNull(),
-                       F.struct(F.col("sdq_assessments"), FALSE.alias("purge")))
+                       F.struct(F.col("sdq_assessments"), F.lit(False).alias("purge")))
     doc = F.struct(
-        F.col("la_child_id"), F.col("mis_child_id"), FALSE.alias("purge"),
+        F.col("la_child_id"), F.col("mis_child_id"), F.lit(False).alias("purge"),
         F.col("child_details"), wellbeing.alias("health_and_wellbeing"),
         F.col("social_care_episodes"),
     )
@@ -76,13 +75,13 @@ def minimal_documents(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_D
         X.clean_code("pers_ethnicity", 4).alias("ethnicity"),
         with_default_codes("disabilities").alias("disabilities"),
         F.col("postcode"),
-        FALSE.alias("uasc_flag"),
+        F.lit(False).alias("uasc_flag"),
         F.lit(None).cast("string").alias("uasc_end_date"),
-        FALSE.alias("purge"),
+        F.lit(False).alias("purge"),
     )
     doc = F.struct(F.substring("person_id", 1, 36).alias("la_child_id"),
                    X.clean_code("pers_legacy_id", 36).alias("mis_child_id"),
-                   FALSE.alias("purge"), details.alias("child_details"))
+                   F.lit(False).alias("purge"), details.alias("child_details"))
     return p.select("person_id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("json_payload"))
 
 
