@@ -41,7 +41,7 @@ def any_date_in(df: DataFrame, cols: Sequence, w: ReportingWindow) -> DataFrame:
 
 
 def active_members(df: DataFrame, key: str, start: str, end: str, w: ReportingWindow,
-                   open_at: dt.date | None = None) -> DataFrame:
+                   open_at: dt.date | None = None, distinct: bool = True) -> DataFrame:
     """Distinct non-NULL keys having an interval that overlaps the window.
 
     With ``open_at`` the interval must also be open at that date.
@@ -49,7 +49,8 @@ def active_members(df: DataFrame, key: str, start: str, end: str, w: ReportingWi
     cond = overlaps(start, end, w)
     if open_at is not None:
         cond = cond & (F.col(end).isNull() | (F.col(end) >= ts_lit(open_at)))
-    return df.filter(cond & F.col(key).isNotNull()).select(F.col(key).alias("person_id")).distinct()
+    out = df.filter(cond & F.col(key).isNotNull()).select(F.col(key).alias("person_id"))
+    return out.distinct() if distinct else out
 
 
 def ever_coded(df: DataFrame, key: str, code: str) -> DataFrame:

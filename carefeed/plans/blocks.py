@@ -347,7 +347,9 @@ def episode_frame(t: dict[str, DataFrame], people: DataFrame, w: ReportingWindow
     """
     eps = t["cin_episodes"].filter(overlaps("cine_referral_date", "cine_close_date", w))
     pid = people.select(F.col("person_id").alias("cine_person_id"))
-    eps = eps.join(pid, "cine_person_id", "left_semi")
+    # The window's episodes of these people feed every referral section; they
+    # are written once so each section's semi-join reads a fixed key set.
+    eps = eps.join(pid, "cine_person_id", "left_semi").checkpoint(eager=True)
     refs = eps.select(F.col("cine_referral_id").alias("referral_id"))
     blocks = [
         assessment_items(t["cin_assessments"], t["assessment_factors"], w, refs),

@@ -64,38 +64,40 @@ def eligible_people(person: DataFrame, w: ReportingWindow, under: int = 26) -> D
     return person.filter(born | unborn).select(F.col("pers_person_id").alias("person_id")).distinct()
 
 
-def active_referral_members(episodes: DataFrame, w: ReportingWindow) -> DataFrame:
-    return active_members(episodes, "cine_person_id", "cine_referral_date", "cine_close_date", w)
+def active_referral_members(episodes: DataFrame, w: ReportingWindow, distinct: bool = True) -> DataFrame:
+    return active_members(episodes, "cine_person_id", "cine_referral_date", "cine_close_date", w, distinct=distinct)
 
 
-def awaiting_assessment_members(episodes: DataFrame, assessments: DataFrame) -> DataFrame:
+def awaiting_assessment_members(episodes: DataFrame, assessments: DataFrame, distinct: bool = True) -> DataFrame:
     """Open referrals with no started assessment; ignores the window."""
     started = assessments.filter(F.col("cina_assessment_start_date").isNotNull()) \
         .select(F.col("cina_referral_id").alias("_rid"))
     open_eps = episodes.filter(F.col("cine_close_date").isNull() & F.col("cine_person_id").isNotNull())
-    return (open_eps.join(started, open_eps["cine_referral_id"] == started["_rid"], "left_anti")
-            .select(F.col("cine_person_id").alias("person_id")).distinct())
+    out = open_eps.join(started, open_eps["cine_referral_id"] == started["_rid"], "left_anti") \
+        .select(F.col("cine_person_id").alias("person_id"))
+    return out.distinct() if distinct else out
 
 
-def cin_plan_members(plans: DataFrame, w: ReportingWindow) -> DataFrame:
-    return active_members(plans, "cinp_person_id", "cinp_cin_plan_start_date", "cinp_cin_plan_end_date", w)
+def cin_plan_members(plans: DataFrame, w: ReportingWindow, distinct: bool = True) -> DataFrame:
+    return active_members(plans, "cinp_person_id", "cinp_cin_plan_start_date", "cinp_cin_plan_end_date", w,
+                          distinct=distinct)
 
 
 def looked_after_members(cla: DataFrame, episodes: DataFrame, placements: DataFrame,
-                         w: ReportingWindow) -> DataFrame:
+                         w: ReportingWindow, distinct: bool = True) -> DataFrame:
     """Care episodes linked to an overlapping referral, or with an overlapping placement."""
     refs = referrals_overlapping(episodes, w).select(F.col("cine_referral_id").alias("_rid"))
     pl = placements.filter(overlaps("clap_cla_placement_start_date", "clap_cla_placement_end_date", w)) \
         .select(F.col("clap_cla_id").alias("_cid"))
     a = cla.join(refs, cla["clae_referral_id"] == refs["_rid"], "left_semi")
     b = cla.join(pl, cla["clae_cla_id"] == pl["_cid"], "left_semi")
-    return (a.select("clae_person_id").unionByName(b.select("clae_person_id"))
-            .filter(F.col("clae_person_id").isNotNull())
-            .select(F.col("clae_person_id").alias("person_id")).distinct())
+    out = a.select("clae_person_id").unionByName(b.select("clae_person_id")) \
+        .filter(F.col("clae_person_id").isNotNull()).select(F.col("clae_person_id").alias("person_id"))
+    return out.distinct() if distinct else out
 
 
 def care_leaver_members(person: DataFrame, leavers: DataFrame, episodes: DataFrame,
-                        w: ReportingWindow) -> DataFrame:
+                        w: ReportingWindow, distinct: bool = True) -> DataFrame:
     """Aged 16 to 25 in the window, a contact in [ws, we), and an open referral by we."""
     dob = F.col("pers_dob")
     aged = person.filter(dob.isNotNull() & ((dob + years(16)) < w.we) & ((dob + years(26)) >= w.ws))
@@ -103,9 +105,10 @@ def care_leaver_members(person: DataFrame, leavers: DataFrame, episodes: DataFra
     contacts = leavers.filter((contact >= w.ws) & (contact < w.we)).select(F.col("clea_person_id").alias("_p1"))
     open_refs = episodes.filter((F.col("cine_referral_date") <= w.we) & F.col("cine_close_date").isNull()) \
         .select(F.col("cine_person_id").alias("_p2"))
-    return (aged.join(contacts, aged["pers_person_id"] == contacts["_p1"], "left_semi")
-            .join(open_refs, aged["pers_person_id"] == open_refs["_p2"], "left_semi")
-            .select(F.col("pers_person_id").alias("person_id")).distinct())
+    out = aged.join(contacts, aged["pers_person_id"] == contacts["_p1"], "left_semi") \
+        .join(open_refs, aged["pers_person_id"] == open_refs["_p2"], "left_semi") \
+        .select(F.col("pers_person_id").alias("person_id"))
+    return out.distinct() if distinct else out
 
 
 def referral_with_cin_plan_members(episodes: DataFrame, plans: DataFrame, w: ReportingWindow) -> DataFrame:
@@ -118,12 +121,15 @@ def referral_with_cin_plan_members(episodes: DataFrame, plans: DataFrame, w: Rep
 
 def spec_cohort_frame(t: dict[str, DataFrame], w: ReportingWindow) -> DataFrame:
     """The cohort with one flag per inclusion group."""
+    # Group rows are not de-duplicated one by one: the single aggregation of
+    # the tagged union collapses them (map-side first), saving a shuffle each.
     groups = {
-        "active_referral": active_referral_members(t["cin_episodes"], w),
-        "awaiting_assessment": awaiting_assessment_members(t["cin_episodes"], t["cin_assessments"]),
-        "cin_plan": cin_plan_members(t["cin_plans"], w),
-        "looked_after": looked_after_members(t["cla_episodes"], t["cin_episodes"], t["cla_placement"], w),
-        "care_leaver": care_leaver_members(t["person"], t["care_leavers"], t["cin_episodes"], w),
+        "active_referral": active_referral_members(t["cin_episodes"], w, distinct=False),
+        "awaiting_assessment": awaiting_assessment_members(t["cin_episodes"], t["cin_assessments"], distinct=False),
+        "cin_plan": cin_plan_members(t["cin_plans"], w, distinct=False),
+        "looked_after": looked_after_members(t["cla_episodes"], t["cin_episodes"], t["cla_placement"], w,
+                                             distinct=False),
+        "care_leaver": care_leaver_members(t["person"], t["care_leavers"], t["cin_episodes"], w, distinct=False),
     }
     flags = tagged_union(groups)
     eligible = eligible_people(t["person"], w)

@@ -26,7 +26,13 @@ def fingerprint(c) -> F.Column:
 
 
 def build_documents(t: dict[str, DataFrame], people: DataFrame, w: ReportingWindow) -> DataFrame:
-    """``(person_id, legacy_id, json_payload, current_hash)`` for every person in ``people``."""
+    """``(person_id, legacy_id, json_payload, current_hash)`` for every person in ``people``.
+
+    ``people`` is written once to the checkpoint folder: every section reduces
+    its table to these people, and a fixed key set keeps the plan from
+    re-deriving the cohort in each of them.
+    """
+    people = people.select("person_id").checkpoint(eager=True)
     details = B.child_details_frame(t, people, w)
     sdq = B.sdq_items(t["sdq_scores"], w)
     episodes = B.episode_frame(t, people, w)
