@@ -224,14 +224,16 @@ def error_rows(log: DataFrame) -> DataFrame:
 
 
 def record_outcomes(log: DataFrame, now: dt.datetime) -> DataFrame:
-    """One outcome per person: from the batch whose last attempt is latest, ties to greater batch id."""
-    ok = receipt_outcomes(log, now).select("person_id", "batch_id", "batch_sent_at", "status", "receipt",
+    """One outcome per person: from the batch whose last attempt is latest, ties to greater batch id, then position."""
+    ok = receipt_outcomes(log, now).select("person_id", "batch_id", "position", "batch_sent_at", "status", "receipt",
                                            "received_at", "message")
-    bad = error_rows(log).select("person_id", "batch_id", "batch_sent_at", F.lit("error").alias("status"),
+    bad = error_rows(log).select("person_id", "batch_id", "position", "batch_sent_at", F.lit("error").alias("status"),
                                  F.lit(None).cast("string").alias("receipt"),
                                  F.lit(None).cast("timestamp_ntz").alias("received_at"), "message")
     allr = ok.unionByName(bad).filter(F.col("person_id").isNotNull())
-    return first_per_key(allr, "person_id", order=[F.col("batch_sent_at"), F.col("batch_id")],
+    # A person listed twice in one batch takes the later position, as
+    # record-by-record write-backs in position order would leave it.
+    return first_per_key(allr, "person_id", order=[F.col("batch_sent_at"), F.col("batch_id"), F.col("position")],
                          payload={c: F.col(c) for c in ("batch_id", "status", "receipt", "received_at", "message")},
                          pick="max")
 

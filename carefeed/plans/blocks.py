@@ -413,3 +413,111 @@ def child_details_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN
     w = reporting_window(run_date)
     people = spec_cohort_frame(t, w).select("person_id")
     return child_details_frame(t, people, w).select("person_id", F.to_json("child_details").alias("child_details"))
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+# Default run date 2026-09-30: ws 2024-04-01, we 2026-10-01, census 2026-03-31.
+_WS, _WE = "TIMESTAMP '2024-04-01 00:00:00'", "TIMESTAMP '2026-10-01 00:00:00'"
+
+LATEST_POSTCODE_SQL = """
+SELECT addr_person_id AS person_id, addr_address_postcode AS postcode, addr_address_start_date AS address_start
+FROM (SELECT *, row_number() OVER (PARTITION BY addr_person_id
+        ORDER BY addr_address_start_date DESC NULLS LAST, addr_address_postcode DESC NULLS LAST) AS rn
+      FROM address WHERE addr_person_id IS NOT NULL) WHERE rn = 1
+"""
+
+DISABILITY_CODES_SQL = """
+WITH c AS (
+  SELECT disa_person_id AS pid, upper(left(nullif(trim(disa_disability_code, ' '), ''), 4)) AS code FROM disability),
+s AS (SELECT pid, list_sort(list(DISTINCT code) FILTER (WHERE code IS NOT NULL))[1:12] AS codes FROM c GROUP BY pid)
+SELECT p.pers_person_id AS person_id,
+       CASE WHEN s.codes IS NULL OR len(s.codes) = 0 THEN ['NONE'] ELSE s.codes END AS disabilities
+FROM person p LEFT JOIN s ON s.pid = p.pers_person_id
+"""
+
+HAS_SDQ_FLAG_SQL = """
+SELECT pers_person_id AS person_id, pers_person_id IN (SELECT csdq_person_id FROM sdq_scores) AS has_sdq FROM person
+"""
+
+SDQ_BLOCK_SQL = f"""
+SELECT csdq_person_id AS person_id,
+  list({{'date': strftime(csdq_sdq_completed_date, '%Y-%m-%d'),
+         'score': CASE WHEN regexp_full_match(trim(csdq_sdq_score, ' '), '[+-]?[0-9]+')
+                       THEN TRY_CAST(trim(csdq_sdq_score, ' ') AS INTEGER) END}}
+       ORDER BY csdq_sdq_completed_date DESC,
+                CASE WHEN regexp_full_match(trim(csdq_sdq_score, ' '), '[+-]?[0-9]+')
+                     THEN TRY_CAST(trim(csdq_sdq_score, ' ') AS INTEGER) END DESC NULLS LAST) AS sdq_assessments
+FROM sdq_scores
+WHERE csdq_sdq_score IS NOT NULL AND csdq_sdq_completed_date BETWEEN {_WS} AND {_WE}
+GROUP BY csdq_person_id
+"""
+
+CIN_PLAN_BLOCK_SQL = f"""
+SELECT cinp_referral_id AS referral_id,
+  list({{'child_in_need_plan_id': left(cinp_cin_plan_id, 36),
+         'start_date': strftime(cinp_cin_plan_start_date, '%Y-%m-%d'),
+         'end_date': strftime(cinp_cin_plan_end_date, '%Y-%m-%d'), 'purge': false}}
+       ORDER BY cinp_cin_plan_start_date, cinp_cin_plan_end_date NULLS LAST, cinp_cin_plan_id) AS child_in_need_plans
+FROM cin_plans
+WHERE cinp_referral_id IS NOT NULL AND cinp_cin_plan_start_date <= {_WE}
+  AND (cinp_cin_plan_end_date IS NULL OR cinp_cin_plan_end_date >= {_WS})
+GROUP BY cinp_referral_id
+"""
+
+PLACEMENT_BLOCK_SQL = f"""
+WITH j AS (
+  SELECT DISTINCT e.clae_referral_id AS referral_id, p.clap_cla_placement_start_date AS s,
+    {{'child_looked_after_placement_id': left(p.clap_cla_placement_id, 36),
+      'start_date': strftime(p.clap_cla_placement_start_date, '%Y-%m-%d'),
+      'start_reason': nullif(regexp_replace(left(e.clae_cla_episode_start_reason, 1), '[ \\t\\r\\n]', '', 'g'), ''),
+      'postcode': p.clap_cla_placement_postcode,
+      'placement_type': nullif(regexp_replace(left(p.clap_cla_placement_type, 3), '[ \\t\\r\\n]', '', 'g'), ''),
+      'end_date': strftime(CASE WHEN p.clap_cla_placement_end_date >= p.clap_cla_placement_start_date
+                                THEN p.clap_cla_placement_end_date END, '%Y-%m-%d'),
+      'end_reason': nullif(regexp_replace(left(e.clae_cla_episode_ceased_reason, 3), '[ \\t\\r\\n]', '', 'g'), ''),
+      'change_reason': p.clap_cla_placement_change_reason, 'purge': false}} AS item
+  FROM cla_placement p JOIN cla_episodes e ON p.clap_cla_id = e.clae_cla_id
+  WHERE e.clae_referral_id IS NOT NULL AND p.clap_cla_placement_start_date <= {_WE}
+    AND (p.clap_cla_placement_end_date IS NULL OR p.clap_cla_placement_end_date >= {_WS})),
+d AS (SELECT referral_id, item, max(s) AS s FROM j GROUP BY referral_id, item)
+SELECT referral_id, list(item ORDER BY s DESC, item.child_looked_after_placement_id) AS child_looked_after_placements
+FROM d GROUP BY referral_id
+"""
+
+PLACEMENTS_ON_CENSUS_DATE_SQL = """
+SELECT DISTINCT clap_cla_placement_id AS placement_id FROM cla_placement
+WHERE clap_cla_placement_id IS NOT NULL AND clap_cla_placement_start_date <= TIMESTAMP '2026-03-31 00:00:00'
+  AND (clap_cla_placement_end_date IS NULL OR clap_cla_placement_end_date >= TIMESTAMP '2026-03-31 00:00:00')
+"""
+
+CARE_LEAVER_BLOCK_SQL = """
+SELECT clea_person_id AS person_id, strftime(clea_care_leaver_latest_contact, '%Y-%m-%d') AS contact_date,
+       left(nullif(trim(clea_care_leaver_activity, ' '), ''), 2) AS activity,
+       left(nullif(trim(clea_care_leaver_accommodation, ' '), ''), 1) AS accommodation
+FROM (SELECT *, row_number() OVER (PARTITION BY clea_person_id ORDER BY clea_care_leaver_latest_contact DESC NULLS LAST,
+        clea_care_leaver_activity NULLS LAST, clea_care_leaver_accommodation NULLS LAST) AS rn
+      FROM care_leavers WHERE clea_person_id IS NOT NULL) WHERE rn = 1
+"""
+
+CLEAN_PERSON_FIELDS_SQL = """
+SELECT pers_person_id AS person_id, left(pers_person_id, 20) AS la_child_id,
+  CASE WHEN length(rtrim(pers_upn, ' ')) = 13 THEN pers_upn END AS upn,
+  left(coalesce(nullif(trim(pers_upn_unknown, ' '), ''),
+       CASE WHEN upper(trim(pers_upn, ' ')) IN ('UN1','UN2','UN3','UN4','UN5','UN6','UN7','UN8','UN9','UN10')
+            THEN upper(trim(pers_upn, ' ')) END), 4) AS unknown_reason,
+  CASE WHEN upper(rtrim(pers_sex, ' ')) IN ('M', 'F') THEN pers_sex ELSE 'U' END AS sex,
+  left(nullif(trim(pers_ethnicity, ' '), ''), 4) AS ethnicity
+FROM person
+"""
+
+CLEAN_REFERRAL_FIELDS_SQL = """
+SELECT cine_referral_id AS referral_id, left(cine_referral_id, 36) AS episode_id,
+  nullif(regexp_extract(trim(cine_referral_source_code, ' '), '^(10|[1-3][A-Fa-f]|5[A-Da-d]|[46789])', 1), '')
+    AS referral_source,
+  left(nullif(trim(cine_close_reason, ' '), ''), 3) AS closure_reason,
+  CASE WHEN upper(trim(cine_referral_nfa, ' ')) IN ('Y','T','1','TRUE') THEN true
+       WHEN upper(trim(cine_referral_nfa, ' ')) IN ('N','F','0','FALSE') THEN false
+       WHEN regexp_full_match(trim(cine_referral_nfa, ' '), '[+-]?[0-9]+')
+            THEN NOT regexp_full_match(trim(cine_referral_nfa, ' '), '[+-]?0+') END AS no_further_action
+FROM cin_episodes
+"""

@@ -135,3 +135,12 @@ def section_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         F.exists(s47, lambda x: x["icpc_date"].isNotNull()).alias("has_conference"),
         F.coalesce(first["adoption"].isNotNull(), F.lit(False)).alias("first_episode_adoption"),
     )
+
+
+# Reference SQL (DuckDB).
+SEED_PARTIALS_SQL = """
+SELECT id, CASE WHEN lower(trim(submission_status)) = 'pending'
+                 AND (partial_json_payload IS NULL OR regexp_full_match(partial_json_payload, '\\s*'))
+                THEN json_payload ELSE partial_json_payload END AS partial_json_payload
+FROM api_data_staging
+"""

@@ -29,12 +29,25 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=True))
+    if isinstance(v, dict):
+        return json.dumps({k: _plain(x) for k, x in v.items()}, sort_keys=True)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return json.dumps({k: _norm(x) for k, x in v.items()}, sort_keys=True)
+    return v
+
+
+def _plain(v):
+    """Nested values inside an object, made JSON-comparable."""
     if hasattr(v, "asDict"):
-        return _norm(v.asDict(recursive=True))
+        v = v.asDict(recursive=True)
+    if isinstance(v, dict):
+        return {k: _plain(x) for k, x in v.items()}
+    if isinstance(v, (list, tuple)):
+        return [_plain(x) for x in v]
+    if isinstance(v, (dt.datetime, dt.date)):
+        return _norm(v)
     return v
 
 

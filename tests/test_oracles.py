@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from carefeed.plans import checks, cohort, documents, state
+from carefeed.plans import blocks, checks, cohort, deltas, delivery, documents, state
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -22,6 +22,10 @@ CASES = [
     (state, "top_documents"), (documents, "document_fingerprint"),
     (checks, "id_pattern_violations"), (checks, "length_violations"), (checks, "code_list_violations"),
     (checks, "upn_format_violations"),
+    (blocks, "latest_postcode"), (blocks, "disability_codes"), (blocks, "has_sdq_flag"), (blocks, "sdq_block"),
+    (blocks, "cin_plan_block"), (blocks, "placement_block"), (blocks, "placements_on_census_date"),
+    (blocks, "care_leaver_block"), (blocks, "clean_person_fields"), (blocks, "clean_referral_fields"),
+    (delivery, "batch_attempt_profile"), (delivery, "error_attribution"), (deltas, "seed_partials"),
 ]
 
 
