@@ -10,7 +10,7 @@ _ROW_BITS = (1 << 33) - 1
 
 
 def positions(df: DataFrame, group: str | None = None, order: list[str] | None = None,
-              name: str = "_pos") -> DataFrame:
+              name: str = "_pos", fixed: bool = False) -> DataFrame:
     """Add a 0-based position within ``group`` (or the whole frame) without one big task.
 
     Rows are sorted inside their partitions by group (and ``order``), the
@@ -23,8 +23,13 @@ def positions(df: DataFrame, group: str | None = None, order: list[str] | None =
     """
     spark = df.sparkSession
     g = F.col(group) if group else F.lit(0)
-    sorted_df = df.withColumn("_grp", g).sortWithinPartitions("_grp", *(order or []))
-    fixed = sorted_df.checkpoint(eager=True)
+    if fixed and not group and not order:
+        # Already materialised input (a checkpoint or written table): its
+        # partitions are fixed, so it is numbered in place.
+        fixed_df = df.withColumn("_grp", g)
+    else:
+        fixed_df = df.withColumn("_grp", g).sortWithinPartitions("_grp", *(order or [])).checkpoint(eager=True)
+    fixed = fixed_df
     counts = fixed.groupBy(F.spark_partition_id().alias("_p"), F.col("_grp")).count().collect()
     per_part: dict[int, list] = {}
     for r in counts:
@@ -50,7 +55,11 @@ def positions(df: DataFrame, group: str | None = None, order: list[str] | None =
         .drop("_p", "_g", "_start", "_before", "_idx", "_grp")
 
 
-def assign_ids(df: DataFrame, start: int, name: str = "id") -> DataFrame:
-    """Number rows ``start, start+1, ...`` using per-partition offsets."""
-    out = positions(df, None, None, "_pos")
+def assign_ids(df: DataFrame, start: int, name: str = "id", fixed: bool = False) -> DataFrame:
+    """Number rows ``start, start+1, ...`` using per-partition offsets.
+
+    ``fixed`` says ``df`` is a narrow projection or filter of a checkpointed or
+    written frame, so it need not be checkpointed again.
+    """
+    out = positions(df, None, None, "_pos", fixed=fixed)
     return out.withColumn(name, (F.lit(int(start)) + F.col("_pos")).cast("bigint")).drop("_pos")

@@ -78,8 +78,8 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
         t.alias("submission_timestamp"), F.lit(None).cast("string").alias("api_response"),
         F.lit("new").alias("row_state"), t.alias("last_updated"),
     )
-    base = state.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    fresh = assign_ids(fresh, int(base) + 1)
+    base = j.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+    fresh = assign_ids(fresh, int(base) + 1, fixed=True)
     return kept.unionByName(fresh.select(*STATE_COLUMNS))
 
 

@@ -27,6 +27,7 @@ class Rule:
     key: str | None = None
     limit: int | None = None
     description: str = ""
+    value: Callable[[Column], Column] | None = None
 
 
 def pattern_rule(column: str, regex: str, **kw) -> Rule:
@@ -49,25 +50,44 @@ def format_rule(column: str, regex: str, **kw) -> Rule:
     return Rule(column, column, lambda c: ~c.rlike(regex), **kw)
 
 
-def evaluate(spark: SparkSession, table: DataFrame, rules: Sequence[Rule], value: Callable[[Column], Column] = None
-             ) -> DataFrame:
-    """``rule, entity, max_length, violations, example_value, example_key`` for rules on one table."""
-    value = value or (lambda c: c)
+def _entries(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One (rule, bad value, bad key, real) entry per row and rule; passing entries carry NULLs."""
     entries = []
     for r in rules:
-        v = value(F.col(r.column))
+        v = r.value(F.col(r.column)) if r.value else F.col(r.column)
         k = F.col(r.key).cast("string") if r.key else F.lit(None).cast("string")
-        entries.append(F.struct(F.lit(r.name).alias("rule"), v.alias("v"), k.alias("k"),
-                                (v.isNotNull() & F.coalesce(r.violates(v), F.lit(False))).alias("bad")))
-    bad = table.select(F.explode(F.array(*entries)).alias("e")).select("e.*").filter("bad")
-    agg = bad.groupBy("rule").agg(F.count_distinct("v").alias("violations"), F.max("v").alias("ex_v"),
-                                  F.max("k").alias("ex_k"))
-    empty = len(table.select(F.lit(1)).limit(1).collect()) == 0
-    schema = StructType([StructField("rule", StringType()), StructField("entity", StringType()),
-                         StructField("max_length", IntegerType()), StructField("_ord", IntegerType())])
-    names = spark.createDataFrame([(r.name, r.entity, r.limit, i) for i, r in enumerate(rules)], schema)
-    j = names.join(F.broadcast(agg), "rule", "left")
-    violations = F.lit(None).cast("bigint") if empty else F.coalesce(F.col("violations"), F.lit(0)).cast("bigint")
-    return j.select("rule", "entity", "max_length", violations.alias("violations"),
-                    F.coalesce("ex_v", F.lit("")).alias("example_value"),
-                    F.coalesce("ex_k", F.lit("")).alias("example_key"), "_ord")
+        bad = v.isNotNull() & F.coalesce(r.violates(v), F.lit(False))
+        entries.append(F.struct(F.lit(r.name).alias("rule"), F.when(bad, v).alias("v"), F.when(bad, k).alias("k")))
+    return table.select(F.explode(F.array(*entries)).alias("e")).select("e.*", F.lit(1).alias("real"))
+
+
+def evaluate_many(spark: SparkSession, parts: Sequence[tuple[DataFrame, Sequence[Rule]]]) -> DataFrame:
+    """``rule, entity, max_length, violations, example_value, example_key, _ord`` for rules over several tables.
+
+    Every table is scanned once; all entries meet in one aggregation.  Passing
+    entries carry NULL values, so the map-side partial aggregate collapses
+    them and only distinct violating values cross the shuffle.  The rule list
+    itself is unioned in as literal rows, so a rule over an empty table still
+    reports (with NULL violations) and no join is needed.
+    """
+    all_rules = [r for _, rules in parts for r in rules]
+    meta = {r.name: (i, r) for i, r in enumerate(all_rules)}
+    schema = StructType([StructField("rule", StringType()), StructField("v", StringType()),
+                         StructField("k", StringType()), StructField("real", IntegerType())])
+    out = spark.createDataFrame([(r.name, None, None, 0) for r in all_rules], schema)
+    for table, rules in parts:
+        out = out.unionByName(_entries(table, rules))
+    agg = out.groupBy("rule").agg(F.count_distinct("v").alias("violations"), F.max("v").alias("ex_v"),
+                                  F.max("k").alias("ex_k"), F.sum("real").alias("rows"))
+    entity = F.create_map(*[x for n, (_, r) in meta.items() for x in (F.lit(n), F.lit(r.entity))])
+    limit = F.create_map(*[x for n, (_, r) in meta.items() for x in (F.lit(n), F.lit(r.limit).cast("int"))])
+    order = F.create_map(*[x for n, (i, _) in meta.items() for x in (F.lit(n), F.lit(i))])
+    violations = F.when(F.col("rows") == 0, F.lit(None).cast("bigint")).otherwise(F.col("violations").cast("bigint"))
+    return agg.select("rule", entity[F.col("rule")].alias("entity"), limit[F.col("rule")].alias("max_length"),
+                      violations.alias("violations"), F.coalesce("ex_v", F.lit("")).alias("example_value"),
+                      F.coalesce("ex_k", F.lit("")).alias("example_key"), order[F.col("rule")].alias("_ord"))
+
+
+def evaluate(spark: SparkSession, table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Rules over one table (see ``evaluate_many``)."""
+    return evaluate_many(spark, [(table, rules)])

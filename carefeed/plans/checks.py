@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefeed.operators.validation import code_rule, evaluate, format_rule, length_rule, pattern_rule
+from carefeed.operators.validation import code_rule, evaluate, evaluate_many, format_rule, length_rule, pattern_rule
 from carefeed.sources.tables import read_table
 
 ID_CHARS = r"^[A-Za-z0-9_-]*$"
@@ -48,15 +48,8 @@ CODE_RULES = [
 
 
 def _run(spark, base_dir, specs, make) -> DataFrame:
-    out = None
-    order = 0
-    for table, key, cols in specs:
-        rules = [make(c, table, key) for c in cols]
-        part = evaluate(spark, read_table(spark, base_dir, table), rules) \
-            .withColumn("_ord", F.col("_ord") + order)
-        order += len(rules)
-        out = part if out is None else out.unionByName(part)
-    return out
+    parts = [(read_table(spark, base_dir, table), [make(c, table, key) for c in cols]) for table, key, cols in specs]
+    return evaluate_many(spark, parts)
 
 
 def id_pattern_frame(spark, base_dir) -> DataFrame:
@@ -71,9 +64,12 @@ def code_list_frame(spark, base_dir) -> DataFrame:
     return _run(spark, base_dir, CODE_RULES, lambda c, t, k: code_rule(c[0], c[1], entity=t, key=k))
 
 
+def _upn_rule():
+    return format_rule("pers_upn", UPN_FORMAT, entity="person", key="pers_person_id", value=F.rtrim)
+
+
 def upn_frame(spark, base_dir) -> DataFrame:
-    rule = format_rule("pers_upn", UPN_FORMAT, entity="person", key="pers_person_id")
-    return evaluate(spark, read_table(spark, base_dir, "person"), [rule], value=F.rtrim)
+    return evaluate(spark, read_table(spark, base_dir, "person"), [_upn_rule()])
 
 
 def id_pattern_violations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,22 +93,40 @@ def upn_format_violations(spark: SparkSession, base_dir: str) -> DataFrame:
                                              "example_value")
 
 
+def all_rules() -> dict[str, list]:
+    """Every pre-flight rule, grouped by the table it reads."""
+    import dataclasses
+    by_table: dict[str, list] = {}
+
+    def add(table, rule, check):
+        by_table.setdefault(table, []).append(dataclasses.replace(rule, name=f"{check}:{rule.name}"))
+
+    for t, k, cols in ID_PATTERN_RULES:
+        for c in cols:
+            add(t, pattern_rule(c, ID_CHARS, entity=t, key=k), "id_pattern")
+    for t, k, cols in LENGTH_RULES:
+        for c, n in cols:
+            add(t, length_rule(c, n, entity=t, key=k), "max_length")
+    for t, k, cols in CODE_RULES:
+        for c, codes in cols:
+            add(t, code_rule(c, codes, entity=t, key=k), "code_list")
+    add("person", _upn_rule(), "upn_format")
+    return by_table
+
+
 def preflight_validation_report(spark: SparkSession, base_dir: str, failing_only: bool = False) -> DataFrame:
-    """Every pre-flight rule: entity, rule, violations, example value and key, most violations first."""
-    parts = [
-        id_pattern_frame(spark, base_dir).withColumn("check", F.lit("id_pattern")),
-        length_frame(spark, base_dir).withColumn("check", F.lit("max_length")),
-        code_list_frame(spark, base_dir).withColumn("check", F.lit("code_list")),
-        upn_frame(spark, base_dir).withColumn("check", F.lit("upn_format")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = out.select(F.concat_ws(":", "check", "rule").alias("check_id"), "entity", "rule", "violations",
+    """Every pre-flight rule: check id, entity, column, violations, example value and key, most violations first.
+
+    Each table is scanned once for all of its rules.
+    """
+    parts = [(read_table(spark, base_dir, table), rules) for table, rules in all_rules().items()]
+    out = evaluate_many(spark, parts).select(F.col("rule").alias("check_id"), "entity",
+                     F.element_at(F.split("rule", ":"), 2).alias("rule"), "violations",
                      "example_value", "example_key")
     if failing_only:
         out = out.filter(F.col("violations") > 0)
-    return out.orderBy(F.col("violations").desc_nulls_last(), F.col("check_id"))
+    # The report has one row per rule; sort it in one partition.
+    return out.coalesce(1).orderBy(F.col("violations").desc_nulls_last(), F.col("check_id"))
 
 
 # ------------------------------------------------------ reference SQL (DuckDB)
