@@ -182,13 +182,18 @@ def _is_identifier_key(k: str) -> bool:
     return k.endswith("_id") or k in PUPIL_NUMBER_KEYS
 
 
-def rekey(v: Any, secret: str) -> Any:
-    """Replace every identifier string at any depth with its keyed token."""
+def rekey(v: Any, secret: str, key: str | None = None) -> Any:
+    """Replace every identifier string at any depth with its keyed token.
+
+    A string is an identifier when its key (or, inside an array, the array's
+    key) ends in ``_id`` or names a pupil number.
+    """
     if isinstance(v, dict):
-        return {k: (token(x, secret) if _is_identifier_key(k) and isinstance(x, str) else rekey(x, secret))
-                for k, x in v.items()}
+        return {k: rekey(x, secret, k) for k, x in v.items()}
     if isinstance(v, list):
-        return [rekey(x, secret) for x in v]
+        return [rekey(x, secret, key) for x in v]
+    if isinstance(v, str) and key is not None and _is_identifier_key(key):
+        return token(v, secret)
     return v
 
 

@@ -263,46 +263,47 @@ def activity_span(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------ reference SQL (DuckDB)
-# The default run date 2026-09-30 gives ws = 2024-04-01, we = 2026-10-01 and
-# census date 2026-03-31.  These statements state each result independently.
-WS, WE = "TIMESTAMP '2024-04-01 00:00:00'", "TIMESTAMP '2026-10-01 00:00:00'"
+# These statements state each result independently of the Spark plans.  The
+# default run date 2026-09-30 gives ws = 2024-04-01 and we = 2026-10-01.
+def _ts(d) -> str:
+    return f"TIMESTAMP '{d.isoformat()} 00:00:00'"
 
-REFERRALS_IN_WINDOW_SQL = f"""
+
+def cohort_sql(run_date=DEFAULT_RUN_DATE) -> dict[str, str]:
+    """Reference statements of the cohort groups and the cohort for one run date."""
+    w = reporting_window(run_date)
+    WS, WE = _ts(w.start), _ts(w.end)
+    q = {}
+    q["referrals_in_window"] = f"""
 SELECT cine_referral_id, cine_person_id FROM cin_episodes
 WHERE cine_referral_date <= {WE} AND (cine_close_date IS NULL OR cine_close_date >= {WS})
 """
-
-ASSESSMENTS_IN_WINDOW_SQL = f"""
+    q["assessments_in_window"] = f"""
 SELECT cina_assessment_id, cina_referral_id FROM cin_assessments
 WHERE cina_assessment_start_date BETWEEN {WS} AND {WE} OR cina_assessment_auth_date BETWEEN {WS} AND {WE}
 """
-
-AGE_ELIGIBLE_PEOPLE_SQL = f"""
+    q["age_eligible_people"] = f"""
 SELECT DISTINCT pers_person_id AS person_id FROM person
 WHERE (pers_dob IS NOT NULL AND pers_dob <= {WE} AND pers_dob + INTERVAL 26 YEAR > {WS})
    OR (pers_dob IS NULL AND pers_expected_dob BETWEEN {WS} AND {WE})
 """
-
-ACTIVE_REFERRAL_PEOPLE_SQL = f"""
+    q["active_referral_people"] = f"""
 SELECT DISTINCT cine_person_id AS person_id FROM cin_episodes
 WHERE cine_person_id IS NOT NULL AND cine_referral_date <= {WE}
   AND (cine_close_date IS NULL OR cine_close_date >= {WS})
 """
-
-CIN_PLAN_PEOPLE_SQL = f"""
+    q["cin_plan_people"] = f"""
 SELECT DISTINCT cinp_person_id AS person_id FROM cin_plans
 WHERE cinp_person_id IS NOT NULL AND cinp_cin_plan_start_date <= {WE}
   AND (cinp_cin_plan_end_date IS NULL OR cinp_cin_plan_end_date >= {WS})
 """
-
-AWAITING_ASSESSMENT_PEOPLE_SQL = """
+    q["awaiting_assessment_people"] = """
 SELECT DISTINCT e.cine_person_id AS person_id FROM cin_episodes e
 WHERE e.cine_person_id IS NOT NULL AND e.cine_close_date IS NULL
   AND NOT EXISTS (SELECT 1 FROM cin_assessments a
                   WHERE a.cina_referral_id = e.cine_referral_id AND a.cina_assessment_start_date IS NOT NULL)
 """
-
-LOOKED_AFTER_PEOPLE_SQL = f"""
+    q["looked_after_people"] = f"""
 SELECT DISTINCT clae_person_id AS person_id FROM cla_episodes c
 WHERE clae_person_id IS NOT NULL AND (
   EXISTS (SELECT 1 FROM cin_episodes e WHERE e.cine_referral_id = c.clae_referral_id
@@ -311,8 +312,7 @@ WHERE clae_person_id IS NOT NULL AND (
           AND p.clap_cla_placement_start_date <= {WE}
           AND (p.clap_cla_placement_end_date IS NULL OR p.clap_cla_placement_end_date >= {WS})))
 """
-
-CARE_LEAVER_PEOPLE_SQL = f"""
+    q["care_leaver_people"] = f"""
 SELECT DISTINCT p.pers_person_id AS person_id FROM person p
 WHERE p.pers_dob IS NOT NULL AND p.pers_dob + INTERVAL 16 YEAR < {WE} AND p.pers_dob + INTERVAL 26 YEAR >= {WS}
   AND EXISTS (SELECT 1 FROM care_leavers c WHERE c.clea_person_id = p.pers_person_id
@@ -320,8 +320,7 @@ WHERE p.pers_dob IS NOT NULL AND p.pers_dob + INTERVAL 16 YEAR < {WE} AND p.pers
   AND EXISTS (SELECT 1 FROM cin_episodes e WHERE e.cine_person_id = p.pers_person_id
               AND e.cine_referral_date <= {WE} AND e.cine_close_date IS NULL)
 """
-
-REFERRAL_WITH_CIN_PLAN_PEOPLE_SQL = f"""
+    q["referral_with_cin_plan_people"] = f"""
 SELECT DISTINCT e.cine_person_id AS person_id FROM cin_episodes e
 WHERE e.cine_person_id IS NOT NULL AND e.cine_referral_date <= {WE}
   AND (e.cine_close_date IS NULL OR e.cine_close_date >= {WS})
@@ -329,21 +328,34 @@ WHERE e.cine_person_id IS NOT NULL AND e.cine_referral_date <= {WE}
               AND p.cinp_cin_plan_start_date <= {WE}
               AND (p.cinp_cin_plan_end_date IS NULL OR p.cinp_cin_plan_end_date >= {WS}))
 """
-
-SPEC_COHORT_SQL = f"""
+    q["spec_cohort"] = f"""
 WITH g AS (
-  SELECT person_id, 'a' AS g FROM ({ACTIVE_REFERRAL_PEOPLE_SQL})
-  UNION ALL SELECT person_id, 'w' FROM ({AWAITING_ASSESSMENT_PEOPLE_SQL})
-  UNION ALL SELECT person_id, 'c' FROM ({CIN_PLAN_PEOPLE_SQL})
-  UNION ALL SELECT person_id, 'l' FROM ({LOOKED_AFTER_PEOPLE_SQL})
-  UNION ALL SELECT person_id, 'k' FROM ({CARE_LEAVER_PEOPLE_SQL})
+  SELECT person_id, 'a' AS g FROM ({q["active_referral_people"]})
+  UNION ALL SELECT person_id, 'w' FROM ({q["awaiting_assessment_people"]})
+  UNION ALL SELECT person_id, 'c' FROM ({q["cin_plan_people"]})
+  UNION ALL SELECT person_id, 'l' FROM ({q["looked_after_people"]})
+  UNION ALL SELECT person_id, 'k' FROM ({q["care_leaver_people"]})
 )
 SELECT g.person_id,
        bool_or(g = 'a') AS active_referral, bool_or(g = 'w') AS awaiting_assessment,
        bool_or(g = 'c') AS cin_plan, bool_or(g = 'l') AS looked_after, bool_or(g = 'k') AS care_leaver
-FROM g WHERE g.person_id IN ({AGE_ELIGIBLE_PEOPLE_SQL})
+FROM g WHERE g.person_id IN ({q["age_eligible_people"]})
 GROUP BY g.person_id
 """
+    return q
+
+
+_DEFAULT_SQL = cohort_sql()
+REFERRALS_IN_WINDOW_SQL = _DEFAULT_SQL["referrals_in_window"]
+ASSESSMENTS_IN_WINDOW_SQL = _DEFAULT_SQL["assessments_in_window"]
+AGE_ELIGIBLE_PEOPLE_SQL = _DEFAULT_SQL["age_eligible_people"]
+ACTIVE_REFERRAL_PEOPLE_SQL = _DEFAULT_SQL["active_referral_people"]
+CIN_PLAN_PEOPLE_SQL = _DEFAULT_SQL["cin_plan_people"]
+AWAITING_ASSESSMENT_PEOPLE_SQL = _DEFAULT_SQL["awaiting_assessment_people"]
+LOOKED_AFTER_PEOPLE_SQL = _DEFAULT_SQL["looked_after_people"]
+CARE_LEAVER_PEOPLE_SQL = _DEFAULT_SQL["care_leaver_people"]
+REFERRAL_WITH_CIN_PLAN_PEOPLE_SQL = _DEFAULT_SQL["referral_with_cin_plan_people"]
+SPEC_COHORT_SQL = _DEFAULT_SQL["spec_cohort"]
 
 COHORT_SUMMARY_SQL = f"""
 SELECT count(*) AS total,
@@ -355,6 +367,14 @@ SELECT count(*) AS total,
 FROM ({SPEC_COHORT_SQL})
 """
 
+COHORT_CHANGES_BETWEEN_RUNS_SQL = f"""
+WITH a AS (SELECT person_id FROM ({cohort_sql("2026-09-29")["spec_cohort"]})),
+     b AS (SELECT person_id FROM ({SPEC_COHORT_SQL}))
+SELECT person_id, 'joined' AS change FROM b WHERE person_id NOT IN (SELECT person_id FROM a)
+UNION ALL
+SELECT person_id, 'left' AS change FROM a WHERE person_id NOT IN (SELECT person_id FROM b)
+"""
+
 ANY_EVIDENCE_PEOPLE_SQL = """
 SELECT DISTINCT pers_person_id AS person_id FROM person WHERE pers_person_id IN (
   SELECT cine_person_id FROM cin_episodes UNION ALL SELECT cinp_person_id FROM cin_plans

@@ -148,3 +148,61 @@ def test_append_versions(spark):
     got = state.append_versions(spark, os.path.join(data_root(), folder), now=NOW).collect()
     assert {r["person_id"] for r in got} == want
     assert all(r["version_at"] == NOW for r in got)
+
+
+def _clean(v, n=None):
+    if v is None:
+        return None
+    t = v.strip(" ")
+    if t == "":
+        return None
+    return t[:n] if n else t
+
+
+def _unknown_reason(reason, upn):
+    r = _clean(reason)
+    if r is None and upn is not None:
+        u = upn.strip(" ").upper()
+        r = u if u in {f"UN{i}" for i in range(1, 11)} else None
+    return r[:4] if r else None
+
+
+def test_minimal_documents(spark):
+    import duckdb
+
+    from carefeed.plans.cohort import AGE_ELIGIBLE_PEOPLE_SQL
+    from carefeed.plans.documents import minimal_documents
+    folder = os.path.join(data_root(), "odd")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW person AS SELECT * FROM read_parquet('{folder}/person.parquet')")
+    eligible = {r[0] for r in con.execute(AGE_ELIGIBLE_PEOPLE_SQL).fetchall()}
+    codes, post = {}, {}
+    for d in _rows("odd", "disability"):
+        c = _clean(d["disa_disability_code"])
+        if c is not None:
+            codes.setdefault(d["disa_person_id"], set()).add(c.upper()[:4])
+    for a in _rows("odd", "address"):
+        k = (a["addr_address_start_date"] is not None, a["addr_address_start_date"] or dt.datetime.min,
+             a["addr_address_postcode"] is not None, a["addr_address_postcode"] or "")
+        if a["addr_person_id"] not in post or k > post[a["addr_person_id"]][0]:
+            post[a["addr_person_id"]] = (k, a["addr_address_postcode"])
+    want = {}
+    for p in _rows("odd", "person"):
+        pid = p["pers_person_id"]
+        if pid not in eligible:
+            continue
+        sex = p["pers_sex"] if p["pers_sex"] is not None and p["pers_sex"].rstrip(" ").upper() in ("M", "F") else "U"
+        want[pid] = {
+            "la_child_id": pid[:36], "mis_child_id": _clean(p["pers_legacy_id"], 36), "purge": False,
+            "child_details": {
+                "unique_pupil_number": p["pers_upn"], "former_unique_pupil_number": None,
+                "unique_pupil_number_unknown_reason": _unknown_reason(p["pers_upn_unknown"], p["pers_upn"]),
+                "first_name": p["pers_forename"], "surname": p["pers_surname"],
+                "date_of_birth": p["pers_dob"].date().isoformat() if p["pers_dob"] else None,
+                "expected_date_of_birth": p["pers_expected_dob"].date().isoformat() if p["pers_expected_dob"] else None,
+                "sex": sex, "ethnicity": _clean(p["pers_ethnicity"], 4),
+                "disabilities": sorted(codes[pid])[:12] if codes.get(pid) else ["NONE"],
+                "postcode": post[pid][1] if pid in post else None,
+                "uasc_flag": False, "uasc_end_date": None, "purge": False}}
+    got = {r["person_id"]: json.loads(r["json_payload"]) for r in minimal_documents(spark, folder).collect()}
+    assert got == want

@@ -16,7 +16,7 @@ CASES = [
     (cohort, "looked_after_people"), (cohort, "care_leaver_people"), (cohort, "referral_with_cin_plan_people"),
     (cohort, "spec_cohort"), (cohort, "cohort_summary"), (cohort, "any_evidence_people"),
     (cohort, "cohort_reconciliation"), (cohort, "disabled_people"), (cohort, "recently_active_people"),
-    (cohort, "sdq_without_sentinels"), (cohort, "activity_span"),
+    (cohort, "sdq_without_sentinels"), (cohort, "activity_span"), (cohort, "cohort_changes_between_runs"),
     (state, "reflag_changed"), (state, "requeue_failed"), (state, "state_baseline"), (state, "allowlisted_state"),
     (state, "state_snapshot_backup"), (state, "delivery_status_summary"), (state, "age_distribution"),
     (state, "top_documents"), (documents, "document_fingerprint"),
