@@ -401,7 +401,7 @@ def episode_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE)
     from carefeed.sources.tables import load_sources
     t = load_sources(spark, base_dir, DOCUMENT_TABLES)
     w = reporting_window(run_date)
-    people = spec_cohort_frame(t, w).select("person_id")
+    people = spec_cohort_frame(t, w).select("person_id").checkpoint(eager=True)
     return episode_frame(t, people, w).select("person_id", F.to_json("social_care_episodes").alias("social_care_episodes"))
 
 
@@ -411,7 +411,7 @@ def child_details_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN
     from carefeed.sources.tables import load_sources
     t = load_sources(spark, base_dir, DOCUMENT_TABLES)
     w = reporting_window(run_date)
-    people = spec_cohort_frame(t, w).select("person_id")
+    people = spec_cohort_frame(t, w).select("person_id").checkpoint(eager=True)
     return child_details_frame(t, people, w).select("person_id", F.to_json("child_details").alias("child_details"))
 
 

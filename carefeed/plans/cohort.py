@@ -71,7 +71,7 @@ def active_referral_members(episodes: DataFrame, w: ReportingWindow, distinct: b
 def awaiting_assessment_members(episodes: DataFrame, assessments: DataFrame, distinct: bool = True) -> DataFrame:
     """Open referrals with no started assessment; ignores the window."""
     started = assessments.filter(F.col("cina_assessment_start_date").isNotNull()) \
-        .select(F.col("cina_referral_id").alias("_rid"))
+        .select(F.col("cina_referral_id").alias("_rid")).distinct()
     open_eps = episodes.filter(F.col("cine_close_date").isNull() & F.col("cine_person_id").isNotNull())
     out = open_eps.join(started, open_eps["cine_referral_id"] == started["_rid"], "left_anti") \
         .select(F.col("cine_person_id").alias("person_id"))
@@ -88,7 +88,7 @@ def looked_after_members(cla: DataFrame, episodes: DataFrame, placements: DataFr
     """Care episodes linked to an overlapping referral, or with an overlapping placement."""
     refs = referrals_overlapping(episodes, w).select(F.col("cine_referral_id").alias("_rid"))
     pl = placements.filter(overlaps("clap_cla_placement_start_date", "clap_cla_placement_end_date", w)) \
-        .select(F.col("clap_cla_id").alias("_cid"))
+        .select(F.col("clap_cla_id").alias("_cid")).distinct()
     a = cla.join(refs, cla["clae_referral_id"] == refs["_rid"], "left_semi")
     b = cla.join(pl, cla["clae_cla_id"] == pl["_cid"], "left_semi")
     out = a.select("clae_person_id").unionByName(b.select("clae_person_id")) \
@@ -102,9 +102,10 @@ def care_leaver_members(person: DataFrame, leavers: DataFrame, episodes: DataFra
     dob = F.col("pers_dob")
     aged = person.filter(dob.isNotNull() & ((dob + years(16)) < w.we) & ((dob + years(26)) >= w.ws))
     contact = F.col("clea_care_leaver_latest_contact")
-    contacts = leavers.filter((contact >= w.ws) & (contact < w.we)).select(F.col("clea_person_id").alias("_p1"))
+    contacts = leavers.filter((contact >= w.ws) & (contact < w.we)) \
+        .select(F.col("clea_person_id").alias("_p1")).distinct()
     open_refs = episodes.filter((F.col("cine_referral_date") <= w.we) & F.col("cine_close_date").isNull()) \
-        .select(F.col("cine_person_id").alias("_p2"))
+        .select(F.col("cine_person_id").alias("_p2")).distinct()
     out = aged.join(contacts, aged["pers_person_id"] == contacts["_p1"], "left_semi") \
         .join(open_refs, aged["pers_person_id"] == open_refs["_p2"], "left_semi") \
         .select(F.col("pers_person_id").alias("person_id"))
@@ -114,7 +115,7 @@ def care_leaver_members(person: DataFrame, leavers: DataFrame, episodes: DataFra
 def referral_with_cin_plan_members(episodes: DataFrame, plans: DataFrame, w: ReportingWindow) -> DataFrame:
     refs = referrals_overlapping(episodes, w).filter(F.col("cine_person_id").isNotNull())
     pl = plans.filter(overlaps("cinp_cin_plan_start_date", "cinp_cin_plan_end_date", w)) \
-        .select(F.col("cinp_referral_id").alias("_rid"))
+        .select(F.col("cinp_referral_id").alias("_rid")).distinct()
     return (refs.join(pl, refs["cine_referral_id"] == pl["_rid"], "left_semi")
             .select(F.col("cine_person_id").alias("person_id")).distinct())
 
@@ -204,8 +205,10 @@ def any_evidence_frame(t: dict[str, DataFrame]) -> DataFrame:
         part = t[table].select(F.col(key).alias("_k"))
         keys = part if keys is None else keys.unionByName(part)
     people = t["person"].select(F.col("pers_person_id").alias("person_id"))
-    # Semi-join: each evidence key is shuffled once; duplicates never multiply people.
-    return people.join(keys, people["person_id"] == keys["_k"], "left_semi").distinct()
+    # Evidence keys are de-duplicated map-side before the semi-join, so a key
+    # repeated on a third of all rows (such as the placeholder person) ships
+    # once per task instead of landing whole on one reducer.
+    return people.join(keys.distinct(), people["person_id"] == keys["_k"], "left_semi").distinct()
 
 
 def any_evidence_people(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,7 +34,11 @@ def build_documents(t: dict[str, DataFrame], people: DataFrame, w: ReportingWind
     """
     people = people.select("person_id").checkpoint(eager=True)
     details = B.child_details_frame(t, people, w)
-    sdq = B.sdq_items(t["sdq_scores"], w)
+    # Questionnaires are reduced to these people before nesting: a placeholder
+    # person holding a tenth of all rows is never collected into one array.
+    scores = t["sdq_scores"].join(people.select(F.col("person_id").alias("csdq_person_id")), "csdq_person_id",
+                                  "left_semi")
+    sdq = B.sdq_items(scores, w)
     episodes = B.episode_frame(t, people, w)
     d = details.join(sdq, "person_id", "left").join(episodes, "person_id", "left")
     wellbeing = F.when(F.col("sdq_assessments").isNotNull(),
@@ -150,7 +154,8 @@ def semantic_projection(t: dict[str, DataFrame], people: DataFrame, w: Reporting
         X.clean_code("cine_close_reason", 3).alias("closure_reason"),
         F.col("assessments"), F.col("cin_plans"), F.col("cp_plans"), F.col("placements"))
     episodes = nest(eps, "cine_person_id", e_item, [e_item], "episodes").withColumnRenamed("cine_person_id", "person_id")
-    sdq = B.sdq_items(t["sdq_scores"], w)
+    sdq = B.sdq_items(t["sdq_scores"].join(pid.select(F.col("_p").alias("csdq_person_id")), "csdq_person_id",
+                                           "left_semi"), w)
     leaver = B.care_leaver_items(t["care_leavers"])
     leaver = leaver.select("person_id", F.struct("contact_date", "activity", "accommodation").alias("care_leaver"))
     d, m, pl_d = "perm_adm_decision_date", "perm_matched_date", "perm_placed_for_adoption_date"
@@ -170,7 +175,7 @@ def semantic_fingerprint(spark: SparkSession, base_dir: str, run_date=DEFAULT_RU
     """Per cohort person, SHA-256 of the id-free projection."""
     t = load_sources(spark, base_dir, B.DOCUMENT_TABLES)
     w = reporting_window(run_date)
-    people = spec_cohort_frame(t, w).select("person_id")
+    people = spec_cohort_frame(t, w).select("person_id").checkpoint(eager=True)
     return semantic_projection(t, people, w).select("person_id", fingerprint("semantic_payload").alias("semantic_hash"))
 
 
