@@ -118,3 +118,16 @@ def json_codes(c) -> Column:
 
 def lower_trim(c) -> Column:
     return F.lower(F.trim(col(c)))
+
+
+def age_years(dob, at, exact: bool = True) -> Column:
+    """Age at ``at``: completed years, or the plain difference of calendar years.
+
+    Completed years subtract one before the birthday; a 29 February birthday
+    counts as reached on 28 February in other years.
+    """
+    d, a = col(dob).cast("date"), col(at).cast("date")
+    years = F.year(a) - F.year(d)
+    if not exact:
+        return years
+    return F.when(F.add_months(d, years * 12) > a, years - 1).otherwise(years)

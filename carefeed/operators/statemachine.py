@@ -26,7 +26,8 @@ def hashes_differ(a, b) -> Column:
 
 
 def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
-                   revive: bool = False) -> DataFrame:
+                   revive: bool = False, stamp_once: bool = False, requeue_deletes: bool = False,
+                   baseline: str = "previous") -> DataFrame:
     """Merge a fresh snapshot into the state table in one full outer join.
 
     ``snapshot`` has ``person_id, legacy_id, json_payload, current_hash``, one
@@ -36,6 +37,13 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
     hashes keep the row untouched (a deleted row stays deleted unless
     ``revive``); new people are inserted as new and pending with fresh ids.
     Merging the same snapshot again at the same ``now`` changes nothing.
+
+    Options for known weak spots of the default rules:
+    ``revive`` re-queues a deleted person who returns with an unchanged hash;
+    ``stamp_once`` stamps ``last_updated`` only when a row is first deleted;
+    ``requeue_deletes`` sets deleted rows pending so their deletion is sent;
+    ``baseline="acknowledged"`` keeps ``previous_*`` at the last acknowledged
+    version while an update is still unsent, so the next delta covers both changes.
     """
     t = ts_lit(now)
     s = state.select(*STATE_COLUMNS, F.lit(True).alias("_in_s"))
@@ -48,6 +56,10 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
     changed = in_s & in_n & (F.col("current_hash").isNull()
                              | (F.lower(F.col("current_hash")) != F.lower(F.col("_n_hash"))))
     gone = in_s & ~in_n
+    already_deleted = F.coalesce(F.lower(F.trim("row_state")) == "deleted", F.lit(False))
+    newly_gone = gone & ~already_deleted if stamp_once else gone
+    unsent = F.coalesce(F.lower(F.trim("submission_status")) != "sent", F.lit(True))
+    keep_baseline = changed & F.lit(baseline == "acknowledged") & unsent & F.col("previous_hash").isNotNull()
     revived = in_s & in_n & ~changed & F.lit(bool(revive)) & (F.lower(F.trim("row_state")) == "deleted")
 
     def pick(c: str, on_changed: Column, on_gone: Column | None = None) -> Column:
@@ -59,16 +71,19 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
     kept = j.filter(in_s).select(
         "id", "person_id",
         pick("legacy_id", F.col("_n_legacy")).alias("legacy_id"),
-        pick("previous_json_payload", F.col("json_payload")).alias("previous_json_payload"),
+        F.when(keep_baseline, F.col("previous_json_payload"))
+        .otherwise(pick("previous_json_payload", F.col("json_payload"))).alias("previous_json_payload"),
         pick("json_payload", F.col("_n_payload")).alias("json_payload"),
         pick("partial_json_payload", F.lit(None).cast("string")).alias("partial_json_payload"),
         pick("current_hash", F.col("_n_hash")).alias("current_hash"),
-        pick("previous_hash", F.col("current_hash")).alias("previous_hash"),
-        F.when(changed | revived, F.lit("pending")).otherwise(F.col("submission_status")).alias("submission_status"),
+        F.when(keep_baseline, F.col("previous_hash"))
+        .otherwise(pick("previous_hash", F.col("current_hash"))).alias("previous_hash"),
+        F.when(changed | revived | (gone & F.lit(bool(requeue_deletes))), F.lit("pending"))
+        .otherwise(F.col("submission_status")).alias("submission_status"),
         "submission_timestamp", "api_response",
         F.when(changed | revived, F.lit("updated")).when(gone, F.lit("deleted"))
         .otherwise(F.col("row_state")).alias("row_state"),
-        F.when(changed | gone | revived, t).otherwise(F.col("last_updated")).alias("last_updated"),
+        F.when(changed | newly_gone | revived, t).otherwise(F.col("last_updated")).alias("last_updated"),
     )
     fresh = j.filter(~in_s).select(
         F.col("_n_pid").alias("person_id"), F.col("_n_legacy").alias("legacy_id"),

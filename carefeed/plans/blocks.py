@@ -296,9 +296,19 @@ def former_upn(identifiers: DataFrame) -> DataFrame:
     return top.select(F.col("link_person_id").alias("person_id"), X.if_length("v", 13).alias("former_upn"))
 
 
-def uasc_status(immigration: DataFrame, w: ReportingWindow) -> DataFrame:
-    """Unaccompanied asylum-seeker status not ended before the window: open first, then latest end."""
-    s = immigration.filter((F.upper(F.trim("immi_immigration_status")) == "U")
+def uasc_status(immigration: DataFrame, w: ReportingWindow, rule: str = "code") -> DataFrame:
+    """Unaccompanied asylum-seeker status not ended before the window: open first, then latest end.
+
+    ``rule="code"`` matches the status code ``U``; ``rule="contains"`` matches any
+    status containing ``UASC`` ignoring case (accented letters folded).
+    """
+    status = F.col("immi_immigration_status")
+    if rule == "contains":
+        folded = F.upper(F.translate(status, "ÀÁÂÃÄÅàáâãäåÇçÙÚÛÜùúûü", "AAAAAAaaaaaaCcUUUUuuuu"))
+        match = folded.contains("UASC")
+    else:
+        match = F.upper(F.trim(status)) == "U"
+    s = immigration.filter(match
                            & F.col("immi_person_id").isNotNull()
                            & (F.col("immi_immigration_status_end_date").isNull()
                               | (F.col("immi_immigration_status_end_date") >= w.ws)))
@@ -309,14 +319,15 @@ def uasc_status(immigration: DataFrame, w: ReportingWindow) -> DataFrame:
                       X.iso_date("end").alias("uasc_end_date"))
 
 
-def child_details_frame(t: dict[str, DataFrame], people: DataFrame, w: ReportingWindow) -> DataFrame:
+def child_details_frame(t: dict[str, DataFrame], people: DataFrame, w: ReportingWindow,
+                        uasc: str = "code") -> DataFrame:
     """The demographics object per person in ``people`` (a ``person_id`` frame)."""
     p = t["person"].join(people.select(F.col("person_id").alias("pers_person_id")), "pers_person_id", "left_semi")
     p = p.withColumnRenamed("pers_person_id", "person_id")
     p = p.join(disability_sets(t["disability"]), "person_id", "left")
     p = p.join(latest_postcode_frame(t["address"]).select("person_id", "postcode"), "person_id", "left")
     p = p.join(former_upn(t["linked_identifiers"]), "person_id", "left")
-    p = p.join(uasc_status(t["immigration_status"], w), "person_id", "left")
+    p = p.join(uasc_status(t["immigration_status"], w, uasc), "person_id", "left")
     details = F.struct(
         X.if_length("pers_upn", 13).alias("unique_pupil_number"),
         F.col("former_upn").alias("former_unique_pupil_number"),

@@ -20,11 +20,22 @@ from carefeed.plans.documents import cohort_documents
 from carefeed.sources.tables import load_sources, read_table
 
 
-def stage_frame(tables: dict[str, DataFrame], state: DataFrame, run_date, now) -> DataFrame:
-    """The merged state for one build: cohort documents merged into ``state``."""
+def stage_frame(tables: dict[str, DataFrame], state: DataFrame, run_date, now, hash: str = "document",
+                **merge_options) -> DataFrame:
+    """The merged state for one build: cohort documents merged into ``state``.
+
+    ``hash="document"`` fingerprints the document text; ``hash="semantic"``
+    uses the id-free projection, so renumbered source ids alone do not re-send.
+    """
     w = reporting_window(run_date)
     docs = cohort_documents(tables, w)
-    return merge_snapshot(state, docs, as_datetime(now))
+    if hash == "semantic":
+        from carefeed.plans.documents import fingerprint, semantic_projection
+        from pyspark.sql import functions as F
+        sem = semantic_projection(tables, docs.select("person_id"), w) \
+            .select("person_id", fingerprint("semantic_payload").alias("_sem"))
+        docs = docs.join(sem, "person_id", "left").withColumn("current_hash", F.col("_sem")).drop("_sem")
+    return merge_snapshot(state, docs, as_datetime(now), **merge_options)
 
 
 def nightly_stage_build(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE, now=None) -> DataFrame:

@@ -93,12 +93,7 @@ def age_distribution(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DA
     p = read_table(spark, base_dir, "person").filter(F.col("pers_dob").isNotNull()) \
         .select(F.col("pers_person_id").alias("person_id"), F.col("pers_dob").cast("date").alias("dob"))
     j = s.join(p, "person_id", "inner")
-    rd = F.lit(run.isoformat()).cast("date")
-    # Completed years: calendar-year difference, less one before the birthday
-    # (a 29 February birthday counts as reached on 28 February).
-    years = F.year(rd) - F.year("dob")
-    birthday = F.add_months(F.col("dob"), years * 12)
-    age = F.when(birthday > rd, years - 1).otherwise(years)
+    age = X.age_years("dob", F.lit(run.isoformat()).cast("date"))
     return j.withColumn("age", age.cast("int")).filter((F.col("age") >= 0) & (F.col("age") < under)) \
         .groupBy("age").agg(F.countDistinct("person_id").cast("bigint").alias("people"))
 

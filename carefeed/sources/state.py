@@ -85,3 +85,14 @@ def backup_state(spark: SparkSession, root: str) -> tuple[int, DataFrame]:
     bk = backup_table(spark, root)
     v = bk.write(live)
     return v, bk.read(v)
+
+
+def clone_structure(spark: SparkSession, src_root: str, dst_root: str) -> int:
+    """Create an empty state table with the live table's structure (a new version at ``dst_root``)."""
+    live = state_table(spark, src_root).read()
+    return state_table(spark, dst_root).write(live.limit(0))
+
+
+def restore(spark: SparkSession, root: str, backup_version: int) -> int:
+    """Write a backup version back as the newest live state version."""
+    return state_table(spark, root).write(backup_table(spark, root).read(backup_version))

@@ -54,6 +54,26 @@ def read_table(spark: SparkSession, base: str, name: str, optional: bool = False
     return spark.read.schema(schema).parquet(_path(base, name))
 
 
+def read_jdbc(spark: SparkSession, url: str, name: str, properties: dict, prefix: str = "ssd_",
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int = 64) -> DataFrame:
+    """Read one extract table from a relational database with its declared schema.
+
+    With a numeric ``partition_column`` and bounds the read is split into
+    ``partitions`` parallel range queries; otherwise one task reads the table.
+    """
+    prepare(spark)
+    schema = SCHEMAS[name]
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", f"{prefix}{name}")
+    for k, v in properties.items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
+                  .option("upperBound", upper).option("numPartitions", partitions))
+    df = reader.load()
+    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def load_sources(spark: SparkSession, base: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
     """Lazily load named tables; optional sections' tables default to empty."""
     wanted = list(names) if names is not None else list(CORE_TABLES) + list(OPTIONAL_TABLES)

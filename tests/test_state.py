@@ -86,3 +86,23 @@ def test_new_ids_are_unique_across_partitions(spark):
     out = merge_snapshot(base, snap, NOW1)
     ids = [r["id"] for r in out.collect()]
     assert len(ids) == 1001 and len(set(ids)) == 1001 and min(i for i in ids if i != 10) == 11
+
+
+def test_merge_options(spark):
+    rows = [(1, "a", None, '{"v":0}', '{"v":1}', None, "H1", "H0", "pending", None, None, "updated", NOW1),
+            (2, "b", None, None, "{}", None, "HB", None, "sent", None, None, "deleted", NOW1)]
+    st = spark.createDataFrame(rows, STATE_SCHEMA)
+    snap = _snap(spark, [("a", None, '{"v":2}', "H2")])
+    out = {r["person_id"]: r for r in merge_snapshot(st, snap, NOW2, stamp_once=True, requeue_deletes=True,
+                                                         baseline="acknowledged").collect()}
+    assert out["a"]["previous_hash"] == "H0" and out["a"]["current_hash"] == "H2"
+    assert out["b"]["last_updated"] == NOW1 and out["b"]["submission_status"] == "pending"
+    plain = {r["person_id"]: r for r in merge_snapshot(st, snap, NOW2).collect()}
+    assert plain["a"]["previous_hash"] == "H1" and plain["b"]["last_updated"] == NOW2
+
+
+def test_age_years_leap_day(spark):
+    from carefeed.functions.clean import age_years
+    df = spark.createDataFrame([(dt.date(2012, 2, 29), dt.date(2026, 2, 28)), (dt.date(2012, 3, 1), dt.date(2026, 2, 28))],
+                               "d date, a date")
+    assert [r[0] for r in df.select(age_years("d", "a")).collect()] == [14, 13]
