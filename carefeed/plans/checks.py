@@ -155,3 +155,8 @@ SELECT count(DISTINCT v) AS violations, coalesce(max(v), '') AS example_value
 FROM (SELECT rtrim(pers_upn, ' ') AS v FROM person WHERE pers_upn IS NOT NULL)
 WHERE NOT regexp_full_match(v, '[A-Za-z0-9]{13}')
 """
+
+
+def preflight_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Only the pre-flight rules that fail, most violations first."""
+    return preflight_validation_report(spark, base_dir, failing_only=True)

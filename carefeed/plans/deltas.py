@@ -144,3 +144,19 @@ SELECT id, CASE WHEN lower(trim(submission_status)) = 'pending'
                 THEN json_payload ELSE partial_json_payload END AS partial_json_payload
 FROM api_data_staging
 """
+
+
+def unsent_deletions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Soft-deleted rows whose deletion a delta run would never send.
+
+    A deleted row is skipped when its status is not pending or error, or when
+    its two payloads are identical text (checked before the tombstone branch),
+    so the receiving service keeps the person.  Re-queue these with the merge
+    option ``requeue_deletes`` or by resetting their status.
+    """
+    s = _state(spark, base_dir).filter(F.lower(F.trim("row_state")) == "deleted")
+    status = F.lower(F.trim("submission_status"))
+    not_queued = F.coalesce(~status.isin("pending", "error"), F.lit(True))
+    identical = F.coalesce(F.col("json_payload") == F.col("previous_json_payload"), F.lit(False))
+    reason = F.when(not_queued, F.lit("not_queued")).when(identical, F.lit("identical_payloads"))
+    return s.select("id", "person_id", "submission_status", reason.alias("reason")).filter(F.col("reason").isNotNull())

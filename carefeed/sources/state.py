@@ -96,3 +96,17 @@ def clone_structure(spark: SparkSession, src_root: str, dst_root: str) -> int:
 def restore(spark: SparkSession, root: str, backup_version: int) -> int:
     """Write a backup version back as the newest live state version."""
     return state_table(spark, root).write(backup_table(spark, root).read(backup_version))
+
+
+
+def append_to_log(spark: SparkSession, root: str, rows: DataFrame) -> None:
+    """Append version rows to the append-only log at ``<root>/versions``.
+
+    Append mode adds new files and never rewrites earlier ones, so readers of
+    earlier versions are unaffected.
+    """
+    rows.write.mode("append").parquet(f"{root.rstrip('/')}/versions")
+
+
+def read_log(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/versions")
