@@ -35,12 +35,13 @@ def prepare_deltas_frame(state: DataFrame) -> DataFrame:
     """(id, outcome, partial) per considered row; identical texts never reach the parser."""
     rows = considered_for_delta(state)
     same_text = F.col("json_payload") == F.col("previous_json_payload")
+    # A Python UDF sees every row of its input, so identical pairs are split
+    # off natively and never reach the parser.
+    identical = rows.filter(same_text).select(
+        "id", F.lit("identical").alias("outcome"), F.lit(None).cast("string").alias("partial"))
     d = U.delta("json_payload", "previous_json_payload", "row_state")
-    return rows.select(
-        "id",
-        F.when(same_text, F.lit("identical")).otherwise(d["outcome"]).alias("outcome"),
-        F.when(same_text, F.lit(None).cast("string")).otherwise(d["partial"]).alias("partial"),
-    )
+    changed = rows.filter(~same_text).select("id", d["outcome"].alias("outcome"), d["partial"].alias("partial"))
+    return identical.unionByName(changed)
 
 
 def prepare_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
