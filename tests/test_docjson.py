@@ -67,6 +67,7 @@ def test_rekey_keeps_length_and_equal_values_equal():
 
 
 def test_scramble_shifts_every_date_by_one_amount():
+    # A made-up person for the test.
     doc = {"la_child_id": "p1", "child_details": {"first_name": "Ann", "date_of_birth": "2010-01-01", "sex": "F"},
            "social_care_episodes": [{"referral_date": "2020-02-29", "closure_date": "2020-03-10"}]}
     out = J.scramble(doc, "s", 30)
