@@ -77,3 +77,24 @@ def prepare(spark: SparkSession) -> SparkSession:
         _ship_package(spark)
     _PREPARED.add(key)
     return spark
+
+
+def scale_conf(input_bytes: int, executor_cores: int, executors: int,
+               partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition sizing for a run over ``input_bytes`` of extracts.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each (small
+    enough to sort and aggregate in one task's share of executor memory), with
+    at least two waves of tasks over the cluster's cores.  AQE then coalesces
+    small shuffle partitions and splits skewed ones at run time.  Apply the
+    result when building the session; nothing here overrides a running one.
+    """
+    slots = max(1, executor_cores * executors)
+    parts = max(2 * slots, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes * 2),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }
