@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 _ROW_BITS = (1 << 33) - 1
 
@@ -15,11 +14,10 @@ def positions(df: DataFrame, group: str | None = None, order: list[str] | None =
 
     Rows are sorted inside their partitions by group (and ``order``), the
     result is checkpointed into the shared checkpoint folder so partitions stay
-    fixed, and one small job counts rows per (partition, group).  Each row's
-    position is its group's offset in that partition plus its place in the
-    partition's contiguous run for the group.  The offsets table has one row
-    per (partition, group); it is joined by broadcast, its size being exactly
-    that count.
+    fixed, and rows are counted per (partition, group).  Each row's position
+    is its group's offset in that partition plus its place in the partition's
+    contiguous run for the group.  The offsets table has one row per
+    (partition, group), so broadcasting it is bounded by the partition count.
     """
     spark = df.sparkSession
     g = F.col(group) if group else F.lit(0)
@@ -30,23 +28,16 @@ def positions(df: DataFrame, group: str | None = None, order: list[str] | None =
     else:
         fixed_df = df.withColumn("_grp", g).sortWithinPartitions("_grp", *(order or [])).checkpoint(eager=True)
     fixed = fixed_df
-    counts = fixed.groupBy(F.spark_partition_id().alias("_p"), F.col("_grp")).count().collect()
-    per_part: dict[int, list] = {}
-    for r in counts:
-        per_part.setdefault(r["_p"], []).append((r["_grp"], r["count"]))
-    running: dict = {}
-    rows = []
-    for p in sorted(per_part):
-        start = 0
-        for grp, cnt in sorted(per_part[p], key=lambda x: (x[0] is None, x[0])):
-            before = running.get(grp, 0)
-            rows.append((p, grp, start, before))
-            running[grp] = before + cnt
-            start += cnt
-    grp_type = fixed.schema["_grp"].dataType
-    schema = StructType([StructField("_p", LongType()), StructField("_g", grp_type),
-                         StructField("_start", LongType()), StructField("_before", LongType())])
-    offsets = spark.createDataFrame([(int(a), b, int(c), int(d)) for a, b, c, d in rows], schema)
+    counts = fixed.groupBy(F.spark_partition_id().cast("long").alias("_p"), F.col("_grp").alias("_g")).count()
+    # Offsets come from two small windows over the counts (one row per
+    # partition and group): rows of the same group in earlier partitions, and
+    # rows of earlier groups in the same partition.  Nothing is collected.
+    earlier_parts = Window.partitionBy("_g").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_groups = Window.partitionBy("_p").orderBy(F.col("_g").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_p", "_g",
+                            F.coalesce(F.sum("count").over(earlier_groups), F.lit(0)).alias("_start"),
+                            F.coalesce(F.sum("count").over(earlier_parts), F.lit(0)).alias("_before"))
     idx = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))
     with_idx = fixed.withColumn("_p", F.spark_partition_id().cast("long")).withColumn("_idx", idx)
     j = with_idx.join(F.broadcast(offsets),

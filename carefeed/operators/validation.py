@@ -74,7 +74,8 @@ def evaluate_many(spark: SparkSession, parts: Sequence[tuple[DataFrame, Sequence
     meta = {r.name: (i, r) for i, r in enumerate(all_rules)}
     schema = StructType([StructField("rule", StringType()), StructField("v", StringType()),
                          StructField("k", StringType()), StructField("real", IntegerType())])
-    out = spark.createDataFrame([(r.name, None, None, 0) for r in all_rules], schema)
+    from carefeed.sources.tables import literal_rows
+    out = literal_rows(spark, [(r.name, None, None, 0) for r in all_rules], schema)
     for table, rules in parts:
         out = out.unionByName(_entries(table, rules))
     agg = out.groupBy("rule").agg(F.count_distinct("v").alias("violations"), F.max("v").alias("ex_v"),

@@ -19,8 +19,23 @@ from carefeed.sources.schemas import CORE_TABLES, OPTIONAL_TABLES, SCHEMAS
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame with the given schema (no rows, no scan)."""
-    return spark.createDataFrame([], schema)
+    """An empty DataFrame with the given schema.
+
+    Built as an always-false filter over one generated row, so the optimizer
+    sees an empty relation and prunes the joins and aggregates fed by it.
+    """
+    from pyspark.sql import functions as F
+    return spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]) \
+        .filter(F.lit(False))
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
+    """A small literal table (a few dozen rows) evaluated in the JVM."""
+    from pyspark.sql import functions as F
+    if not rows:
+        return empty_table(spark, schema)
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, schema.fields)]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
 
 
 def _path(base: str, name: str) -> str:
