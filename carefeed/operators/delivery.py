@@ -191,7 +191,7 @@ def receipt_outcomes(log: DataFrame, now: dt.datetime) -> DataFrame:
     parts = F.split(token, "_")
     stamp = F.concat(F.get(parts, 0), F.lit(" "), F.get(parts, 1))
     well_formed = (F.size(parts) == 3) & F.get(parts, 0).rlike(r"^\d{4}-\d{2}-\d{2}$") \
-        & F.get(parts, 1).rlike(r"^\d{2}:\d{2}:\d{2}(\.\d+)?$") & stamp.try_cast("timestamp_ntz").isNotNull()
+        & F.get(parts, 1).rlike(r"^\d{2}:\d{2}:\d{2}\.\d{1,6}$") & stamp.try_cast("timestamp_ntz").isNotNull()
     receipt = F.when(F.col("_ok"), F.when(well_formed, F.get(parts, 2)).otherwise(F.element_at(parts, -1)))
     received = F.when(F.col("_ok"), F.when(well_formed, stamp.try_cast("timestamp_ntz")).otherwise(ts_lit(now)))
     return rows.select("batch_id", F.col("position").cast("int"), "person_id",
@@ -210,11 +210,11 @@ def status_label(status: Column) -> Column:
 def error_rows(log: DataFrame) -> DataFrame:
     """Per record of each failed batch: whether the reply names it, and its message."""
     last = last_attempts(log).filter(F.col("http_status") != 200)
-    named = F.transform(F.regexp_extract_all(F.coalesce("response_body", F.lit("")), F.lit(r"\[(\d+)\]"), 1),
-                        lambda x: x.try_cast("int"))
+    # Named positions are compared as written: "[01]" does not name position 1.
+    named = F.regexp_extract_all(F.coalesce("response_body", F.lit("")), F.lit(r"\[(\d+)\]"), 1)
     rows = last.select("batch_id", "http_status", "response_body", "sent_at", named.alias("_named"),
                        F.posexplode("person_ids").alias("position", "person_id"))
-    is_named = F.coalesce(F.array_contains("_named", F.col("position")), F.lit(False))
+    is_named = F.coalesce(F.array_contains("_named", F.col("position").cast("string")), F.lit(False))
     head = F.concat(F.lit("API error ("), F.col("http_status").cast("string"), F.lit("): "),
                     status_label(F.col("http_status")), F.lit(" — "))
     msg = F.concat(head, F.when(is_named, F.coalesce("response_body", F.lit("")))

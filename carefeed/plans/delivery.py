@@ -156,14 +156,15 @@ WITH d AS (SELECT DISTINCT * FROM api_response_log),
 l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY attempt DESC, sent_at DESC) AS rn
                      FROM d) WHERE rn = 1 AND http_status <> 200),
 x AS (SELECT batch_id, http_status, response_body,
-             list_transform(regexp_extract_all(coalesce(response_body, ''), '\\[(\\d+)\\]', 1), lambda v: TRY_CAST(v AS INTEGER)) AS named,
+             regexp_extract_all(coalesce(response_body, ''), '\\[(\\d+)\\]', 1) AS named,
              unnest(person_ids) AS person_id, unnest(range(len(person_ids))) AS position FROM l)
-SELECT batch_id, CAST(position AS INT) AS position, person_id, coalesce(list_contains(named, position), false) AS named,
+SELECT batch_id, CAST(position AS INT) AS position, person_id,
+  coalesce(list_contains(named, CAST(position AS VARCHAR)), false) AS named,
   'API error (' || http_status || '): ' ||
   CASE http_status WHEN 204 THEN 'No content' WHEN 400 THEN 'Malformed Payload' WHEN 401 THEN 'Invalid API token'
        WHEN 403 THEN 'API access disallowed' WHEN 413 THEN 'Payload exceeds limit' WHEN 429 THEN 'Rate limit exceeded'
        ELSE 'Unexpected Error: ' || http_status END || ' — ' ||
-  CASE WHEN coalesce(list_contains(named, position), false) THEN coalesce(response_body, '')
+  CASE WHEN coalesce(list_contains(named, CAST(position AS VARCHAR)), false) THEN coalesce(response_body, '')
        ELSE 'Record valid but batch failed' END AS message
 FROM x
 """

@@ -40,8 +40,9 @@ def _receipt(token):
             d = dt.date.fromisoformat(parts[0])
             hh, mm, rest = parts[1].split(":")
             sec, _, frac = rest.partition(".")
-            if len(parts[0]) == 10 and len(hh) == 2 and len(mm) == 2 and len(sec) == 2 and (not frac or frac.isdigit()):
-                t = dt.datetime(d.year, d.month, d.day, int(hh), int(mm), int(sec), int((frac or "0")[:6].ljust(6, "0")))
+            if len(parts[0]) == 10 and len(hh) == 2 and len(mm) == 2 and len(sec) == 2 and \
+                    frac.isdigit() and 1 <= len(frac) <= 6:
+                t = dt.datetime(d.year, d.month, d.day, int(hh), int(mm), int(sec), int(frac.ljust(6, "0")))
                 return parts[2], t
         except ValueError:
             pass

@@ -46,7 +46,8 @@ def _log(spark, rows):
 def test_receipts_pair_by_position(spark):
     t = dt.datetime(2026, 9, 30, 2, 0)
     log = _log(spark, [
-        (1, 1, ["a", "b"], 200, json.dumps(["2026-01-02_03:04:05.12_abc.json", "bad_token"]), t),
+        (1, 1, ["a", "b", "c"], 200, json.dumps(["2026-01-02_03:04:05.12_abc.json", "bad_token",
+                                                 "2026-01-02_03:04:05_x"]), t),
         (2, 1, ["c"], 200, '{"x": 1}', t),
         (3, 1, ["d", "e"], 200, '["only-one"]', t),
         (4, 1, ["f"], 200, "<html>", t),
@@ -55,6 +56,7 @@ def test_receipts_pair_by_position(spark):
     assert got[(1, 0)]["receipt"] == "abc.json"
     assert got[(1, 0)]["received_at"] == dt.datetime(2026, 1, 2, 3, 4, 5, 120000)
     assert got[(1, 1)]["receipt"] == "token" and got[(1, 1)]["received_at"] == NOW
+    assert got[(1, 2)]["receipt"] == "x" and got[(1, 2)]["received_at"] == NOW
     assert got[(2, 0)]["status"] == "error" and got[(2, 0)]["message"] == "Invalid JSON structure from API"
     assert got[(3, 0)]["message"] == "Response count mismatch"
     assert got[(4, 0)]["message"] == "Invalid JSON response: <html>"
