@@ -107,10 +107,12 @@ def semantic_projection(t: dict[str, DataFrame], people: DataFrame, w: Reporting
 
     Differences from the document: no child ids, pupil numbers, unknown reason
     or purge flags; raw sex; episodes keep the window filter but carry no id
-    and are ordered by content; assessments and plans carry dates only and
-    ignore the window; placements carry raw dates, type and postcode; adoption
-    uses the direct person link only.  Arrays are sorted by their content,
-    never by a system id.
+    and their source is simply cut to two characters; assessments and plans
+    carry dates only and ignore the window; enquiries keep their window rule
+    but carry three dates and no flag; workers are as in the document;
+    placements carry raw dates, type and postcode with no reasons, window or
+    de-duplication; adoption uses the direct person link only.  Arrays are
+    sorted by their content, never by a system id.
     """
     pid = people.select(F.col("person_id").alias("_p"))
     person = t["person"].join(pid, t["person"]["pers_person_id"] == pid["_p"], "left_semi")
@@ -143,16 +145,24 @@ def semantic_projection(t: dict[str, DataFrame], people: DataFrame, w: Reporting
                       F.col("clap_cla_placement_postcode").alias("postcode"))
     placements = nest(pl.filter(F.col("clae_referral_id").isNotNull()), "clae_referral_id", p_item, [p_item],
                       "placements").withColumnRenamed("clae_referral_id", "referral_id")
+    enq = B.enquiry_items(t["s47_enquiry"], t["initial_cp_conference"], w).select(
+        "referral_id", F.transform("section_47_assessments", lambda x: F.struct(
+            x["start_date"].alias("start_date"), x["icpc_date"].alias("icpc_date"),
+            x["end_date"].alias("end_date"))).alias("enquiries"))
+    workers = B.worker_items(t["involvements"], t["professionals"], t["cin_plans"], w)
     eps = t["cin_episodes"].filter(B.overlaps("cine_referral_date", "cine_close_date", w))
     eps = eps.join(pid, eps["cine_person_id"] == pid["_p"], "left_semi").withColumnRenamed("cine_referral_id", "referral_id")
-    for b in (assessments, cin, cp, placements):
+    for b in (assessments, cin, cp, enq, placements, workers):
         eps = eps.join(b, "referral_id", "left")
+    # Enquiry and worker arrays are re-sorted by content so renumbered ids never reorder them.
     e_item = F.struct(
         X.iso_date("cine_referral_date").alias("referral_date"),
-        F.substring(F.trim("cine_referral_source_code"), 1, 2).alias("referral_source"),
+        F.substring("cine_referral_source_code", 1, 2).alias("referral_source"),
         X.iso_date("cine_close_date").alias("closure_date"),
         X.clean_code("cine_close_reason", 3).alias("closure_reason"),
-        F.col("assessments"), F.col("cin_plans"), F.col("cp_plans"), F.col("placements"))
+        F.col("assessments"), F.col("cin_plans"), F.col("cp_plans"),
+        F.array_sort(F.col("enquiries")).alias("enquiries"), F.col("placements"),
+        F.array_sort(F.col("care_worker_details")).alias("care_worker_details"))
     episodes = nest(eps, "cine_person_id", e_item, [e_item], "episodes").withColumnRenamed("cine_person_id", "person_id")
     sdq = B.sdq_items(t["sdq_scores"].join(pid.select(F.col("_p").alias("csdq_person_id")), "csdq_person_id",
                                            "left_semi"), w)

@@ -60,3 +60,26 @@ def test_documents_on_odd_tables_are_objects_with_hashes(spark, odd_dir):
         assert r["current_hash"] == hashlib.sha256(r["json_payload"].encode("utf-8")).hexdigest()
         for e in doc.get("social_care_episodes", []):
             assert all(v != [] for v in e.values())
+
+
+def test_semantic_hash_ignores_renumbered_ids(spark):
+    """Renumbering referral and plan ids leaves the id-free projection unchanged."""
+    from pyspark.sql import functions as F
+
+    from carefeed.plans.documents import semantic_projection
+    from carefeed.sources.tables import empty_table
+    person = spark.createDataFrame([("p1", "L1", None, None, "Ann", "Bee", "F", "WBRI", T(2012, 5, 1), None)],
+                                   SCHEMAS["person"])
+    eps = spark.createDataFrame([("r1", "p1", "1A", None, "N", T(2025, 1, 1), None),
+                                 ("r2", "p1", "2B", None, "N", T(2025, 2, 1), None)], SCHEMAS["cin_episodes"])
+    plans = spark.createDataFrame([("c1", "p1", "r1", T(2025, 1, 5), None)], SCHEMAS["cin_plans"])
+    tables = {n: empty_table(spark, SCHEMAS[n]) for n in B.DOCUMENT_TABLES}
+    tables.update(person=person, cin_episodes=eps, cin_plans=plans)
+    people = person.select(F.col("pers_person_id").alias("person_id"))
+    a = semantic_projection(tables, people, W).first()["semantic_payload"]
+    renamed = dict(tables)
+    renamed["cin_episodes"] = eps.withColumn("cine_referral_id", F.concat(F.lit("X"), "cine_referral_id"))
+    renamed["cin_plans"] = plans.withColumn("cinp_referral_id", F.concat(F.lit("X"), "cinp_referral_id")) \
+        .withColumn("cinp_cin_plan_id", F.lit("other"))
+    b = semantic_projection(renamed, people, W).first()["semantic_payload"]
+    assert a == b and "2025-01-05" in a
