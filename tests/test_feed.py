@@ -37,3 +37,33 @@ def test_version_log_appends(spark, scratch_dir):
     append_to_log(spark, scratch_dir, rows)
     append_to_log(spark, scratch_dir, rows.limit(3))
     assert read_log(spark, scratch_dir).count() == n + 3
+
+
+def _accepting_service():
+    """A made-up receiving service that acknowledges every record."""
+    import json
+
+    def post(body):
+        items = json.loads(body)
+        return 200, json.dumps([f"2026-09-30_02:00:00.0_{x['la_child_id']}" for x in items])
+    return post
+
+
+def test_build_submit_then_delta(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from carefeed.plans.feed import submit
+    src = os.path.join(data_root(), "sf0.001")
+    nightly_build(spark, src, scratch_dir, now=NOW, validate=False)
+    out = submit(spark, scratch_dir, os.path.join(scratch_dir, "run1"), _accepting_service(), mode="full", now=NOW,
+                 clock=lambda: NOW)
+    live = state_table(spark, scratch_dir)
+    st = live.read()
+    assert out["state_version"] == 2
+    assert st.filter(F.col("submission_status") != "sent").count() == 0
+    assert st.filter(F.col("previous_hash") != F.col("current_hash")).count() == 0
+    # Next night, nothing changed: a delta run has nothing to send.
+    nightly_build(spark, src, scratch_dir, now=NOW + dt.timedelta(days=1), validate=False)
+    out2 = submit(spark, scratch_dir, os.path.join(scratch_dir, "run2"), _accepting_service(), mode="delta",
+                  now=NOW, clock=lambda: NOW)
+    assert out2["attempts"] == 0
