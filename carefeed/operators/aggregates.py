@@ -33,6 +33,18 @@ def sorted_items(items: Column, keys: Sequence[Column], item: Column) -> Column:
     return F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)], item.alias("_item"))
 
 
+def wrapped(item: Column, order: Sequence[Column]) -> Column:
+    """An item with its sort keys in front, ready for ``collect_list`` and ``sort_array``."""
+    return F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(order)], item.alias("_item"))
+
+
+def unwrap_sorted(c, empty_as_null: bool = False) -> Column:
+    """Sort collected wrapped items and strip their keys (optionally NULL when empty)."""
+    c = col(c)
+    out = F.transform(F.sort_array(c), lambda x: x["_item"])
+    return F.when(F.size(c) > 0, out) if empty_as_null else out
+
+
 def nest(df: DataFrame, key: str | Sequence[str], item: Column, order: Sequence[Column], name: str) -> DataFrame:
     """Child rows to one ordered array of objects per parent key.
 
@@ -43,10 +55,23 @@ def nest(df: DataFrame, key: str | Sequence[str], item: Column, order: Sequence[
     so a later left join yields NULL rather than ``[]``.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    wrapped = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(order)], item.alias("_item"))
     return (df.groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(wrapped)).alias("_items"))
-            .select(*keys, F.transform("_items", lambda x: x["_item"]).alias(name)))
+            .agg(F.collect_list(wrapped(item, order)).alias("_items"))
+            .select(*keys, unwrap_sorted("_items").alias(name)))
+
+
+def wide_union(parts: dict[str, DataFrame], key: str) -> DataFrame:
+    """Union frames of ``(key, <name>)`` into one frame with a column per name.
+
+    Each row fills its own column and leaves the others NULL, so one
+    aggregation over the union can build every section of a parent at once.
+    """
+    types = {n: df.schema[n].dataType for n, df in parts.items()}
+    out = None
+    for n, df in parts.items():
+        part = df.select(F.col(key), *[(F.col(m) if m == n else F.lit(None).cast(types[m])).alias(m) for m in parts])
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def code_set(df: DataFrame, key: str, code: Column, cap: int = 12, name: str = "codes") -> DataFrame:

@@ -1,0 +1,159 @@
+"""Document assembly with one aggregation per grain.
+
+Every referral-grain row (the episode's own fields and each section's items)
+is put into one wide union keyed by referral id and grouped once; every
+person-grain row (demographics, disability codes, addresses, former pupil
+numbers, asylum status, questionnaires, the assembled episodes, adoption and
+care-leaver rows) is put into a second union keyed by person id and grouped
+once.  Two shuffles build the nested document, instead of one shuffle and one
+sort-merge join per section.  Top-1 lookups are ``min``/``max`` of structs and
+lists are collected with their sort keys, so all of it combines map-side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carefeed.functions import clean as X
+from carefeed.functions.window import ReportingWindow
+from carefeed.operators.aggregates import asc, desc_time, unwrap_sorted, wide_union, wrapped, with_default_codes
+from carefeed.operators.filters import in_window, overlaps
+from carefeed.operators.joins import link_by_either
+from carefeed.plans import blocks as B
+
+
+def _people_only(df: DataFrame, key: str, people: DataFrame) -> DataFrame:
+    ids = people.select(F.col("person_id").alias(key))
+    return df.filter(F.col(key).isNotNull()).join(ids, key, "left_semi")
+
+
+def episodes_by_referral(t: dict[str, DataFrame], people: DataFrame, w: ReportingWindow) -> DataFrame:
+    """``(person_id, episode)``: each window episode of ``people`` with its referral sections."""
+    eps = t["cin_episodes"].filter(overlaps("cine_referral_date", "cine_close_date", w))
+    eps = _people_only(eps, "cine_person_id", people).checkpoint(eager=True)
+    refs = eps.select(F.col("cine_referral_id").alias("referral_id"))
+    r = F.col("cine_referral_date")
+    head = F.struct(
+        F.col("cine_person_id").alias("person_id"),
+        r.alias("referral_at"),
+        B._ids("cine_referral_id").alias("social_care_episode_id"),
+        X.iso_date(r).alias("referral_date"),
+        X.referral_source("cine_referral_source_code").alias("referral_source"),
+        X.iso_date("cine_close_date").alias("closure_date"),
+        X.clean_code("cine_close_reason", 3).alias("closure_reason"),
+        X.tri_bool("cine_referral_nfa").alias("referral_no_further_action_flag"),
+    )
+    parts = {
+        "ep": eps.select(F.col("cine_referral_id").alias("referral_id"), head.alias("ep")),
+        "ass": B.assessment_rows(t["cin_assessments"], t["assessment_factors"], w, refs),
+        "cin": B.cin_plan_rows(t["cin_plans"], w, refs),
+        "enq": B.enquiry_rows(t["s47_enquiry"], t["initial_cp_conference"], w, refs),
+        "cpp": B.cp_plan_rows(t["cp_plans"], w, refs),
+        "pla": B.placement_rows(t["cla_placement"], t["cla_episodes"], w, refs),
+        "wrk": B.worker_rows(t["involvements"], t["professionals"], t["cin_plans"], w, refs),
+    }
+    lists = [k for k in parts if k != "ep"]
+    g = wide_union(parts, "referral_id").groupBy("referral_id").agg(
+        F.max("ep").alias("ep"), *[F.collect_list(k).alias(k) for k in lists])
+    g = g.filter(F.col("ep").isNotNull())
+    e = F.col("ep")
+    episode = F.struct(
+        e["social_care_episode_id"], e["referral_date"], e["referral_source"], e["closure_date"],
+        e["closure_reason"], e["referral_no_further_action_flag"],
+        unwrap_sorted("ass", True).alias("child_and_family_assessments"),
+        unwrap_sorted("cin", True).alias("child_in_need_plans"),
+        unwrap_sorted("enq", True).alias("section_47_assessments"),
+        unwrap_sorted("cpp", True).alias("child_protection_plans"),
+        unwrap_sorted("pla", True).alias("child_looked_after_placements"),
+        unwrap_sorted("wrk", True).alias("care_worker_details"),
+    )
+    order = asc(e["referral_at"]) + asc("referral_id")
+    return g.select(e["person_id"].alias("person_id"), wrapped(episode, order).alias("epi"))
+
+
+def assemble_documents(t: dict[str, DataFrame], people: DataFrame, w: ReportingWindow,
+                       uasc: str = "code") -> DataFrame:
+    """``(person_id, legacy_id, json_payload, current_hash)`` for every person in ``people``."""
+    people = people.select("person_id").checkpoint(eager=True)
+    person = _people_only(t["person"], "pers_person_id", people)
+    p = F.struct(*[F.col(c) for c in ("pers_legacy_id", "pers_upn", "pers_upn_unknown", "pers_forename",
+                                       "pers_surname", "pers_sex", "pers_ethnicity", "pers_dob", "pers_expected_dob")])
+    codes = _people_only(t["disability"], "disa_person_id", people).select(
+        F.col("disa_person_id").alias("person_id"), X.clean_code("disa_disability_code", 4, upper=True).alias("dis")) \
+        .filter(F.col("dis").isNotNull())
+    addr = _people_only(t["address"], "addr_person_id", people)
+    start, pc = F.col("addr_address_start_date"), F.col("addr_address_postcode")
+    ids = t["linked_identifiers"].filter(F.col("link_identifier_type") == "Former Unique Pupil Number")
+    ids = _people_only(ids, "link_person_id", people)
+    lv, lt = F.col("link_identifier_value"), F.col("link_valid_from_date")
+    imm = B.uasc_status(_people_only(t["immigration_status"], "immi_person_id", people), w, uasc)
+    scores = _people_only(t["sdq_scores"], "csdq_person_id", people)
+    leavers = _people_only(t["care_leavers"], "clea_person_id", people)
+    lc = F.col("clea_care_leaver_latest_contact")
+    la, lm = F.col("clea_care_leaver_activity"), F.col("clea_care_leaver_accommodation")
+    d, m, pl = F.col("perm_adm_decision_date"), F.col("perm_matched_date"), F.col("perm_placed_for_adoption_date")
+    perm = t["permanence"].filter(F.coalesce(in_window(d, w), F.lit(False)) | F.coalesce(in_window(m, w), F.lit(False))
+                                  | F.coalesce(in_window(pl, w), F.lit(False)))
+    perm = _people_only(link_by_either(perm, "perm_person_id", "perm_cla_id", t["cla_episodes"], "clae_cla_id",
+                                       "clae_person_id"), "person_id", people)
+    adoption = F.struct(X.iso_date(d).alias("initial_decision_date"), X.iso_date(m).alias("matched_date"),
+                        X.iso_date(pl).alias("placed_date"), F.lit(False).alias("purge"))
+
+    parts = {
+        "p": person.select(F.col("pers_person_id").alias("person_id"), p.alias("p")),
+        "dis": codes,
+        "adr": addr.select(F.col("addr_person_id").alias("person_id"),
+                           F.struct(start.isNotNull().alias("a"), start.alias("b"), pc.isNotNull().alias("c"),
+                                    pc.alias("postcode")).alias("adr")),
+        "fup": ids.select(F.col("link_person_id").alias("person_id"),
+                          F.struct(*[k.alias(f"k{i}") for i, k in enumerate(desc_time(lt) + asc(lv))],
+                                   lv.alias("v")).alias("fup")),
+        "uas": imm.select("person_id", F.struct(F.col("uasc_end_date").alias("uasc_end_date")).alias("uas")),
+        "sdq": B.sdq_rows(scores, w),
+        "epi": episodes_by_referral(t, people, w),
+        "ado": perm.select("person_id", F.struct(*[k.alias(f"k{i}") for i, k in enumerate(
+            desc_time(F.coalesce(pl, m, d)) + asc(d) + asc(m) + asc(pl))], adoption.alias("v")).alias("ado")),
+        "lea": leavers.select(F.col("clea_person_id").alias("person_id"), F.struct(
+            *[k.alias(f"k{i}") for i, k in enumerate(desc_time(lc) + asc(la) + asc(lm))],
+            F.struct(X.iso_date(lc).alias("contact_date"), X.clean_code(la, 2).alias("activity"),
+                     X.clean_code(lm, 1).alias("accommodation"), F.lit(False).alias("purge")).alias("v")).alias("lea")),
+    }
+    g = wide_union(parts, "person_id").groupBy("person_id").agg(
+        F.max("p").alias("p"), F.slice(F.array_sort(F.collect_set("dis")), 1, 12).alias("dis"),
+        F.max("adr").alias("adr"), F.min("fup").alias("fup"), F.min("uas").alias("uas"),
+        F.collect_list("sdq").alias("sdq"), F.collect_list("epi").alias("epi"),
+        F.min("ado").alias("ado"), F.min("lea").alias("lea"))
+    g = g.filter(F.col("p").isNotNull())
+    pr = F.col("p")
+    details = F.struct(
+        X.if_length(pr["pers_upn"], 13).alias("unique_pupil_number"),
+        X.if_length(F.col("fup")["v"], 13).alias("former_unique_pupil_number"),
+        X.unknown_reason(pr["pers_upn_unknown"], pr["pers_upn"]).alias("unique_pupil_number_unknown_reason"),
+        pr["pers_forename"].alias("first_name"), pr["pers_surname"].alias("surname"),
+        X.iso_date(pr["pers_dob"]).alias("date_of_birth"),
+        X.iso_date(pr["pers_expected_dob"]).alias("expected_date_of_birth"),
+        X.sex_code(pr["pers_sex"]).alias("sex"),
+        X.clean_code(pr["pers_ethnicity"], 4).alias("ethnicity"),
+        with_default_codes("dis").alias("disabilities"),
+        F.col("adr")["postcode"].alias("postcode"),
+        F.col("uas").isNotNull().alias("uasc_flag"),
+        F.col("uas")["uasc_end_date"].alias("uasc_end_date"),
+        F.lit(False).alias("purge"),
+    )
+    sdq = unwrap_sorted("sdq", True)
+    wellbeing = F.when(sdq.isNotNull(), F.struct(sdq.alias("sdq_assessments"), F.lit(False).alias("purge")))
+    ado, lea = F.col("ado")["v"], F.col("lea")["v"]
+    episodes = F.transform(unwrap_sorted("epi", True), lambda e: F.struct(
+        e["social_care_episode_id"], e["referral_date"], e["referral_source"], e["closure_date"],
+        e["closure_reason"], e["referral_no_further_action_flag"], e["child_and_family_assessments"],
+        e["child_in_need_plans"], e["section_47_assessments"], e["child_protection_plans"],
+        e["child_looked_after_placements"], ado.alias("adoption"), lea.alias("care_leavers"),
+        e["care_worker_details"], F.lit(False).alias("purge")))
+    doc = F.struct(F.substring("person_id", 1, 20).alias("la_child_id"),
+                   X.clean_code(pr["pers_legacy_id"], 36).alias("mis_child_id"), F.lit(False).alias("purge"),
+                   details.alias("child_details"), wellbeing.alias("health_and_wellbeing"),
+                   episodes.alias("social_care_episodes"))
+    out = g.select("person_id", X.clean_code(pr["pers_legacy_id"]).alias("legacy_id"),
+                   F.to_json(doc).alias("json_payload"))
+    return out.withColumn("current_hash", F.sha2("json_payload", 256))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from carefeed.functions import clean as X
 from carefeed.functions.window import DEFAULT_RUN_DATE, ReportingWindow, reporting_window
-from carefeed.operators.aggregates import asc, code_set, desc_num, desc_time, first_per_key, nest, with_default_codes
+from carefeed.operators.aggregates import (asc, code_set, desc_num, desc_time, first_per_key, nest, unwrap_sorted,
+                                           with_default_codes, wrapped)
 from carefeed.operators.filters import active_on, in_window, overlaps
 from carefeed.sources.tables import read_table
 
@@ -99,15 +100,23 @@ def has_sdq_flag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- wellbeing
-def sdq_items(scores: DataFrame, w: ReportingWindow) -> DataFrame:
-    """Per person, in-window questionnaires newest first; unreadable scores give date-only items."""
+def sdq_rows(scores: DataFrame, w: ReportingWindow) -> DataFrame:
+    """``(person_id, sdq)``: in-window questionnaires as wrapped items (newest first once sorted)."""
     d = F.col("csdq_sdq_completed_date")
     q = scores.filter(F.col("csdq_sdq_score").isNotNull() & in_window(d, w)) \
         .withColumn("_score", X.whole_number("csdq_sdq_score"))
     item = F.struct(X.iso_date(d).alias("date"), F.col("_score").alias("score"))
-    return nest(q, "csdq_person_id", item, desc_time(d) + desc_num("_score"), "sdq_assessments") \
-        .withColumnRenamed("csdq_person_id", "person_id")
+    return q.select(F.col("csdq_person_id").alias("person_id"),
+                    wrapped(item, desc_time(d) + desc_num("_score")).alias("sdq"))
+
+
+def _finish(rows: DataFrame, key: str, col_name: str, name: str) -> DataFrame:
+    return rows.groupBy(key).agg(unwrap_sorted(F.collect_list(col_name)).alias(name))
+
 
+def sdq_items(scores: DataFrame, w: ReportingWindow) -> DataFrame:
+    """Per person, in-window questionnaires newest first; unreadable scores give date-only items."""
+    return _finish(sdq_rows(scores, w), "person_id", "sdq", "sdq_assessments")
 
 def sdq_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Per person, wellbeing questionnaire dates and scores inside the window, newest first."""
@@ -123,31 +132,37 @@ def _keep_referrals(df: DataFrame, key: str, referrals: DataFrame | None) -> Dat
     return df.join(r, df[key] == r["_rid"], "left_semi")
 
 
-def cin_plan_items(plans: DataFrame, w: ReportingWindow, referrals: DataFrame | None = None) -> DataFrame:
+def cin_plan_rows(plans: DataFrame, w: ReportingWindow, referrals: DataFrame | None = None) -> DataFrame:
     s, e = F.col("cinp_cin_plan_start_date"), F.col("cinp_cin_plan_end_date")
     q = _keep_referrals(plans.filter(overlaps(s, e, w)), "cinp_referral_id", referrals)
     item = F.struct(_ids("cinp_cin_plan_id").alias("child_in_need_plan_id"), X.iso_date(s).alias("start_date"),
                     X.iso_date(e).alias("end_date"), F.lit(False).alias("purge"))
-    return nest(q, "cinp_referral_id", item, asc(s) + asc(e) + asc("cinp_cin_plan_id"), "child_in_need_plans") \
-        .withColumnRenamed("cinp_referral_id", "referral_id")
+    return q.select(F.col("cinp_referral_id").alias("referral_id"),
+                    wrapped(item, asc(s) + asc(e) + asc("cinp_cin_plan_id")).alias("cin"))
 
 
+def cin_plan_items(plans: DataFrame, w: ReportingWindow, referrals: DataFrame | None = None) -> DataFrame:
+    return _finish(cin_plan_rows(plans, w, referrals), "referral_id", "cin", "child_in_need_plans")
+
 def cin_plan_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Per referral, the child-in-need plans overlapping the window."""
     return cin_plan_items(read_table(spark, base_dir, "cin_plans"), reporting_window(run_date))
 
 
-def cp_plan_items(cp: DataFrame, w: ReportingWindow, referrals: DataFrame | None = None) -> DataFrame:
+def cp_plan_rows(cp: DataFrame, w: ReportingWindow, referrals: DataFrame | None = None) -> DataFrame:
     s, e = F.col("cppl_cp_plan_start_date"), F.col("cppl_cp_plan_end_date")
     q = _keep_referrals(cp.filter(overlaps(s, e, w)), "cppl_referral_id", referrals)
     item = F.struct(_ids("cppl_cp_plan_id").alias("child_protection_plan_id"), X.iso_date(s).alias("start_date"),
                     X.iso_date(e).alias("end_date"), F.lit(False).alias("purge"))
-    return nest(q, "cppl_referral_id", item, asc(s) + asc(e) + asc("cppl_cp_plan_id"), "child_protection_plans") \
-        .withColumnRenamed("cppl_referral_id", "referral_id")
+    return q.select(F.col("cppl_referral_id").alias("referral_id"),
+                    wrapped(item, asc(s) + asc(e) + asc("cppl_cp_plan_id")).alias("cpp"))
 
 
-def assessment_items(assessments: DataFrame, factors: DataFrame, w: ReportingWindow,
-                     referrals: DataFrame | None = None) -> DataFrame:
+def cp_plan_items(cp: DataFrame, w: ReportingWindow, referrals: DataFrame | None = None) -> DataFrame:
+    return _finish(cp_plan_rows(cp, w, referrals), "referral_id", "cpp", "child_protection_plans")
+
+def assessment_rows(assessments: DataFrame, factors: DataFrame, w: ReportingWindow,
+                    referrals: DataFrame | None = None) -> DataFrame:
     s, a = F.col("cina_assessment_start_date"), F.col("cina_assessment_auth_date")
     q = assessments.filter(F.coalesce(in_window(s, w), F.lit(False)) | F.coalesce(in_window(a, w), F.lit(False)))
     q = _keep_referrals(q, "cina_referral_id", referrals)
@@ -156,10 +171,15 @@ def assessment_items(assessments: DataFrame, factors: DataFrame, w: ReportingWin
     item = F.struct(_ids("cina_assessment_id").alias("child_and_family_assessment_id"),
                     X.iso_date(s).alias("start_date"), X.iso_date(a).alias("authorisation_date"),
                     X.json_codes("_fj").alias("factors"), F.lit(False).alias("purge"))
-    return nest(q, "cina_referral_id", item, asc(s) + asc(a) + asc("cina_assessment_id"),
-                "child_and_family_assessments").withColumnRenamed("cina_referral_id", "referral_id")
+    return q.select(F.col("cina_referral_id").alias("referral_id"),
+                    wrapped(item, asc(s) + asc(a) + asc("cina_assessment_id")).alias("ass"))
 
 
+def assessment_items(assessments: DataFrame, factors: DataFrame, w: ReportingWindow,
+                     referrals: DataFrame | None = None) -> DataFrame:
+    return _finish(assessment_rows(assessments, factors, w, referrals), "referral_id", "ass",
+                   "child_and_family_assessments")
+
 def assessment_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Per referral, assessments started or authorised in the window, with their factor codes."""
     return assessment_items(read_table(spark, base_dir, "cin_assessments"),
@@ -167,8 +187,8 @@ def assessment_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DA
                             reporting_window(run_date))
 
 
-def enquiry_items(s47: DataFrame, conferences: DataFrame, w: ReportingWindow,
-                  referrals: DataFrame | None = None) -> DataFrame:
+def enquiry_rows(s47: DataFrame, conferences: DataFrame, w: ReportingWindow,
+                 referrals: DataFrame | None = None) -> DataFrame:
     """Protection enquiries that overlap the window or whose latest conference is in it."""
     latest = conferences.filter(F.col("icpc_s47_enquiry_id").isNotNull()) \
         .groupBy(F.col("icpc_s47_enquiry_id").alias("_eid")).agg(F.max("icpc_icpc_date").alias("_icpc"))
@@ -178,14 +198,19 @@ def enquiry_items(s47: DataFrame, conferences: DataFrame, w: ReportingWindow,
     q = q.filter(overlaps(s, e, w) | F.coalesce(in_window("_icpc", w), F.lit(False)))
     item = F.struct(_ids("s47e_s47_enquiry_id").alias("section_47_assessment_id"), X.iso_date(s).alias("start_date"),
                     X.json_flag("s47e_s47_outcome_json").alias("icpc_required_flag"),
-                    X.iso_date("_icpc").alias("icpc_date"), X.iso_date(e).alias("end_date"), F.lit(False).alias("purge"))
-    return nest(q, "s47e_referral_id", item, asc(s) + asc(e) + asc("s47e_s47_enquiry_id"),
-                "section_47_assessments").withColumnRenamed("s47e_referral_id", "referral_id")
+                    X.iso_date("_icpc").alias("icpc_date"), X.iso_date(e).alias("end_date"),
+                    F.lit(False).alias("purge"))
+    return q.select(F.col("s47e_referral_id").alias("referral_id"),
+                    wrapped(item, asc(s) + asc(e) + asc("s47e_s47_enquiry_id")).alias("enq"))
 
 
-def placement_items(placements: DataFrame, cla: DataFrame, w: ReportingWindow,
-                    referrals: DataFrame | None = None) -> DataFrame:
-    """Per referral, overlapping placements, cleaned, de-duplicated, newest first."""
+def enquiry_items(s47: DataFrame, conferences: DataFrame, w: ReportingWindow,
+                  referrals: DataFrame | None = None) -> DataFrame:
+    return _finish(enquiry_rows(s47, conferences, w, referrals), "referral_id", "enq", "section_47_assessments")
+
+def placement_rows(placements: DataFrame, cla: DataFrame, w: ReportingWindow,
+                   referrals: DataFrame | None = None) -> DataFrame:
+    """``(referral_id, pla)``: overlapping placements, cleaned; identical items collapse first."""
     s, e = F.col("clap_cla_placement_start_date"), F.col("clap_cla_placement_end_date")
     p = placements.filter(overlaps(s, e, w))
     c = _keep_referrals(cla, "clae_referral_id", referrals).select(
@@ -204,10 +229,16 @@ def placement_items(placements: DataFrame, cla: DataFrame, w: ReportingWindow,
     )
     # Identical items collapse before nesting; the latest raw start orders them.
     d = j.groupBy(F.col("clae_referral_id").alias("referral_id"), item.alias("_item")).agg(F.max(s).alias("_start"))
-    return nest(d, "referral_id", F.col("_item"), desc_time("_start") + asc(F.col("_item")["child_looked_after_placement_id"]),
-                "child_looked_after_placements")
+    order = desc_time("_start") + asc(F.col("_item")["child_looked_after_placement_id"])
+    return d.select("referral_id", wrapped(F.col("_item"), order).alias("pla"))
 
 
+def placement_items(placements: DataFrame, cla: DataFrame, w: ReportingWindow,
+                    referrals: DataFrame | None = None) -> DataFrame:
+    """Per referral, overlapping placements, cleaned, de-duplicated, newest first."""
+    return _finish(placement_rows(placements, cla, w, referrals), "referral_id", "pla",
+                   "child_looked_after_placements")
+
 def placement_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Per referral, care placements overlapping the window, newest first."""
     return placement_items(read_table(spark, base_dir, "cla_placement"), read_table(spark, base_dir, "cla_episodes"),
@@ -224,9 +255,9 @@ def placements_on_census_date(spark: SparkSession, base_dir: str, run_date=DEFAU
         .select(F.col("clap_cla_placement_id").alias("placement_id")).distinct()
 
 
-def worker_items(involvements: DataFrame, professionals: DataFrame, plans: DataFrame, w: ReportingWindow,
-                 referrals: DataFrame | None = None) -> DataFrame:
-    """Per referral with an overlapping plan, registered case workers active on a census date."""
+def worker_rows(involvements: DataFrame, professionals: DataFrame, plans: DataFrame, w: ReportingWindow,
+                referrals: DataFrame | None = None) -> DataFrame:
+    """Registered case workers active on a census date, for referrals with an overlapping plan."""
     gate = plans.filter(overlaps("cinp_cin_plan_start_date", "cinp_cin_plan_end_date", w)) \
         .select(F.col("cinp_referral_id").alias("_gid")).filter(F.col("_gid").isNotNull()).distinct()
     s, e = F.col("invo_involvement_start_date"), F.col("invo_involvement_end_date")
@@ -239,11 +270,16 @@ def worker_items(involvements: DataFrame, professionals: DataFrame, plans: DataF
     j = i.join(pr, i["invo_professional_id"] == pr["_pid"], "inner")
     item = F.struct(F.substring("prof_social_worker_registration_no", 1, 12).alias("worker_id"),
                     X.iso_date(s).alias("start_date"), X.iso_date(e).alias("end_date"))
-    return nest(j, "invo_referral_id", item, desc_time(s) + asc(item["worker_id"]), "care_worker_details") \
-        .withColumnRenamed("invo_referral_id", "referral_id")
+    return j.select(F.col("invo_referral_id").alias("referral_id"),
+                    wrapped(item, desc_time(s) + asc(item["worker_id"])).alias("wrk"))
 
 
-# ---------------------------------------------------------- person sections
+def worker_items(involvements: DataFrame, professionals: DataFrame, plans: DataFrame, w: ReportingWindow,
+                 referrals: DataFrame | None = None) -> DataFrame:
+    """Per referral with an overlapping plan, registered case workers active on a census date."""
+    return _finish(worker_rows(involvements, professionals, plans, w, referrals), "referral_id", "wrk",
+                   "care_worker_details")
+
 def adoption_items(permanence: DataFrame, cla: DataFrame, w: ReportingWindow) -> DataFrame:
     """Per person, the latest permanence row with any date in the window.
 
