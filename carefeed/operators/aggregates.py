@@ -60,20 +60,6 @@ def nest(df: DataFrame, key: str | Sequence[str], item: Column, order: Sequence[
             .select(*keys, unwrap_sorted("_items").alias(name)))
 
 
-def wide_union(parts: dict[str, DataFrame], key: str) -> DataFrame:
-    """Union frames of ``(key, <name>)`` into one frame with a column per name.
-
-    Each row fills its own column and leaves the others NULL, so one
-    aggregation over the union can build every section of a parent at once.
-    """
-    types = {n: df.schema[n].dataType for n, df in parts.items()}
-    out = None
-    for n, df in parts.items():
-        part = df.select(F.col(key), *[(F.col(m) if m == n else F.lit(None).cast(types[m])).alias(m) for m in parts])
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def code_set(df: DataFrame, key: str, code: Column, cap: int = 12, name: str = "codes") -> DataFrame:
     """Cleaned codes per key: NULLs dropped, de-duplicated, sorted, first ``cap`` kept.
 
