@@ -104,6 +104,7 @@ CAUTIOUS_POLICY = DeliveryPolicy(retry_statuses=None, no_retry_statuses=(200, 20
                                  max_wait=30.0, jitter=1.0, pace=0.4, pace_jitter=(0.025, 0.150))
 
 Transport = Callable[[str], tuple[int, str]]
+BATCHES_PER_TASK = 16
 
 
 def deliver(batches: DataFrame, transport: Transport | None, policy: DeliveryPolicy = DEFAULT_POLICY,
@@ -114,8 +115,9 @@ def deliver(batches: DataFrame, transport: Transport | None, policy: DeliveryPol
 
     ``transport(body) -> (status, reply)`` is supplied by the caller (it holds
     the endpoint and headers and must be picklable).  Batches are spread over
-    ``tasks`` partitions by id; pacing is per task, so the overall rate is
-    ``tasks`` times the per-task rate.  A dry run posts nothing and logs each
+    ``tasks`` partitions by id (by default enough for about 16 batches each);
+    pacing is per task, so the overall rate is ``tasks`` times the per-task
+    rate.  A dry run posts nothing and logs each
     batch with a NULL status.  The returned frame is lazy: write it once (the
     caller does), so each batch is posted by exactly one task attempt.
     """
@@ -145,8 +147,11 @@ def deliver(batches: DataFrame, transport: Transport | None, policy: DeliveryPol
             yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
     src = batches.select("batch_id", "person_ids", "body")
-    if tasks:
-        src = src.repartition(int(tasks), "batch_id")
+    if not tasks:
+        # Each row carries up to a whole batch of documents; a few batches per
+        # task keeps every Arrow batch handed to Python small.
+        tasks = max(1, -(-src.count() // BATCHES_PER_TASK))
+    src = src.repartition(int(tasks), "batch_id")
     return src.mapInPandas(run, schema)
 
 

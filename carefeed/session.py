@@ -72,6 +72,10 @@ def prepare(spark: SparkSession) -> SparkSession:
     for k, v in FEED_CONF.items():
         if spark.conf.get(k, None) is None:
             spark.conf.set(k, v)
+    # Documents travel to Python helpers in Arrow batches; at the stock
+    # 10,000 rows a batch of large documents can reach gigabytes.
+    if spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000") == "10000":
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     checkpoint_dir(spark)
     if _is_local(spark):
         _ship_package(spark)
