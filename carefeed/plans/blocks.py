@@ -118,6 +118,7 @@ def sdq_items(scores: DataFrame, w: ReportingWindow) -> DataFrame:
     """Per person, in-window questionnaires newest first; unreadable scores give date-only items."""
     return _finish(sdq_rows(scores, w), "person_id", "sdq", "sdq_assessments")
 
+
 def sdq_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Per person, wellbeing questionnaire dates and scores inside the window, newest first."""
     return sdq_items(read_table(spark, base_dir, "sdq_scores"), reporting_window(run_date))
@@ -144,6 +145,7 @@ def cin_plan_rows(plans: DataFrame, w: ReportingWindow, referrals: DataFrame | N
 def cin_plan_items(plans: DataFrame, w: ReportingWindow, referrals: DataFrame | None = None) -> DataFrame:
     return _finish(cin_plan_rows(plans, w, referrals), "referral_id", "cin", "child_in_need_plans")
 
+
 def cin_plan_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Per referral, the child-in-need plans overlapping the window."""
     return cin_plan_items(read_table(spark, base_dir, "cin_plans"), reporting_window(run_date))
@@ -161,6 +163,7 @@ def cp_plan_rows(cp: DataFrame, w: ReportingWindow, referrals: DataFrame | None
 def cp_plan_items(cp: DataFrame, w: ReportingWindow, referrals: DataFrame | None = None) -> DataFrame:
     return _finish(cp_plan_rows(cp, w, referrals), "referral_id", "cpp", "child_protection_plans")
 
+
 def assessment_rows(assessments: DataFrame, factors: DataFrame, w: ReportingWindow,
                     referrals: DataFrame | None = None) -> DataFrame:
     s, a = F.col("cina_assessment_start_date"), F.col("cina_assessment_auth_date")
@@ -180,6 +183,7 @@ def assessment_items(assessments: DataFrame, factors: DataFrame, w: ReportingWin
     return _finish(assessment_rows(assessments, factors, w, referrals), "referral_id", "ass",
                    "child_and_family_assessments")
 
+
 def assessment_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Per referral, assessments started or authorised in the window, with their factor codes."""
     return assessment_items(read_table(spark, base_dir, "cin_assessments"),
@@ -208,6 +212,7 @@ def enquiry_items(s47: DataFrame, conferences: DataFrame, w: ReportingWindow,
                   referrals: DataFrame | None = None) -> DataFrame:
     return _finish(enquiry_rows(s47, conferences, w, referrals), "referral_id", "enq", "section_47_assessments")
 
+
 def placement_rows(placements: DataFrame, cla: DataFrame, w: ReportingWindow,
                    referrals: DataFrame | None = None) -> DataFrame:
     """``(referral_id, pla)``: overlapping placements, cleaned; identical items collapse first."""
@@ -239,6 +244,7 @@ def placement_items(placements: DataFrame, cla: DataFrame, w: ReportingWindow,
     return _finish(placement_rows(placements, cla, w, referrals), "referral_id", "pla",
                    "child_looked_after_placements")
 
+
 def placement_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Per referral, care placements overlapping the window, newest first."""
     return placement_items(read_table(spark, base_dir, "cla_placement"), read_table(spark, base_dir, "cla_episodes"),
@@ -280,6 +286,7 @@ def worker_items(involvements: DataFrame, professionals: DataFrame, plans: DataF
     return _finish(worker_rows(involvements, professionals, plans, w, referrals), "referral_id", "wrk",
                    "care_worker_details")
 
+
 def adoption_items(permanence: DataFrame, cla: DataFrame, w: ReportingWindow) -> DataFrame:
     """Per person, the latest permanence row with any date in the window.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefeed.functions import clean as X
-from carefeed.functions.window import DEFAULT_RUN_DATE, as_date, as_datetime, ts_lit
+from carefeed.functions.window import DEFAULT_RUN_DATE, as_date, as_datetime
 from carefeed.operators import statemachine as SM
 from carefeed.operators.sampling import sample_keys as sample_keys_op
 from carefeed.operators.sampling import sample_per_group, top_k
