@@ -575,3 +575,17 @@ SELECT cine_referral_id AS referral_id, left(cine_referral_id, 36) AS episode_id
             THEN NOT regexp_full_match(trim(cine_referral_nfa, ' '), '[+-]?0+') END AS no_further_action
 FROM cin_episodes
 """
+
+ASSESSMENT_BLOCK_SQL = f"""
+SELECT cina_referral_id AS referral_id,
+  list({{'child_and_family_assessment_id': left(cina_assessment_id, 36),
+         'start_date': strftime(cina_assessment_start_date, '%Y-%m-%d'),
+         'authorisation_date': strftime(cina_assessment_auth_date, '%Y-%m-%d'),
+         'factors': []::VARCHAR[], 'purge': false}}
+       ORDER BY cina_assessment_start_date NULLS LAST, cina_assessment_auth_date NULLS LAST, cina_assessment_id)
+    AS child_and_family_assessments
+FROM cin_assessments
+WHERE cina_referral_id IS NOT NULL
+  AND (cina_assessment_start_date BETWEEN {_WS} AND {_WE} OR cina_assessment_auth_date BETWEEN {_WS} AND {_WE})
+GROUP BY cina_referral_id
+"""

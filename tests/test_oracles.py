@@ -24,7 +24,7 @@ CASES = [
     (checks, "upn_format_violations"),
     (blocks, "latest_postcode"), (blocks, "disability_codes"), (blocks, "has_sdq_flag"), (blocks, "sdq_block"),
     (blocks, "cin_plan_block"), (blocks, "placement_block"), (blocks, "placements_on_census_date"),
-    (blocks, "care_leaver_block"), (blocks, "clean_person_fields"), (blocks, "clean_referral_fields"),
+    (blocks, "care_leaver_block"), (blocks, "assessment_block"), (blocks, "clean_person_fields"), (blocks, "clean_referral_fields"),
     (delivery, "batch_attempt_profile"), (delivery, "error_attribution"), (deltas, "seed_partials"),
 ]
 
