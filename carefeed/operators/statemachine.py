@@ -28,7 +28,7 @@ def hashes_differ(a, b) -> Column:
 def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
                    revive: bool = False, stamp_once: bool = False, requeue_deletes: bool = False,
                    baseline: str = "previous") -> DataFrame:
-    """Merge a fresh snapshot into the state table in one full outer join.
+    """Merge a fresh snapshot into the state table: a left join plus an anti-join.
 
     ``snapshot`` has ``person_id, legacy_id, json_payload, current_hash``, one
     row per person.  Staged people missing from it are soft-deleted (re-stamped
@@ -46,29 +46,28 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
     version while an update is still unsent, so the next delta covers both changes.
     """
     t = ts_lit(now)
-    s = state.select(*STATE_COLUMNS, F.lit(True).alias("_in_s"))
+    # The snapshot (often the freshly built documents) is written once to the
+    # checkpoint folder: both branches below read it.
     n = snapshot.select(F.col("person_id").alias("_n_pid"), F.col("legacy_id").alias("_n_legacy"),
-                        F.col("json_payload").alias("_n_payload"), F.col("current_hash").alias("_n_hash"))
-    # The join is written once to the shared checkpoint folder: both the kept
-    # and the inserted rows read it, and numbering new rows needs fixed input.
-    j = s.join(n, s["person_id"] == n["_n_pid"], "full_outer").checkpoint(eager=True)
-    in_s, in_n = F.col("_in_s").isNotNull(), F.col("_n_pid").isNotNull()
-    changed = in_s & in_n & (F.col("current_hash").isNull()
-                             | (F.lower(F.col("current_hash")) != F.lower(F.col("_n_hash"))))
-    gone = in_s & ~in_n
+                        F.col("json_payload").alias("_n_payload"), F.col("current_hash").alias("_n_hash")) \
+        .checkpoint(eager=True)
+    # Staged rows keep their place through a left join: the snapshot has one
+    # row per person, and adaptive execution can split a staged person id
+    # that repeats on many rows (a full outer join could not be split).
+    j = state.select(*STATE_COLUMNS).join(n, F.col("person_id") == F.col("_n_pid"), "left")
+    in_n = F.col("_n_pid").isNotNull()
+    changed = in_n & (F.col("current_hash").isNull() | (F.lower(F.col("current_hash")) != F.lower(F.col("_n_hash"))))
+    gone = ~in_n
     already_deleted = F.coalesce(F.lower(F.trim("row_state")) == "deleted", F.lit(False))
     newly_gone = gone & ~already_deleted if stamp_once else gone
     unsent = F.coalesce(F.lower(F.trim("submission_status")) != "sent", F.lit(True))
     keep_baseline = changed & F.lit(baseline == "acknowledged") & unsent & F.col("previous_hash").isNotNull()
-    revived = in_s & in_n & ~changed & F.lit(bool(revive)) & (F.lower(F.trim("row_state")) == "deleted")
+    revived = in_n & ~changed & F.lit(bool(revive)) & already_deleted
 
-    def pick(c: str, on_changed: Column, on_gone: Column | None = None) -> Column:
-        expr = F.when(changed, on_changed)
-        if on_gone is not None:
-            expr = expr.when(gone, on_gone)
-        return expr.otherwise(F.col(c))
+    def pick(c: str, on_changed: Column) -> Column:
+        return F.when(changed, on_changed).otherwise(F.col(c))
 
-    kept = j.filter(in_s).select(
+    kept = j.select(
         "id", "person_id",
         pick("legacy_id", F.col("_n_legacy")).alias("legacy_id"),
         F.when(keep_baseline, F.col("previous_json_payload"))
@@ -85,7 +84,9 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
         .otherwise(F.col("row_state")).alias("row_state"),
         F.when(changed | newly_gone | revived, t).otherwise(F.col("last_updated")).alias("last_updated"),
     )
-    fresh = j.filter(~in_s).select(
+    # New people: an anti-join against staged ids, de-duplicated map-side first.
+    staged = state.select(F.col("person_id").alias("_s_pid")).filter(F.col("_s_pid").isNotNull()).distinct()
+    fresh = n.join(staged, F.col("_n_pid") == F.col("_s_pid"), "left_anti").select(
         F.col("_n_pid").alias("person_id"), F.col("_n_legacy").alias("legacy_id"),
         F.lit(None).cast("string").alias("previous_json_payload"), F.col("_n_payload").alias("json_payload"),
         F.lit(None).cast("string").alias("partial_json_payload"), F.col("_n_hash").alias("current_hash"),
@@ -93,8 +94,8 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
         t.alias("submission_timestamp"), F.lit(None).cast("string").alias("api_response"),
         F.lit("new").alias("row_state"), t.alias("last_updated"),
     )
-    base = j.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    fresh = assign_ids(fresh, int(base) + 1, fixed=True)
+    base = state.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+    fresh = assign_ids(fresh, int(base) + 1)
     return kept.unionByName(fresh.select(*STATE_COLUMNS))
 
 
