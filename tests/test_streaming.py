@@ -24,3 +24,16 @@ def test_logs_landing_update_state(spark, scratch_dir):
     got = {r["person_id"]: (r["submission_status"], r["api_response"]) for r in store.read().collect()}
     assert got == {"p1": ("sent", "a"), "p2": ("sent", "c")}
     assert store.versions() == [1, 2]
+
+
+def test_replayed_micro_batch_is_not_applied_twice(spark, scratch_dir):
+    from carefeed.streaming.outcomes import apply_log_batch
+    rows = [(1, "p1", None, None, "{}", None, "h1", None, "pending", None, None, "new", None)]
+    store = state_table(spark, scratch_dir)
+    store.write(spark.createDataFrame(rows, STATE_SCHEMA))
+    t = dt.datetime(2026, 9, 30, 2, 0)
+    log = spark.createDataFrame([(9, 1, ["p1"], 400, "[0] bad", t)], RESPONSE_LOG_SCHEMA)
+    assert apply_log_batch(spark, scratch_dir, log, 0, now=t) == 2
+    assert apply_log_batch(spark, scratch_dir, log, 0, now=t) is None
+    assert store.versions() == [1, 2]
+    assert store.read().first()["submission_status"] == "error"
