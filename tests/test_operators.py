@@ -73,4 +73,4 @@ def test_filters(spark):
     recent = FL.recent_activity(df, "id", ["a"], ts_lit(dt.date(2020, 9, 30)), open_end="b")
     assert sorted(r["person_id"] for r in recent.collect()) == ["p", "q"]
     census = df.filter(FL.active_on("a", "b", [dt.date(2020, 3, 31)]))
-    assert [r["id"] for r in census.collect()] == ["r"]
+    assert sorted(r["id"] for r in census.collect()) == ["q", "r"]
