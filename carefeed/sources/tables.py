@@ -53,13 +53,15 @@ def read_table(spark: SparkSession, base: str, name: str, optional: bool = False
     """Read one extract table with its declared schema.
 
     ``base`` is a folder holding ``<name>.parquet`` files, or ``catalog:<db>`` to
-    read managed tables named ``<db>.<name>``.
+    read catalog tables named ``<db>.<name>``; ``catalog:<db>:<prefix>`` reads
+    ``<db>.<prefix><name>`` (an empty ``<db>`` uses the current database).
     """
     prepare(spark)
     schema = SCHEMAS[name]
     if base.startswith("catalog:"):
-        db = base.split(":", 1)[1]
-        full = f"{db}.{name}" if db else name
+        _, db, *rest = base.split(":")
+        table = f"{rest[0] if rest else ''}{name}"
+        full = f"{db}.{table}" if db else table
         if optional and not spark.catalog.tableExists(full):
             return empty_table(spark, schema)
         df = spark.table(full)
