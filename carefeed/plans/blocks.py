@@ -362,15 +362,23 @@ def uasc_status(immigration: DataFrame, w: ReportingWindow, rule: str = "code")
                       X.iso_date("end").alias("uasc_end_date"))
 
 
+def _for_people(df: DataFrame, key: str, people: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is one of ``people``' ids (a semi-join)."""
+    return df.join(people.select(F.col("person_id").alias(key)), key, "left_semi")
+
+
 def child_details_frame(t: dict[str, DataFrame], people: DataFrame, w: ReportingWindow,
                         uasc: str = "code") -> DataFrame:
     """The demographics object per person in ``people`` (a ``person_id`` frame)."""
-    p = t["person"].join(people.select(F.col("person_id").alias("pers_person_id")), "pers_person_id", "left_semi")
-    p = p.withColumnRenamed("pers_person_id", "person_id")
-    p = p.join(disability_sets(t["disability"]), "person_id", "left")
-    p = p.join(latest_postcode_frame(t["address"]).select("person_id", "postcode"), "person_id", "left")
-    p = p.join(former_upn(t["linked_identifiers"]), "person_id", "left")
-    p = p.join(uasc_status(t["immigration_status"], w, uasc), "person_id", "left")
+    p = _for_people(t["person"], "pers_person_id", people).withColumnRenamed("pers_person_id", "person_id")
+    # Each source is reduced to these people before it is aggregated, so the
+    # aggregations shuffle only cohort rows.
+    p = p.join(disability_sets(_for_people(t["disability"], "disa_person_id", people)), "person_id", "left")
+    p = p.join(latest_postcode_frame(_for_people(t["address"], "addr_person_id", people))
+               .select("person_id", "postcode"), "person_id", "left")
+    p = p.join(former_upn(_for_people(t["linked_identifiers"], "link_person_id", people)), "person_id", "left")
+    p = p.join(uasc_status(_for_people(t["immigration_status"], "immi_person_id", people), w, uasc),
+               "person_id", "left")
     details = F.struct(
         X.if_length("pers_upn", 13).alias("unique_pupil_number"),
         F.col("former_upn").alias("former_unique_pupil_number"),
@@ -416,8 +424,9 @@ def episode_frame(t: dict[str, DataFrame], people: DataFrame, w: ReportingWindow
     e = eps.withColumnRenamed("cine_referral_id", "referral_id")
     for b in blocks:
         e = e.join(b, "referral_id", "left")
-    adoption = adoption_items(t["permanence"], t["cla_episodes"], w).withColumnRenamed("person_id", "cine_person_id")
-    leaver = care_leaver_items(t["care_leavers"]).select(
+    adoption = adoption_items(t["permanence"], t["cla_episodes"], w)
+    adoption = _for_people(adoption, "person_id", people).withColumnRenamed("person_id", "cine_person_id")
+    leaver = care_leaver_items(_for_people(t["care_leavers"], "clea_person_id", people)).select(
         F.col("person_id").alias("cine_person_id"),
         F.struct("contact_date", "activity", "accommodation", F.lit(False).alias("purge")).alias("care_leavers"))
     e = e.join(adoption, "cine_person_id", "left").join(leaver, "cine_person_id", "left")
