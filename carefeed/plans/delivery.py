@@ -19,7 +19,7 @@ from carefeed.functions import docudf as U
 from carefeed.functions.window import as_datetime
 from carefeed.operators import delivery as D
 from carefeed.plans.deltas import apply_partials, prepare_deltas_frame, seed_partials_frame
-from carefeed.sources.schemas import RESPONSE_LOG_SCHEMA
+from carefeed.sources.schemas import BATCH_SCHEMA, RESPONSE_LOG_SCHEMA
 from carefeed.sources.tables import read_table
 
 
@@ -97,7 +97,7 @@ def submission_cycle(spark: SparkSession, state: DataFrame, transport, work_dir:
     ready = pending_frame(prepared, mode).filter("ready")
     batches = D.make_batches(ready, size, shards)
     batches.write.mode("errorifexists").parquet(f"{work_dir}/batches")
-    written = spark.read.parquet(f"{work_dir}/batches")
+    written = spark.read.schema(BATCH_SCHEMA).parquet(f"{work_dir}/batches")
     return _send_and_apply(spark, prepared, written, transport, work_dir, now, policy, tasks, dry_run,
                            prior_log, clock)
 
@@ -122,7 +122,7 @@ def resume_cycle(spark: SparkSession, state: DataFrame, transport, work_dir: str
                  now: dt.datetime | None = None, policy: D.DeliveryPolicy = D.DEFAULT_POLICY,
                  tasks: int | None = None, clock=None) -> tuple[DataFrame, DataFrame]:
     """Restart a stopped run from its written batches and whatever responses were logged."""
-    batches = spark.read.parquet(f"{prior_dir}/batches")
+    batches = spark.read.schema(BATCH_SCHEMA).parquet(f"{prior_dir}/batches")
     try:
         prior = spark.read.schema(RESPONSE_LOG_SCHEMA).parquet(f"{prior_dir}/responses")
     except Exception:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -143,4 +142,3 @@ BATCH_SCHEMA = StructType([
     StructField("body", S, True),
 ])
 
-BOOL = BooleanType()
