@@ -180,8 +180,14 @@ def _string_array(text: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"kind": [r[0] for r in rows], "items": [r[1] for r in rows]})
 
 
-def receipt_outcomes(log: DataFrame, now: dt.datetime) -> DataFrame:
-    """Per record of each accepted batch: status, receipt, time and an error message."""
+def receipt_outcomes(log: DataFrame, now: dt.datetime, strip_json_suffix: bool = False,
+                     count_mismatch: str = "error") -> DataFrame:
+    """Per record of each accepted batch: status, receipt, time and an error message.
+
+    ``strip_json_suffix`` drops a trailing ``.json`` from receipts;
+    ``count_mismatch="ignore"`` leaves records of a batch whose reply has the
+    wrong number of receipts without an outcome instead of marking them failed.
+    """
     last = last_attempts(log).filter(F.col("http_status") == 200)
     parsed = last.withColumn("_r", _string_array(F.col("response_body")))
     ok = (F.col("_r.kind") == "ok") & (F.size("_r.items") == F.size("person_ids"))
@@ -198,7 +204,11 @@ def receipt_outcomes(log: DataFrame, now: dt.datetime) -> DataFrame:
     well_formed = (F.size(parts) == 3) & F.get(parts, 0).rlike(r"^\d{4}-\d{2}-\d{2}$") \
         & F.get(parts, 1).rlike(r"^\d{2}:\d{2}:\d{2}\.\d{1,6}$") & stamp.try_cast("timestamp_ntz").isNotNull()
     receipt = F.when(F.col("_ok"), F.when(well_formed, F.get(parts, 2)).otherwise(F.element_at(parts, -1)))
+    if strip_json_suffix:
+        receipt = F.regexp_replace(receipt, r"\.json$", "")
     received = F.when(F.col("_ok"), F.when(well_formed, stamp.try_cast("timestamp_ntz")).otherwise(ts_lit(now)))
+    if count_mismatch == "ignore":
+        rows = rows.filter(F.col("_ok") | F.col("message").isNull() | (F.col("message") != "Response count mismatch"))
     return rows.select("batch_id", F.col("position").cast("int"), "person_id",
                        F.when(F.col("_ok"), F.lit("sent")).otherwise(F.lit("error")).alias("status"),
                        receipt.alias("receipt"), received.alias("received_at"), "message",
@@ -228,9 +238,9 @@ def error_rows(log: DataFrame) -> DataFrame:
                        msg.alias("message"), F.col("sent_at").alias("batch_sent_at"))
 
 
-def record_outcomes(log: DataFrame, now: dt.datetime) -> DataFrame:
+def record_outcomes(log: DataFrame, now: dt.datetime, **receipt_options) -> DataFrame:
     """One outcome per person: from the batch whose last attempt is latest, ties to greater batch id, then position."""
-    ok = receipt_outcomes(log, now).select("person_id", "batch_id", "position", "batch_sent_at", "status", "receipt",
+    ok = receipt_outcomes(log, now, **receipt_options).select("person_id", "batch_id", "position", "batch_sent_at", "status", "receipt",
                                            "received_at", "message")
     bad = error_rows(log).select("person_id", "batch_id", "position", "batch_sent_at", F.lit("error").alias("status"),
                                  F.lit(None).cast("string").alias("receipt"),

@@ -129,3 +129,12 @@ def test_resume_skips_acknowledged_batches(spark, scratch_dir):
     _, log = resume_cycle(spark, state, _service(), f"{scratch_dir}/r2", f"{scratch_dir}/r1", now=NOW, clock=clock)
     new = spark.read.schema(RESPONSE_LOG_SCHEMA).parquet(f"{scratch_dir}/r2/responses")
     assert not ({r["batch_id"] for r in new.collect()} & acked)
+
+
+def test_reconciliation_options(spark):
+    t = dt.datetime(2026, 9, 30, 2, 0)
+    log = _log(spark, [(1, 1, ["a"], 200, json.dumps(["2026-01-02_03:04:05.12_abc.json"]), t),
+                       (2, 1, ["b", "c"], 200, '["only-one"]', t)])
+    got = {r["person_id"]: r for r in D.receipt_outcomes(log, NOW, strip_json_suffix=True,
+                                                         count_mismatch="ignore").collect()}
+    assert got["a"]["receipt"] == "abc" and set(got) == {"a"}
