@@ -86,6 +86,7 @@ class DeliveryPolicy:
     jitter: float = 0.0
     pace: float = 0.0
     pace_jitter: tuple[float, float] = (0.0, 0.0)
+    status_max_wait: tuple[tuple[int, float], ...] = ()
 
     def should_retry(self, status: int) -> bool:
         if status in (200,):
@@ -94,16 +95,22 @@ class DeliveryPolicy:
             return status in self.retry_statuses
         return status not in self.no_retry_statuses
 
-    def wait(self, attempt: int) -> float:
-        w = min(self.first_wait * (2 ** (attempt - 1)), self.max_wait)
+    def wait(self, attempt: int, status: int | None = None, retry_after: float | None = None) -> float:
+        """Seconds before the next attempt: the server's Retry-After if given, else doubling backoff."""
+        cap = dict(self.status_max_wait).get(status, self.max_wait)
+        if retry_after is not None:
+            return min(float(retry_after), cap)
+        w = min(self.first_wait * (2 ** (attempt - 1)), cap)
         return w + (random.uniform(0, self.jitter) if self.jitter else 0.0)
 
 
 DEFAULT_POLICY = DeliveryPolicy()
 CAUTIOUS_POLICY = DeliveryPolicy(retry_statuses=None, no_retry_statuses=(200, 204, 400, 413), first_wait=10.0,
-                                 max_wait=30.0, jitter=1.0, pace=0.4, pace_jitter=(0.025, 0.150))
+                                 max_wait=30.0, jitter=1.0, pace=0.4, pace_jitter=(0.025, 0.150),
+                                 status_max_wait=((403, 120.0),))
 
-Transport = Callable[[str], tuple[int, str]]
+# A transport posts one body and returns (status, reply) or (status, reply, retry_after_seconds).
+Transport = Callable[[str], tuple]
 BATCHES_PER_TASK = 16
 
 
@@ -136,14 +143,17 @@ def deliver(batches: DataFrame, transport: Transport | None, policy: DeliveryPol
                     if policy.pace:
                         sleep(policy.pace + random.uniform(*policy.pace_jitter))
                     sent = now()
+                    retry_after = None
                     try:
-                        status, reply = transport(row.body)
+                        result = transport(row.body)
+                        status, reply = result[0], result[1]
+                        retry_after = result[2] if len(result) > 2 else None
                     except Exception as e:  # a transport failure is logged like a server error
                         status, reply = 503, f"transport error: {e}"
                     out.append((row.batch_id, attempt, pids, int(status), reply, sent))
                     if not policy.should_retry(int(status)) or attempt == policy.attempts:
                         break
-                    sleep(policy.wait(attempt))
+                    sleep(policy.wait(attempt, int(status), retry_after))
             yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
     src = batches.select("batch_id", "person_ids", "body")

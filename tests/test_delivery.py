@@ -138,3 +138,26 @@ def test_reconciliation_options(spark):
     got = {r["person_id"]: r for r in D.receipt_outcomes(log, NOW, strip_json_suffix=True,
                                                          count_mismatch="ignore").collect()}
     assert got["a"]["receipt"] == "abc" and set(got) == {"a"}
+
+
+def test_policy_waits():
+    assert D.DEFAULT_POLICY.wait(1) == 5.0 and D.DEFAULT_POLICY.wait(2) == 10.0 and D.DEFAULT_POLICY.wait(4) == 30.0
+    assert D.CAUTIOUS_POLICY.wait(1, 429, retry_after=7) == 7.0
+    assert D.CAUTIOUS_POLICY.wait(5, 403, retry_after=500) == 120.0
+    assert D.DEFAULT_POLICY.should_retry(429) and not D.DEFAULT_POLICY.should_retry(500)
+    assert D.CAUTIOUS_POLICY.should_retry(500) and not D.CAUTIOUS_POLICY.should_retry(413)
+
+
+def test_retry_after_is_honoured(spark):
+    waits = []
+
+    def service(body):
+        # A made-up service that always asks to retry after 2 seconds.
+        return 429, "slow down", 2
+
+    batches = spark.createDataFrame([(1, [1], ["p"], ["h"], '[{"a":1}]')],
+                                    "batch_id bigint, record_ids array<bigint>, person_ids array<string>, "
+                                    "hashes array<string>, body string")
+    log = D.deliver(batches, service, D.DeliveryPolicy(attempts=3), clock=lambda: NOW,
+                    sleep=waits.append).collect()
+    assert [r["attempt"] for r in log] == [1, 2, 3] and all(r["http_status"] == 429 for r in log)
