@@ -11,19 +11,29 @@ from pyspark.sql import functions as F
 from carefeed.functions import docudf as U
 from carefeed.sources.tables import read_table
 
-DEFAULT_SECRET = "carefeed-test-secret"
+SECRET_CONF = "spark.carefeed.pseudonymisation.secret"
 
 
-def rekey_documents(spark: SparkSession, base_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+def _secret(spark: SparkSession, secret: str | None) -> str:
+    """The caller's secret, else the session setting; there is no built-in default."""
+    value = secret if secret is not None else spark.conf.get(SECRET_CONF, None)
+    if not value:
+        raise ValueError(f"a secret is required: pass secret= or set {SECRET_CONF}")
+    return value
+
+
+def rekey_documents(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
     """Every identifier and pupil number replaced by a same-length keyed token."""
+    secret = _secret(spark, secret)
     s = read_table(spark, base_dir, "api_data_staging")
     out = s.select("id", U.rekey("json_payload", secret).alias("json_payload"))
     return out.filter(F.col("json_payload").isNotNull())
 
 
-def scramble_documents(spark: SparkSession, base_dir: str, secret: str = DEFAULT_SECRET,
+def scramble_documents(spark: SparkSession, base_dir: str, secret: str | None = None,
                        max_shift_days: int = 180) -> DataFrame:
     """Test documents: placeholder names, codes redrawn from their lists, dates shifted per person."""
+    secret = _secret(spark, secret)
     s = read_table(spark, base_dir, "api_data_staging")
     out = s.select("id", U.scramble("json_payload", secret, max_shift_days).alias("json_payload"))
     return out.filter(F.col("json_payload").isNotNull())

@@ -162,3 +162,8 @@ def test_scramble_laws(spark):
                 assert a != b
             if k is not None and k.endswith("_id") or isinstance(a, bool):
                 assert a == b
+
+
+def test_pseudonymising_needs_a_secret(spark):
+    with pytest.raises(ValueError):
+        pseudonymise.rekey_documents(spark, os.path.join(data_root(), "sf0.001"))
