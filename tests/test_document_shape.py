@@ -57,3 +57,19 @@ def test_document_shape(spark, folder):
             if "child_looked_after_placements" in e:
                 starts = [p["start_date"] for p in e["child_looked_after_placements"]]
                 assert starts == sorted(starts, reverse=True)
+
+
+def test_hashes_ignore_row_order_and_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from carefeed.functions.window import reporting_window
+    from carefeed.plans.blocks import DOCUMENT_TABLES
+    from carefeed.plans.documents import cohort_documents
+    from carefeed.sources.tables import load_sources
+    base = os.path.join(data_root(), "odd")
+    w = reporting_window("2026-09-30")
+    t = load_sources(spark, base, DOCUMENT_TABLES)
+    a = {r["person_id"]: r["current_hash"] for r in cohort_documents(t, w).collect()}
+    shuffled = {n: df.repartition(7, F.rand(3)).orderBy(F.rand(5)) for n, df in t.items()}
+    b = {r["person_id"]: r["current_hash"] for r in cohort_documents(shuffled, w).collect()}
+    assert a == b and a
