@@ -119,9 +119,18 @@ def sdq_items(scores: DataFrame, w: ReportingWindow) -> DataFrame:
     return _finish(sdq_rows(scores, w), "person_id", "sdq", "sdq_assessments")
 
 
-def sdq_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Per person, wellbeing questionnaire dates and scores inside the window, newest first."""
-    return sdq_items(read_table(spark, base_dir, "sdq_scores"), reporting_window(run_date))
+def sdq_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE,
+              placeholders: tuple[str, ...] = ()) -> DataFrame:
+    """Per person, wellbeing questionnaire dates and scores inside the window, newest first.
+
+    Placeholder person ids are kept by default; name them in ``placeholders``
+    (such as ``("-1",)``) to leave them out, since a placeholder holding a large
+    share of all rows would otherwise become one very large row.
+    """
+    scores = read_table(spark, base_dir, "sdq_scores")
+    if placeholders:
+        scores = scores.filter(~F.col("csdq_person_id").isin(*placeholders))
+    return sdq_items(scores, reporting_window(run_date))
 
 
 # ------------------------------------------------------- referral sections

@@ -83,3 +83,13 @@ def test_semantic_hash_ignores_renumbered_ids(spark):
         .withColumn("cinp_cin_plan_id", F.lit("other"))
     b = semantic_projection(renamed, people, W).first()["semantic_payload"]
     assert a == b and "2025-01-05" in a
+
+
+def test_sdq_block_can_leave_out_placeholders(spark):
+    import os
+
+    from tests.conftest import data_root
+    base = os.path.join(data_root(), "sf0.001")
+    with_ph = {r["person_id"] for r in B.sdq_block(spark, base).collect()}
+    without = {r["person_id"] for r in B.sdq_block(spark, base, placeholders=("-1",)).collect()}
+    assert "-1" in with_ph and without == with_ph - {"-1"}
