@@ -30,9 +30,13 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+# A made-up secret for the pseudonymising job.
+EXTRA = {"rekey_documents": {"secret": "made-up-test-secret"}}
+
+
 @pytest.mark.parametrize("module,name", NATIVE + PYTHON_OK, ids=[n for _, n in NATIVE + PYTHON_OK])
 def test_no_cartesian(spark, module, name):
-    plan = _plan(getattr(module, name)(spark, os.path.join(data_root(), "sf0.01")))
+    plan = _plan(getattr(module, name)(spark, os.path.join(data_root(), "sf0.01"), **EXTRA.get(name, {})))
     assert not any(b in plan for b in BAD_JOINS)
 
 
