@@ -168,3 +168,9 @@ SELECT batch_id, CAST(position AS INT) AS position, person_id,
        ELSE 'Record valid but batch failed' END AS message
 FROM x
 """
+
+
+def rejected_summary(spark: SparkSession, base_dir: str, mode: str = "full") -> DataFrame:
+    """Pending or failed rows that cannot be sent, counted by reason, for the run report."""
+    p = pending_frame(read_table(spark, base_dir, "api_data_staging"), mode)
+    return p.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))

@@ -167,3 +167,14 @@ def test_scramble_laws(spark):
 def test_pseudonymising_needs_a_secret(spark):
     with pytest.raises(ValueError):
         pseudonymise.rekey_documents(spark, os.path.join(data_root(), "sf0.001"))
+
+
+def test_rejected_summary_counts_reasons(spark):
+    base = os.path.join(data_root(), "odd")
+    rows = delivery.pending_ready_and_rejected(spark, base).collect()
+    want = {}
+    for r in rows:
+        if r["reason"] is not None:
+            want[r["reason"]] = want.get(r["reason"], 0) + 1
+    got = {r["reason"]: r["rows"] for r in delivery.rejected_summary(spark, base).collect()}
+    assert got == want and want
