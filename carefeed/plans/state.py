@@ -98,10 +98,15 @@ def age_distribution(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DA
         .groupBy("age").agg(F.countDistinct("person_id").cast("bigint").alias("people"))
 
 
-def top_documents(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    """The k longest stored documents, ties by greater id."""
+def top_documents(spark: SparkSession, base_dir: str, k: int = 10, by: str = "chars") -> DataFrame:
+    """The k largest stored documents (``by="chars"``) or richest ones (``by="episodes"``), ties by greater id."""
     s = read_table(spark, base_dir, "api_data_staging").select(
-        "id", "person_id", F.char_length("json_payload").cast("int").alias("payload_chars"))
+        "id", "person_id", "json_payload", F.char_length("json_payload").cast("int").alias("payload_chars"))
+    if by == "episodes":
+        eps = F.from_json("json_payload", "struct<social_care_episodes:array<string>>")["social_care_episodes"]
+        s = s.withColumn("episodes", F.coalesce(F.size(eps), F.lit(0)).cast("int"))
+        out = top_k(s, [F.col("episodes").desc(), F.col("id").desc()], k)
+        return out.select("rank", "id", "person_id", "episodes", "payload_chars")
     out = top_k(s, [F.col("payload_chars").desc(), F.col("id").desc()], k)
     return out.select("rank", "id", "person_id", "payload_chars")
 

@@ -60,3 +60,10 @@ def test_cohort_changes_empty_for_equal_dates(spark):
     assert cohort.cohort_changes_between_runs(spark, _base(), "2026-09-30", "2026-09-30").count() == 0
     far = cohort.cohort_changes_between_runs(spark, _base(), "2025-06-01", "2026-09-30").collect()
     assert {r["change"] for r in far} <= {"joined", "left"}
+
+
+def test_richest_documents(spark):
+    rows = state.top_documents(spark, _base(), 5, by="episodes").collect()
+    assert [r["rank"] for r in rows] == [1, 2, 3, 4, 5]
+    counts = [r["episodes"] for r in rows]
+    assert counts == sorted(counts, reverse=True) and counts[0] > 0
