@@ -223,13 +223,27 @@ def enquiry_items(s47: DataFrame, conferences: DataFrame, w: ReportingWindow,
 
 
 def placement_rows(placements: DataFrame, cla: DataFrame, w: ReportingWindow,
-                   referrals: DataFrame | None = None) -> DataFrame:
-    """``(referral_id, pla)``: overlapping placements, cleaned; identical items collapse first."""
+                   referrals: DataFrame | None = None, reasons: str = "distinct") -> DataFrame:
+    """``(referral_id, pla)``: overlapping placements, cleaned; identical items collapse first.
+
+    ``reasons="min"`` instead gives each placement one item whose start and end
+    reasons are the independent minima over the care episodes it joins.
+    """
     s, e = F.col("clap_cla_placement_start_date"), F.col("clap_cla_placement_end_date")
     p = placements.filter(overlaps(s, e, w))
     c = _keep_referrals(cla, "clae_referral_id", referrals).select(
         "clae_cla_id", "clae_referral_id", "clae_cla_episode_start_reason", "clae_cla_episode_ceased_reason")
     j = p.join(c, p["clap_cla_id"] == c["clae_cla_id"], "inner")
+    if reasons == "min":
+        from carefeed.operators.aggregates import collapse_min
+        j = j.withColumn("_sr", X.compact_code("clae_cla_episode_start_reason", 1)) \
+            .withColumn("_er", X.compact_code("clae_cla_episode_ceased_reason", 3))
+        keys = ["clae_referral_id", "clap_cla_placement_id", "clap_cla_placement_start_date",
+                "clap_cla_placement_end_date", "clap_cla_placement_postcode", "clap_cla_placement_type",
+                "clap_cla_placement_change_reason"]
+        j = collapse_min(j, keys, ["_sr", "_er"]) \
+            .withColumn("clae_cla_episode_start_reason", F.col("_sr")) \
+            .withColumn("clae_cla_episode_ceased_reason", F.col("_er"))
     item = F.struct(
         _ids("clap_cla_placement_id").alias("child_looked_after_placement_id"),
         X.iso_date(s).alias("start_date"),

@@ -93,3 +93,14 @@ def test_sdq_block_can_leave_out_placeholders(spark):
     with_ph = {r["person_id"] for r in B.sdq_block(spark, base).collect()}
     without = {r["person_id"] for r in B.sdq_block(spark, base, placeholders=("-1",)).collect()}
     assert "-1" in with_ph and without == with_ph - {"-1"}
+
+
+def test_placement_reasons_as_minima(spark):
+    pl = spark.createDataFrame([("pl1", "c1", None, "K1", None, T(2025, 1, 1), None),
+                                ("pl1", "c2", None, "K1", None, T(2025, 1, 1), None)], SCHEMAS["cla_placement"])
+    cla = spark.createDataFrame([("c1", "p", "r1", "T", "E4"), ("c2", "p", "r1", "S", "E11")], SCHEMAS["cla_episodes"])
+    distinct = B.placement_items(pl, cla, W).first()["child_looked_after_placements"]
+    assert len(distinct) == 2
+    rows = B.placement_rows(pl, cla, W, reasons="min")
+    items = B._finish(rows, "referral_id", "pla", "x").first()["x"]
+    assert len(items) == 1 and (items[0]["start_reason"], items[0]["end_reason"]) == ("S", "E11")
