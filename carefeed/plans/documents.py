@@ -191,3 +191,34 @@ def semantic_fingerprint(spark: SparkSession, base_dir: str, run_date=DEFAULT_RU
 
 # Reference SQL (DuckDB) for the stored-document fingerprint.
 DOCUMENT_FINGERPRINT_SQL = "SELECT id, person_id, sha256(json_payload) AS payload_hash FROM api_data_staging"
+
+# Reference SQL (DuckDB) for the minimal documents: the same compact JSON text.
+def _minimal_documents_sql() -> str:
+    from carefeed.plans.blocks import DISABILITY_CODES_SQL, LATEST_POSTCODE_SQL
+    from carefeed.plans.cohort import AGE_ELIGIBLE_PEOPLE_SQL
+    return f"""
+WITH e AS ({AGE_ELIGIBLE_PEOPLE_SQL}), d AS ({DISABILITY_CODES_SQL}), pc AS ({LATEST_POSTCODE_SQL})
+SELECT p.pers_person_id AS person_id,
+  json_object(
+    'la_child_id', left(p.pers_person_id, 36),
+    'mis_child_id', left(nullif(trim(p.pers_legacy_id, ' '), ''), 36),
+    'purge', false,
+    'child_details', json_object(
+      'unique_pupil_number', p.pers_upn,
+      'former_unique_pupil_number', NULL,
+      'unique_pupil_number_unknown_reason', left(coalesce(nullif(trim(p.pers_upn_unknown, ' '), ''),
+          CASE WHEN upper(trim(p.pers_upn, ' ')) IN ('UN1','UN2','UN3','UN4','UN5','UN6','UN7','UN8','UN9','UN10')
+               THEN upper(trim(p.pers_upn, ' ')) END), 4),
+      'first_name', p.pers_forename, 'surname', p.pers_surname,
+      'date_of_birth', strftime(p.pers_dob, '%Y-%m-%d'),
+      'expected_date_of_birth', strftime(p.pers_expected_dob, '%Y-%m-%d'),
+      'sex', CASE WHEN upper(rtrim(p.pers_sex, ' ')) IN ('M', 'F') THEN p.pers_sex ELSE 'U' END,
+      'ethnicity', left(nullif(trim(p.pers_ethnicity, ' '), ''), 4),
+      'disabilities', d.disabilities, 'postcode', pc.postcode,
+      'uasc_flag', false, 'uasc_end_date', NULL, 'purge', false))::VARCHAR AS json_payload
+FROM person p JOIN e ON e.person_id = p.pers_person_id
+LEFT JOIN d ON d.person_id = p.pers_person_id LEFT JOIN pc ON pc.person_id = p.pers_person_id
+"""
+
+
+MINIMAL_DOCUMENTS_SQL = _minimal_documents_sql()

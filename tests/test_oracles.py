@@ -19,7 +19,7 @@ CASES = [
     (cohort, "sdq_without_sentinels"), (cohort, "activity_span"), (cohort, "cohort_changes_between_runs"),
     (state, "reflag_changed"), (state, "requeue_failed"), (state, "state_baseline"), (state, "allowlisted_state"),
     (state, "state_snapshot_backup"), (state, "delivery_status_summary"), (state, "age_distribution"),
-    (state, "top_documents"), (documents, "document_fingerprint"),
+    (state, "top_documents"), (documents, "document_fingerprint"), (documents, "minimal_documents"),
     (checks, "id_pattern_violations"), (checks, "length_violations"), (checks, "code_list_violations"),
     (checks, "upn_format_violations"),
     (blocks, "latest_postcode"), (blocks, "disability_codes"), (blocks, "has_sdq_flag"), (blocks, "sdq_block"),
