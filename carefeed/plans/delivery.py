@@ -174,3 +174,22 @@ def rejected_summary(spark: SparkSession, base_dir: str, mode: str = "full") ->
     """Pending or failed rows that cannot be sent, counted by reason, for the run report."""
     p = pending_frame(read_table(spark, base_dir, "api_data_staging"), mode)
     return p.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+PENDING_READY_AND_REJECTED_SQL = """
+WITH q AS (
+  SELECT id, person_id, json_payload AS c FROM api_data_staging
+  WHERE lower(trim(submission_status)) IN ('pending', 'error')),
+r AS (
+  SELECT id, person_id, regexp_replace(c, '^\\s+|\\s+$', '', 'g') AS payload,
+    CASE WHEN person_id IS NULL OR trim(person_id, ' ') = '' THEN 'blank_id'
+         WHEN c IS NULL OR regexp_full_match(c, '\\s*') THEN 'blank_payload'
+         WHEN NOT coalesce(json_valid(c), false) OR json_type(c) <> 'OBJECT' THEN 'invalid_json'
+         WHEN len(json_keys(c)) = 0 THEN 'empty_object' END AS reason
+  FROM q)
+SELECT id, person_id, payload, reason IS NULL AS ready, reason FROM r
+"""
+
+REJECTED_SUMMARY_SQL = f"""
+SELECT reason, count(*) AS rows FROM ({PENDING_READY_AND_REJECTED_SQL}) WHERE reason IS NOT NULL GROUP BY reason
+"""

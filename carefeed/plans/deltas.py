@@ -161,3 +161,15 @@ def unsent_deletions(spark: SparkSession, base_dir: str) -> DataFrame:
     identical = F.coalesce(F.col("json_payload") == F.col("previous_json_payload"), F.lit(False))
     reason = F.when(not_queued, F.lit("not_queued")).when(identical, F.lit("identical_payloads"))
     return s.select("id", "person_id", "submission_status", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+TOMBSTONES_SQL = """
+WITH d AS (
+  SELECT id, person_id, previous_json_payload AS p,
+         coalesce(json_valid(previous_json_payload) AND json_type(previous_json_payload) = 'OBJECT', false) AS ok
+  FROM api_data_staging WHERE lower(trim(row_state)) = 'deleted')
+SELECT id, person_id,
+  json_object('la_child_id', CASE WHEN ok THEN json_extract(p, '$.la_child_id') END,
+              'mis_child_id', CASE WHEN ok THEN json_extract(p, '$.mis_child_id') END,
+              'purge', true)::VARCHAR AS tombstone
+FROM d
+"""
