@@ -184,7 +184,8 @@ r AS (
   SELECT id, person_id, regexp_replace(c, '^\\s+|\\s+$', '', 'g') AS payload,
     CASE WHEN person_id IS NULL OR trim(person_id, ' ') = '' THEN 'blank_id'
          WHEN c IS NULL OR regexp_full_match(c, '\\s*') THEN 'blank_payload'
-         WHEN NOT coalesce(json_valid(c), false) OR json_type(c) <> 'OBJECT' THEN 'invalid_json'
+         WHEN NOT coalesce(json_valid(c), false) THEN 'invalid_json'
+         WHEN json_type(c) <> 'OBJECT' THEN 'invalid_json'
          WHEN len(json_keys(c)) = 0 THEN 'empty_object' END AS reason
   FROM q)
 SELECT id, person_id, payload, reason IS NULL AS ready, reason FROM r

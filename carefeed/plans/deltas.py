@@ -165,7 +165,8 @@ def unsent_deletions(spark: SparkSession, base_dir: str) -> DataFrame:
 TOMBSTONES_SQL = """
 WITH d AS (
   SELECT id, person_id, previous_json_payload AS p,
-         coalesce(json_valid(previous_json_payload) AND json_type(previous_json_payload) = 'OBJECT', false) AS ok
+         CASE WHEN coalesce(json_valid(previous_json_payload), false)
+              THEN json_type(previous_json_payload) = 'OBJECT' ELSE false END AS ok
   FROM api_data_staging WHERE lower(trim(row_state)) = 'deleted')
 SELECT id, person_id,
   json_object('la_child_id', CASE WHEN ok THEN json_extract(p, '$.la_child_id') END,
@@ -173,3 +174,22 @@ SELECT id, person_id,
               'purge', true)::VARCHAR AS tombstone
 FROM d
 """
+
+
+DELTA_STATS_SQL = """
+WITH r AS (
+  SELECT json_payload AS c, previous_json_payload AS p, row_state FROM api_data_staging
+  WHERE json_payload IS NOT NULL AND previous_json_payload IS NOT NULL AND row_state IS NOT NULL
+    AND lower(row_state) <> 'unchanged'),
+o AS (
+  SELECT CASE WHEN c = p THEN 'identical'
+              WHEN NOT (CASE WHEN coalesce(json_valid(c), false) THEN json_type(c) = 'OBJECT' ELSE false END)
+                OR NOT (CASE WHEN coalesce(json_valid(p), false) THEN json_type(p) = 'OBJECT' ELSE false END)
+              THEN 'error'
+              WHEN lower(row_state) = 'deleted' THEN 'tombstone' ELSE 'delta' END AS outcome
+  FROM r)
+SELECT count(*) AS checked, count(*) FILTER (WHERE outcome = 'identical') AS identical,
+       count(*) FILTER (WHERE outcome = 'tombstone') AS tombstones,
+       count(*) FILTER (WHERE outcome = 'delta') AS deltas, count(*) FILTER (WHERE outcome = 'error') AS errors
+FROM o
+"""
