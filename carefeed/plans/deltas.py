@@ -193,3 +193,23 @@ SELECT count(*) AS checked, count(*) FILTER (WHERE outcome = 'identical') AS ide
        count(*) FILTER (WHERE outcome = 'delta') AS deltas, count(*) FILTER (WHERE outcome = 'error') AS errors
 FROM o
 """
+
+
+SECTION_PROFILE_SQL = """
+WITH d AS (
+  SELECT id, json_payload::JSON AS j FROM api_data_staging
+  WHERE CASE WHEN coalesce(json_valid(json_payload), false) THEN json_type(json_payload) = 'OBJECT' ELSE false END),
+s AS (
+  SELECT id, j,
+    json_extract(j, '$.social_care_episodes[*].section_47_assessments[*]') AS s47
+  FROM d)
+SELECT id,
+  CAST(coalesce(CASE WHEN json_type(j, '$.health_and_wellbeing.sdq_assessments') = 'ARRAY'
+                     THEN json_array_length(j, '$.health_and_wellbeing.sdq_assessments') END, 0) AS INT) AS sdq_count,
+  CAST(coalesce(len(s47), 0) AS INT) AS s47_count,
+  coalesce(len(list_filter(s47, lambda x: json_type(x, '$.icpc_date') IS NOT NULL
+                                          AND json_type(x, '$.icpc_date') <> 'NULL')) > 0, false) AS has_conference,
+  coalesce(json_type(j, '$.social_care_episodes[0].adoption') IS NOT NULL
+           AND json_type(j, '$.social_care_episodes[0].adoption') <> 'NULL', false) AS first_episode_adoption
+FROM s
+"""

@@ -26,7 +26,7 @@ CASES = [
     (blocks, "cin_plan_block"), (blocks, "placement_block"), (blocks, "placements_on_census_date"),
     (blocks, "care_leaver_block"), (blocks, "assessment_block"), (blocks, "clean_person_fields"), (blocks, "clean_referral_fields"),
     (delivery, "batch_attempt_profile"), (delivery, "error_attribution"), (deltas, "seed_partials"),
-    (deltas, "tombstones"), (deltas, "delta_stats"), (delivery, "pending_ready_and_rejected"), (delivery, "rejected_summary"),
+    (deltas, "tombstones"), (deltas, "delta_stats"), (deltas, "section_profile"), (delivery, "pending_ready_and_rejected"), (delivery, "rejected_summary"),
 ]
 
 
