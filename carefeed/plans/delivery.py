@@ -194,3 +194,32 @@ SELECT id, person_id, payload, reason IS NULL AS ready, reason FROM r
 REJECTED_SUMMARY_SQL = f"""
 SELECT reason, count(*) AS rows FROM ({PENDING_READY_AND_REJECTED_SQL}) WHERE reason IS NOT NULL GROUP BY reason
 """
+
+
+# Receipts paired by position; tokens that do not parse take the default now, 2026-09-30 00:00.
+RECEIPT_MATCHING_SQL = """
+WITH d AS (SELECT DISTINCT * FROM api_response_log),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY attempt DESC, sent_at DESC) AS rn
+                     FROM d) WHERE rn = 1 AND http_status = 200),
+v AS (SELECT *, CASE WHEN coalesce(json_valid(response_body), false) THEN json_type(response_body) = 'ARRAY'
+                     ELSE false END AS is_array FROM l),
+a AS (SELECT batch_id, person_ids,
+        CASE WHEN is_array THEN coalesce(list_bool_and(list_transform(json_extract(response_body, '$[*]'),
+                                                                      lambda e: json_type(e) = 'VARCHAR')), true)
+             ELSE false END AS strings,
+        CASE WHEN is_array THEN json_extract_string(response_body, '$[*]') END AS tokens
+      FROM v),
+x AS (SELECT batch_id, strings AND len(tokens) = len(person_ids) AS ok, tokens,
+             unnest(person_ids) AS person_id, unnest(range(len(person_ids))) AS position FROM a),
+t AS (SELECT *, CASE WHEN ok THEN tokens[position + 1] END AS token FROM x),
+p AS (SELECT *, string_split(token, '_') AS parts FROM t),
+w AS (SELECT *, ok AND len(parts) = 3 AND regexp_full_match(parts[1], '\\d{4}-\\d{2}-\\d{2}')
+                AND regexp_full_match(parts[2], '\\d{2}:\\d{2}:\\d{2}\\.\\d{1,6}')
+                AND TRY_CAST(parts[1] || ' ' || parts[2] AS TIMESTAMP) IS NOT NULL AS well_formed FROM p)
+SELECT batch_id, CAST(position AS INT) AS position, person_id,
+  CASE WHEN ok THEN 'sent' ELSE 'error' END AS status,
+  CASE WHEN ok THEN CASE WHEN well_formed THEN parts[3] ELSE parts[len(parts)] END END AS receipt,
+  CASE WHEN ok THEN CASE WHEN well_formed THEN TRY_CAST(parts[1] || ' ' || parts[2] AS TIMESTAMP)
+                         ELSE TIMESTAMP '2026-09-30 00:00:00' END END AS received_at
+FROM w
+"""
