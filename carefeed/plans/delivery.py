@@ -223,3 +223,60 @@ SELECT batch_id, CAST(position AS INT) AS position, person_id,
                          ELSE TIMESTAMP '2026-09-30 00:00:00' END END AS received_at
 FROM w
 """
+
+
+# Outcomes written back to the state table, with the default now, 2026-09-30 00:00.
+APPLY_DELIVERY_OUTCOMES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM api_response_log),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY attempt DESC, sent_at DESC) AS rn
+                     FROM d) WHERE rn = 1),
+v AS (SELECT *, CASE WHEN coalesce(json_valid(response_body), false) THEN json_type(response_body) = 'ARRAY'
+                     ELSE false END AS is_array,
+                coalesce(json_valid(response_body), false) AS is_json FROM l WHERE http_status = 200),
+a AS (SELECT batch_id, sent_at, person_ids, response_body, is_json, is_array,
+        CASE WHEN is_array THEN coalesce(list_bool_and(list_transform(json_extract(response_body, '$[*]'),
+                                                                      lambda e: json_type(e) = 'VARCHAR')), true)
+             ELSE false END AS strings,
+        CASE WHEN is_array THEN json_extract_string(response_body, '$[*]') END AS tokens
+      FROM v),
+x AS (SELECT *, strings AND len(tokens) = len(person_ids) AS ok,
+             unnest(person_ids) AS person_id, unnest(range(len(person_ids))) AS position FROM a),
+p AS (SELECT *, string_split(CASE WHEN ok THEN tokens[position + 1] END, '_') AS parts FROM x),
+w AS (SELECT *, ok AND len(parts) = 3 AND regexp_full_match(parts[1], '\\d{4}-\\d{2}-\\d{2}')
+                AND regexp_full_match(parts[2], '\\d{2}:\\d{2}:\\d{2}\\.\\d{1,6}')
+                AND TRY_CAST(parts[1] || ' ' || parts[2] AS TIMESTAMP) IS NOT NULL AS well_formed FROM p),
+sent AS (
+  SELECT person_id, batch_id, position, sent_at, CASE WHEN ok THEN 'sent' ELSE 'error' END AS status,
+    CASE WHEN ok THEN CASE WHEN well_formed THEN parts[3] ELSE parts[len(parts)] END END AS receipt,
+    CASE WHEN ok THEN CASE WHEN well_formed THEN TRY_CAST(parts[1] || ' ' || parts[2] AS TIMESTAMP)
+                           ELSE TIMESTAMP '2026-09-30 00:00:00' END END AS received_at,
+    CASE WHEN ok THEN NULL WHEN NOT is_json THEN 'Invalid JSON response: ' || coalesce(response_body, '')
+         WHEN NOT (is_array AND strings) THEN 'Invalid JSON structure from API'
+         ELSE 'Response count mismatch' END AS message
+  FROM w),
+f AS (SELECT batch_id, sent_at, http_status, response_body,
+             regexp_extract_all(coalesce(response_body, ''), '\\[(\\d+)\\]', 1) AS named,
+             unnest(person_ids) AS person_id, unnest(range(len(person_ids))) AS position
+      FROM l WHERE http_status <> 200),
+failed AS (
+  SELECT person_id, batch_id, position, sent_at, 'error' AS status, NULL AS receipt, NULL::TIMESTAMP AS received_at,
+    'API error (' || http_status || '): ' ||
+    CASE http_status WHEN 204 THEN 'No content' WHEN 400 THEN 'Malformed Payload' WHEN 401 THEN 'Invalid API token'
+         WHEN 403 THEN 'API access disallowed' WHEN 413 THEN 'Payload exceeds limit' WHEN 429 THEN 'Rate limit exceeded'
+         ELSE 'Unexpected Error: ' || http_status END || ' — ' ||
+    CASE WHEN coalesce(list_contains(named, CAST(position AS VARCHAR)), false) THEN coalesce(response_body, '')
+         ELSE 'Record valid but batch failed' END AS message
+  FROM f),
+o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY person_id
+                                                  ORDER BY sent_at DESC, batch_id DESC, position DESC) AS rn
+                     FROM (SELECT * FROM sent UNION ALL SELECT * FROM failed) WHERE person_id IS NOT NULL)
+      WHERE rn = 1)
+SELECT s.id,
+  CASE o.status WHEN 'sent' THEN 'sent' WHEN 'error' THEN 'error' ELSE s.submission_status END AS submission_status,
+  CASE o.status WHEN 'sent' THEN o.receipt WHEN 'error' THEN left(o.message, 500) ELSE s.api_response END AS api_response,
+  CASE WHEN o.status = 'sent' THEN o.received_at ELSE s.submission_timestamp END AS submission_timestamp,
+  CASE WHEN o.status = 'sent' THEN s.json_payload ELSE s.previous_json_payload END AS previous_json_payload,
+  CASE WHEN o.status = 'sent' THEN s.current_hash ELSE s.previous_hash END AS previous_hash,
+  s.row_state
+FROM api_data_staging s LEFT JOIN o ON o.person_id = s.person_id
+"""
