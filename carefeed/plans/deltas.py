@@ -213,3 +213,14 @@ SELECT id,
            AND json_type(j, '$.social_care_episodes[0].adoption') <> 'NULL', false) AS first_episode_adoption
 FROM s
 """
+
+
+UNSENT_DELETIONS_SQL = """
+SELECT id, person_id, submission_status,
+  CASE WHEN submission_status IS NULL OR lower(trim(submission_status)) NOT IN ('pending', 'error') THEN 'not_queued'
+       ELSE 'identical_payloads' END AS reason
+FROM api_data_staging
+WHERE lower(trim(row_state)) = 'deleted'
+  AND (submission_status IS NULL OR lower(trim(submission_status)) NOT IN ('pending', 'error')
+       OR coalesce(json_payload = previous_json_payload, false))
+"""

@@ -181,3 +181,21 @@ SELECT CAST(row_number() OVER (ORDER BY length(json_payload) DESC, id DESC) AS I
 FROM api_data_staging ORDER BY rank LIMIT 10
 """
 
+
+APPEND_VERSIONS_SQL = """
+WITH snap AS (
+  SELECT pers_person_id AS person_id, nullif(trim(pers_legacy_id, ' '), '') AS legacy FROM person),
+s AS (
+  SELECT person_id,
+    json_object('la_child_id', person_id, 'mis_child_id', legacy)::VARCHAR AS json_payload,
+    sha256(person_id || '|' || coalesce(legacy, '')) AS current_hash FROM snap),
+latest AS (
+  SELECT person_id, current_hash AS latest_hash FROM (
+    SELECT person_id, current_hash, row_number() OVER (PARTITION BY person_id
+      ORDER BY last_updated DESC NULLS LAST, id DESC) AS rn
+    FROM api_data_staging WHERE person_id IS NOT NULL) WHERE rn = 1)
+SELECT s.person_id, s.json_payload, s.current_hash, l.latest_hash AS previous_hash,
+       TIMESTAMP '2026-09-30 00:00:00' AS version_at
+FROM s LEFT JOIN latest l ON l.person_id = s.person_id
+WHERE l.person_id IS NULL OR l.latest_hash IS NULL OR lower(l.latest_hash) <> lower(s.current_hash)
+"""
