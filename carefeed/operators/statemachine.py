@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carefeed.functions.window import ts_lit
-from carefeed.operators.keys import assign_ids
 from carefeed.sources.schemas import STATE_SCHEMA
 
 STATE_COLUMNS = [f.name for f in STATE_SCHEMA.fields]
@@ -95,7 +94,13 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
         F.lit("new").alias("row_state"), t.alias("last_updated"),
     )
     base = state.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    fresh = assign_ids(fresh, int(base) + 1)
+    # New ids follow person id order: range partitions are sorted inside and
+    # numbered by per-partition offsets, so ids repeat across re-runs without
+    # any single task seeing all new rows.
+    fresh = fresh.repartitionByRange("person_id")
+    from carefeed.operators.keys import positions
+    fresh = positions(fresh, None, ["person_id"], "_pos") \
+        .withColumn("id", (F.lit(int(base) + 1) + F.col("_pos")).cast("bigint")).drop("_pos")
     return kept.unionByName(fresh.select(*STATE_COLUMNS))
 
 

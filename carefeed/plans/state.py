@@ -199,3 +199,40 @@ SELECT s.person_id, s.json_payload, s.current_hash, l.latest_hash AS previous_ha
 FROM s LEFT JOIN latest l ON l.person_id = s.person_id
 WHERE l.person_id IS NULL OR l.latest_hash IS NULL OR lower(l.latest_hash) <> lower(s.current_hash)
 """
+
+# The merge with the default now; new people get ids after the largest stored id, in person id order.
+MERGE_STATE_SQL = """
+WITH snap AS (
+  SELECT pers_person_id AS person_id, nullif(trim(pers_legacy_id, ' '), '') AS legacy FROM person),
+n AS (
+  SELECT person_id AS n_pid, legacy AS n_legacy,
+    json_object('la_child_id', person_id, 'mis_child_id', legacy)::VARCHAR AS n_payload,
+    sha256(person_id || '|' || coalesce(legacy, '')) AS n_hash FROM snap),
+j AS (
+  SELECT s.*, n.*, n.n_pid IS NOT NULL AS in_n,
+    n.n_pid IS NOT NULL AND (s.current_hash IS NULL OR lower(s.current_hash) <> lower(n.n_hash)) AS changed
+  FROM api_data_staging s LEFT JOIN n ON s.person_id = n.n_pid),
+kept AS (
+  SELECT id, person_id,
+    CASE WHEN changed THEN n_legacy ELSE legacy_id END AS legacy_id,
+    CASE WHEN changed THEN json_payload ELSE previous_json_payload END AS previous_json_payload,
+    CASE WHEN changed THEN n_payload ELSE json_payload END AS json_payload,
+    CASE WHEN changed THEN NULL ELSE partial_json_payload END AS partial_json_payload,
+    CASE WHEN changed THEN n_hash ELSE current_hash END AS current_hash,
+    CASE WHEN changed THEN current_hash ELSE previous_hash END AS previous_hash,
+    CASE WHEN changed THEN 'pending' ELSE submission_status END AS submission_status,
+    submission_timestamp, api_response,
+    CASE WHEN changed THEN 'updated' WHEN NOT in_n THEN 'deleted' ELSE row_state END AS row_state,
+    CASE WHEN changed OR NOT in_n THEN TIMESTAMP '2026-09-30 00:00:00' ELSE last_updated END AS last_updated
+  FROM j),
+fresh AS (
+  SELECT n_pid AS person_id, n_legacy AS legacy_id, n_payload AS json_payload, n_hash AS current_hash
+  FROM n WHERE n_pid NOT IN (SELECT person_id FROM api_data_staging WHERE person_id IS NOT NULL))
+SELECT * FROM kept
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM api_data_staging) + row_number() OVER (ORDER BY person_id) AS id,
+  person_id, legacy_id, NULL AS previous_json_payload, json_payload, NULL AS partial_json_payload, current_hash,
+  NULL AS previous_hash, 'pending' AS submission_status, TIMESTAMP '2026-09-30 00:00:00' AS submission_timestamp,
+  NULL AS api_response, 'new' AS row_state, TIMESTAMP '2026-09-30 00:00:00' AS last_updated
+FROM fresh
+"""

@@ -27,7 +27,7 @@ CASES = [
     (blocks, "care_leaver_block"), (blocks, "assessment_block"), (blocks, "clean_person_fields"), (blocks, "clean_referral_fields"),
     (delivery, "batch_attempt_profile"), (delivery, "error_attribution"), (deltas, "seed_partials"),
     (deltas, "tombstones"), (deltas, "delta_stats"), (deltas, "section_profile"), (delivery, "pending_ready_and_rejected"), (delivery, "rejected_summary"),
-    (delivery, "receipt_matching"), (delivery, "apply_delivery_outcomes"), (state, "append_versions"),
+    (delivery, "receipt_matching"), (delivery, "apply_delivery_outcomes"), (state, "append_versions"), (state, "merge_state"),
     (deltas, "unsent_deletions"),
 ]
 
