@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import weakref
 import zipfile
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Settings every feed job expects.  They only fill gaps: a value the cluster
@@ -16,13 +19,21 @@ FEED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Documents travel to Python helpers in Arrow batches; at the stock 10,000
+    # rows a batch of large documents can reach gigabytes.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
-_PREPARED: set[int] = set()
+# Contexts that already carry this package; a stopped context drops out by itself.
+_SHIPPED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
+# Set on each session that has been prepared; a new session starts without it.
+_MARK = "spark.carefeed.prepared"
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether driver and executors are one process (``local-cluster`` is not)."""
+    return re.match(r"local(\[|$)", spark.sparkContext.master) is not None
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -65,21 +76,17 @@ def _ship_package(spark: SparkSession) -> None:
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the feed's settings once per session."""
-    key = id(spark.sparkContext._jsc)
-    if key in _PREPARED:
+    if spark.conf.get(_MARK, None):
         return spark
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     for k, v in FEED_CONF.items():
         if spark.conf.get(k, None) is None:
             spark.conf.set(k, v)
-    # Documents travel to Python helpers in Arrow batches; at the stock
-    # 10,000 rows a batch of large documents can reach gigabytes.
-    if spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000") == "10000":
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     checkpoint_dir(spark)
-    if _is_local(spark):
+    if _is_local(spark) and spark.sparkContext not in _SHIPPED:
         _ship_package(spark)
-    _PREPARED.add(key)
+        _SHIPPED.add(spark.sparkContext)
+    spark.conf.set(_MARK, "true")
     return spark
 
 
