@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from carefeed.session import prepare
 
@@ -41,3 +45,19 @@ def let(value: Column, use) -> Column:
     to it many times do not compute it again for each element.
     """
     return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def map_texts(docs: DataFrame, fields: Sequence[StructField], measure: Callable[[list[str]], list]) -> DataFrame:
+    """``doc_id`` and the columns that ``measure`` makes of each batch of texts.
+
+    ``measure`` gets whole texts, never null, and returns one sequence per field.
+    Ids pass through untouched, whatever their type.
+    """
+    schema = StructType([docs.schema["doc_id"], *fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = measure(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns)], names=schema.names)
+
+    return docs.select("doc_id", text_of(docs).alias("text")).mapInArrow(run, schema)
