@@ -64,8 +64,8 @@ def tri_bool(c) -> Column:
     return (
         F.when(t.isin(*TRUE_WORDS), F.lit(True))
         .when(t.isin(*FALSE_WORDS), F.lit(False))
-        .when(t.rlike(r"^[+-]?0+$"), F.lit(False))
-        .when(t.rlike(r"^[+-]?[0-9]+$"), F.lit(True))
+        .when(t.rlike(r"\A[+-]?0+\z"), F.lit(False))
+        .when(t.rlike(r"\A[+-]?[0-9]+\z"), F.lit(True))
     )
 
 
@@ -95,7 +95,7 @@ def valid_end(start, end) -> Column:
 def whole_number(c) -> Column:
     """Trimmed text read as an int (optional sign, digits only), else NULL."""
     t = F.trim(col(c))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"\A[+-]?[0-9]+\z"), t.try_cast("int"))
 
 
 def json_flag(c, path: str = "$.CP_CONFERENCE_FLAG") -> Column:

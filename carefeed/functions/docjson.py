@@ -10,16 +10,21 @@ batches inside Spark tasks.
 
 from __future__ import annotations
 
+import contextlib
+import datetime as dt
 import hashlib
 import json
+import math
 import re
+from collections.abc import Iterator
 from typing import Any
 
-# Array names whose matched items carry ``purge: false`` in a delta.
-PURGE_BLOCKS = ("social_care_episodes", "child_protection_plans", "child_in_need_plans",
-                "health_and_wellbeing", "care_leavers")
+# Arrays whose matched items say in a delta that they are not to be removed.
+KEPT_ITEM_ARRAYS = ("social_care_episodes", "child_in_need_plans", "child_protection_plans")
 # Fields every partial document carries whole, from the current document.
 REQUIRED_FIELDS = ("la_child_id", "mis_child_id", "child_details")
+# Levels of nesting beyond which a document counts as unreadable.
+DEEPEST = 200
 # Keys whose string values are identifiers to pseudonymise, besides any key ending in _id.
 PUPIL_NUMBER_KEYS = ("unique_pupil_number", "former_unique_pupil_number")
 
@@ -28,11 +33,37 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
+def _finite(text: str) -> float:
+    number = float(text)
+    if math.isinf(number):
+        raise ValueError(f"number out of range: {text}")
+    return number
+
+
+def _too_deep(v: Any) -> bool:
+    level = [v]
+    for _ in range(DEEPEST):
+        level = [x for c in level if isinstance(c, (dict, list)) for x in (c.values() if isinstance(c, dict) else c)]
+        if not level:
+            return False
+    return True
+
+
 def parse(text: str | None) -> Any:
-    """Parse strict JSON text (no NaN/Infinity, no trailing text); raise on failure."""
+    """Parse strict JSON text; raise ValueError on failure.
+
+    NaN, infinities, numbers beyond a double's range, trailing text and more
+    than ``DEEPEST`` levels of nesting all count as failures.
+    """
     if text is None:
         raise ValueError("null")
-    return json.loads(text, parse_constant=_reject_constant)
+    try:
+        v = json.loads(text, parse_constant=_reject_constant, parse_float=_finite)
+    except RecursionError:
+        raise ValueError("nested too deeply") from None
+    if text.count("[") + text.count("{") > DEEPEST and _too_deep(v):
+        raise ValueError("nested too deeply")
+    return v
 
 
 def parse_object(text: str | None) -> dict | None:
@@ -44,94 +75,109 @@ def parse_object(text: str | None) -> dict | None:
     return v if isinstance(v, dict) else None
 
 
+def _writable(text: str) -> bool:
+    try:
+        text.encode()
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def dumps(v: Any) -> str:
-    return json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+    """JSON text; a half of a surrogate pair, which no text column can hold, stays an escape."""
+    text = json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+    return text if _writable(text) else json.dumps(v, separators=(",", ":"))
+
+
+def plain(v: Any) -> str:
+    """A string value as it is (stray surrogates escaped), any other value as JSON."""
+    if not isinstance(v, str):
+        return dumps(v)
+    return v if _writable(v) else v.encode("utf-8", "backslashreplace").decode()
+
+
+def frozen(v: Any) -> Any:
+    """A hashable stand-in that is equal exactly for equal JSON values.
+
+    Booleans are not numbers, numbers compare by value, and an object's keys
+    have no order.
+    """
+    if isinstance(v, dict):
+        return "object", frozenset((k, frozen(x)) for k, x in v.items())
+    if isinstance(v, list):
+        return "array", tuple(map(frozen, v))
+    if isinstance(v, bool):
+        return "flag", v
+    return v
 
 
 def same(a: Any, b: Any) -> bool:
-    """Equality as parsed JSON: booleans are not numbers, numbers compare by value."""
-    if isinstance(a, bool) or isinstance(b, bool):
-        return isinstance(a, bool) and isinstance(b, bool) and a == b
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        return a == b
-    if isinstance(a, dict) and isinstance(b, dict):
-        return a.keys() == b.keys() and all(same(a[k], b[k]) for k in a)
-    if isinstance(a, list) and isinstance(b, list):
-        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
-    if type(a) is not type(b):
-        return False
-    return a == b
+    """Equality as parsed JSON."""
+    return frozen(a) == frozen(b)
 
 
 def id_key(item: Any) -> str | None:
     """An item's key: its first field whose name ends in ``_id``."""
-    if isinstance(item, dict):
-        for k in item:
+    return next((k for k in item if k.endswith("_id")), None) if isinstance(item, dict) else None
+
+
+def by_id(items: list) -> dict:
+    """Items by each of their id fields and its value; of items with equal ids, the first."""
+    found: dict = {}
+    for item in items:
+        for k in item if isinstance(item, dict) else ():
             if k.endswith("_id"):
-                return k
-    return None
+                found.setdefault((k, frozen(item[k])), item)
+    return found
+
+
+_UNCHANGED = object()
+
+
+def _change(name: str, new: Any, old: Any, keyed_arrays: bool) -> Any:
+    """What a delta says about one field: its changes, the whole value, or ``_UNCHANGED``."""
+    if same(new, old):
+        return _UNCHANGED
+    if isinstance(new, dict) and isinstance(old, dict):
+        return object_diff(new, old, keyed_arrays) or _UNCHANGED
+    if keyed_arrays and isinstance(new, list) and isinstance(old, list):
+        return keyed_array_diff(new, old, name)
+    return new
 
 
 def object_diff(curr: dict, prev: dict, keyed_arrays: bool = False) -> dict:
-    """Keys of ``curr`` that are new or changed relative to ``prev``.
+    """Fields of ``curr`` that are new or changed relative to ``prev``.
 
-    Objects recurse and are kept only when their diff is non-empty.  Arrays
-    that differ come whole, or reduced by ``keyed_array_diff`` when
-    ``keyed_arrays``.  Keys only in ``prev`` are never reported.
+    Objects are reduced to their own changed fields.  Changed arrays come whole
+    or, with ``keyed_arrays``, item by item.  Fields only in ``prev`` are never
+    reported.
     """
-    out: dict = {}
-    for k, v in curr.items():
-        if k not in prev:
-            out[k] = v
-            continue
-        pv = prev[k]
-        if same(v, pv):
-            continue
-        if isinstance(v, dict) and isinstance(pv, dict):
-            sub = object_diff(v, pv, keyed_arrays)
-            if sub:
-                out[k] = sub
-        elif keyed_arrays and isinstance(v, list) and isinstance(pv, list):
-            out[k] = keyed_array_diff(v, pv, k)
-        else:
-            out[k] = v
-    return out
+    found = {k: _change(k, v, prev[k], keyed_arrays) if k in prev else v for k, v in curr.items()}
+    return {k: v for k, v in found.items() if v is not _UNCHANGED}
 
 
 def keyed_array_diff(curr: list, prev: list, name: str | None = None) -> list:
-    """New items whole; matched items reduced to their changes plus their key.
+    """Each current item whole, or as its changes plus its key if a previous item has the same key.
 
-    An item is matched to the first previous item with the same key value, so
-    an unchanged item leaves a key-only stub and repeated ids all match the
-    first.  Matched items of the purge blocks also carry ``purge: false``.
+    An unchanged item leaves a stub of its key.  In arrays whose items can be
+    withdrawn, matched items also say ``purge: false``.
     """
-    out = []
-    for item in curr:
+    before = by_id(prev)
+    kept = {"purge": False} if name in KEPT_ITEM_ARRAYS else {}
+
+    def reduced(item: Any) -> Any:
         key = id_key(item)
-        match = None
-        if key is not None:
-            for p in prev:
-                if isinstance(p, dict) and key in p and same(p.get(key), item.get(key)):
-                    match = p
-                    break
-        if match is None:
-            out.append(item)
-            continue
-        d = object_diff(item, match, keyed_arrays=True)
-        d[key] = item[key]
-        if name in PURGE_BLOCKS:
-            d["purge"] = False
-        out.append(d)
-    return out
+        old = before.get((key, frozen(item[key]))) if key else None
+        return item if old is None else {**object_diff(item, old, keyed_arrays=True), key: item[key], **kept}
+
+    return [reduced(item) for item in curr]
 
 
 def partial_document(curr: dict, prev: dict) -> dict:
-    """Required fields from the current document, then every other changed key."""
-    out = {k: curr[k] for k in REQUIRED_FIELDS if k in curr}
-    for k, v in object_diff(curr, prev, keyed_arrays=True).items():
-        if k not in out:
-            out[k] = v
-    return out
+    """Required fields from the current document, then every other changed field."""
+    changed = object_diff(curr, prev, keyed_arrays=True)
+    return {k: curr[k] for k in REQUIRED_FIELDS if k in curr} | \
+        {k: v for k, v in changed.items() if k not in REQUIRED_FIELDS}
 
 
 def tombstone(prev: dict | None) -> dict:
@@ -152,6 +198,16 @@ def delta_outcome(curr_text: str | None, prev_text: str | None, row_state: str |
     return "delta", dumps(partial_document(curr, prev))
 
 
+def outgoing(payload: str | None, current: str | None, previous: str | None, deleted: bool) -> str | None:
+    """What a state row sends: its deletion marker, or ``payload``, or the current document if that is unreadable.
+
+    A deleted row that was never acknowledged is named by its current document.
+    """
+    if deleted:
+        return dumps(tombstone(parse_object(previous) or parse_object(current)))
+    return payload if parse_object(payload) else current
+
+
 def payload_reason(text: str | None) -> str | None:
     """Why a payload cannot be sent: blank_payload, invalid_json, empty_object; None when ready."""
     if text is None or text.strip() == "":
@@ -173,7 +229,7 @@ def token(value: str, secret: str) -> str:
     out, i = [], 0
     need = len(value)
     while sum(len(x) for x in out) < need:
-        out.append(hashlib.sha256(f"{secret}:{value}:{i}".encode("utf-8")).hexdigest())
+        out.append(hashlib.sha256(f"{secret}:{value}:{i}".encode("utf-8", "backslashreplace")).hexdigest())
         i += 1
     return "".join(out)[:need]
 
@@ -214,25 +270,38 @@ CODE_LISTS = {
     "placement_type": PLACEMENT_TYPE_CODES, "disabilities": DISABILITY_CODES,
 }
 NAME_KEYS = ("first_name", "surname")
-_DATE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
+_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}\Z")
 
 
 def _h(secret: str, *parts: str) -> int:
-    return int.from_bytes(hashlib.sha256(":".join((secret,) + parts).encode("utf-8")).digest()[:8], "big")
+    return int.from_bytes(hashlib.sha256(":".join((secret,) + parts).encode("utf-8", "backslashreplace")).digest()[:8], "big")
 
 
 def day_shift(person: str, secret: str, max_shift_days: int) -> int:
-    """A non-zero whole number of days in [-max, max], fixed by person and secret."""
-    m = max(1, int(max_shift_days))
-    n = _h(secret, "shift", person) % (2 * m)
-    return n - m if n < m else n - m + 1
+    """A whole number of days from 1 to the maximum, fixed by person and secret."""
+    return 1 + _h(secret, "shift", person) % max(1, int(max_shift_days))
+
+
+def _dates(v: Any, key: str = "") -> Iterator[dt.date]:
+    """The valid dates of a document, identifiers aside."""
+    if isinstance(v, (dict, list)):
+        for k, x in v.items() if isinstance(v, dict) else ((key, x) for x in v):
+            yield from _dates(x, k)
+    elif isinstance(v, str) and _DATE.match(v) and not key.endswith("_id"):
+        with contextlib.suppress(ValueError):
+            yield dt.date.fromisoformat(v)
 
 
 def scramble(doc: dict, secret: str, max_shift_days: int = 180) -> dict:
-    """Placeholder names, codes redrawn from their lists, every date moved by one per-person shift."""
-    import datetime as dt
+    """Placeholder names, codes redrawn from their lists, every date moved by one per-person shift.
+
+    Dates move back, so that open ends such as 9999-12-31 stay valid; only a
+    document with a date too early for that has its dates moved forward.
+    """
     person = str(doc.get("la_child_id"))
     shift = dt.timedelta(days=day_shift(person, secret, max_shift_days))
+    if min(_dates(doc), default=dt.date.max) - dt.date.min >= shift:
+        shift = -shift
 
     def walk(v, key, path):
         if isinstance(v, dict):
@@ -254,7 +323,7 @@ def scramble(doc: dict, secret: str, max_shift_days: int = 180) -> dict:
         if _DATE.match(v) and not key.endswith("_id"):
             try:
                 return (dt.date.fromisoformat(v) + shift).isoformat()
-            except ValueError:
+            except (ValueError, OverflowError):  # no such day, or none on either side of a span of all years
                 return v
         return v
 
@@ -293,49 +362,38 @@ def surviving_values(orig: dict, other: dict) -> list[tuple[str, str]]:
         elif key in SENSITIVE_KEYS and v is not None:
             o = _at(other, steps)
             if o is not _MISSING and same(v, o):
-                out.append((path, dumps(v)))
+                out.append((plain(path), dumps(v)))
 
     walk(orig, [], "$", "")
     return out
 
 
+EPISODES = "social_care_episodes"
+# Arrays within an episode whose removed items are reported.
+EPISODE_ARRAYS = ("child_in_need_plans", "child_looked_after_placements", "child_and_family_assessments")
+
+
 def removed_items(curr: dict, prev: dict) -> list[tuple[str, str | None, str, str]]:
-    """(array, episode id, id field, id value) for items of ``prev`` gone from ``curr``."""
-    out: list = []
-    seen = set()
-
-    def gone(c_list, p_list, name, episode):
-        if not isinstance(p_list, list):
-            return
-        c_list = c_list if isinstance(c_list, list) else []
-        for p in p_list:
-            k = id_key(p)
-            if k is None or p.get(k) is None:
-                continue
-            if any(isinstance(c, dict) and same(c.get(k, _MISSING), p[k]) for c in c_list):
-                continue
-            rec = (name, episode, k, p[k] if isinstance(p[k], str) else dumps(p[k]))
-            if rec not in seen:
-                seen.add(rec)
-                out.append(rec)
-
-    ce, pe = curr.get("social_care_episodes"), prev.get("social_care_episodes")
-    gone(ce, pe, "social_care_episodes", None)
-    if isinstance(ce, list) and isinstance(pe, list):
-        by_id = {}
-        for e in ce:
-            if isinstance(e, dict) and e.get("social_care_episode_id") is not None:
-                by_id.setdefault(dumps(e["social_care_episode_id"]), e)
-        done = set()
-        for e in pe:
-            if not isinstance(e, dict) or e.get("social_care_episode_id") is None:
-                continue
-            eid = e["social_care_episode_id"]
-            ke = dumps(eid)
-            if ke not in by_id or ke in done:
-                continue
-            done.add(ke)
-            eid_s = eid if isinstance(eid, str) else dumps(eid)
-            for arr in ("child_in_need_plans", "child_looked_after_placements", "child_and_family_assessments"):
-                gone(by_id[ke].get(arr), e.get(arr), arr, eid_s)
-    return out
+    """(array, episode id, id field, id value) for items of ``prev`` gone from ``curr``.
+
+    Episodes are compared with each other, and the arrays within episodes that
+    both documents have.  A removed id is reported once per array.
+    """
+    def items(holder: dict, name: str) -> list:
+        found = holder.get(name)
+        return found if isinstance(found, list) else []
+
+    def gone(name: str, episode: str | None, now: list, before: list) -> dict:
+        left = by_id(now)
+        keys = [(id_key(i), i) for i in before]
+        return {(name, episode, k, plain(i[k])): None for k, i in keys
+                if k and i[k] is not None and (k, frozen(i[k])) not in left}
+
+    now, before = items(curr, EPISODES), items(prev, EPISODES)
+    out = gone(EPISODES, None, now, before)
+    current, previous = by_id(now), by_id(before)
+    for key, episode in previous.items():
+        if key[0] == "social_care_episode_id" and key[1] is not None and key in current:
+            for name in EPISODE_ARRAYS:
+                out |= gone(name, plain(episode[key[0]]), items(current[key], name), items(episode, name))
+    return list(out)

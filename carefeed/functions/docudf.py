@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
+from carefeed.functions import docjson as J
+
 # Return types are declared as objects: a DDL string would need a live session
 # wherever the module is imported, including inside Python workers.
 _S = StringType()
@@ -21,8 +23,6 @@ _LEAVES = ArrayType(StructType([StructField("path", _S), StructField("value", _S
 _REMOVED = ArrayType(StructType([StructField("array_name", _S), StructField("episode_id", _S),
                                  StructField("item_key", _S), StructField("item_id", _S)]))
 
-from carefeed.functions import docjson as J
-
 
 @pandas_udf(_S)
 def _payload_reason(text: pd.Series) -> pd.Series:
@@ -99,6 +99,17 @@ def tombstone(prev) -> Column:
     return _tombstone(F.col(prev))
 
 
+@pandas_udf(_S)
+def _outgoing(payload: pd.Series, current: pd.Series, previous: pd.Series, deleted: pd.Series) -> pd.Series:
+    rows = zip(payload, current, previous, deleted)
+    return pd.Series([J.outgoing(_none(a), _none(b), _none(c), bool(d)) for a, b, c, d in rows], dtype=object)
+
+
+def outgoing(payload, current, previous, deleted) -> Column:
+    """What a queued state row sends; see :func:`carefeed.functions.docjson.outgoing`."""
+    return _outgoing(payload, current, previous, deleted)
+
+
 def rekey(c, secret: str) -> Column:
     @pandas_udf(_S)
     def _rekey(text: pd.Series) -> pd.Series:

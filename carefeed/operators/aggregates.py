@@ -28,11 +28,6 @@ def desc_num(c, nulls_last: bool = True) -> list[Column]:
     return [c.isNull() if nulls_last else c.isNotNull(), -c.cast("long")]
 
 
-def sorted_items(items: Column, keys: Sequence[Column], item: Column) -> Column:
-    """Wrap ``item`` with its sort keys for ``collect_list`` + ``sort_array``."""
-    return F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)], item.alias("_item"))
-
-
 def wrapped(item: Column, order: Sequence[Column]) -> Column:
     """An item with its sort keys in front, ready for ``collect_list`` and ``sort_array``."""
     return F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(order)], item.alias("_item"))
@@ -99,11 +94,6 @@ def count_flags(df: DataFrame, flags: Sequence[str], total: str = "total") -> Da
     return df.agg(*aggs)
 
 
-def bool_or_flags(df: DataFrame, key: str, flags: Sequence[str]) -> DataFrame:
-    """Collapse tagged rows to one row per key, each flag true if any row sets it."""
-    return df.groupBy(key).agg(*[F.coalesce(F.bool_or(F.col(f)), F.lit(False)).alias(f) for f in flags])
-
-
 def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column],
                   payload: dict[str, Column], pick: str = "min") -> DataFrame:
     """Top-1 row per key as a plain aggregate: ``min`` (or ``max``) of a struct.

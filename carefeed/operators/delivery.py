@@ -2,8 +2,8 @@
 
 Ready records are cut into batches by position (no global sort); batches are
 written before anything is sent; executors post their batches through a
-caller-supplied transport and the response log is written in one action; the
-log is then reconciled into per-record outcomes with native expressions.
+caller-supplied transport; the response log is then reconciled into per-record
+outcomes with native expressions.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -77,6 +78,8 @@ class DeliveryPolicy:
     The default retries 401, 403 and 429 with waits of 5 s doubling to at most
     30 s.  ``CAUTIOUS`` retries every failure except 204, 400 and 413, waits
     10 s doubling with jitter, and paces posts 400 ms apart plus jitter.
+    ``per_second`` limits the posts of all tasks together (None: no limit), and
+    at most ``posters`` tasks post at once, whatever the cluster's size.
     """
     attempts: int = 3
     retry_statuses: tuple[int, ...] | None = (401, 403, 429)
@@ -87,6 +90,8 @@ class DeliveryPolicy:
     pace: float = 0.0
     pace_jitter: tuple[float, float] = (0.0, 0.0)
     status_max_wait: tuple[tuple[int, float], ...] = ()
+    per_second: float | None = 2.5
+    posters: int = 4
 
     def should_retry(self, status: int) -> bool:
         if status in (200,):
@@ -122,26 +127,39 @@ def deliver(batches: DataFrame, transport: Transport | None, policy: DeliveryPol
 
     ``transport(body) -> (status, reply)`` is supplied by the caller (it holds
     the endpoint and headers and must be picklable).  Batches are spread over
-    ``tasks`` partitions by id (by default enough for about 16 batches each);
-    pacing is per task, so the overall rate is ``tasks`` times the per-task
-    rate.  A dry run posts nothing and logs each
-    batch with a NULL status.  The returned frame is lazy: write it once (the
-    caller does), so each batch is posted by exactly one task attempt.
+    ``tasks`` partitions by id, by default as many as the policy lets post at
+    once; each waits its share between posts, so that all together keep to the
+    policy's rate.  A column ``tried`` in ``batches`` holds earlier attempts,
+    from which the new ones are numbered on.  A dry run posts nothing and logs
+    each batch with a NULL status.  The returned frame is lazy: write it once
+    (the caller does), so each batch is posted by exactly one task attempt.
     """
     schema = RESPONSE_LOG_SCHEMA
     now = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 
+    src = batches.select("batch_id", "person_ids", "body",
+                         F.coalesce("tried", F.lit(0)).alias("tried") if "tried" in batches.columns
+                         else F.lit(0).alias("tried"))
+    if not tasks:
+        tasks = max(1, min(policy.posters, -(-src.count() // BATCHES_PER_TASK)))
+    tasks = int(tasks)
+    gap = max(policy.pace, tasks / policy.per_second if policy.per_second else 0.0)
+
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        context = TaskContext.get()
+        # Tasks start together; each begins its turn a little later than the last.
+        wait = gap * (context.partitionId() % tasks) / tasks if context else 0.0
         for pdf in parts:
             out = []
             for row in pdf.itertuples(index=False):
                 pids = list(row.person_ids) if row.person_ids is not None else []
                 if dry_run or transport is None:
-                    out.append((row.batch_id, 1, pids, None, "dry run", now()))
+                    out.append((row.batch_id, row.tried + 1, pids, None, "dry run", now()))
                     continue
                 for attempt in range(1, policy.attempts + 1):
-                    if policy.pace:
-                        sleep(policy.pace + random.uniform(*policy.pace_jitter))
+                    if gap:
+                        sleep(wait + random.uniform(*policy.pace_jitter))
+                        wait = gap
                     sent = now()
                     retry_after = None
                     try:
@@ -150,26 +168,20 @@ def deliver(batches: DataFrame, transport: Transport | None, policy: DeliveryPol
                         retry_after = result[2] if len(result) > 2 else None
                     except Exception as e:  # a transport failure is logged like a server error
                         status, reply = 503, f"transport error: {e}"
-                    out.append((row.batch_id, attempt, pids, int(status), reply, sent))
+                    out.append((row.batch_id, row.tried + attempt, pids, int(status), reply, sent))
                     if not policy.should_retry(int(status)) or attempt == policy.attempts:
                         break
                     sleep(policy.wait(attempt, int(status), retry_after))
             yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
-    src = batches.select("batch_id", "person_ids", "body")
-    if not tasks:
-        # Each row carries up to a whole batch of documents; a few batches per
-        # task keeps every Arrow batch handed to Python small.
-        tasks = max(1, -(-src.count() // BATCHES_PER_TASK))
-    src = src.repartition(int(tasks), "batch_id")
+    src = src.repartition(tasks, "batch_id")
     return src.mapInPandas(run, schema)
 
 
 # -------------------------------------------------------------- reconciling
 def last_attempts(log: DataFrame) -> DataFrame:
-    """Each batch's greatest attempt (exact repeated rows counted once)."""
-    d = log.dropDuplicates()
-    return first_per_key(d, "batch_id", order=[F.col("attempt"), F.col("sent_at")],
+    """Each batch's greatest attempt; repeated rows make no difference."""
+    return first_per_key(log, "batch_id", order=[F.col("attempt"), F.col("sent_at")],
                          payload={c: F.col(c) for c in ("attempt", "person_ids", "http_status",
                                                         "response_body", "sent_at")}, pick="max")
 
@@ -211,8 +223,8 @@ def receipt_outcomes(log: DataFrame, now: dt.datetime, strip_json_suffix: bool =
     token = F.when(F.col("_ok"), F.get(F.col("_items"), F.col("position")))
     parts = F.split(token, "_")
     stamp = F.concat(F.get(parts, 0), F.lit(" "), F.get(parts, 1))
-    well_formed = (F.size(parts) == 3) & F.get(parts, 0).rlike(r"^\d{4}-\d{2}-\d{2}$") \
-        & F.get(parts, 1).rlike(r"^\d{2}:\d{2}:\d{2}\.\d{1,6}$") & stamp.try_cast("timestamp_ntz").isNotNull()
+    well_formed = (F.size(parts) == 3) & F.get(parts, 0).rlike(r"\A\d{4}-\d{2}-\d{2}\z") \
+        & F.get(parts, 1).rlike(r"\A\d{2}:\d{2}:\d{2}\.\d{1,6}\z") & stamp.try_cast("timestamp_ntz").isNotNull()
     receipt = F.when(F.col("_ok"), F.when(well_formed, F.get(parts, 2)).otherwise(F.element_at(parts, -1)))
     if strip_json_suffix:
         receipt = F.regexp_replace(receipt, r"\.json$", "")
@@ -248,37 +260,60 @@ def error_rows(log: DataFrame) -> DataFrame:
                        msg.alias("message"), F.col("sent_at").alias("batch_sent_at"))
 
 
+_OUTCOME = ("batch_id", "status", "receipt", "received_at", "message")
+
+
+def _outcome_rows(log: DataFrame, now: dt.datetime, **receipt_options) -> DataFrame:
+    """The outcome of every position of every batch's last attempt."""
+    columns = ["person_id", "position", "batch_sent_at", *_OUTCOME]
+    ok = receipt_outcomes(log, now, **receipt_options).select(*columns)
+    bad = error_rows(log).withColumns({"status": F.lit("error"), "receipt": F.lit(None).cast("string"),
+                                       "received_at": F.lit(None).cast("timestamp_ntz")})
+    return ok.unionByName(bad.select(*columns))
+
+
+def _latest_outcome(rows: DataFrame, key: str, *more: str) -> DataFrame:
+    """One outcome per key: from the batch sent last, ties to the greater batch id, then position."""
+    return first_per_key(rows.filter(F.col(key).isNotNull()), key,
+                         order=[F.col("batch_sent_at"), F.col("batch_id"), F.col("position")],
+                         payload={c: F.col(c) for c in (*_OUTCOME, *more)}, pick="max")
+
+
 def record_outcomes(log: DataFrame, now: dt.datetime, **receipt_options) -> DataFrame:
-    """One outcome per person: from the batch whose last attempt is latest, ties to greater batch id, then position."""
-    ok = receipt_outcomes(log, now, **receipt_options).select("person_id", "batch_id", "position", "batch_sent_at", "status", "receipt",
-                                           "received_at", "message")
-    bad = error_rows(log).select("person_id", "batch_id", "position", "batch_sent_at", F.lit("error").alias("status"),
-                                 F.lit(None).cast("string").alias("receipt"),
-                                 F.lit(None).cast("timestamp_ntz").alias("received_at"), "message")
-    allr = ok.unionByName(bad).filter(F.col("person_id").isNotNull())
-    # A person listed twice in one batch takes the later position, as
-    # record-by-record write-backs in position order would leave it.
-    return first_per_key(allr, "person_id", order=[F.col("batch_sent_at"), F.col("batch_id"), F.col("position")],
-                         payload={c: F.col(c) for c in ("batch_id", "status", "receipt", "received_at", "message")},
-                         pick="max")
-
-
-def apply_outcomes(state: DataFrame, outcomes: DataFrame, sent_hashes: DataFrame | None = None) -> DataFrame:
-    """Write outcomes to every state row with that person id.
+    """One outcome per person, from the log alone.
+
+    A person listed twice in one batch takes the later position, as
+    record-by-record write-backs in position order would leave it.
+    """
+    return _latest_outcome(_outcome_rows(log, now, **receipt_options), "person_id")
+
+
+def row_outcomes(log: DataFrame, batches: DataFrame, now: dt.datetime, **receipt_options) -> DataFrame:
+    """One outcome per state row: ``id``, the outcome, and ``sent_hash`` of the document version that was sent.
+
+    ``batches`` are the written batches that the log is about; they say which
+    state row and version stood at each position.
+    """
+    members = batches.select("batch_id", F.posexplode(F.arrays_zip("record_ids", "hashes")).alias("position", "m")) \
+        .select("batch_id", "position", F.col("m.record_ids").alias("id"), F.col("m.hashes").alias("sent_hash"))
+    rows = _outcome_rows(log, now, **receipt_options).join(members, ["batch_id", "position"])
+    return _latest_outcome(rows, "id", "sent_hash")
+
+
+def apply_outcomes(state: DataFrame, outcomes: DataFrame, key: str = "person_id") -> DataFrame:
+    """Write outcomes to every state row with the same ``key``.
 
     Acknowledged rows become sent with the receipt, its time, and the current
     document as the new baseline; failed rows become error with the message
-    cut to 500 characters.  With ``sent_hashes`` (``person_id, sent_hash``) a
-    receipt for a document version that has since been superseded is ignored.
+    cut to 500 characters.  Where outcomes carry a ``sent_hash``, those of a
+    document version that has since been superseded are ignored.
     """
-    o = outcomes.select(F.col("person_id").alias("_opid"), F.col("status").alias("_st"), "receipt",
-                        "received_at", "message")
-    j = state.join(o, state["person_id"] == o["_opid"], "left")
-    if sent_hashes is not None:
-        h = sent_hashes.select(F.col("person_id").alias("_hpid"), "sent_hash")
-        j = j.join(h, j["person_id"] == h["_hpid"], "left")
-        stale = F.col("sent_hash").isNotNull() & ~F.lower("sent_hash").eqNullSafe(F.lower("current_hash"))
-        j = j.withColumn("_st", F.when(stale, F.lit(None)).otherwise(F.col("_st"))).drop("_hpid", "sent_hash")
+    versions = [F.col("sent_hash").alias("_sent_hash")] if "sent_hash" in outcomes.columns else []
+    o = outcomes.select(F.col(key).alias("_key"), F.col("status").alias("_st"), "receipt", "received_at", "message", *versions)
+    j = state.join(o, state[key] == o["_key"], "left")
+    if versions:
+        current = F.lower("_sent_hash").eqNullSafe(F.lower("current_hash"))
+        j = j.withColumn("_st", F.when(current, F.col("_st"))).drop("_sent_hash")
     sent, err = F.col("_st") == "sent", F.col("_st") == "error"
     out = j.withColumns({
         "submission_status": F.when(sent, F.lit("sent")).when(err, F.lit("error")).otherwise(F.col("submission_status")),
@@ -288,16 +323,15 @@ def apply_outcomes(state: DataFrame, outcomes: DataFrame, sent_hashes: DataFrame
         "previous_json_payload": F.when(sent, F.col("json_payload")).otherwise(F.col("previous_json_payload")),
         "previous_hash": F.when(sent, F.col("current_hash")).otherwise(F.col("previous_hash")),
     })
-    return out.drop("_opid", "_st", "receipt", "received_at", "message")
+    return out.drop("_key", "_st", "receipt", "received_at", "message")
 
 
 def attempt_profile(log: DataFrame) -> DataFrame:
-    """Per batch: attempts, final status, time span, records and success."""
-    d = log.dropDuplicates()
-    spans = d.groupBy("batch_id").agg(F.countDistinct("attempt").cast("int").alias("attempts"),
-                                      F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent"))
-    last = last_attempts(d).select("batch_id", F.col("http_status").alias("final_status"),
-                                   F.size("person_ids").cast("int").alias("records"))
-    j = spans.join(last, "batch_id")
-    return j.select("batch_id", "attempts", "final_status", "first_sent", "last_sent", "records",
-                    F.coalesce(F.col("final_status") == 200, F.lit(False)).alias("succeeded"))
+    """Per batch: attempts, final status, time span, records and success; one aggregation over short fields."""
+    last = F.max(F.struct("attempt", "sent_at", "http_status", F.size("person_ids").cast("int").alias("records")))
+    found = log.groupBy("batch_id").agg(F.countDistinct("attempt").cast("int").alias("attempts"),
+                                        F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent"),
+                                        last.alias("last"))
+    return found.select("batch_id", "attempts", F.col("last.http_status").alias("final_status"), "first_sent", "last_sent",
+                        F.col("last.records").alias("records"),
+                        F.coalesce(F.col("last.http_status") == 200, F.lit(False)).alias("succeeded"))

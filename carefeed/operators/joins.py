@@ -49,9 +49,3 @@ def link_by_either(facts: DataFrame, direct_key: str, bridge_key: str, bridge: D
     via = facts.join(b, facts[bridge_key] == b["_bfrom"], "inner") \
         .withColumn(out_key, F.col("_bto")).drop("_bfrom", "_bto")
     return direct.unionByName(via).distinct()
-
-
-def restrict_to(df: DataFrame, allowlist: DataFrame, key: str, allow_key: str) -> DataFrame:
-    """Keep rows whose key is on the allow-list (semi-join)."""
-    a = allowlist.select(F.col(allow_key).alias("_ak")).filter(F.col("_ak").isNotNull()).distinct()
-    return df.join(a, df[key] == a["_ak"], "left_semi")

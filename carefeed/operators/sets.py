@@ -8,15 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def union_keys(frames: Sequence[DataFrame], key: str = "person_id") -> DataFrame:
-    """Distinct union of single-key frames."""
-    out = None
-    for f in frames:
-        part = f.select(F.col(key).alias(key))
-        out = part if out is None else out.unionByName(part)
-    return out.distinct()
-
-
 def tagged_union(groups: dict[str, DataFrame], key: str = "person_id") -> DataFrame:
     """Union key sets with one boolean column per group, then collapse per key.
 

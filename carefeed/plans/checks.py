@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from carefeed.operators.validation import code_rule, evaluate, evaluate_many, format_rule, length_rule, pattern_rule
 from carefeed.sources.tables import read_table
 
-ID_CHARS = r"^[A-Za-z0-9_-]*$"
-UPN_FORMAT = r"^[A-Za-z0-9]{13}$"
+ID_CHARS = r"\A[A-Za-z0-9_-]*\z"
+UPN_FORMAT = r"\A[A-Za-z0-9]{13}\z"
 
 # Code lists checked before a build.
 UNKNOWN_REASON_CODES = ["UN1", "UN2", "UN3", "UN4", "UN5", "UN6", "UN7", "UN8", "UN9", "UN10"]

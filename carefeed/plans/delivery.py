@@ -1,25 +1,25 @@
 """Submission jobs: select ready records, batch, deliver, reconcile, write back.
 
 A submission run is a short sequence of writes: batches first, then the
-response log (one action, so a retried task never posts a batch twice through
-two different log rows), then the updated state as a new version.  A stopped
-run resumes from what the log shows: acknowledged batches are skipped, the
-rest are sent again.
+responses of one wave of them after another, then the updated state as a new
+version.  A stopped run resumes from what its folder shows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from carefeed.functions import clean as X
 from carefeed.functions import docudf as U
 from carefeed.functions.window import as_datetime
 from carefeed.operators import delivery as D
-from carefeed.plans.deltas import apply_partials, prepare_deltas_frame, seed_partials_frame
+from carefeed.plans.deltas import apply_partials, prepare_deltas_frame
 from carefeed.sources.schemas import BATCH_SCHEMA, RESPONSE_LOG_SCHEMA
+from carefeed.sources.state import VersionedTable
 from carefeed.sources.tables import read_table
 
 
@@ -75,60 +75,82 @@ def batch_attempt_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ run a cycle
 def prepare_for_mode(state: DataFrame, mode: str) -> DataFrame:
-    """In delta mode, write fresh partials and give new rows their full document."""
+    """In delta mode, write every queued row's partial document; in full mode, leave the state as it is.
+
+    A queued row that was deleted gets its deletion marker, even when its two
+    payloads are equal.  Others get a fresh delta or keep a readable partial;
+    rows with neither get their full document, so that nothing sendable stays
+    behind.
+    """
     if mode != "delta":
         return state
     with_partials = apply_partials(state, prepare_deltas_frame(state))
-    return seed_partials_frame(with_partials)
+    queued = X.lower_trim("submission_status").isin("pending", "error")
+    return with_partials.withColumn("partial_json_payload",
+                                    F.when(queued, _outgoing("partial_json_payload", queued))
+                                    .otherwise(F.col("partial_json_payload")))
+
+
+def _outgoing(payload: str, queued: Column) -> Column:
+    """What a queued row sends: a deletion marker if it was deleted, else ``payload`` or its full document."""
+    deleted = F.coalesce(X.lower_trim("row_state") == "deleted", F.lit(False))
+    # Rows that are not queued reach the Python helper as NULLs.
+    return U.outgoing(*[F.when(queued, F.col(c)) for c in (payload, "json_payload", "previous_json_payload")], deleted)
+
+
+# Batches of one wave: how much a stopped run may have to send again.
+WAVE = 512
+_WAVE_SCHEMA = StructType([*BATCH_SCHEMA.fields, StructField("wave", LongType())])
 
 
 def submission_cycle(spark: SparkSession, state: DataFrame, transport, work_dir: str, mode: str = "full",
                      now: dt.datetime | None = None, policy: D.DeliveryPolicy = D.DEFAULT_POLICY,
                      size: int = 100, shards: int = 1, tasks: int | None = None, dry_run: bool = False,
-                     prior_log: DataFrame | None = None, clock=None) -> tuple[DataFrame, DataFrame]:
+                     wave: int = WAVE, clock=None) -> tuple[DataFrame, DataFrame]:
     """Send every ready record and return ``(new_state, response_log)``.
 
-    Writes, in order: ``<work_dir>/batches`` (before any post), then
-    ``<work_dir>/responses`` (the one action that posts).  With ``prior_log``
-    batches whose last attempt was acknowledged are not sent again.
+    ``work_dir`` holds the run: its batches, written before any is posted, and
+    the responses, written after every ``wave`` of them.  Called again with the
+    folder of a run that stopped, it goes on from there: acknowledged batches
+    are not sent again, the rest are.  So at most one wave is sent twice.
     """
     now = as_datetime(now)
     prepared = prepare_for_mode(state, mode)
-    ready = pending_frame(prepared, mode).filter("ready")
-    batches = D.make_batches(ready, size, shards)
-    batches.write.mode("errorifexists").parquet(f"{work_dir}/batches")
-    written = spark.read.schema(BATCH_SCHEMA).parquet(f"{work_dir}/batches")
-    return _send_and_apply(spark, prepared, written, transport, work_dir, now, policy, tasks, dry_run,
-                           prior_log, clock)
-
-
-def _send_and_apply(spark, state, batches, transport, work_dir, now, policy, tasks, dry_run, prior_log, clock):
-    todo = batches
-    if prior_log is not None:
-        done = D.last_attempts(prior_log).filter(F.col("http_status") == 200).select("batch_id")
-        todo = batches.join(done, "batch_id", "left_anti")
-    log = D.deliver(todo, transport, policy, dry_run=dry_run, tasks=tasks, clock=clock)
-    log.write.mode("errorifexists").parquet(f"{work_dir}/responses")
-    new_log = spark.read.schema(RESPONSE_LOG_SCHEMA).parquet(f"{work_dir}/responses")
-    full_log = new_log if prior_log is None else prior_log.unionByName(new_log)
-    sent = batches.select(F.arrays_zip("person_ids", "hashes").alias("z")).select(F.explode("z").alias("z")) \
-        .select(F.col("z.person_ids").alias("person_id"), F.col("z.hashes").alias("sent_hash"))
-    sent = sent.groupBy("person_id").agg(F.max("sent_hash").alias("sent_hash"))
-    outcomes = D.record_outcomes(full_log, now)
-    return D.apply_outcomes(state, outcomes, sent), full_log
-
-
-def resume_cycle(spark: SparkSession, state: DataFrame, transport, work_dir: str, prior_dir: str,
-                 now: dt.datetime | None = None, policy: D.DeliveryPolicy = D.DEFAULT_POLICY,
-                 tasks: int | None = None, clock=None) -> tuple[DataFrame, DataFrame]:
-    """Restart a stopped run from its written batches and whatever responses were logged."""
-    batches = spark.read.schema(BATCH_SCHEMA).parquet(f"{prior_dir}/batches")
-    try:
-        prior = spark.read.schema(RESPONSE_LOG_SCHEMA).parquet(f"{prior_dir}/responses")
-    except Exception:
-        prior = spark.createDataFrame([], RESPONSE_LOG_SCHEMA)
-    return _send_and_apply(spark, state, batches, transport, work_dir, as_datetime(now), policy, tasks, False,
-                           prior, clock)
+    if mode == "delta":  # diffs are parsed once, for the batches and for the new state
+        prepared = prepared.checkpoint()
+    batches, responses = run_tables(spark, work_dir)
+    if batches.latest() is None:
+        queued = X.lower_trim("submission_status").isin("pending", "error")
+        outgoing = prepared if mode == "delta" else \
+            prepared.filter(queued).withColumn("json_payload", _outgoing("json_payload", queued))
+        ready = pending_frame(outgoing, mode).filter("ready")
+        made = D.make_batches(ready, size, shards)
+        batches.write(made.withColumn("wave", F.floor((F.col("batch_id") - 1) / wave)).repartition("wave"), "wave")
+    written = batches.read()
+    for number in _open_waves(written, responses.read_all()):
+        log = responses.read_all()
+        tried = log.groupBy("batch_id").agg(F.max("attempt").alias("tried"))
+        todo = written.filter(F.col("wave") == number).join(_acknowledged(log), "batch_id", "left_anti")
+        responses.write(D.deliver(todo.join(tried, "batch_id", "left"), transport, policy, dry_run=dry_run, tasks=tasks,
+                                  clock=clock))
+    log = responses.read_all()
+    return D.apply_outcomes(prepared, D.row_outcomes(log, written, now), "id"), log
+
+
+def run_tables(spark: SparkSession, work_dir: str) -> tuple[VersionedTable, VersionedTable]:
+    """A run's batches (one version) and responses (a version per wave)."""
+    return (VersionedTable(spark, f"{work_dir}/batches", _WAVE_SCHEMA),
+            VersionedTable(spark, f"{work_dir}/responses", RESPONSE_LOG_SCHEMA))
+
+
+def _acknowledged(log: DataFrame) -> DataFrame:
+    return log.filter(F.col("http_status") == 200).select("batch_id").distinct()
+
+
+def _open_waves(batches: DataFrame, log: DataFrame) -> list[int]:
+    """Waves with batches that were not acknowledged, in order; one number per wave reaches the driver."""
+    left = batches.select("batch_id", "wave").join(_acknowledged(log), "batch_id", "left_anti")
+    return [r["wave"] for r in left.select("wave").distinct().orderBy("wave").collect()]
 
 
 def deliver_batches(spark: SparkSession, base_dir: str, dry_run: bool = True, transport=None,

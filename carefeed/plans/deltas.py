@@ -131,7 +131,7 @@ def section_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     first = F.get(eps, 0)
     return s.select(
         "id",
-        F.coalesce(F.size(d["health_and_wellbeing"]["sdq_assessments"]), F.lit(0)).cast("int").alias("sdq_count"),
+        F.coalesce(F.array_size(d["health_and_wellbeing"]["sdq_assessments"]), F.lit(0)).cast("int").alias("sdq_count"),
         F.size(s47).cast("int").alias("s47_count"),
         F.exists(s47, lambda x: x["icpc_date"].isNotNull()).alias("has_conference"),
         F.coalesce(first["adoption"].isNotNull(), F.lit(False)).alias("first_episode_adoption"),

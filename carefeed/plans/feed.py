@@ -65,21 +65,14 @@ def nightly_build(spark: SparkSession, source_dir: str, state_root: str, run_dat
 
 def submit(spark: SparkSession, state_root: str, run_dir: str, transport, mode: str = "full",
            now: dt.datetime | None = None, **kw) -> dict:
-    """Deliver ready records from the latest state and write the updated state version."""
+    """Deliver ready records from the latest state and write the updated state version.
+
+    To resume a run that stopped, call this again with its ``run_dir``: batches
+    that were acknowledged are not sent again.
+    """
     from carefeed.plans.delivery import submission_cycle
     from carefeed.sources.state import state_table
     live = state_table(spark, state_root)
     new_state, log = submission_cycle(spark, live.read(), transport, run_dir, mode=mode, now=now, **kw)
     version = live.write(new_state)
     return {"state_version": version, "attempts": log.count()}
-
-
-def resume(spark: SparkSession, state_root: str, prior_run_dir: str, run_dir: str, transport,
-           now: dt.datetime | None = None, **kw) -> dict:
-    """Resume a stopped submission: acknowledged batches are not sent again."""
-    from carefeed.plans.delivery import resume_cycle
-    from carefeed.sources.state import state_table
-    live = state_table(spark, state_root)
-    new_state, log = resume_cycle(spark, live.read(), transport, run_dir, prior_run_dir, now=now, **kw)
-    version = live.write(new_state)
-    return {"state_version": version, "attempts": log.count()}

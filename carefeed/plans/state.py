@@ -72,11 +72,7 @@ def allowlisted_state(spark: SparkSession, base_dir: str, now=None) -> DataFrame
 
 def state_snapshot_backup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The state table exactly as stored: the content a backup version receives."""
-    from carefeed.sources.tables import empty_table, table_exists
-    from carefeed.sources.schemas import STATE_SCHEMA
-    if not table_exists(base_dir, "api_data_staging"):
-        return empty_table(spark, STATE_SCHEMA)
-    return read_table(spark, base_dir, "api_data_staging")
+    return read_table(spark, base_dir, "api_data_staging", optional=True)
 
 
 def delivery_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carefeed.sources.files import file_system
 from carefeed.sources.schemas import STATE_SCHEMA
 from carefeed.sources.tables import empty_table
 
@@ -23,15 +24,8 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    # Hadoop FileSystem access through the session's JVM, so the same code
-    # works on local disk, HDFS or object stores.
-    def _fs(self, path: str):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
-
     def versions(self) -> list[int]:
-        fs, p = self._fs(self.root)
+        fs, p = file_system(self.spark, self.root)
         if not fs.exists(p):
             return []
         out = []
@@ -57,18 +51,25 @@ class VersionedTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path_of(v))
 
-    def write(self, df: DataFrame) -> int:
+    def read_all(self) -> DataFrame:
+        """The rows of all complete versions together."""
+        paths = [self.path_of(v) for v in self.versions()]
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def next_version(self) -> int:
+        """The number that the next write takes; unfinished versions keep theirs."""
+        fs, p = file_system(self.spark, self.root)
+        names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+        return max([int(n[len(PREFIX):]) for n in names if n.startswith(PREFIX)], default=0) + 1
+
+    def write(self, df: DataFrame, *partition_by: str) -> int:
         """Write ``df`` as the next version and return its number."""
-        existing = self.versions()
-        fs, p = self._fs(self.root)
-        used = []
-        if fs.exists(p):
-            used = [int(st.getPath().getName()[len(PREFIX):]) for st in fs.listStatus(p)
-                    if st.getPath().getName().startswith(PREFIX)]
-        nxt = max(existing + used + [0]) + 1
+        number = self.next_version()
         df.select([df[f.name].cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("errorifexists").parquet(self.path_of(nxt))
-        return nxt
+            .write.mode("errorifexists").partitionBy(*partition_by).parquet(self.path_of(number))
+        return number
 
 
 def state_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -98,7 +99,6 @@ def restore(spark: SparkSession, root: str, backup_version: int) -> int:
     return state_table(spark, root).write(backup_table(spark, root).read(backup_version))
 
 
-
 def append_to_log(spark: SparkSession, root: str, rows: DataFrame) -> None:
     """Append version rows to the append-only log at ``<root>/versions``.
 

@@ -8,13 +8,13 @@ catalog table; optional tables that are missing become empty typed frames.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from carefeed.session import prepare
+from carefeed.sources.files import path_exists
 from carefeed.sources.schemas import CORE_TABLES, OPTIONAL_TABLES, SCHEMAS
 
 
@@ -42,11 +42,17 @@ def _path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def table_exists(base: str, name: str) -> bool:
-    path = _path(base, name)
-    if "://" in path:
-        return True
-    return os.path.exists(path)
+def _catalog_name(base: str, name: str) -> str:
+    _, db, *rest = base.split(":")
+    table = f"{rest[0] if rest else ''}{name}"
+    return f"{db}.{table}" if db else table
+
+
+def table_exists(spark: SparkSession, base: str, name: str) -> bool:
+    """Whether ``base`` holds the table, looked up where Spark would read it."""
+    if base.startswith("catalog:"):
+        return spark.catalog.tableExists(_catalog_name(base, name))
+    return path_exists(spark, _path(base, name))
 
 
 def read_table(spark: SparkSession, base: str, name: str, optional: bool = False) -> DataFrame:
@@ -58,20 +64,15 @@ def read_table(spark: SparkSession, base: str, name: str, optional: bool = False
     """
     prepare(spark)
     schema = SCHEMAS[name]
+    if optional and not table_exists(spark, base, name):
+        return empty_table(spark, schema)
     if base.startswith("catalog:"):
-        _, db, *rest = base.split(":")
-        table = f"{rest[0] if rest else ''}{name}"
-        full = f"{db}.{table}" if db else table
-        if optional and not spark.catalog.tableExists(full):
-            return empty_table(spark, schema)
-        df = spark.table(full)
+        df = spark.table(_catalog_name(base, name))
         return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    if optional and not table_exists(base, name):
-        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(_path(base, name))
 
 
-def read_jdbc(spark: SparkSession, url: str, name: str, properties: dict, prefix: str = "ssd_",
+def read_jdbc(spark: SparkSession, url: str, name: str, properties: dict, prefix: str = "",
               partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
               partitions: int = 64) -> DataFrame:
     """Read one extract table from a relational database with its declared schema.

@@ -2,9 +2,9 @@
 
 Senders may write their response logs to a folder as they finish; a
 Structured Streaming query reads new files and, per micro-batch, writes the
-updated state as a new version.  Each micro-batch records which batch id it
-applied next to the state, so a restarted query that replays a micro-batch
-does not apply it twice.
+updated state as a new version.  Before that, it notes which version the
+micro-batch will become; a restarted query that replays the micro-batch finds
+the note and does not apply it again if that version is complete.
 """
 
 from __future__ import annotations
@@ -14,36 +14,47 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from carefeed.functions.window import as_datetime
-from carefeed.operators.delivery import apply_outcomes, record_outcomes
+from carefeed.operators.delivery import apply_outcomes, record_outcomes, row_outcomes
+from carefeed.sources.files import file_system
 from carefeed.sources.schemas import RESPONSE_LOG_SCHEMA
 from carefeed.sources.state import VersionedTable, state_table
 
 
-def _applied_marker(table: VersionedTable, batch_id: int) -> str:
-    return f"{table.root}/_applied/batch={batch_id}"
+def _noted_versions(table: VersionedTable, batch_id: int) -> tuple[str, list[int]]:
+    """The folder of a micro-batch's notes, and the versions noted there."""
+    folder = f"{table.root}/_applied/batch={batch_id}"
+    fs, path = file_system(table.spark, folder)
+    return folder, [int(f.getPath().getName()) for f in fs.listStatus(path)] if fs.exists(path) else []
 
 
 def apply_log_batch(spark: SparkSession, state_root: str, log: DataFrame, batch_id: int,
-                    now: dt.datetime | None = None) -> int | None:
-    """Apply one micro-batch of log rows; returns the new state version, or None if already applied."""
+                    now: dt.datetime | None = None, batches: DataFrame | None = None) -> int | None:
+    """Apply one micro-batch of log rows; returns the new state version, or None if already applied.
+
+    With ``batches``, the written batches that the log is about, outcomes go to
+    the very state rows that were sent, and receipts of superseded documents
+    are ignored; without them, outcomes go by person.
+    """
     table = state_table(spark, state_root)
-    fs, marker = table._fs(_applied_marker(table, batch_id))
-    if fs.exists(marker):
+    folder, noted = _noted_versions(table, batch_id)
+    if set(noted) & set(table.versions()):
         return None
-    outcomes = record_outcomes(log, as_datetime(now) if now else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    version = table.write(apply_outcomes(table.read(), outcomes))
-    fs.create(marker).close()
-    return version
+    now = as_datetime(now) if now else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    fs, note = file_system(spark, f"{folder}/{table.next_version()}")
+    fs.create(note).close()
+    if batches is None:
+        return table.write(apply_outcomes(table.read(), record_outcomes(log, now)))
+    return table.write(apply_outcomes(table.read(), row_outcomes(log, batches, now), "id"))
 
 
 def start_outcome_stream(spark: SparkSession, log_dir: str, state_root: str, checkpoint_location: str,
-                         now: dt.datetime | None = None, available_now: bool = True):
+                         now: dt.datetime | None = None, available_now: bool = True, batches: DataFrame | None = None):
     """Start the streaming query that folds new response-log files into the state table."""
     logs = spark.readStream.schema(RESPONSE_LOG_SCHEMA).parquet(log_dir)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            apply_log_batch(spark, state_root, batch, batch_id, now)
+            apply_log_batch(spark, state_root, batch, batch_id, now, batches)
 
     writer = logs.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

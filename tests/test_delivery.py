@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+import uuid
+
+import pytest
 
 from pyspark.sql import functions as F
 
 from carefeed.operators import delivery as D
-from carefeed.plans.delivery import pending_frame, resume_cycle, submission_cycle
+from carefeed.plans.delivery import pending_frame, run_tables, submission_cycle
 from carefeed.sources.schemas import RESPONSE_LOG_SCHEMA, STATE_SCHEMA
 
 NOW = dt.datetime(2026, 9, 30, 3, 0, 0)
@@ -104,7 +108,7 @@ def test_failed_batch_resent_next_cycle_acknowledged_not(spark, scratch_dir):
         return NOW
     state = _state(spark, 250)
     s1, log1 = submission_cycle(spark, state, _service({"p1"}), f"{scratch_dir}/c1", size=100, now=NOW, clock=clock,
-                                policy=D.DeliveryPolicy(attempts=1))
+                                policy=D.DeliveryPolicy(attempts=1, per_second=None))
     st1 = {r["person_id"]: r for r in s1.collect()}
     statuses = {r["submission_status"] for r in st1.values()}
     assert "sent" in statuses and "error" in statuses
@@ -118,17 +122,102 @@ def test_failed_batch_resent_next_cycle_acknowledged_not(spark, scratch_dir):
     assert st2["p1"] == "sent"
 
 
-def test_resume_skips_acknowledged_batches(spark, scratch_dir):
-    def clock():
-        return NOW
-    state = _state(spark, 250)
-    submission_cycle(spark, state, _service({"p1"}), f"{scratch_dir}/r1", size=100, now=NOW, clock=clock,
-                     policy=D.DeliveryPolicy(attempts=1))
-    first_log = spark.read.schema(RESPONSE_LOG_SCHEMA).parquet(f"{scratch_dir}/r1/responses")
-    acked = {r["batch_id"] for r in first_log.filter("http_status = 200").collect()}
-    _, log = resume_cycle(spark, state, _service(), f"{scratch_dir}/r2", f"{scratch_dir}/r1", now=NOW, clock=clock)
-    new = spark.read.schema(RESPONSE_LOG_SCHEMA).parquet(f"{scratch_dir}/r2/responses")
-    assert not ({r["batch_id"] for r in new.collect()} & acked)
+def _posting_service(folder, dies_at=None):
+    """A made-up service that notes every post in ``folder``; a post with record ``dies_at`` kills its task."""
+    def post(body):
+        items = json.loads(body)
+        if dies_at and any(x.get("la_child_id") == dies_at for x in items):
+            raise KeyboardInterrupt("the sender was stopped")
+        with open(os.path.join(folder, uuid.uuid4().hex), "w") as f:
+            f.write(",".join(x["la_child_id"] for x in items))
+        return 200, json.dumps([f"2026-09-30_02:00:00.5_r-{x['la_child_id']}" for x in items])
+    return post
+
+
+def _posted(folder):
+    return [frozenset(open(os.path.join(folder, f)).read().split(",")) for f in os.listdir(folder)]
+
+
+def test_stopped_run_goes_on_where_it_stopped(spark, scratch_dir):
+    posts = os.path.join(scratch_dir, "posts")
+    os.makedirs(posts)
+    state = _state(spark, 95)
+    run = dict(work_dir=f"{scratch_dir}/run", size=10, wave=2, now=NOW, clock=lambda: NOW, tasks=1,
+               policy=D.DeliveryPolicy(per_second=None))
+    for person in ("p55", "p75"):  # stops twice, further on each time
+        with pytest.raises(Exception, match="stopped"):
+            submission_cycle(spark, state, _posting_service(posts, dies_at=person), **run)
+        batches, responses = run_tables(spark, run["work_dir"])
+        acknowledged = {r["batch_id"] for r in responses.read_all().collect()}
+        assert 0 < len(acknowledged) < batches.read().count()
+    new_state, log = submission_cycle(spark, state, _posting_service(posts), **run)
+    assert {r["person_id"]: r["submission_status"] for r in new_state.collect() if r["id"] <= 95} == \
+        {f"p{i}": "sent" for i in range(1, 96)}
+    again = [b for b in set(_posted(posts)) if _posted(posts).count(b) > 1]
+    assert len(again) <= 2  # of each unfinished wave of two batches, what was posted before the stop
+    before = len(_posted(posts))
+    submission_cycle(spark, state, _posting_service(posts), **run)
+    assert len(_posted(posts)) == before
+
+
+def test_resumed_attempts_are_numbered_on(spark, scratch_dir):
+    run = dict(work_dir=f"{scratch_dir}/run", now=NOW, clock=lambda: NOW)
+    state = _state(spark, 5)
+    submission_cycle(spark, state, lambda body: (503, "busy"), policy=D.DeliveryPolicy(attempts=1, per_second=None), **run)
+    new_state, log = submission_cycle(spark, state, _service(), policy=D.DeliveryPolicy(per_second=None), **run)
+    assert sorted((r["attempt"], r["http_status"]) for r in log.collect()) == [(1, 503), (2, 200)]
+    assert {r["submission_status"] for r in new_state.filter("id <= 5").collect()} == {"sent"}
+
+
+def test_outcomes_go_to_the_rows_that_were_sent(spark, scratch_dir):
+    # One person on two state rows with different documents, and one whose document changes while it is sent.
+    rows = [(1, "p", None, None, '{"la_child_id":"p","v":1}', None, "h1", None, "pending", None, None, "new", None),
+            (2, "p", None, None, '{"la_child_id":"p","v":2}', None, "h2", None, "error", None, None, "new", None),
+            (3, "q", None, None, '{"la_child_id":"q"}', None, "h3", None, "pending", None, None, "new", None)]
+    state = spark.createDataFrame(rows, STATE_SCHEMA)
+    new_state, log = submission_cycle(spark, state, _service(), f"{scratch_dir}/run", now=NOW, clock=lambda: NOW)
+    assert {r["id"]: r["submission_status"] for r in new_state.collect()} == {1: "sent", 2: "sent", 3: "sent"}
+    later = state.withColumn("current_hash", F.when(F.col("id") == 3, "newer").otherwise(F.col("current_hash")))
+    batches, responses = run_tables(spark, f"{scratch_dir}/run")
+    got = D.apply_outcomes(later, D.row_outcomes(log, batches.read(), NOW), "id").collect()
+    assert {r["id"]: r["submission_status"] for r in got} == {1: "sent", 2: "sent", 3: "pending"}
+
+
+def _bodies(spark, folder):
+    return [x for r in run_tables(spark, folder)[0].read().collect() for x in json.loads(r["body"])]
+
+
+def test_deletions_are_sent_as_deletions(spark, scratch_dir):
+    live = '{"la_child_id":"d","mis_child_id":"m","child_details":{"sex":"F"}}'
+    rows = [(1, "d", None, live, live, None, "h", "h", "pending", None, None, "Deleted", None),
+            (2, "e", None, None, live, None, "h", None, "error", None, None, " deleted", None)]
+    for mode in ("delta", "full"):
+        state = spark.createDataFrame(rows, STATE_SCHEMA)
+        new_state, _ = submission_cycle(spark, state, _service(), f"{scratch_dir}/{mode}", mode=mode, now=NOW, clock=lambda: NOW)
+        assert _bodies(spark, f"{scratch_dir}/{mode}") == [{"la_child_id": "d", "mis_child_id": "m", "purge": True}] * 2
+        assert {r["submission_status"] for r in new_state.collect()} == {"sent"}
+        assert {r["json_payload"] for r in new_state.collect()} == {live}
+
+
+def test_delta_run_sends_every_readable_document(spark, sf_dir, scratch_dir):
+    from carefeed.functions import docjson as J
+    from carefeed.sources.tables import read_table
+    state = read_table(spark, sf_dir, "api_data_staging")
+    policy = D.DeliveryPolicy(per_second=None)
+    submission_cycle(spark, state, _service(), f"{scratch_dir}/run", mode="delta", now=NOW, clock=lambda: NOW, policy=policy)
+    sent = {i for r in run_tables(spark, f"{scratch_dir}/run")[0].read().collect() for i in r["record_ids"]}
+    queued = [r for r in state.collect() if (r["submission_status"] or "").strip(" ").lower() in ("pending", "error")
+              and (r["person_id"] or "").strip(" ")]
+    sendable = {r["id"] for r in queued if J.parse_object(r["json_payload"])}
+    assert sendable and sendable <= sent
+
+
+def test_rate_is_shared_by_all_posters(spark):
+    batches = spark.range(40).selectExpr("id AS batch_id", "array(id) AS record_ids", "array('p') AS person_ids",
+                                         "array('h') AS hashes", "'[]' AS body")
+    times = D.deliver(batches, lambda body: (200, "[]"), D.DeliveryPolicy(per_second=20.0)).collect()
+    at = sorted(r["sent_at"] for r in times)
+    assert (at[-1] - at[0]).total_seconds() > 1.0
 
 
 def test_reconciliation_options(spark):

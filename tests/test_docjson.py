@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import random
 
@@ -125,3 +126,29 @@ def test_random_documents_diff_against_themselves_is_empty():
     for _ in range(50):
         doc = {"k%d" % i: rnd.choice([1, "x", None, [1, 2], {"a": rnd.randint(0, 3)}]) for i in range(5)}
         assert J.object_diff(doc, json.loads(json.dumps(doc)), keyed_arrays=True) == {}
+
+
+# Made-up documents that are valid JSON but hard to write or to walk.
+HALF_EMOJI = '{"la_child_id":"\\ud83d","x_id":"\\ud83d","first_name":"\\ud83d"}'
+DEEP = '{"a":' + "[" * 5000 + "]" * 5000 + "}"
+HUGE = '{"a":1e400}'
+
+
+def test_hard_documents_never_stop_a_job():
+    for text in (HALF_EMOJI, DEEP, HUGE, "[" * 100_000):
+        outcome, partial = J.delta_outcome(text, '{"a":0}', "updated")
+        assert outcome == ("delta" if text is HALF_EMOJI else "error")
+        assert partial is None or partial.encode() and json.loads(partial)
+        assert J.payload_reason(text) in (None, "invalid_json")
+    doc = J.parse_object(HALF_EMOJI)
+    assert J.dumps(J.rekey(doc, "s")).encode() and J.dumps(J.scramble(doc, "s")).encode()
+    assert [v for _, v in J.surviving_values(doc, doc)] and J.dumps(J.tombstone(doc)).encode()
+    gone = J.removed_items({"social_care_episodes": []}, {"social_care_episodes": [doc]})
+    assert gone and all(x is None or x.encode() for row in gone for x in row)
+
+
+def test_open_ended_dates_are_shifted_with_the_others():
+    for dates in (("9999-12-31", "2020-01-01"), ("0001-01-01", "0001-02-01"), ("0001-01-01", "9999-12-31")):
+        out = J.scramble({"la_child_id": "p", "start": dates[0], "end": dates[1]}, "s")
+        moved = [dt.date.fromisoformat(out[k]) - dt.date.fromisoformat(d) for k, d in zip(("start", "end"), dates)]
+        assert moved[0] == moved[1] != dt.timedelta(0) or dates[1] == "9999-12-31"

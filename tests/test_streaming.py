@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from carefeed.sources.schemas import RESPONSE_LOG_SCHEMA, STATE_SCHEMA
+from carefeed.sources.schemas import BATCH_SCHEMA, RESPONSE_LOG_SCHEMA, STATE_SCHEMA
 from carefeed.sources.state import state_table
 from carefeed.streaming.outcomes import start_outcome_stream
 
@@ -37,3 +37,28 @@ def test_replayed_micro_batch_is_not_applied_twice(spark, scratch_dir):
     assert apply_log_batch(spark, scratch_dir, log, 0, now=t) is None
     assert store.versions() == [1, 2]
     assert store.read().first()["submission_status"] == "error"
+
+
+def test_superseded_documents_stay_pending(spark, scratch_dir):
+    from carefeed.streaming.outcomes import apply_log_batch
+    rows = [(i, "p1", None, None, "{}", None, f"h{i}", None, "pending", None, None, "new", None) for i in (1, 2)]
+    store = state_table(spark, scratch_dir)
+    store.write(spark.createDataFrame(rows, STATE_SCHEMA))
+    t = dt.datetime(2026, 9, 30, 2, 0)
+    log = spark.createDataFrame([(1, 1, ["p1", "p1"], 200, json.dumps(["a", "b"]), t)], RESPONSE_LOG_SCHEMA)
+    batches = spark.createDataFrame([(1, [1, 2], ["p1", "p1"], ["h1", "older"], "[]")], BATCH_SCHEMA)
+    apply_log_batch(spark, scratch_dir, log, 0, now=t, batches=batches)
+    assert {r["id"]: r["submission_status"] for r in store.read().collect()} == {1: "sent", 2: "pending"}
+
+
+def test_crash_between_state_and_note_does_not_apply_twice(spark, scratch_dir):
+    from carefeed.streaming import outcomes
+    store = state_table(spark, scratch_dir)
+    store.write(spark.createDataFrame([], STATE_SCHEMA))
+    t = dt.datetime(2026, 9, 30, 2, 0)
+    log = spark.createDataFrame([(9, 1, ["p1"], 400, "[0] bad", t)], RESPONSE_LOG_SCHEMA)
+    folder, _ = outcomes._noted_versions(store, 5)
+    fs, note = outcomes.file_system(spark, f"{folder}/2")
+    fs.create(note).close()  # noted, but the version was never written
+    assert outcomes.apply_log_batch(spark, scratch_dir, log, 5, now=t) == 2
+    assert outcomes.apply_log_batch(spark, scratch_dir, log, 5, now=t) is None
