@@ -30,45 +30,43 @@ from carefeed.session import checkpoint_dir
 END = 0
 
 
-class Encoder:
-    """Token ids of texts as little-endian unsigned 32-bit bytes.
+#: How byte-level vocabularies split text before merging.
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
-    The tokenizer never joins what two words and the single space between them
-    hold, so ids are remembered by word.  Texts with runs of white space or
-    with special tokens are encoded whole.
+def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """Ids of a byte-level vocabulary's tokens by their bytes.
+
+    Such files write printable Latin-1 bytes as themselves and number the other
+    bytes on from code point 256.
     """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items() if all(c in byte for c in token)}
+
 
-    LONGEST, MOST = 64, 300_000
+class Encoder:
+    """Token ids of texts, as a tokenizer file defines them.
+
+    The file's vocabulary is handed to a faster encoder, which gives the same
+    ids; texts that contain special tokens go to the tokenizer itself.
+    """
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r"\s\s", *special]))
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        if self.whole.search(text):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        known = self.known
-        new = [w for w in dict.fromkeys(rest) if w not in known]
-        if len(known) + len(new) > self.MOST:
-            known.clear()
-            new = list(dict.fromkeys(rest))
-        found = dict(zip(new, self._encode([f" {w}" for w in new]))) if new else {}
-        head = self._encode([first])[0] if first else b""
-        if any(len(w) > self.LONGEST for w in new):
-            out = head + b"".join([found[w] if w in found else known[w] for w in rest])
-            known.update((w, ids) for w, ids in found.items() if len(w) <= self.LONGEST)
-            return out
-        known.update(found)
-        return head + b"".join(map(known.__getitem__, rest))
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        ranks = byte_ranks({t: i for t, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if t not in special})
+        self.merges = tiktoken.Encoding("vocabulary", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+
+    def encode(self, text: str) -> np.ndarray:
+        if self.special.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.merges.encode_to_numpy(text, disallowed_special=())
 
 
 @lru_cache(maxsize=1)
@@ -93,13 +91,13 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, max_tokens: int) -> DataFr
                          StructField("length", LongType()), StructField("ids_crc32", LongType())])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, np.uint32(END).tobytes()
+        encode = encoder(tokenizer).encode
         for batch in batches:
             rows = []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                ids = encode(text) + end
-                rows += [(i, piece, start, length, zlib.crc32(ids[4 * start:4 * (start + length)]))
-                         for piece, (start, length) in enumerate(cut(len(ids) // 4, max_tokens))]
+                ids = np.append(encode(text), np.uint32(END)).astype("<u4", copy=False)
+                rows += [(i, piece, start, length, zlib.crc32(ids[start:start + length]))
+                         for piece, (start, length) in enumerate(cut(len(ids), max_tokens))]
             at, piece, *numbers = np.array(rows, np.int64).reshape(-1, 5).T
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(at)), pa.array(piece.astype(np.int32)),
                                               *map(pa.array, numbers)], names=schema.names)
