@@ -100,10 +100,10 @@ def whole_number(c) -> Column:
 
 def json_flag(c, path: str = "$.CP_CONFERENCE_FLAG") -> Column:
     """Yes/no flag read from embedded JSON text."""
-    v = F.get_json_object(col(c), path)
+    v = F.upper(F.get_json_object(col(c), path))
     return (
-        F.when(v.isin("Y", "T", "1", "true", "True"), F.lit(True))
-        .when(v.isin("N", "F", "0", "false", "False"), F.lit(False))
+        F.when(v.isin(*TRUE_WORDS), F.lit(True))
+        .when(v.isin(*FALSE_WORDS), F.lit(False))
     )
 
 

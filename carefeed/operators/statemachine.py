@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carefeed.functions.window import ts_lit
+from carefeed.operators.keys import positions
 from carefeed.sources.schemas import STATE_SCHEMA
 
 STATE_COLUMNS = [f.name for f in STATE_SCHEMA.fields]
@@ -85,7 +86,14 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
     )
     # New people: an anti-join against staged ids, de-duplicated map-side first.
     staged = state.select(F.col("person_id").alias("_s_pid")).filter(F.col("_s_pid").isNotNull()).distinct()
-    fresh = n.join(staged, F.col("_n_pid") == F.col("_s_pid"), "left_anti").select(
+    new_ids = n.select("_n_pid").join(staged, F.col("_n_pid") == F.col("_s_pid"), "left_anti")
+    # New ids follow person id order: range partitions of the person ids alone
+    # are sorted and numbered by per-partition offsets, so ids repeat across
+    # re-runs, no single task sees all new people, and documents stay put.
+    numbered = positions(new_ids.repartitionByRange("_n_pid"), None, ["_n_pid"], "_pos").withColumnRenamed("_n_pid", "_f_pid")
+    base = state.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+    fresh = n.join(numbered, F.col("_n_pid").eqNullSafe(F.col("_f_pid"))).select(
+        (F.lit(int(base) + 1) + F.col("_pos")).cast("bigint").alias("id"),
         F.col("_n_pid").alias("person_id"), F.col("_n_legacy").alias("legacy_id"),
         F.lit(None).cast("string").alias("previous_json_payload"), F.col("_n_payload").alias("json_payload"),
         F.lit(None).cast("string").alias("partial_json_payload"), F.col("_n_hash").alias("current_hash"),
@@ -93,14 +101,6 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
         t.alias("submission_timestamp"), F.lit(None).cast("string").alias("api_response"),
         F.lit("new").alias("row_state"), t.alias("last_updated"),
     )
-    base = state.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    # New ids follow person id order: range partitions are sorted inside and
-    # numbered by per-partition offsets, so ids repeat across re-runs without
-    # any single task seeing all new rows.
-    fresh = fresh.repartitionByRange("person_id")
-    from carefeed.operators.keys import positions
-    fresh = positions(fresh, None, ["person_id"], "_pos") \
-        .withColumn("id", (F.lit(int(base) + 1) + F.col("_pos")).cast("bigint")).drop("_pos")
     return kept.unionByName(fresh.select(*STATE_COLUMNS))
 
 

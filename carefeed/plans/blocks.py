@@ -19,6 +19,7 @@ from carefeed.functions.window import DEFAULT_RUN_DATE, ReportingWindow, reporti
 from carefeed.operators.aggregates import (asc, code_set, desc_num, desc_time, first_per_key, nest, unwrap_sorted,
                                            with_default_codes, wrapped)
 from carefeed.operators.filters import active_on, in_window, overlaps
+from carefeed.sources.schemas import OPTIONAL_TABLES
 from carefeed.sources.tables import read_table
 
 
@@ -100,6 +101,10 @@ def has_sdq_flag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- wellbeing
+#: Ids that stand for no person; a large share of an extract's questionnaires can carry them.
+PLACEHOLDER_PEOPLE = ("-1",)
+
+
 def sdq_rows(scores: DataFrame, w: ReportingWindow) -> DataFrame:
     """``(person_id, sdq)``: in-window questionnaires as wrapped items (newest first once sorted)."""
     d = F.col("csdq_sdq_completed_date")
@@ -134,7 +139,7 @@ def sdq_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE,
 
 
 # ------------------------------------------------------- referral sections
-def _keep_referrals(df: DataFrame, key: str, referrals: DataFrame | None) -> DataFrame:
+def keep_referrals(df: DataFrame, key: str, referrals: DataFrame | None) -> DataFrame:
     df = df.filter(F.col(key).isNotNull())
     if referrals is None:
         return df
@@ -144,7 +149,7 @@ def _keep_referrals(df: DataFrame, key: str, referrals: DataFrame | None) -> Dat
 
 def cin_plan_rows(plans: DataFrame, w: ReportingWindow, referrals: DataFrame | None = None) -> DataFrame:
     s, e = F.col("cinp_cin_plan_start_date"), F.col("cinp_cin_plan_end_date")
-    q = _keep_referrals(plans.filter(overlaps(s, e, w)), "cinp_referral_id", referrals)
+    q = keep_referrals(plans.filter(overlaps(s, e, w)), "cinp_referral_id", referrals)
     item = F.struct(_ids("cinp_cin_plan_id").alias("child_in_need_plan_id"), X.iso_date(s).alias("start_date"),
                     X.iso_date(e).alias("end_date"), F.lit(False).alias("purge"))
     return q.select(F.col("cinp_referral_id").alias("referral_id"),
@@ -162,7 +167,7 @@ def cin_plan_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE
 
 def cp_plan_rows(cp: DataFrame, w: ReportingWindow, referrals: DataFrame | None = None) -> DataFrame:
     s, e = F.col("cppl_cp_plan_start_date"), F.col("cppl_cp_plan_end_date")
-    q = _keep_referrals(cp.filter(overlaps(s, e, w)), "cppl_referral_id", referrals)
+    q = keep_referrals(cp.filter(overlaps(s, e, w)), "cppl_referral_id", referrals)
     item = F.struct(_ids("cppl_cp_plan_id").alias("child_protection_plan_id"), X.iso_date(s).alias("start_date"),
                     X.iso_date(e).alias("end_date"), F.lit(False).alias("purge"))
     return q.select(F.col("cppl_referral_id").alias("referral_id"),
@@ -177,7 +182,7 @@ def assessment_rows(assessments: DataFrame, factors: DataFrame, w: ReportingWind
                     referrals: DataFrame | None = None) -> DataFrame:
     s, a = F.col("cina_assessment_start_date"), F.col("cina_assessment_auth_date")
     q = assessments.filter(F.coalesce(in_window(s, w), F.lit(False)) | F.coalesce(in_window(a, w), F.lit(False)))
-    q = _keep_referrals(q, "cina_referral_id", referrals)
+    q = keep_referrals(q, "cina_referral_id", referrals)
     f = factors.select(F.col("cinf_assessment_id").alias("_aid"), F.col("cinf_assessment_factors_json").alias("_fj"))
     q = q.join(f, q["cina_assessment_id"] == f["_aid"], "left")
     item = F.struct(_ids("cina_assessment_id").alias("child_and_family_assessment_id"),
@@ -193,6 +198,30 @@ def assessment_items(assessments: DataFrame, factors: DataFrame, w: ReportingWin
                    "child_and_family_assessments")
 
 
+def _sources(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, base_dir, n, optional=n in OPTIONAL_TABLES) for n in names]
+
+
+def cp_plan_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Per referral, the child-protection plans overlapping the window."""
+    return cp_plan_items(*_sources(spark, base_dir, "cp_plans"), reporting_window(run_date))
+
+
+def enquiry_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Per referral, protection enquiries that overlap the window or whose latest conference falls in it."""
+    return enquiry_items(*_sources(spark, base_dir, "s47_enquiry", "initial_cp_conference"), reporting_window(run_date))
+
+
+def worker_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Per referral with an overlapping plan, registered case workers active on a census date, newest first."""
+    return worker_items(*_sources(spark, base_dir, "involvements", "professionals", "cin_plans"), reporting_window(run_date))
+
+
+def adoption_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Per person, the latest adoption decision, match and placement dates, as JSON."""
+    return adoption_block_frame(*_sources(spark, base_dir, "permanence", "cla_episodes"), reporting_window(run_date))
+
+
 def assessment_block(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Per referral, assessments started or authorised in the window, with their factor codes."""
     return assessment_items(read_table(spark, base_dir, "cin_assessments"),
@@ -205,7 +234,7 @@ def enquiry_rows(s47: DataFrame, conferences: DataFrame, w: ReportingWindow,
     """Protection enquiries that overlap the window or whose latest conference is in it."""
     latest = conferences.filter(F.col("icpc_s47_enquiry_id").isNotNull()) \
         .groupBy(F.col("icpc_s47_enquiry_id").alias("_eid")).agg(F.max("icpc_icpc_date").alias("_icpc"))
-    q = _keep_referrals(s47, "s47e_referral_id", referrals)
+    q = keep_referrals(s47, "s47e_referral_id", referrals)
     q = q.join(latest, q["s47e_s47_enquiry_id"] == latest["_eid"], "left")
     s, e = F.col("s47e_s47_start_date"), F.col("s47e_s47_end_date")
     q = q.filter(overlaps(s, e, w) | F.coalesce(in_window("_icpc", w), F.lit(False)))
@@ -231,7 +260,7 @@ def placement_rows(placements: DataFrame, cla: DataFrame, w: ReportingWindow,
     """
     s, e = F.col("clap_cla_placement_start_date"), F.col("clap_cla_placement_end_date")
     p = placements.filter(overlaps(s, e, w))
-    c = _keep_referrals(cla, "clae_referral_id", referrals).select(
+    c = keep_referrals(cla, "clae_referral_id", referrals).select(
         "clae_cla_id", "clae_referral_id", "clae_cla_episode_start_reason", "clae_cla_episode_ceased_reason")
     j = p.join(c, p["clap_cla_id"] == c["clae_cla_id"], "inner")
     if reasons == "min":
@@ -292,7 +321,7 @@ def worker_rows(involvements: DataFrame, professionals: DataFrame, plans: DataFr
     s, e = F.col("invo_involvement_start_date"), F.col("invo_involvement_end_date")
     i = involvements.filter((F.upper(F.trim("invo_professional_role_id")) == "CW")
                             & active_on(s, e, list(w.census_dates)))
-    i = _keep_referrals(i, "invo_referral_id", referrals)
+    i = keep_referrals(i, "invo_referral_id", referrals)
     i = i.join(gate, i["invo_referral_id"] == gate["_gid"], "left_semi")
     pr = professionals.filter(F.col("prof_social_worker_registration_no").isNotNull()) \
         .select(F.col("prof_professional_id").alias("_pid"), "prof_social_worker_registration_no")

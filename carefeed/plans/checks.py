@@ -7,10 +7,14 @@ for all of its rules.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefeed.operators.validation import code_rule, evaluate, evaluate_many, format_rule, length_rule, pattern_rule
+from carefeed.operators.validation import (Rule, code_rule, evaluate, evaluate_many, format_rule, length_rule,
+                                           pattern_rule)
+from carefeed.sources.schemas import OPTIONAL_TABLES
 from carefeed.sources.tables import read_table
 
 ID_CHARS = r"\A[A-Za-z0-9_-]*\z"
@@ -45,6 +49,13 @@ CODE_RULES = [
     ("care_leavers", "clea_person_id", [("clea_care_leaver_activity", ACTIVITY_CODES),
                                         ("clea_care_leaver_accommodation", ACCOMMODATION_CODES)]),
 ]
+# (table, key column, identifier column, maximum width) of safeguarding work.
+SAFEGUARDING_IDS = [
+    ("professionals", "prof_professional_id", "prof_staff_id", 12),
+    ("s47_enquiry", "s47e_s47_enquiry_id", "s47e_s47_enquiry_id", 36),
+    ("cp_plans", "cppl_cp_plan_id", "cppl_cp_plan_id", 36),
+]
+LEGACY_ID_WIDTH = 36
 
 
 def _run(spark, base_dir, specs, make) -> DataFrame:
@@ -64,6 +75,29 @@ def code_list_frame(spark, base_dir) -> DataFrame:
     return _run(spark, base_dir, CODE_RULES, lambda c, t, k: code_rule(c[0], c[1], entity=t, key=k))
 
 
+def safeguarding_rules() -> dict[str, list[Rule]]:
+    """Characters and widths of worker, enquiry and protection-plan ids, and the width of the other system's child id."""
+    rules = {"person": [length_rule("pers_legacy_id", LEGACY_ID_WIDTH, entity="person", key="pers_person_id")]}
+    for table, key, column, width in SAFEGUARDING_IDS:
+        rules[table] = [pattern_rule(column, ID_CHARS, entity=table, key=key),
+                        length_rule(column, width, entity=table, key=key)]
+    return {table: [replace(r, name=f"{r.column}:{'length' if r.limit else 'pattern'}") for r in found]
+            for table, found in rules.items()}
+
+
+def _evaluate_tables(spark: SparkSession, base_dir: str, rules: dict[str, list[Rule]]) -> DataFrame:
+    return evaluate_many(spark, [(read_table(spark, base_dir, table, optional=table in OPTIONAL_TABLES), found)
+                                 for table, found in rules.items()])
+
+
+def safeguarding_id_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Worker, enquiry and protection-plan ids that the receiving service would refuse, one row per column and rule."""
+    found = _evaluate_tables(spark, base_dir, safeguarding_rules())
+    name = F.split("rule", ":")
+    return found.select(F.get(name, F.lit(0)).alias("column_name"), F.get(name, F.lit(1)).alias("rule"), "violations",
+                        F.when(F.col("violations").isNotNull(), F.col("example_value")).alias("example_value"))
+
+
 def _upn_rule():
     return format_rule("pers_upn", UPN_FORMAT, entity="person", key="pers_person_id", value=F.rtrim)
 
@@ -95,11 +129,10 @@ def upn_format_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def all_rules() -> dict[str, list]:
     """Every pre-flight rule, grouped by the table it reads."""
-    import dataclasses
     by_table: dict[str, list] = {}
 
     def add(table, rule, check):
-        by_table.setdefault(table, []).append(dataclasses.replace(rule, name=f"{check}:{rule.name}"))
+        by_table.setdefault(table, []).append(replace(rule, name=f"{check}:{rule.name}"))
 
     for t, k, cols in ID_PATTERN_RULES:
         for c in cols:
@@ -111,6 +144,9 @@ def all_rules() -> dict[str, list]:
         for c, codes in cols:
             add(t, code_rule(c, codes, entity=t, key=k), "code_list")
     add("person", _upn_rule(), "upn_format")
+    for t, rules in safeguarding_rules().items():
+        for rule in rules:
+            add(t, replace(rule, name=rule.column), "max_length" if rule.limit else "id_pattern")
     return by_table
 
 
@@ -119,8 +155,7 @@ def preflight_validation_report(spark: SparkSession, base_dir: str, failing_only
 
     Each table is scanned once for all of its rules.
     """
-    parts = [(read_table(spark, base_dir, table), rules) for table, rules in all_rules().items()]
-    out = evaluate_many(spark, parts).select(F.col("rule").alias("check_id"), "entity",
+    out = _evaluate_tables(spark, base_dir, all_rules()).select(F.col("rule").alias("check_id"), "entity",
                      F.element_at(F.split("rule", ":"), 2).alias("rule"), "violations",
                      "example_value", "example_key")
     if failing_only:
@@ -160,3 +195,17 @@ WHERE NOT regexp_full_match(v, '[A-Za-z0-9]{13}')
 def preflight_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Only the pre-flight rules that fail, most violations first."""
     return preflight_validation_report(spark, base_dir, failing_only=True)
+
+
+def _safeguarding_sql() -> str:
+    columns = [("involvements", "prof_staff_id", 12), ("s47_enquiry", "s47e_s47_enquiry_id", 36),
+               ("cp_plans", "cppl_cp_plan_id", 36)]
+    rules = [(t, c, "pattern", f"NOT regexp_full_match({c}, '[A-Za-z0-9_-]*')") for t, c, _ in columns]
+    rules += [(t, c, "length", f"length(rtrim({c}, ' ')) > {n}") for t, c, n in [*columns, ("person", "pers_legacy_id", 36)]]
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, '{rule}' AS rule, count(DISTINCT {c}) FILTER (WHERE {bad}) AS violations, "
+        f"coalesce(max({c}) FILTER (WHERE {bad}), '') AS example_value FROM {t}" for t, c, rule, bad in rules)
+
+
+#: The same over extracts that hold workers' details on their involvements.
+SAFEGUARDING_ID_VIOLATIONS_SQL = _safeguarding_sql()

@@ -10,7 +10,9 @@ people of eligible age.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefeed.functions.window import DEFAULT_RUN_DATE, ReportingWindow, reporting_window, ts_lit
@@ -55,13 +57,18 @@ def assessments_in_window(spark: SparkSession, base_dir: str, run_date=DEFAULT_R
 
 
 # ------------------------------------------------------------- people groups
-def eligible_people(person: DataFrame, w: ReportingWindow, under: int = 26) -> DataFrame:
-    """Of eligible age at some point in the window, or unborn with an expected birth in it."""
+def of_eligible_age(w: ReportingWindow, under: int = 26) -> Column:
+    """Whether a person is of eligible age at some point in the window, or unborn with an expected birth in it."""
     dob, exp = F.col("pers_dob"), F.col("pers_expected_dob")
     years = F.expr(f"INTERVAL '{int(under)}' YEAR")
     born = dob.isNotNull() & (dob <= w.we) & ((dob + years) > w.ws)
     unborn = dob.isNull() & exp.isNotNull() & (exp >= w.ws) & (exp <= w.we)
-    return person.filter(born | unborn).select(F.col("pers_person_id").alias("person_id")).distinct()
+    return born | unborn
+
+
+def eligible_people(person: DataFrame, w: ReportingWindow, under: int = 26) -> DataFrame:
+    """The ids of people of eligible age."""
+    return person.filter(of_eligible_age(w, under)).select(F.col("pers_person_id").alias("person_id")).distinct()
 
 
 def active_referral_members(episodes: DataFrame, w: ReportingWindow, distinct: bool = True) -> DataFrame:
@@ -120,8 +127,20 @@ def referral_with_cin_plan_members(episodes: DataFrame, plans: DataFrame, w: Rep
             .select(F.col("cine_person_id").alias("person_id")).distinct())
 
 
-def spec_cohort_frame(t: dict[str, DataFrame], w: ReportingWindow) -> DataFrame:
-    """The cohort with one flag per inclusion group."""
+def cp_plan_members(plans: DataFrame, w: ReportingWindow) -> DataFrame:
+    return active_members(plans, "cppl_person_id", "cppl_cp_plan_start_date", "cppl_cp_plan_end_date", w, distinct=False)
+
+
+#: Inclusion groups that a deployment can switch on, with the table each reads.
+OPTIONAL_GROUPS = {"cp_plan": "cp_plans", "disabled": "disability"}
+
+
+def spec_cohort_frame(t: dict[str, DataFrame], w: ReportingWindow, optional: Sequence[str] = ()) -> DataFrame:
+    """The cohort with one flag per inclusion group.
+
+    ``optional`` names groups of ``OPTIONAL_GROUPS`` to include besides the
+    standard ones; each adds its flag.
+    """
     # Group rows are not de-duplicated one by one: the single aggregation of
     # the tagged union collapses them (map-side first), saving a shuffle each.
     groups = {
@@ -132,9 +151,13 @@ def spec_cohort_frame(t: dict[str, DataFrame], w: ReportingWindow) -> DataFrame:
                                              distinct=False),
         "care_leaver": care_leaver_members(t["person"], t["care_leavers"], t["cin_episodes"], w, distinct=False),
     }
+    if "cp_plan" in optional:
+        groups["cp_plan"] = cp_plan_members(t["cp_plans"], w)
+    if "disabled" in optional:
+        groups["disabled"] = ever_coded(t["disability"], "disa_person_id", "disa_disability_code")
     flags = tagged_union(groups)
     eligible = eligible_people(t["person"], w)
-    return flags.join(eligible, "person_id", "left_semi").select("person_id", *COHORT_GROUPS)
+    return flags.join(eligible, "person_id", "left_semi").select("person_id", *groups)
 
 
 COHORT_TABLES = ("person", "cin_episodes", "cin_assessments", "cin_plans", "cla_episodes",
@@ -190,6 +213,16 @@ def spec_cohort(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE) -
     return spec_cohort_frame(_tables(spark, base_dir, COHORT_TABLES), reporting_window(run_date))
 
 
+def optional_group_cohort(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE,
+                          groups: Sequence[str] = tuple(OPTIONAL_GROUPS)) -> DataFrame:
+    """The cohort with optional groups switched on: whether each person is in it by default, and by which group."""
+    t = _tables(spark, base_dir, COHORT_TABLES)
+    t |= {OPTIONAL_GROUPS[g]: read_table(spark, base_dir, OPTIONAL_GROUPS[g], optional=True) for g in groups}
+    cohort = spec_cohort_frame(t, reporting_window(run_date), groups)
+    return cohort.select("person_id", F.greatest(*COHORT_GROUPS).alias("by_default"),
+                         *[F.col(g) if g in groups else F.lit(False).alias(g) for g in OPTIONAL_GROUPS])
+
+
 def cohort_summary(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Cohort size and the number of members meeting each inclusion group."""
     c = spec_cohort(spark, base_dir, run_date)
@@ -447,3 +480,18 @@ def provenance_frame(sources: dict[str, DataFrame], exclude_keys=("-1",)) -> Dat
         F.min("activity_at").alias("first_activity"), F.max("activity_at").alias("last_activity"),
         F.max("legacy_id").alias("legacy_id"),
     )
+
+
+# Reference SQL (DuckDB).
+OPTIONAL_GROUP_COHORT_SQL = f"""
+WITH base AS ({SPEC_COHORT_SQL}), eligible AS ({AGE_ELIGIBLE_PEOPLE_SQL}), disabled AS ({DISABLED_PEOPLE_SQL}),
+plan AS (SELECT DISTINCT cppl_person_id AS person_id FROM cp_plans
+         WHERE cppl_cp_plan_start_date <= TIMESTAMP '2026-10-01'
+           AND (cppl_cp_plan_end_date IS NULL OR cppl_cp_plan_end_date >= TIMESTAMP '2024-04-01')),
+found AS (
+  SELECT person_id, person_id IN (SELECT person_id FROM base) AS by_default,
+    person_id IN (SELECT person_id FROM plan WHERE person_id IS NOT NULL) AS cp_plan,
+    person_id IN (SELECT person_id FROM disabled) AS disabled
+  FROM eligible)
+SELECT * FROM found WHERE by_default OR cp_plan OR disabled
+"""

@@ -15,16 +15,21 @@ from carefeed.functions import clean as X
 from carefeed.functions.window import DEFAULT_RUN_DATE, ReportingWindow, reporting_window
 from carefeed.operators.aggregates import asc, nest, with_default_codes
 from carefeed.plans import blocks as B
-from carefeed.plans.cohort import eligible_people, spec_cohort_frame
+from carefeed.plans.cohort import of_eligible_age, spec_cohort_frame
 from carefeed.sources.tables import load_sources, read_table
 
 
-
 def fingerprint(c) -> F.Column:
     """Lower-case hex SHA-256 of the text's UTF-8 bytes."""
     return F.sha2(X.col(c), 256)
 
 
+def _questionnaires(t: dict[str, DataFrame], people: DataFrame, w: ReportingWindow) -> DataFrame:
+    """Questionnaires of ``people``.  Placeholder ids are dropped where they are read, as they would all meet in one task."""
+    real = t["sdq_scores"].filter(~F.col("csdq_person_id").isin(*B.PLACEHOLDER_PEOPLE))
+    return B.sdq_items(real.join(people.select(F.col("person_id").alias("csdq_person_id")), "csdq_person_id", "left_semi"), w)
+
+
 def build_documents(t: dict[str, DataFrame], people: DataFrame, w: ReportingWindow) -> DataFrame:
     """``(person_id, legacy_id, json_payload, current_hash)`` for every person in ``people``.
 
@@ -34,11 +39,7 @@ def build_documents(t: dict[str, DataFrame], people: DataFrame, w: ReportingWind
     """
     people = people.select("person_id").checkpoint(eager=True)
     details = B.child_details_frame(t, people, w)
-    # Questionnaires are reduced to these people before nesting: a placeholder
-    # person holding a tenth of all rows is never collected into one array.
-    scores = t["sdq_scores"].join(people.select(F.col("person_id").alias("csdq_person_id")), "csdq_person_id",
-                                  "left_semi")
-    sdq = B.sdq_items(scores, w)
+    sdq = _questionnaires(t, people, w)
     episodes = B.episode_frame(t, people, w)
     d = details.join(sdq, "person_id", "left").join(episodes, "person_id", "left")
     wellbeing = F.when(F.col("sdq_assessments").isNotNull(),
@@ -66,9 +67,7 @@ def person_documents(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DA
 def minimal_documents(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Ids and demographics for every age-eligible person, JSON nulls kept."""
     w = reporting_window(run_date)
-    person = read_table(spark, base_dir, "person")
-    people = eligible_people(person, w)
-    p = person.join(people.withColumnRenamed("person_id", "pers_person_id"), "pers_person_id", "left_semi") \
+    p = read_table(spark, base_dir, "person").filter(of_eligible_age(w) & F.col("pers_person_id").isNotNull()) \
         .withColumnRenamed("pers_person_id", "person_id")
     p = p.join(B.disability_sets(read_table(spark, base_dir, "disability")), "person_id", "left")
     p = p.join(B.latest_postcode_frame(read_table(spark, base_dir, "address")).select("person_id", "postcode"),
@@ -127,31 +126,35 @@ def semantic_projection(t: dict[str, DataFrame], people: DataFrame, w: Reporting
         with_default_codes("disabilities").alias("disabilities"), F.col("postcode"))
     p = p.select("person_id", details.alias("child_details"))
 
+    # Sections are nested for these people's referrals only.
+    eps = t["cin_episodes"].filter(B.overlaps("cine_referral_date", "cine_close_date", w))
+    eps = eps.join(pid, eps["cine_person_id"] == pid["_p"], "left_semi") \
+        .withColumnRenamed("cine_referral_id", "referral_id").checkpoint(eager=True)
+    refs = eps.select("referral_id")
+
     def dates_only(df, key, s, e, name):
         item = F.struct(X.iso_date(s).alias("start_date"), X.iso_date(e).alias("end_date"))
-        return nest(df.filter(F.col(key).isNotNull()), key, item, [item], name).withColumnRenamed(key, "referral_id")
+        return nest(B.keep_referrals(df, key, refs), key, item, [item], name).withColumnRenamed(key, "referral_id")
 
-    ass = t["cin_assessments"]
     a_item = F.struct(X.iso_date("cina_assessment_start_date").alias("start_date"),
                       X.iso_date("cina_assessment_auth_date").alias("authorisation_date"))
-    assessments = nest(ass.filter(F.col("cina_referral_id").isNotNull()), "cina_referral_id", a_item, [a_item],
+    assessments = nest(B.keep_referrals(t["cin_assessments"], "cina_referral_id", refs), "cina_referral_id", a_item, [a_item],
                        "assessments").withColumnRenamed("cina_referral_id", "referral_id")
     cin = dates_only(t["cin_plans"], "cinp_referral_id", "cinp_cin_plan_start_date", "cinp_cin_plan_end_date", "cin_plans")
     cp = dates_only(t["cp_plans"], "cppl_referral_id", "cppl_cp_plan_start_date", "cppl_cp_plan_end_date", "cp_plans")
-    pl = t["cla_placement"].join(t["cla_episodes"], t["cla_placement"]["clap_cla_id"] == t["cla_episodes"]["clae_cla_id"])
+    care = B.keep_referrals(t["cla_episodes"], "clae_referral_id", refs)
+    pl = t["cla_placement"].join(care, t["cla_placement"]["clap_cla_id"] == care["clae_cla_id"])
     p_item = F.struct(X.iso_date("clap_cla_placement_start_date").alias("start_date"),
                       X.iso_date("clap_cla_placement_end_date").alias("end_date"),
                       F.col("clap_cla_placement_type").alias("placement_type"),
                       F.col("clap_cla_placement_postcode").alias("postcode"))
-    placements = nest(pl.filter(F.col("clae_referral_id").isNotNull()), "clae_referral_id", p_item, [p_item],
+    placements = nest(pl, "clae_referral_id", p_item, [p_item],
                       "placements").withColumnRenamed("clae_referral_id", "referral_id")
-    enq = B.enquiry_items(t["s47_enquiry"], t["initial_cp_conference"], w).select(
+    enq = B.enquiry_items(t["s47_enquiry"], t["initial_cp_conference"], w, refs).select(
         "referral_id", F.transform("section_47_assessments", lambda x: F.struct(
             x["start_date"].alias("start_date"), x["icpc_date"].alias("icpc_date"),
             x["end_date"].alias("end_date"))).alias("enquiries"))
-    workers = B.worker_items(t["involvements"], t["professionals"], t["cin_plans"], w)
-    eps = t["cin_episodes"].filter(B.overlaps("cine_referral_date", "cine_close_date", w))
-    eps = eps.join(pid, eps["cine_person_id"] == pid["_p"], "left_semi").withColumnRenamed("cine_referral_id", "referral_id")
+    workers = B.worker_items(t["involvements"], t["professionals"], t["cin_plans"], w, refs)
     for b in (assessments, cin, cp, enq, placements, workers):
         eps = eps.join(b, "referral_id", "left")
     # Enquiry and worker arrays are re-sorted by content so renumbered ids never reorder them.
@@ -164,8 +167,7 @@ def semantic_projection(t: dict[str, DataFrame], people: DataFrame, w: Reporting
         F.array_sort(F.col("enquiries")).alias("enquiries"), F.col("placements"),
         F.array_sort(F.col("care_worker_details")).alias("care_worker_details"))
     episodes = nest(eps, "cine_person_id", e_item, [e_item], "episodes").withColumnRenamed("cine_person_id", "person_id")
-    sdq = B.sdq_items(t["sdq_scores"].join(pid.select(F.col("_p").alias("csdq_person_id")), "csdq_person_id",
-                                           "left_semi"), w)
+    sdq = _questionnaires(t, people, w)
     leaver = B.care_leaver_items(t["care_leavers"])
     leaver = leaver.select("person_id", F.struct("contact_date", "activity", "accommodation").alias("care_leaver"))
     d, m, pl_d = "perm_adm_decision_date", "perm_matched_date", "perm_placed_for_adoption_date"

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from carefeed.session import prepare
 from carefeed.sources.files import path_exists
+from carefeed.sources.folded import FOLDED
 from carefeed.sources.schemas import CORE_TABLES, OPTIONAL_TABLES, SCHEMAS
 
 
@@ -58,14 +59,24 @@ def table_exists(spark: SparkSession, base: str, name: str) -> bool:
 def read_table(spark: SparkSession, base: str, name: str, optional: bool = False) -> DataFrame:
     """Read one extract table with its declared schema.
 
+    An ``optional`` table that is missing is read from the table that it is
+    folded into, if there is one, and is empty otherwise.
+
     ``base`` is a folder holding ``<name>.parquet`` files, or ``catalog:<db>`` to
     read catalog tables named ``<db>.<name>``; ``catalog:<db>:<prefix>`` reads
     ``<db>.<prefix><name>`` (an empty ``<db>`` uses the current database).
     """
     prepare(spark)
     schema = SCHEMAS[name]
-    if optional and not table_exists(spark, base, name):
-        return empty_table(spark, schema)
+    if not optional or table_exists(spark, base, name):
+        return _read(spark, base, name, schema)
+    folded = FOLDED.get(name)
+    if folded and table_exists(spark, base, folded.holder):
+        return folded.unfold(_read(spark, base, folded.holder, StructType.fromDDL(folded.columns)))
+    return empty_table(spark, schema)
+
+
+def _read(spark: SparkSession, base: str, name: str, schema: StructType) -> DataFrame:
     if base.startswith("catalog:"):
         df = spark.table(_catalog_name(base, name))
         return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -21,7 +21,7 @@ CASES = [
     (state, "state_snapshot_backup"), (state, "delivery_status_summary"), (state, "age_distribution"),
     (state, "top_documents"), (documents, "document_fingerprint"), (documents, "minimal_documents"),
     (checks, "id_pattern_violations"), (checks, "length_violations"), (checks, "code_list_violations"),
-    (checks, "upn_format_violations"),
+    (checks, "upn_format_violations"), (checks, "safeguarding_id_violations"), (cohort, "optional_group_cohort"),
     (blocks, "latest_postcode"), (blocks, "disability_codes"), (blocks, "has_sdq_flag"), (blocks, "sdq_block"),
     (blocks, "cin_plan_block"), (blocks, "placement_block"), (blocks, "placements_on_census_date"),
     (blocks, "care_leaver_block"), (blocks, "assessment_block"), (blocks, "clean_person_fields"), (blocks, "clean_referral_fields"),

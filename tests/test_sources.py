@@ -22,5 +22,5 @@ def test_catalog_tables_with_prefix(spark):
 def test_declared_schema_is_used(spark):
     df = read_table(spark, os.path.join(data_root(), "sf0.001"), "person")
     assert df.schema == SCHEMAS["person"]
-    empty = read_table(spark, os.path.join(data_root(), "sf0.001"), "cp_plans", optional=True)
-    assert empty.count() == 0 and empty.schema.names == SCHEMAS["cp_plans"].names
+    empty = read_table(spark, os.path.join(data_root(), "sf0.001"), "linked_identifiers", optional=True)
+    assert empty.count() == 0 and empty.schema.names == SCHEMAS["linked_identifiers"].names

@@ -73,3 +73,11 @@ def test_overlap_ends_inclusive(spark):
     df = spark.createDataFrame(rows, "s timestamp_ntz, e timestamp_ntz")
     got = [r[0] for r in df.select(F.coalesce(overlaps("s", "e", w), F.lit(False))).collect()]
     assert got == [True, False, True, False, False]
+
+
+def test_a_final_line_end_is_not_overlooked(spark):
+    from carefeed.functions import clean as X
+    from carefeed.plans.checks import ID_CHARS, UPN_FORMAT
+    row = spark.createDataFrame([("12\n", "A" * 13 + "\n")], "n string, upn string").select(
+        X.tri_bool("n"), X.whole_number("n"), F.col("n").rlike(ID_CHARS), F.col("upn").rlike(UPN_FORMAT)).first()
+    assert tuple(row) == (None, None, False, False)
