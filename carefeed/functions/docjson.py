@@ -373,6 +373,44 @@ EPISODES = "social_care_episodes"
 EPISODE_ARRAYS = ("child_in_need_plans", "child_looked_after_placements", "child_and_family_assessments")
 
 
+# Widths that the receiving service accepts, by key; other keys ending in _id take ID_WIDTH.
+ID_WIDTH = 36
+FIELD_WIDTHS = {"worker_id": 12, "referral_source": 2, "placement_type": 2, "start_reason": 1, "end_reason": 3,
+                "postcode": 8, "change_reason": 6}
+_ID_CHARS = re.compile(r"[A-Za-z0-9_-]*\Z")
+_PUPIL_NUMBER = re.compile(r"[A-Za-z0-9]{13}\Z")
+
+
+def field_violations(doc: dict, codes: dict[str, list[str]]) -> list[tuple[str, str, str]]:
+    """(path, rule, value) of each text value that the receiving service would refuse, by path, then rule.
+
+    ``codes`` lists the codes allowed for some keys; they compare in upper case.
+    Trailing spaces count for characters only.
+    """
+    def broken(key: str, v: str) -> Iterator[str]:
+        text = v.rstrip(" ")
+        if key in codes and text.upper() not in codes[key]:
+            yield "code"
+        if key == "unique_pupil_number" and not _PUPIL_NUMBER.match(text):
+            yield "format"
+        if len(text) > FIELD_WIDTHS.get(key, ID_WIDTH if key.endswith("_id") else len(text)):
+            yield "length"
+        if key.endswith("_id") and not _ID_CHARS.match(v):
+            yield "pattern"
+
+    def walk(v: Any, path: str, key: str) -> Iterator[tuple[str, str, str]]:
+        if isinstance(v, dict):
+            for k, x in v.items():
+                yield from walk(x, f"{path}.{k}", k)
+        elif isinstance(v, list):
+            for i, x in enumerate(v):
+                yield from walk(x, f"{path}[{i}]", key)
+        elif isinstance(v, str):
+            yield from ((plain(path), rule, plain(v)) for rule in broken(key, v))
+
+    return sorted(walk(doc, "$", ""))
+
+
 def removed_items(curr: dict, prev: dict) -> list[tuple[str, str | None, str, str]]:
     """(array, episode id, id field, id value) for items of ``prev`` gone from ``curr``.
 

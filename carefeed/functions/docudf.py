@@ -144,6 +144,18 @@ def surviving_values(orig, other) -> Column:
     return _survivors(F.col(orig), F.col(other))
 
 
+_VIOLATIONS = ArrayType(StructType([StructField("path", _S), StructField("rule", _S), StructField("value", _S)]))
+
+
+def field_violations(c, codes: dict[str, list[str]]) -> Column:
+    """Text values of a document that break a field rule; none for text that is no JSON object."""
+    @pandas_udf(_VIOLATIONS)
+    def _violations(text: pd.Series) -> pd.Series:
+        found = [J.field_violations(J.parse_object(_none(t)) or {}, codes) for t in text]
+        return pd.Series([[{"path": p, "rule": r, "value": v} for p, r, v in f] for f in found], dtype=object)
+    return _violations(F.col(c))
+
+
 @pandas_udf(_REMOVED)
 def _removed(curr: pd.Series, prev: pd.Series) -> pd.Series:
     def one(c, p):

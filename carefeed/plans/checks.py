@@ -12,8 +12,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carefeed.functions import docudf as U
 from carefeed.operators.validation import (Rule, code_rule, evaluate, evaluate_many, format_rule, length_rule,
                                            pattern_rule)
+from carefeed.plans.delivery import pending_frame
 from carefeed.sources.schemas import OPTIONAL_TABLES
 from carefeed.sources.tables import read_table
 
@@ -127,6 +129,18 @@ def upn_format_violations(spark: SparkSession, base_dir: str) -> DataFrame:
                                              "example_value")
 
 
+def document_rule_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ready documents with the values in them that the receiving service would refuse.
+
+    One such record fails its whole batch, so these are worth finding first.
+    """
+    ready = pending_frame(read_table(spark, base_dir, "api_data_staging"), "full").filter("ready")
+    codes = {"unique_pupil_number_unknown_reason": UNKNOWN_REASON_CODES, "activity": ACTIVITY_CODES,
+             "accommodation": ACCOMMODATION_CODES}
+    found = ready.select("id", U.field_violations("payload", codes).alias("violations"))
+    return found.select("id", (F.size("violations") == 0).alias("valid"), "violations")
+
+
 def all_rules() -> dict[str, list]:
     """Every pre-flight rule, grouped by the table it reads."""
     by_table: dict[str, list] = {}

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from carefeed.plans import deltas, pseudonymise
+from carefeed.plans import checks, deltas, pseudonymise
 from carefeed.sources.schemas import STATE_SCHEMA
 
 BEFORE = {
@@ -82,3 +82,19 @@ def test_section_profile_counts_absent_sections_as_none(spark, base):
             assert {r["sdq_count"] for r in deltas.section_profile(spark, base).collect()} == {0}
     finally:
         spark.conf.set("spark.sql.ansi.enabled", ansi)
+
+
+def test_document_rule_check(spark, tmp_path):
+    doc = {"la_child_id": "a b", "child_details": {"unique_pupil_number": "A123456789012  ", "postcode": "AB12 3CDE"},
+           "social_care_episodes": [{"care_worker_details": [{"worker_id": "w" * 13}], "referral_source": "1A ",
+                                     "care_leavers": {"activity": "f1 ", "accommodation": "Z"}, "start_reason": 12}]}
+    texts = [json.dumps(doc), '{"x_id":"fine_1-"}', '{"x_id":"line\\n","unique_pupil_number":"short"}', "[]"]
+    rows = [(i, f"p{i}", None, None, t, None, None, None, "pending", None, None, "new", None) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, STATE_SCHEMA).write.parquet(f"{tmp_path}/api_data_staging.parquet")
+    got = {r["id"]: (r["valid"], [tuple(v) for v in r["violations"]]) for r in checks.document_rule_check(spark, str(tmp_path)).collect()}
+    leavers, worker = "$.social_care_episodes[0].care_leavers", "$.social_care_episodes[0].care_worker_details[0].worker_id"
+    assert got == {
+        0: (False, [("$.child_details.postcode", "length", "AB12 3CDE"), ("$.la_child_id", "pattern", "a b"),
+                    (f"{leavers}.accommodation", "code", "Z"), (worker, "length", "w" * 13)]),
+        1: (True, []),
+        2: (False, [("$.unique_pupil_number", "format", "short"), ("$.x_id", "pattern", "line\n")])}
