@@ -36,8 +36,9 @@ from carefeed.session import checkpoint_dir
 WORDS, SIMILAR = 5, (75, 100)
 #: Blocks per item and minimum hashes per block.
 BANDS, ROWS = 32, 3
-#: Bits of an item's bitmap, in 64-bit numbers.
-BITMAP = 8
+#: Bits of an item's bitmap, in 64-bit numbers: small ones travel with the blocks,
+#: large ones are made where the sets are at hand.
+BITMAP, LARGE_BITMAP = 8, 64
 #: Items per chunk of a large block or cluster.
 CHUNK = 4096
 
@@ -78,10 +79,10 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(_mixed(rolled))
 
 
-def bitmap(hashes: np.ndarray) -> np.ndarray:
-    """One bit per shingle in a small bitmap; different shingles may share a bit."""
-    bits = np.zeros(64 * BITMAP, np.uint8)
-    bits[(hashes % np.uint64(64 * BITMAP)).astype(np.int64)] = 1
+def bitmap(hashes: np.ndarray, size: int = BITMAP) -> np.ndarray:
+    """One bit per shingle in a bitmap; different shingles may share a bit."""
+    bits = np.zeros(64 * size, np.uint8)
+    bits[(hashes % np.uint64(64 * size)).astype(np.int64)] = 1
     return np.packbits(bits).view(np.uint64)
 
 
@@ -195,24 +196,29 @@ def linked_groups(bits: np.ndarray, sizes: np.ndarray, linked: Callable[[int, in
             near[near] = [linked(int(i), int(head)) for i in rest[near]]
         root[rest[near]] = head
         alone = rest[~near]
-    if len(alone) < 1 or (root == root[0]).all():
-        return root
-    for a, b in SignatureTree(bits, sizes, root.copy()).pairs():
-        while len(a):
-            ra, rb = top(a), top(b)
-            apart = ra != rb
-            a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
-            if not len(a):
+    while not (root == root[0]).all():
+        before = groups = len(np.unique(root))
+        for a, b in SignatureTree(bits, sizes, root.copy()).pairs():
+            while len(a):
+                ra, rb = top(a), top(b)
+                apart = ra != rb
+                a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
+                # One pair of each two groups at a time: a confirmed link settles the others.
+                _, first = np.unique(np.minimum(ra, rb) * n + np.maximum(ra, rb), return_index=True)
+                for i in first:
+                    above, below = top(a[i:i + 1]), top(b[i:i + 1])
+                    if above != below and (linked is None or linked(int(a[i]), int(b[i]))):
+                        root[above] = below
+                        groups -= 1
+                rest = np.ones(len(a), bool)
+                rest[first] = False
+                a, b = a[rest], b[rest]
+            if 2 * groups <= before:  # a tree of the merged groups has far fewer pairs left
                 break
-            # One pair of each two groups at a time: a confirmed link settles the others.
-            _, first = np.unique(np.minimum(ra, rb) * n + np.maximum(ra, rb), return_index=True)
-            for i in first:
-                if linked is None or linked(int(a[i]), int(b[i])):
-                    root[top(a[i:i + 1])] = top(b[i:i + 1])
-            rest = np.ones(len(a), bool)
-            rest[first] = False
-            a, b = a[rest], b[rest]
-    return top(np.arange(n))
+        root = top(np.arange(n))
+        if 2 * groups > before:
+            break
+    return root
 
 
 def _in_chunks(size: Column, item: Column) -> Column:
@@ -286,7 +292,7 @@ def _link_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     def links() -> pa.RecordBatch:
         if len(nodes) < 2:
             return _edges([])
-        group = linked_groups(np.array([bitmap(s) for s in sets]), np.array([len(s) for s in sets]),
+        group = linked_groups(np.array([bitmap(s, LARGE_BITMAP) for s in sets]), np.array([len(s) for s in sets]),
                               lambda a, b: _exact(sets, a, b))
         tied = np.flatnonzero(group != np.arange(len(nodes)))
         names = np.array(nodes, np.int64)

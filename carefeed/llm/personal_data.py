@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
 from carefeed.llm.tagger import Tagger
-from carefeed.llm.text import map_texts, read, text_of
+from carefeed.llm.text import map_texts, read, some_rows, text_of, thinned
+from carefeed.session import checkpoint_dir
 
 #: Kinds in report order.
 KINDS = ("email", "ip", "card", "phone")
@@ -123,6 +124,8 @@ def learn(docs: DataFrame, most_windows: int = 3000) -> Tagger | None:
     lose their plus sign, so that the tagger learns their build.  Returns None
     if no window holds a digit or an at sign.
     """
+    checkpoint_dir(docs.sparkSession)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -132,9 +135,9 @@ def learn(docs: DataFrame, most_windows: int = 3000) -> Tagger | None:
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()),
                                               pa.array([r[1] for r in rows], pa.list_(pa.int64()))], names=["text", "tags"])
 
-    texts = docs.select(text_of(docs).alias("text")).where(F.regexp_like("text", F.lit("[0-9@]")))
-    chosen = (texts.mapInArrow(cut, "text string, tags array<long>")
-              .orderBy(F.xxhash64("text"), "text").limit(most_windows).collect())
+    texts = docs.select("doc_id", text_of(docs).alias("text")).where(F.regexp_like("text", F.lit("[0-9@]")))
+    texts = thinned(texts, most_windows, "doc_id", "text")  # each has at least one window
+    chosen = some_rows(texts.mapInArrow(cut, "text string, tags array<long>").checkpoint(), most_windows, "text").collect()
     if not chosen:
         return None
     x, y = np.zeros((len(chosen), WINDOW), np.int64), np.zeros((len(chosen), WINDOW), np.int64)

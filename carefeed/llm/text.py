@@ -38,6 +38,17 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def thinned(df: DataFrame, most: int, *keys: str) -> DataFrame:
+    """All rows if there are few, else about twice ``most``, chosen by hash and so equally on every run."""
+    share = min(1.0, (2 * most + 100) / max(df.count(), 1))
+    return df.where(F.pmod(F.xxhash64(F.lit(5), *keys), F.lit(2 ** 30)) <= int(share * 2 ** 30))
+
+
+def some_rows(df: DataFrame, most: int, *keys: str) -> DataFrame:
+    """At most ``most`` rows, chosen by hash.  Thinning first keeps short what the partitions hand in."""
+    return thinned(df, most, *keys).orderBy(F.xxhash64(F.lit(5), *keys), *keys).limit(most)
+
+
 def let(value: Column, use) -> Column:
     """``use(value)`` with ``value`` computed once per row.
 

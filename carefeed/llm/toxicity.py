@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from carefeed.llm.text import fold, map_texts, read
+from carefeed.llm.text import fold, map_texts, read, some_rows
 from carefeed.session import checkpoint_dir
 
 _WORDS = re.compile(r"\w+")
@@ -173,8 +173,7 @@ def choose_examples(labels: DataFrame, most: int, folds: int, held_out: int) ->
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & (fold(F.col("doc_id"), folds) != held_out)) \
         .groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    order = F.xxhash64(F.lit(5), "doc_id")
-    chosen = [known.where(F.col("label") == c).orderBy(order, "doc_id").limit(most) for c in (0, 1)]
+    chosen = [some_rows(known.where(F.col("label") == c), most, "doc_id") for c in (0, 1)]
     return chosen[0].unionByName(chosen[1])
 
 
