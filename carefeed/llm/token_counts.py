@@ -13,14 +13,13 @@ import base64
 import math
 import os
 import re
-from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import lru_cache
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, LongType, StructField
+from pyspark.sql.types import LongType, StructField
 
 from carefeed.llm.text import map_texts, read
 
@@ -48,83 +47,88 @@ class PieceTrie:
     """Counts tokens of pre-tokens; every byte must be a piece."""
 
     def __init__(self, scores: dict[bytes, float]):
-        self.scores = scores
-        self.longest = max(map(len, scores))
+        # Endings of pieces that are no pieces themselves lead on to longer ones; what is absent ends the search.
+        self.endings: dict[bytes, float | None] = {p[i:]: None for p in scores for i in range(1, len(p))}
+        self.endings |= scores
 
-    def count(self, words: Iterable[bytes]) -> dict[bytes, tuple[int, float]]:
-        """(tokens, log probability) of the best split of each word.
+    def count(self, words: Iterable[bytes]) -> dict[bytes, int]:
+        """Number of tokens in the likeliest split of each word.
 
         Sorted words visit their trie depth first, so the path from the root to
         the current node is all that has to be kept: a word starts where it
         leaves the last one, with the scores of the shared prefix in place.
         """
-        scores, longest = self.scores, self.longest
+        find, absent = self.endings.get, 0
         best, tokens = [0.0], [0]  # by depth
         before, out = b"", {}
         for word in sorted(words):
-            shared = len(os.path.commonprefix((before, word)))
+            shared, most = 0, min(len(before), len(word))
+            while shared < most and before[shared] == word[shared]:
+                shared += 1
             del best[shared + 1:], tokens[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 top, number = -math.inf, 0
-                for start in range(max(0, end - longest), end):
-                    score = scores.get(word[start:end])
+                for start in range(end - 1, -1, -1):
+                    score = find(word[start:end], absent)
+                    if score is absent:
+                        break
                     if score is not None and best[start] + score > top:
                         top, number = best[start] + score, tokens[start] + 1
                 best.append(top)
                 tokens.append(number)
-            out[word] = tokens[-1], best[-1]
+            out[word] = tokens[-1]
             before = word
         return out
 
 
 class TokenCounter:
-    """Token counts of texts, with the counts of frequent words remembered up to a bound."""
+    """Token counts of texts, with the counts of words remembered up to a bound."""
 
-    MOST, LONGEST = 300_000, 64
+    MOST, LONGEST = 500_000, 64
 
     def __init__(self, path: str):
         self.trie = PieceTrie(piece_scores(path))
-        self.known: dict[str, tuple[int, int, float]] = {}
-
-    def _measure(self, chunks: Iterable[str]) -> dict[str, tuple[int, int, float]]:
-        """(pre-tokens, tokens, log probability) of each chunk of text."""
-        parts = {c: [p.encode() for p in PRE_TOKEN.findall(c)] for c in chunks}
-        counted = self.trie.count({p for ps in parts.values() for p in ps})
-        return {c: (len(ps), sum(counted[p][0] for p in ps), sum(counted[p][1] for p in ps)) for c, ps in parts.items()}
-
-    def measure(self, texts: list[str]) -> list[tuple[int, int, float]]:
+        self.known: dict[str, tuple[int, int]] = {}
+        self.pairs: dict[tuple[int, int], tuple[int, int]] = {}
+
+    def _measure(self, chunks: Iterable[str]) -> dict[str, tuple[int, int]]:
+        """(pre-tokens, tokens) of each chunk of text."""
+        # A space and letters are one pre-token; only other chunks need the pattern.
+        parts = {c: [c] if c[1:].isalpha() and c[0] == " " else PRE_TOKEN.findall(c) for c in chunks}
+        counted = self.trie.count({p.encode() for ps in parts.values() for p in ps})
+        found = {c: (len(ps), sum([counted[p.encode()] for p in ps])) for c, ps in parts.items()}
+        return {c: self.pairs.setdefault(pair, pair) for c, pair in found.items()}
+
+    def measure(self, texts: list[str]) -> list[tuple[int, int]]:
         """The same of whole texts.  The new words of all of them enter the trie together."""
         bags = [_chunks(t) for t in texts]
-        new = {c for bag in bags for c in bag} - self.known.keys()
-        found = self._measure(new)
-        if len(self.known) + len(new) > self.MOST:
-            found = self._measure({c for bag in bags for c in bag} - new) | found
-            self.known = {}
+        every = set().union(*bags)
+        if len(self.known) + len(every) > self.MOST:
+            self.known = {c: self.known[c] for c in every & self.known.keys()}
         known = self.known
+        known.update(self._measure(every - known.keys()))
         out = []
         for bag in bags:
-            rows = [(found.get(c) or known[c], n) for c, n in bag.items()]
-            out.append((sum(r[0] * n for r, n in rows), sum(r[1] * n for r, n in rows), math.fsum(r[2] * n for r, n in rows)))
-        self.known |= {c: r for c, r in found.items() if len(c) <= self.LONGEST}
+            rows = [known[c] for c in bag]
+            out.append((sum([r[0] for r in rows]), sum([r[1] for r in rows])))
+        for c in [c for c in every if len(c) > self.LONGEST]:
+            del known[c]
         return out
 
 
 _RUNS = re.compile(r"\s\s")
 
 
-def _chunks(text: str) -> Counter:
-    """A text as counted chunks whose pre-tokens are those of the text.
+def _chunks(text: str) -> list[str]:
+    """A text as chunks whose pre-tokens are those of the text.
 
     No pre-token spans a single space from its left, so text splits there; text
     with runs of white space is split into its pre-tokens themselves.
     """
     if _RUNS.search(text):
-        return Counter(PRE_TOKEN.findall(text))
+        return PRE_TOKEN.findall(text)
     first, *rest = text.split(" ")
-    bag = Counter(f" {w}" for w in rest)
-    if first:
-        bag[first] += 1
-    return bag
+    return [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
 
 
 @lru_cache(maxsize=1)
@@ -134,19 +138,16 @@ def _counter(path: str) -> TokenCounter:
 
 
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Tokens of every whole text: ``doc_id, n_tokens, n_pretokens, log_probability``.
+    """Tokens of every whole text: ``doc_id, n_tokens, n_pretokens``.
 
     ``vocabulary`` is the path of a rank file that every executor can read.
-    ``log_probability`` is that of the best split, a measure of how usual the
-    text is.  Null and empty texts count 0; each input row has its row.
+    Null and empty texts count 0; each input row has its row.
     """
-    fields = [StructField("n_tokens", LongType()), StructField("n_pretokens", LongType()),
-              StructField("log_probability", DoubleType())]
-
     def measure(texts: list[str]) -> list:
         rows = _counter(vocabulary).measure(texts)
-        return [pa.array([r[i] for r in rows], t) for i, t in ((1, pa.int64()), (0, pa.int64()), (2, pa.float64()))]
+        return [pa.array([r[i] for r in rows], pa.int64()) for i in (1, 0)]
 
+    fields = [StructField("n_tokens", LongType()), StructField("n_pretokens", LongType())]
     return map_texts(docs, fields, measure)
 
 
