@@ -120,7 +120,7 @@ def with_next(docs: DataFrame, per_slice: int = 2000) -> DataFrame:
     guest = F.array(F.struct(F.col("before").alias("slice"), F.lit(True).alias("guest")))
     placed = marked.select(F.explode(F.when(F.col("before").isNull(), places).otherwise(F.concat(places, guest))).alias("to"),
                            "doc_id", "tie", "text").select("to.slice", "to.guest", "doc_id", "tie", "text")
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), slices // 16)
     return placed.repartition(parts, "slice").sortWithinPartitions("slice", "guest", F.desc_nulls_last("doc_id"), F.desc("tie"))
 
 
