@@ -327,14 +327,10 @@ def _signatures(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(sign, schema)
 
 
-def jaccard_groups(docs: DataFrame) -> DataFrame:
-    """Group documents whose texts are linked, directly or through others.
+def _grouped(docs: DataFrame) -> DataFrame:
+    """The columns of :func:`jaccard_groups` and ``group``, a number that no two groups share.
 
-    Returns one row per input row: ``doc_id, text_key, n_shingles,
-    component_id``.  ``component_id`` is the smallest id in the group; a text
-    without words is alone.  Rows with equal sets are always in one group.  Null
-    ids take part but never name a group unless it has no other id.  An empty
-    table gives no rows.
+    Texts without words have no number.
     """
     checkpoint_dir(docs.sparkSession)
     signed = _signatures(docs).checkpoint()
@@ -362,19 +358,33 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
     groups = components(links)
 
     named = groups.join(items.select("node", "least_id"), "node")
-    named = named.join(named.groupBy("root").agg(F.min("least_id").alias("name")), "root").select("node", "name")
-    names = items.join(named, "node", "left").select("set_key", F.coalesce("name", "least_id").alias("name"))
+    named = named.join(named.groupBy("root").agg(F.min("least_id").alias("name")), "root").select("node", "root", "name")
+    names = items.join(named, "node", "left").select(
+        "set_key", F.coalesce("name", "least_id").alias("name"), F.coalesce("root", "node").alias("group"))
     return signed.join(names, "set_key", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("name", "doc_id").alias("component_id"))
+        "doc_id", "text_key", "n_shingles", F.coalesce("name", "doc_id").alias("component_id"), "group")
+
+
+def jaccard_groups(docs: DataFrame) -> DataFrame:
+    """Group documents whose texts are linked, directly or through others.
+
+    Returns one row per input row: ``doc_id, text_key, n_shingles,
+    component_id``.  ``component_id`` is the smallest id in the group; a text
+    without words is alone.  Rows with equal sets are always in one group.  Null
+    ids take part but never name a group unless it has no other id.  Where ids
+    repeat or are null, groups may carry the same name.  An empty table gives no
+    rows.
+    """
+    return _grouped(docs).drop("group")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group, with the columns of ``docs``.
 
-    The document with the smallest id stays.  Texts without words are kept.
+    The document with the smallest id stays; one without an id stays if its
+    group has no other.  Texts without words are kept.
     """
-    groups = jaccard_groups(docs)
-    stay = (groups.where("n_shingles > 0").groupBy("component_id")
+    stay = (_grouped(docs).where("n_shingles > 0").groupBy("group")
             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")).alias("row"))
             .select(F.col("row.doc_id").alias("id"), F.col("row.text_key").alias("key")))
     key = F.xxhash64(text_of(docs))
