@@ -4,11 +4,14 @@ Every version of a text is addressed by the SHA-256 of its content.  A ledger
 holds what each rule set version found in each blob, so that a scan reads only
 blobs that the ledger does not know under the current version, and each blob
 once however many documents carry it.  Findings are then joined back to all
-documents with that content.
+documents with that content.  A ledger can be a table at hand or a folder that
+keeps it from run to run.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,10 @@ RULES = {
 #: Raise this when a rule changes, so that known blobs are scanned again.
 RULES_VERSION = 1
 
+#: The setting that names the ledger folder of regular runs, on shared storage.
+LEDGER = "spark.carefeed.secrets.ledger"
+_ENTRIES = "blob string, rules_version int, spans array<struct<start:int,order:int,kind:string,end:int>>"
+
 
 def _spans(text: Column, kind: str, order: int) -> Column:
     """Spans of one kind: array of (start, order, kind, end) in code points.
@@ -83,30 +90,55 @@ def update_ledger(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame
     return scan(blobs.groupBy("blob").agg(F.first("text").alias("text")))
 
 
-def find_secrets(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+def ledger_folder(spark: SparkSession) -> str | None:
+    """The folder that keeps the ledger of regular runs; without the setting, every text is scanned in each run."""
+    return spark.conf.get(LEDGER, None)
+
+
+def stored_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries kept in ``folder``, which is created if absent."""
+    spark.createDataFrame([], _ENTRIES).write.mode("ignore").parquet(folder)
+    return spark.read.schema(_ENTRIES).option("recursiveFileLookup", "true").parquet(folder)
+
+
+def _found(docs: DataFrame, ledger: DataFrame | str | None) -> DataFrame:
+    """``blob, spans`` of the blobs with secrets, among them all of ``docs``."""
+    if ledger is None:
+        return update_ledger(docs).where(F.size("spans") > 0).select("blob", "spans")
+    if isinstance(ledger, str):
+        # A folder of its own for each run: runs at the same time do not disturb each other.
+        new = update_ledger(docs, stored_ledger(docs.sparkSession, ledger))
+        new.write.parquet(f"{ledger.rstrip('/')}/{uuid.uuid4().hex}")
+        entries = stored_ledger(docs.sparkSession, ledger)
+    else:
+        new = update_ledger(docs, ledger)
+        entries = new.unionByName(ledger.select(new.columns))
+    known = entries.where((F.col("rules_version") == RULES_VERSION) & (F.size("spans") > 0))
+    return known.dropDuplicates(["blob"]).select("blob", "spans")
+
+
+def find_secrets(docs: DataFrame, ledger: DataFrame | str | None = None) -> DataFrame:
     """Secrets of every document: ``doc_id, blob, spans``, one row per input row.
 
-    Only blobs missing from ``ledger`` are scanned.  Null and empty texts have
-    no spans; repeated rows and repeated ids each keep their row.
+    Only blobs missing from ``ledger`` are scanned; if it is a folder, their
+    entries are added to it.  Null and empty texts have no spans; repeated rows
+    and repeated ids each keep their row.
     """
-    entries = update_ledger(docs, ledger)
-    if ledger is not None:
-        entries = entries.unionByName(ledger.where(F.col("rules_version") == RULES_VERSION).select(entries.columns))
-    found = entries.where(F.size("spans") > 0).dropDuplicates(["blob"]).select("blob", "spans")
+    found = _found(docs, ledger)
     paths = docs.select("doc_id", address(text_of(docs)).alias("blob"))
     none = F.array().cast(found.schema["spans"].dataType)
     return paths.join(found, "blob", "left").select("doc_id", "blob", F.coalesce("spans", none).alias("spans"))
 
 
-def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
+def redact(docs: DataFrame, mark: str = "[SECRET]", ledger: DataFrame | str | None = None) -> DataFrame:
     """Documents with each secret replaced by ``mark``; columns as in ``docs``.
 
     Overlapping spans are replaced together.  ``n_chars``, where present,
     follows the new text.  All documents stay; those without secrets are
-    unchanged.
+    unchanged.  ``ledger`` is used as in :func:`find_secrets`.
     """
     text = text_of(docs)
-    found = update_ledger(docs).where(F.size("spans") > 0).select("blob", "spans")
+    found = _found(docs, ledger)
     rows = docs.select(address(text).alias("blob"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
 
     def step(state: Column, span: Column) -> Column:
@@ -130,7 +162,7 @@ def _listed(spans: Column) -> Column:
 
 def secrets_by_document(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of all documents: counts per kind, all spans, and a digest of the three basic kinds' spans."""
-    found = find_secrets(read(spark, folder, "documents"))
+    found = find_secrets(read(spark, folder, "documents"), ledger_folder(spark))
     basic = ("assign", "access", "hex")
     counts = [F.expr(f"size(filter(spans, s -> s.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in basic]
     return found.select("doc_id", *counts,

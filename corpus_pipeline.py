@@ -18,7 +18,7 @@ from carefeed.llm.jaccard_join import drop_near_duplicates
 from carefeed.llm.mixing import mix_documents
 from carefeed.llm.packing import pack_documents
 from carefeed.llm.quality_classifier import keep_good
-from carefeed.llm.secrets import redact
+from carefeed.llm.secrets import ledger_folder, redact
 from carefeed.llm.text import read
 from carefeed.session import checkpoint_dir
 
@@ -35,7 +35,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets blotted out."""
-    return redact(docs)
+    return redact(docs, ledger=ledger_folder(spark))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
