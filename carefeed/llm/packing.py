@@ -12,10 +12,8 @@ any corpus and no task sees more than one block at a time.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,57 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from carefeed.llm.encoding import encoder
 from carefeed.llm.text import read, text_of
 from carefeed.session import checkpoint_dir
 
-#: Id that closes every document.
-END = 0
-
-
-#: How byte-level vocabularies split text before merging.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
-    """Ids of a byte-level vocabulary's tokens by their bytes.
-
-    Such files write printable Latin-1 bytes as themselves and number the other
-    bytes on from code point 256.
-    """
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    return {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items() if all(c in byte for c in token)}
-
-
-class Encoder:
-    """Token ids of texts, as a tokenizer file defines them.
-
-    The file's vocabulary is handed to a faster encoder, which gives the same
-    ids; texts that contain special tokens go to the tokenizer itself.
-    """
-
-    def __init__(self, path: str):
-        import tiktoken
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        ranks = byte_ranks({t: i for t, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if t not in special})
-        self.merges = tiktoken.Encoding("vocabulary", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
-        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
-
-    def encode(self, text: str) -> np.ndarray:
-        if self.special.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        return self.merges.encode_to_numpy(text, disallowed_special=())
-
-
-@lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    """One encoder per Python worker, kept between tasks."""
-    return Encoder(path)
-
 
 def cut(length: int, most: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: full ones at its end, a shorter one may begin it."""
@@ -91,11 +42,11 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, max_tokens: int) -> DataFr
                          StructField("length", LongType()), StructField("ids_crc32", LongType())])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer).document
         for batch in batches:
             rows = []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.append(encode(text), np.uint32(END)).astype("<u4", copy=False)
+                ids = encode(text)
                 rows += [(i, piece, start, length, zlib.crc32(ids[start:start + length]))
                          for piece, (start, length) in enumerate(cut(len(ids), max_tokens))]
             at, piece, *numbers = np.array(rows, np.int64).reshape(-1, 5).T
