@@ -202,9 +202,11 @@ def outgoing(payload: str | None, current: str | None, previous: str | None, del
     """What a state row sends: its deletion marker, or ``payload``, or the current document if that is unreadable.
 
     A deleted row that was never acknowledged is named by its current document.
+    A deletion that names nobody is not sent.
     """
     if deleted:
-        return dumps(tombstone(parse_object(previous) or parse_object(current)))
+        marker = tombstone(parse_object(previous) or parse_object(current))
+        return dumps(marker) if marker["la_child_id"] or marker["mis_child_id"] else None
     return payload if parse_object(payload) else current
 
 

@@ -27,14 +27,14 @@ def hashes_differ(a, b) -> Column:
 
 def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
                    revive: bool = False, stamp_once: bool = False, requeue_deletes: bool = False,
-                   baseline: str = "previous") -> DataFrame:
+                   baseline: str = "previous", stored: bool = False) -> DataFrame:
     """Merge a fresh snapshot into the state table: a left join plus an anti-join.
 
     ``snapshot`` has ``person_id, legacy_id, json_payload, current_hash``, one
     row per person.  Staged people missing from it are soft-deleted (re-stamped
     every run); matched people whose stored hash is NULL or differs become
-    updated and pending with the stored version moved to ``previous_*``; equal
-    hashes keep the row untouched (a deleted row stays deleted unless
+    updated and pending with the stored version moved to ``previous_*`` and keep
+    their ``legacy_id``; equal hashes keep the row untouched (a deleted row stays deleted unless
     ``revive``); new people are inserted as new and pending with fresh ids.
     Merging the same snapshot again at the same ``now`` changes nothing.
 
@@ -44,13 +44,13 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
     ``requeue_deletes`` sets deleted rows pending so their deletion is sent;
     ``baseline="acknowledged"`` keeps ``previous_*`` at the last acknowledged
     version while an update is still unsent, so the next delta covers both changes.
+    ``stored`` says that the snapshot is a written table already.
     """
     t = ts_lit(now)
-    # The snapshot (often the freshly built documents) is written once to the
-    # checkpoint folder: both branches below read it.
+    # Both branches below read the snapshot (often freshly built documents), so it is written once.
     n = snapshot.select(F.col("person_id").alias("_n_pid"), F.col("legacy_id").alias("_n_legacy"),
-                        F.col("json_payload").alias("_n_payload"), F.col("current_hash").alias("_n_hash")) \
-        .checkpoint(eager=True)
+                        F.col("json_payload").alias("_n_payload"), F.col("current_hash").alias("_n_hash"))
+    n = n if stored else n.checkpoint(eager=True)
     # Staged rows keep their place through a left join: the snapshot has one
     # row per person, and adaptive execution can split a staged person id
     # that repeats on many rows (a full outer join could not be split).
@@ -68,8 +68,7 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
         return F.when(changed, on_changed).otherwise(F.col(c))
 
     kept = j.select(
-        "id", "person_id",
-        pick("legacy_id", F.col("_n_legacy")).alias("legacy_id"),
+        "id", "person_id", "legacy_id",
         F.when(keep_baseline, F.col("previous_json_payload"))
         .otherwise(pick("previous_json_payload", F.col("json_payload"))).alias("previous_json_payload"),
         pick("json_payload", F.col("_n_payload")).alias("json_payload"),
@@ -104,6 +103,29 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
     return kept.unionByName(fresh.select(*STATE_COLUMNS))
 
 
+def apply_rebuilds(state: DataFrame, rebuilds: DataFrame, now: dt.datetime) -> DataFrame:
+    """Put rebuilt documents of some rows into the state.
+
+    ``rebuilds`` has ``id, json_payload, current_hash, deleted``, one row per
+    state row that was looked at.  A changed document takes its row's place as
+    updated and pending, and the stored one becomes the previous one; a deleted
+    row only changes its state.  Other rows stay as they are, and applying the
+    same rebuilds again changes nothing.
+    """
+    new = rebuilds.select(F.col("id").alias("_id"), F.col("json_payload").alias("_payload"), F.col("current_hash").alias("_hash"),
+                          F.col("deleted").alias("_deleted"))
+    gone = F.coalesce("_deleted", F.lit(False))
+    changed = F.col("_id").isNotNull() & ~gone & hashes_differ("current_hash", "_hash")
+    values = {"previous_json_payload": F.col("json_payload"), "previous_hash": F.col("current_hash"),
+              "json_payload": F.col("_payload"), "current_hash": F.col("_hash"), "partial_json_payload": F.lit(None).cast("string"),
+              "submission_status": F.lit("pending")}
+    return state.join(new, state["id"] == new["_id"], "left").withColumns({
+        **{c: F.when(changed, v).otherwise(F.col(c)) for c, v in values.items()},
+        "row_state": F.when(changed, F.lit("updated")).when(gone, F.lit("deleted")).otherwise(F.col("row_state")),
+        "last_updated": F.when(changed | gone, ts_lit(now)).otherwise(F.col("last_updated")),
+    }).select(*STATE_COLUMNS)
+
+
 def latest_versions(log: DataFrame) -> DataFrame:
     """Each person's newest logged version (greatest ``version_at``, ties by greatest id)."""
     from carefeed.operators.aggregates import first_per_key

@@ -265,7 +265,7 @@ def placement_rows(placements: DataFrame, cla: DataFrame, w: ReportingWindow,
     j = p.join(c, p["clap_cla_id"] == c["clae_cla_id"], "inner")
     if reasons == "min":
         from carefeed.operators.aggregates import collapse_min
-        j = j.withColumn("_sr", X.compact_code("clae_cla_episode_start_reason", 1)) \
+        j = j.withColumn("_sr", X.clean_code("clae_cla_episode_start_reason", 1)) \
             .withColumn("_er", X.compact_code("clae_cla_episode_ceased_reason", 3))
         keys = ["clae_referral_id", "clap_cla_placement_id", "clap_cla_placement_start_date",
                 "clap_cla_placement_end_date", "clap_cla_placement_postcode", "clap_cla_placement_type",
@@ -276,9 +276,9 @@ def placement_rows(placements: DataFrame, cla: DataFrame, w: ReportingWindow,
     item = F.struct(
         _ids("clap_cla_placement_id").alias("child_looked_after_placement_id"),
         X.iso_date(s).alias("start_date"),
-        X.compact_code("clae_cla_episode_start_reason", 1).alias("start_reason"),
+        X.clean_code("clae_cla_episode_start_reason", 1).alias("start_reason"),
         F.col("clap_cla_placement_postcode").alias("postcode"),
-        X.compact_code("clap_cla_placement_type", 3).alias("placement_type"),
+        X.clean_code("clap_cla_placement_type", 3).alias("placement_type"),
         X.iso_date(X.valid_end(s, e)).alias("end_date"),
         X.compact_code("clae_cla_episode_ceased_reason", 3).alias("end_reason"),
         F.col("clap_cla_placement_change_reason").alias("change_reason"),
@@ -584,9 +584,9 @@ WITH j AS (
   SELECT DISTINCT e.clae_referral_id AS referral_id, p.clap_cla_placement_start_date AS s,
     {{'child_looked_after_placement_id': left(p.clap_cla_placement_id, 36),
       'start_date': strftime(p.clap_cla_placement_start_date, '%Y-%m-%d'),
-      'start_reason': nullif(regexp_replace(left(e.clae_cla_episode_start_reason, 1), '[ \\t\\r\\n]', '', 'g'), ''),
+      'start_reason': nullif(left(trim(e.clae_cla_episode_start_reason, ' '), 1), ''),
       'postcode': p.clap_cla_placement_postcode,
-      'placement_type': nullif(regexp_replace(left(p.clap_cla_placement_type, 3), '[ \\t\\r\\n]', '', 'g'), ''),
+      'placement_type': nullif(left(trim(p.clap_cla_placement_type, ' '), 3), ''),
       'end_date': strftime(CASE WHEN p.clap_cla_placement_end_date >= p.clap_cla_placement_start_date
                                 THEN p.clap_cla_placement_end_date END, '%Y-%m-%d'),
       'end_reason': nullif(regexp_replace(left(e.clae_cla_episode_ceased_reason, 3), '[ \\t\\r\\n]', '', 'g'), ''),

@@ -18,7 +18,7 @@ from carefeed.functions import docudf as U
 from carefeed.functions.window import as_datetime
 from carefeed.operators import delivery as D
 from carefeed.plans.deltas import apply_partials, prepare_deltas_frame
-from carefeed.sources.schemas import BATCH_SCHEMA, RESPONSE_LOG_SCHEMA
+from carefeed.sources.schemas import BATCH_SCHEMA, RUN_LOG_SCHEMA
 from carefeed.sources.state import VersionedTable
 from carefeed.sources.tables import read_table
 
@@ -104,53 +104,60 @@ _WAVE_SCHEMA = StructType([*BATCH_SCHEMA.fields, StructField("wave", LongType())
 
 
 def submission_cycle(spark: SparkSession, state: DataFrame, transport, work_dir: str, mode: str = "full",
-                     now: dt.datetime | None = None, policy: D.DeliveryPolicy = D.DEFAULT_POLICY,
-                     size: int = 100, shards: int = 1, tasks: int | None = None, dry_run: bool = False,
-                     wave: int = WAVE, clock=None) -> tuple[DataFrame, DataFrame]:
-    """Send every ready record and return ``(new_state, response_log)``.
+                     now: dt.datetime | None = None, **options) -> tuple[DataFrame, DataFrame]:
+    """Send every ready record and return ``(new_state, response_log)``; options as for :func:`send_ready`."""
+    prepared = prepare_for_mode(state, mode)
+    if mode == "delta":  # diffs are parsed once, for the batches and for the new state
+        prepared = prepared.checkpoint()
+    log = send_ready(spark, prepared, transport, work_dir, mode, **options)
+    return record_run(spark, prepared, work_dir, now), log
+
+
+def send_ready(spark: SparkSession, prepared: DataFrame, transport, work_dir: str, mode: str = "full",
+               policy: D.DeliveryPolicy = D.DEFAULT_POLICY, size: int = 100, shards: int = 1, tasks: int | None = None,
+               dry_run: bool = False, wave: int = WAVE, clock=None, deletions: bool = True, isolate: bool = False,
+               with_ids: bool = False) -> DataFrame:
+    """Send every ready record of a state that :func:`prepare_for_mode` returned; returns the response log.
 
     ``work_dir`` holds the run: its batches, written before any is posted, and
     the responses, written after every ``wave`` of them.  Called again with the
-    folder of a run that stopped, it goes on from there: acknowledged batches
+    folder of a run that stopped, it goes on from there: acknowledged records
     are not sent again, the rest are.  So at most one wave is sent twice.
+
+    ``isolate`` sets refused records aside and posts the others of their batch
+    again (see :func:`carefeed.operators.delivery.deliver`).  Without
+    ``deletions`` a full run sends deleted rows' documents as they are stored.
     """
-    now = as_datetime(now)
-    prepared = prepare_for_mode(state, mode)
-    if mode == "delta":  # diffs are parsed once, for the batches and for the new state
-        prepared = prepared.checkpoint()
     batches, responses = run_tables(spark, work_dir)
     if batches.latest() is None:
         queued = X.lower_trim("submission_status").isin("pending", "error")
-        outgoing = prepared if mode == "delta" else \
+        outgoing = prepared if mode == "delta" or not deletions else \
             prepared.filter(queued).withColumn("json_payload", _outgoing("json_payload", queued))
         ready = pending_frame(outgoing, mode).filter("ready")
         made = D.make_batches(ready, size, shards)
         batches.write(made.withColumn("wave", F.floor((F.col("batch_id") - 1) / wave)).repartition("wave"), "wave")
     written = batches.read()
-    for number in _open_waves(written, responses.read_all()):
+    # One number per wave reaches the driver.
+    waves = D.open_records(written, responses.read_all(), isolate).select("wave").distinct().orderBy("wave").collect()
+    for number in [r["wave"] for r in waves]:
         log = responses.read_all()
         tried = log.groupBy("batch_id").agg(F.max("attempt").alias("tried"))
-        todo = written.filter(F.col("wave") == number).join(_acknowledged(log), "batch_id", "left_anti")
+        todo = D.open_records(written.filter(F.col("wave") == number), log, isolate)
         responses.write(D.deliver(todo.join(tried, "batch_id", "left"), transport, policy, dry_run=dry_run, tasks=tasks,
-                                  clock=clock))
-    log = responses.read_all()
-    return D.apply_outcomes(prepared, D.row_outcomes(log, written, now), "id"), log
+                                  clock=clock, isolate=isolate, with_ids=with_ids))
+    return responses.read_all()
+
+
+def record_run(spark: SparkSession, state: DataFrame, work_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """``state`` with the outcomes of a run, which may have started from an older version of it."""
+    batches, responses = run_tables(spark, work_dir)
+    return D.apply_outcomes(state, D.row_outcomes(responses.read_all(), batches.read(), as_datetime(now)), "id")
 
 
 def run_tables(spark: SparkSession, work_dir: str) -> tuple[VersionedTable, VersionedTable]:
     """A run's batches (one version) and responses (a version per wave)."""
     return (VersionedTable(spark, f"{work_dir}/batches", _WAVE_SCHEMA),
-            VersionedTable(spark, f"{work_dir}/responses", RESPONSE_LOG_SCHEMA))
-
-
-def _acknowledged(log: DataFrame) -> DataFrame:
-    return log.filter(F.col("http_status") == 200).select("batch_id").distinct()
-
-
-def _open_waves(batches: DataFrame, log: DataFrame) -> list[int]:
-    """Waves with batches that were not acknowledged, in order; one number per wave reaches the driver."""
-    left = batches.select("batch_id", "wave").join(_acknowledged(log), "batch_id", "left_anti")
-    return [r["wave"] for r in left.select("wave").distinct().orderBy("wave").collect()]
+            VersionedTable(spark, f"{work_dir}/responses", RUN_LOG_SCHEMA))
 
 
 def deliver_batches(spark: SparkSession, base_dir: str, dry_run: bool = True, transport=None,
@@ -159,7 +166,8 @@ def deliver_batches(spark: SparkSession, base_dir: str, dry_run: bool = True, tr
     ready = pending_frame(read_table(spark, base_dir, "api_data_staging"), "full").filter("ready")
     batches = D.make_batches(ready)
     fixed = dt.datetime(2026, 9, 30)
-    return D.deliver(batches, transport, policy, dry_run=dry_run or transport is None, clock=lambda: fixed)
+    return D.deliver(batches, transport, policy, dry_run=dry_run or transport is None, clock=lambda: fixed) \
+        .drop("positions")
 
 
 # ------------------------------------------------------ reference SQL (DuckDB)

@@ -1,10 +1,11 @@
 """The nightly build and the submission runs, end to end.
 
 ``nightly_build`` validates the sources (advisory), selects the cohort, builds
-and fingerprints each document, backs up the prior state and merges the result
+and fingerprints each document, pins the prior state as its backup and merges the result
 into a new state version.  ``submit`` selects ready rows, batches, posts and
 writes back outcomes.  Both take a state root on shared storage and never
-overwrite a version that may be read.
+overwrite a version that may be read.  They may overlap: each puts its own
+changes into the newest state.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ from carefeed.plans.documents import cohort_documents
 from carefeed.sources.tables import load_sources, read_table
 
 
-def stage_frame(tables: dict[str, DataFrame], state: DataFrame, run_date, now, hash: str = "document",
-                **merge_options) -> DataFrame:
-    """The merged state for one build: cohort documents merged into ``state``.
+def build_frame(tables: dict[str, DataFrame], run_date, hash: str = "document") -> DataFrame:
+    """The cohort's documents with their fingerprints.
 
     ``hash="document"`` fingerprints the document text; ``hash="semantic"``
     uses the id-free projection, so renumbered source ids alone do not re-send.
@@ -35,7 +35,13 @@ def stage_frame(tables: dict[str, DataFrame], state: DataFrame, run_date, now, h
         sem = semantic_projection(tables, docs.select("person_id"), w) \
             .select("person_id", fingerprint("semantic_payload").alias("_sem"))
         docs = docs.join(sem, "person_id", "left").withColumn("current_hash", F.col("_sem")).drop("_sem")
-    return merge_snapshot(state, docs, as_datetime(now), **merge_options)
+    return docs
+
+
+def stage_frame(tables: dict[str, DataFrame], state: DataFrame, run_date, now, hash: str = "document",
+                **merge_options) -> DataFrame:
+    """The merged state for one build: cohort documents merged into ``state``."""
+    return merge_snapshot(state, build_frame(tables, run_date, hash), as_datetime(now), **merge_options)
 
 
 def nightly_stage_build(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DATE, now=None) -> DataFrame:
@@ -49,30 +55,33 @@ def nightly_build(spark: SparkSession, source_dir: str, state_root: str, run_dat
                   now: dt.datetime | None = None, validate: bool = True) -> dict:
     """Run one nightly build and write the new state version.
 
-    Returns a small report: the validation rows (advisory), the backup and new
-    state version numbers.
+    Returns a small report: the validation rows (advisory), the number of the
+    state version that is kept as the backup (None on the first night) and that
+    of the new one.  A submission may end while documents are built: they are
+    then merged into the state that it left.
     """
     from carefeed.plans.checks import preflight_validation_report
-    from carefeed.sources.state import backup_state, state_table
+    from carefeed.sources.state import state_table
     report = preflight_validation_report(spark, source_dir).collect() if validate else []
+    now = as_datetime(now)
     live = state_table(spark, state_root)
-    backup_version, _ = backup_state(spark, state_root)
-    tables = load_sources(spark, source_dir, DOCUMENT_TABLES)
-    merged = stage_frame(tables, live.read(), run_date, now)
-    version = live.write(merged)
+    backup_version = live.pin(f"before-build-{now:%Y%m%dT%H%M%S}")
+    documents = build_frame(load_sources(spark, source_dir, DOCUMENT_TABLES), run_date).checkpoint()
+    version = live.update(lambda state: merge_snapshot(state, documents, now, stored=True))
     return {"validation": report, "backup_version": backup_version, "state_version": version}
 
 
 def submit(spark: SparkSession, state_root: str, run_dir: str, transport, mode: str = "full",
            now: dt.datetime | None = None, **kw) -> dict:
-    """Deliver ready records from the latest state and write the updated state version.
+    """Deliver ready records from the latest state and write their outcomes into the state.
 
     To resume a run that stopped, call this again with its ``run_dir``: batches
-    that were acknowledged are not sent again.
+    that were acknowledged are not sent again.  Sending may take hours; outcomes
+    go into whatever state is the newest by then.
     """
-    from carefeed.plans.delivery import submission_cycle
+    from carefeed.plans.delivery import prepare_for_mode, record_run, send_ready
     from carefeed.sources.state import state_table
     live = state_table(spark, state_root)
-    new_state, log = submission_cycle(spark, live.read(), transport, run_dir, mode=mode, now=now, **kw)
-    version = live.write(new_state)
+    log = send_ready(spark, prepare_for_mode(live.read(), mode), transport, run_dir, mode, **kw)
+    version = live.update(lambda state: record_run(spark, prepare_for_mode(state, mode), run_dir, now))
     return {"state_version": version, "attempts": log.count()}

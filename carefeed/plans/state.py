@@ -14,7 +14,7 @@ from carefeed.sources.tables import read_table
 
 
 def id_snapshot(person: DataFrame) -> DataFrame:
-    """A snapshot of identifiers only: ``{la_child_id, mis_child_id}`` per person.
+    """A snapshot of identifiers only: ``{la_child_id, mis_child_id}`` per person, the second only where known.
 
     Its hash covers ``person_id|legacy_id`` so it changes exactly when an
     identifier does.
@@ -22,8 +22,7 @@ def id_snapshot(person: DataFrame) -> DataFrame:
     legacy = X.clean_code("pers_legacy_id")
     return person.select(
         F.col("pers_person_id").alias("person_id"), legacy.alias("legacy_id"),
-        F.to_json(F.struct(F.col("pers_person_id").alias("la_child_id"), legacy.alias("mis_child_id")),
-                  {"ignoreNullFields": "false"}).alias("json_payload"),
+        F.to_json(F.struct(F.col("pers_person_id").alias("la_child_id"), legacy.alias("mis_child_id"))).alias("json_payload"),
         F.sha2(F.concat(F.col("pers_person_id"), F.lit("|"), F.coalesce(legacy, F.lit(""))), 256).alias("current_hash"),
     )
 
@@ -202,7 +201,8 @@ WITH snap AS (
   SELECT pers_person_id AS person_id, nullif(trim(pers_legacy_id, ' '), '') AS legacy FROM person),
 n AS (
   SELECT person_id AS n_pid, legacy AS n_legacy,
-    json_object('la_child_id', person_id, 'mis_child_id', legacy)::VARCHAR AS n_payload,
+    CASE WHEN legacy IS NULL THEN json_object('la_child_id', person_id)
+         ELSE json_object('la_child_id', person_id, 'mis_child_id', legacy) END::VARCHAR AS n_payload,
     sha256(person_id || '|' || coalesce(legacy, '')) AS n_hash FROM snap),
 j AS (
   SELECT s.*, n.*, n.n_pid IS NOT NULL AS in_n,
@@ -210,7 +210,7 @@ j AS (
   FROM api_data_staging s LEFT JOIN n ON s.person_id = n.n_pid),
 kept AS (
   SELECT id, person_id,
-    CASE WHEN changed THEN n_legacy ELSE legacy_id END AS legacy_id,
+    legacy_id,
     CASE WHEN changed THEN json_payload ELSE previous_json_payload END AS previous_json_payload,
     CASE WHEN changed THEN n_payload ELSE json_payload END AS json_payload,
     CASE WHEN changed THEN NULL ELSE partial_json_payload END AS partial_json_payload,

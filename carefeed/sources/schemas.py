@@ -123,6 +123,8 @@ RESPONSE_LOG_SCHEMA = StructType([
     StructField("sent_at", TS, True),
 ])
 SCHEMAS["api_response_log"] = RESPONSE_LOG_SCHEMA
+# A run's own log also says which places of the batch were posted; NULL: all of them.
+RUN_LOG_SCHEMA = StructType([*RESPONSE_LOG_SCHEMA.fields, StructField("positions", ArrayType(IntegerType(), True), True)])
 
 CORE_TABLES = (
     "person", "address", "disability", "sdq_scores", "cin_episodes", "cin_assessments",

@@ -1,14 +1,26 @@
 """A versioned state table on any Hadoop-compatible file system.
 
-Each write goes to a new ``version=NNNNNN`` folder and is complete once its
-``_SUCCESS`` marker exists; readers take the newest complete version.  A
-version being read is never overwritten, so a failed or killed write leaves the
-previous state readable, and a re-run simply writes the next version.  Backups
-are versions in a sibling ``backups`` folder.  One writer per table is assumed.
+Rows are written to a folder of their own, which becomes the next
+``version=NNNNNN`` once it is complete; readers take the newest version.  No
+version is ever overwritten, so a failed or killed write leaves the previous
+state readable, and a re-run simply writes the next version.
+
+Several runs may write at once.  The one that publishes a number first has it;
+the others apply their changes again, to the rows that the winner left (see
+:meth:`VersionedTable.update`).  This rests on renames that refuse an existing
+target, as HDFS has; stores without them need a single writer.
+
+A backup can be a version that is pinned, which costs no copy.  Old versions that
+nothing needs are listed by :meth:`VersionedTable.expendable`; removing them is
+left to whoever looks after the storage.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from carefeed.sources.files import file_system
@@ -58,19 +70,72 @@ class VersionedTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def next_version(self) -> int:
-        """The number that the next write takes; unfinished versions keep theirs."""
-        fs, p = file_system(self.spark, self.root)
-        names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
-        return max([int(n[len(PREFIX):]) for n in names if n.startswith(PREFIX)], default=0) + 1
-
     def write(self, df: DataFrame, *partition_by: str) -> int:
         """Write ``df`` as the next version and return its number."""
-        number = self.next_version()
+        folder = self._write_aside(df, *partition_by)
+        while True:
+            number = (self.latest() or 0) + 1
+            if self._publish(folder, number):
+                return number
+
+    def update(self, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Write ``change(newest version)`` as the next version and return its number.
+
+        If another run publishes a version in the meantime, ``change`` is applied
+        anew to that one, so neither run undoes the other.  It must derive
+        everything from the rows it is given.
+        """
+        while True:
+            start = self.latest()
+            folder = self._write_aside(change(self.read(start)))
+            if self._publish(folder, (start or 0) + 1):
+                return (start or 0) + 1
+            fs, path = file_system(self.spark, folder)
+            fs.delete(path, True)
+
+    def _write_aside(self, df: DataFrame, *partition_by: str) -> str:
+        folder = f"{self.root}/_writing-{uuid.uuid4().hex}"
         df.select([df[f.name].cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("errorifexists").partitionBy(*partition_by).parquet(self.path_of(number))
+            .write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
+        return folder
+
+    def _publish(self, folder: str, number: int) -> bool:
+        """Give a complete folder its number; false if another run has taken it."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        source, target = hadoop.Path(folder), hadoop.Path(self.path_of(number))
+        files = hadoop.FileContext.getFileContext(
+            source.getFileSystem(self.spark._jsc.hadoopConfiguration()).getUri(), self.spark._jsc.hadoopConfiguration())
+        options = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        try:
+            files.rename(source, target, options)
+            return True
+        except Py4JJavaError as e:
+            if e.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+                return False
+            raise
+
+    def pin(self, name: str, version: int | None = None) -> int | None:
+        """Keep a version (by default the newest) under ``name``, however old it gets.  Returns its number.
+
+        No data moves.  Pinning a table without versions pins nothing.
+        """
+        number = self.latest() if version is None else version
+        if number is not None:
+            fs, path = file_system(self.spark, f"{self.root}/_pins/{name}/{number}")
+            fs.create(path, True).close()
         return number
 
+    def pins(self) -> dict[str, int]:
+        """Pinned versions by name; a name that was pinned again stands for its last version."""
+        fs, path = file_system(self.spark, f"{self.root}/_pins")
+        names = fs.listStatus(path) if fs.exists(path) else []
+        return {n.getPath().getName(): max(int(v.getPath().getName()) for v in fs.listStatus(n.getPath())) for n in names}
+
+    def expendable(self, keep: int = 7) -> list[str]:
+        """Folders of versions that are neither pinned nor among the newest ``keep``, oldest first."""
+        pinned = set(self.pins().values())
+        return [self.path_of(v) for v in self.versions()[:-keep or None] if v not in pinned]
+
 
 def state_table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, f"{root.rstrip('/')}/state")

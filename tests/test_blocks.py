@@ -24,8 +24,8 @@ def test_placements_deduplicated_newest_first_and_bad_end_dropped(spark):
     got = B.placement_items(pl, cla, W).first()
     items = got["child_looked_after_placements"]
     assert [i["child_looked_after_placement_id"] for i in items] == ["pl2", "pl1"]
-    assert items[1]["end_date"] is None and items[1]["placement_type"] == "U4" and items[1]["end_reason"] == "E4A"
-    assert items[0]["start_reason"] is None and items[1]["start_reason"] is None
+    assert items[1]["end_date"] is None and items[1]["placement_type"] == "U4 " and items[1]["end_reason"] == "E4A"
+    assert items[0]["start_reason"] == items[1]["start_reason"] == "S"
 
 
 def test_sdq_items_newest_first_with_date_only_items(spark):

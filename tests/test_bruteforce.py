@@ -128,7 +128,9 @@ def test_merge_state(spark, folder):
             assert (g["row_state"], g["submission_status"], g["current_hash"], g["previous_hash"]) == \
                 ("updated", "pending", h, s["current_hash"])
             assert g["previous_json_payload"] == s["json_payload"] and g["partial_json_payload"] is None
-            assert json.loads(g["json_payload"]) == {"la_child_id": s["person_id"], "mis_child_id": legacy}
+            assert json.loads(g["json_payload"]) == \
+                {"la_child_id": s["person_id"]} | ({"mis_child_id": legacy} if legacy else {})
+            assert g["legacy_id"] == s["legacy_id"]
         else:
             assert g == type(g)(**s) or g.asDict() == s
     new = [r for r in got if r["id"] not in {s["id"] for s in staged}]

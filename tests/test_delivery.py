@@ -199,6 +199,14 @@ def test_deletions_are_sent_as_deletions(spark, scratch_dir):
         assert {r["json_payload"] for r in new_state.collect()} == {live}
 
 
+def test_deletions_that_name_nobody_are_not_sent(spark, scratch_dir):
+    rows = [(1, "d", None, "{cut", '{"child_details":{}}', None, "h", "h", "pending", None, None, "deleted", None)]
+    for mode in ("delta", "full"):
+        state = spark.createDataFrame(rows, STATE_SCHEMA)
+        new_state, log = submission_cycle(spark, state, _service(), f"{scratch_dir}/{mode}", mode=mode, now=NOW, clock=lambda: NOW)
+        assert log.count() == 0 and new_state.first()["submission_status"] == "pending"
+
+
 def test_delta_run_sends_every_readable_document(spark, sf_dir, scratch_dir):
     from carefeed.functions import docjson as J
     from carefeed.sources.tables import read_table
@@ -250,3 +258,56 @@ def test_retry_after_is_honoured(spark):
     log = D.deliver(batches, service, D.DeliveryPolicy(attempts=3), clock=lambda: NOW,
                     sleep=waits.append).collect()
     assert [r["attempt"] for r in log] == [1, 2, 3] and all(r["http_status"] == 429 for r in log)
+
+
+def _particular_service(bad, names):
+    """A made-up receiving service that refuses batches with a bad record, naming the first one or none."""
+    def post(body, ids):
+        found = [i for i, n in enumerate(ids) if n in bad]
+        if found:
+            return 400, f"[{found[0]}] invalid" if names else "Bad Request"
+        return 200, json.dumps([f"2026-09-30_02:00:00.5_r-{x['la_child_id']}" for x in json.loads(body)])
+    return post
+
+
+@pytest.mark.parametrize("names", [True, False])
+@pytest.mark.parametrize("size", [1, 7, 100])
+def test_refused_records_do_not_hold_up_their_batch(spark, scratch_dir, names, size):
+    bad = {3, 4, 5, 20}
+    state = _state(spark, 30)
+    new_state, log = submission_cycle(spark, state, _particular_service(bad, names), scratch_dir, now=NOW, clock=lambda: NOW, size=size,
+                                      policy=D.DeliveryPolicy(per_second=None), isolate=True, with_ids=True)
+    rows = {r["id"]: r for r in new_state.collect()}
+    for i in range(1, 31):
+        if i in bad:
+            assert rows[i]["submission_status"] == "error" and rows[i]["api_response"].startswith("API error (400): Malformed Payload")
+        else:
+            assert (rows[i]["submission_status"], rows[i]["api_response"]) == ("sent", f"r-p{i}")
+    accepted = [p for r in log.collect() if r["http_status"] == 200 for p in r["person_ids"]]
+    assert len(accepted) == len(set(accepted)) == 26
+    # Everything is settled, so the run has nothing to resume.
+    posts = log.count()
+    submission_cycle(spark, state, None, scratch_dir, now=NOW, isolate=True)
+    assert run_tables(spark, scratch_dir)[1].read_all().count() == posts
+
+
+def test_a_stopped_isolating_run_posts_open_records_only(spark, scratch_dir):
+    state = _state(spark, 9)
+    calls = []
+
+    def failing(body, ids):
+        """Refuses record 2, then is out of order."""
+        calls.append(ids)
+        return (400, "[1] invalid") if len(calls) == 1 else (503, "down")
+
+    options = dict(now=NOW, clock=lambda: NOW, policy=D.DeliveryPolicy(per_second=None), isolate=True, with_ids=True)
+    submission_cycle(spark, state, failing, scratch_dir, **options)
+    new_state, log = submission_cycle(spark, state, _particular_service({2}, True), scratch_dir, **options)
+    last = log.orderBy(F.desc("attempt")).first()
+    assert last["http_status"] == 200 and last["person_ids"] == [f"p{i}" for i in (1, 3, 4, 5, 6, 7, 8, 9)]
+    assert {r["id"] for r in new_state.where("submission_status = 'error'").collect()} == {2}
+
+
+def test_array_items_keep_their_text():
+    items = ['{"a": "], [\\" ,"}', "{}", '{"b":[1, 2]}']
+    assert D.array_items(f"[{items[0]} , {items[1]},{items[2]}]") == items and D.array_items("[]") == []

@@ -7,7 +7,7 @@ import os
 
 from carefeed.plans.feed import nightly_build
 from carefeed.plans.state import append_versions
-from carefeed.sources.state import append_to_log, backup_table, read_log, state_table
+from carefeed.sources.state import append_to_log, read_log, state_table
 from tests.conftest import data_root
 
 NOW = dt.datetime(2026, 9, 30, 1, 0)
@@ -16,13 +16,13 @@ NOW = dt.datetime(2026, 9, 30, 1, 0)
 def test_two_nights(spark, scratch_dir):
     src = os.path.join(data_root(), "sf0.001")
     r1 = nightly_build(spark, src, scratch_dir, now=NOW)
-    assert r1["state_version"] == 1 and r1["backup_version"] == 1 and r1["validation"]
+    assert r1["state_version"] == 1 and r1["backup_version"] is None and r1["validation"]
     live = state_table(spark, scratch_dir)
     first = {r["person_id"]: r for r in live.read().collect()}
     assert first and all(r["row_state"] == "new" for r in first.values())
-    assert backup_table(spark, scratch_dir).read(1).count() == 0
     r2 = nightly_build(spark, src, scratch_dir, now=NOW + dt.timedelta(days=1), validate=False)
-    assert r2["state_version"] == 2 and backup_table(spark, scratch_dir).read(2).count() == len(first)
+    assert r2["state_version"] == 2 and r2["backup_version"] == 1
+    assert list(live.pins().values()) == [1] and live.expendable(keep=1) == []
     second = {r["person_id"]: r for r in live.read().collect()}
     # Same sources, same documents: nothing changes on the second night.
     assert {p: (r["id"], r["row_state"], r["current_hash"]) for p, r in second.items()} == \

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -106,3 +107,32 @@ def test_age_years_leap_day(spark):
     df = spark.createDataFrame([(dt.date(2012, 2, 29), dt.date(2026, 2, 28)), (dt.date(2012, 3, 1), dt.date(2026, 2, 28))],
                                "d date, a date")
     assert [r[0] for r in df.select(age_years("d", "a")).collect()] == [14, 13]
+
+
+def test_updates_of_two_writers_are_both_kept(spark, scratch_dir):
+    store = state_table(spark, scratch_dir)
+    rows = [(i, f"p{i}", None, None, "{}", None, "h", None, "pending", None, None, "new", None) for i in (1, 2)]
+    store.write(spark.createDataFrame(rows, STATE_SCHEMA))
+    starts = []
+
+    def slow(state):
+        """Marks row 1; the first time round, another run marks row 2 before this one can publish."""
+        starts.append(store.latest())
+        if len(starts) == 1:
+            store.update(lambda s: s.withColumn("row_state", F.expr("if(id = 2, 'deleted', row_state)")))
+        return state.withColumn("submission_status", F.expr("if(id = 1, 'sent', submission_status)"))
+
+    assert store.update(slow) == 3 and starts == [1, 2]
+    assert [tuple(r) for r in store.read().select("submission_status", "row_state").orderBy("id").collect()] == \
+        [("sent", "new"), ("pending", "deleted")]
+    assert [f for f in os.listdir(store.root) if f.startswith("_writing")] == []
+
+
+def test_pinned_versions_are_kept(spark, scratch_dir):
+    store = state_table(spark, scratch_dir)
+    assert store.pin("before") is None and store.pins() == {} and store.expendable() == []
+    for _ in range(4):
+        store.write(spark.createDataFrame([], STATE_SCHEMA))
+    store.pin("monthly", 2)
+    assert store.pins() == {"monthly": 2}
+    assert store.expendable(keep=1) == [store.path_of(1), store.path_of(3)]
