@@ -19,7 +19,7 @@ from carefeed.functions.window import DEFAULT_RUN_DATE, ReportingWindow, reporti
 from carefeed.operators.aggregates import activity_span as span_of
 from carefeed.operators.aggregates import count_flags
 from carefeed.operators.filters import active_members, drop_sentinels, ever_coded, in_window, overlaps
-from carefeed.operators.sets import reconcile, symmetric_difference, tagged_union
+from carefeed.operators.sets import reconcile, tagged_union
 from carefeed.sources.tables import read_table
 
 COHORT_GROUPS = ("active_referral", "awaiting_assessment", "cin_plan", "looked_after", "care_leaver")
@@ -261,10 +261,8 @@ def cohort_reconciliation(spark: SparkSession, base_dir: str, run_date=DEFAULT_R
 def cohort_changes_between_runs(spark: SparkSession, base_dir: str, earlier="2026-09-29",
                                 later=DEFAULT_RUN_DATE) -> DataFrame:
     """People who joined or left the cohort between two run dates."""
-    t = _tables(spark, base_dir, COHORT_TABLES)
-    a = spec_cohort_frame(t, reporting_window(earlier))
-    b = spec_cohort_frame(t, reporting_window(later))
-    return symmetric_difference(a, b, only_a="left", only_b="joined")
+    from carefeed.plans.membership import changes_between
+    return changes_between(_tables(spark, base_dir, COHORT_TABLES), earlier, later)
 
 
 def disabled_people(spark: SparkSession, base_dir: str) -> DataFrame:

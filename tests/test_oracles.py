@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from carefeed.plans import blocks, checks, cohort, deltas, delivery, documents, state
+from carefeed.plans import blocks, checks, cohort, deltas, delivery, documents, membership, state, unreported
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -28,7 +28,7 @@ CASES = [
     (delivery, "batch_attempt_profile"), (delivery, "error_attribution"), (deltas, "seed_partials"),
     (deltas, "tombstones"), (deltas, "delta_stats"), (deltas, "section_profile"), (delivery, "pending_ready_and_rejected"), (delivery, "rejected_summary"),
     (delivery, "receipt_matching"), (delivery, "apply_delivery_outcomes"), (state, "append_versions"), (state, "merge_state"),
-    (deltas, "unsent_deletions"),
+    (deltas, "unsent_deletions"), (membership, "cohort_membership_spells"), (unreported, "unreported_records"),
 ]
 
 
