@@ -2,17 +2,13 @@
 
 These are the small pure-Python pieces that work inside one stored document
 (whose keys are not known to a typed schema): strict object parsing, the
-recursive and keyed-array diffs, deletion markers, key-based pseudonymisation,
-date-shift scrambling and leaf comparison.  They hold no state and see one
-document pair at a time; ``carefeed.functions.docudf`` runs them over Arrow
+recursive and keyed-array diffs, deletion markers, field rules and leaf
+comparison.  They hold no state and see one document pair at a time; ``carefeed.functions.docudf`` runs them over Arrow
 batches inside Spark tasks.
 """
 
 from __future__ import annotations
 
-import contextlib
-import datetime as dt
-import hashlib
 import json
 import math
 import re
@@ -25,8 +21,6 @@ KEPT_ITEM_ARRAYS = ("social_care_episodes", "child_in_need_plans", "child_protec
 REQUIRED_FIELDS = ("la_child_id", "mis_child_id", "child_details")
 # Levels of nesting beyond which a document counts as unreadable.
 DEEPEST = 200
-# Keys whose string values are identifiers to pseudonymise, besides any key ending in _id.
-PUPIL_NUMBER_KEYS = ("unique_pupil_number", "former_unique_pupil_number")
 
 
 def _reject_constant(name):
@@ -225,113 +219,7 @@ def payload_reason(text: str | None) -> str | None:
     return None
 
 
-# ------------------------------------------------------------ pseudonymising
-def token(value: str, secret: str) -> str:
-    """A keyed, same-length, lower-case hex token for ``value``."""
-    out, i = [], 0
-    need = len(value)
-    while sum(len(x) for x in out) < need:
-        out.append(hashlib.sha256(f"{secret}:{value}:{i}".encode("utf-8", "backslashreplace")).hexdigest())
-        i += 1
-    return "".join(out)[:need]
-
-
-def _is_identifier_key(k: str) -> bool:
-    return k.endswith("_id") or k in PUPIL_NUMBER_KEYS
-
-
-def rekey(v: Any, secret: str, key: str | None = None) -> Any:
-    """Replace every identifier string at any depth with its keyed token.
-
-    A string is an identifier when its key (or, inside an array, the array's
-    key) ends in ``_id`` or names a pupil number.
-    """
-    if isinstance(v, dict):
-        return {k: rekey(x, secret, k) for k, x in v.items()}
-    if isinstance(v, list):
-        return [rekey(x, secret, key) for x in v]
-    if isinstance(v, str) and key is not None and _is_identifier_key(key):
-        return token(v, secret)
-    return v
-
-
-# Code lists a scrambled document draws replacement values from.
-SEX_CODES = ["M", "F", "U"]
-ETHNICITY_CODES = ["WBRI", "WIRI", "WIRT", "WOTH", "WROM", "MWBC", "MWBA", "MWAS", "MOTH", "AIND", "APKN",
-                   "ABAN", "AOTH", "BCRB", "BAFR", "BOTH", "CHNE", "OOTH", "REFU", "NOBT"]
-REFERRAL_SOURCE_CODES = ["1A", "1B", "1C", "1D", "1E", "1F", "2A", "2B", "3A", "3B", "3C", "3D", "3E", "3F",
-                         "4", "5A", "5B", "5C", "5D", "6", "7", "8", "9", "10"]
-CLOSURE_REASON_CODES = ["RC1", "RC2", "RC3", "RC4", "RC5", "RC6", "RC7", "RC8", "RC9"]
-START_REASON_CODES = ["B", "E", "G", "J", "L", "S", "T", "U", "V"]
-PLACEMENT_TYPE_CODES = ["K1", "K2", "P1", "P2", "P3", "R1", "R2", "R3", "R5", "S1", "T0", "T1", "T2", "T3",
-                        "T4", "U1", "U2", "U3", "U4", "U5", "U6", "Z1"]
-DISABILITY_CODES = ["NONE", "MOB", "HAND", "PC", "INC", "COMM", "LD", "HEAR", "VIS", "BEH", "CON", "AUT", "DDA"]
-CODE_LISTS = {
-    "sex": SEX_CODES, "ethnicity": ETHNICITY_CODES, "referral_source": REFERRAL_SOURCE_CODES,
-    "closure_reason": CLOSURE_REASON_CODES, "start_reason": START_REASON_CODES,
-    "placement_type": PLACEMENT_TYPE_CODES, "disabilities": DISABILITY_CODES,
-}
-NAME_KEYS = ("first_name", "surname")
-_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}\Z")
-
-
-def _h(secret: str, *parts: str) -> int:
-    return int.from_bytes(hashlib.sha256(":".join((secret,) + parts).encode("utf-8", "backslashreplace")).digest()[:8], "big")
-
-
-def day_shift(person: str, secret: str, max_shift_days: int) -> int:
-    """A whole number of days from 1 to the maximum, fixed by person and secret."""
-    return 1 + _h(secret, "shift", person) % max(1, int(max_shift_days))
-
-
-def _dates(v: Any, key: str = "") -> Iterator[dt.date]:
-    """The valid dates of a document, identifiers aside."""
-    if isinstance(v, (dict, list)):
-        for k, x in v.items() if isinstance(v, dict) else ((key, x) for x in v):
-            yield from _dates(x, k)
-    elif isinstance(v, str) and _DATE.match(v) and not key.endswith("_id"):
-        with contextlib.suppress(ValueError):
-            yield dt.date.fromisoformat(v)
-
-
-def scramble(doc: dict, secret: str, max_shift_days: int = 180) -> dict:
-    """Placeholder names, codes redrawn from their lists, every date moved by one per-person shift.
-
-    Dates move back, so that open ends such as 9999-12-31 stay valid; only a
-    document with a date too early for that has its dates moved forward.
-    """
-    person = str(doc.get("la_child_id"))
-    shift = dt.timedelta(days=day_shift(person, secret, max_shift_days))
-    if min(_dates(doc), default=dt.date.max) - dt.date.min >= shift:
-        shift = -shift
-
-    def walk(v, key, path):
-        if isinstance(v, dict):
-            return {k: walk(x, k, f"{path}.{k}") for k, x in v.items()}
-        if isinstance(v, list):
-            if key == "disabilities":
-                codes = CODE_LISTS["disabilities"]
-                return [codes[_h(secret, person, path, str(i)) % len(codes)] if isinstance(x, str) else x
-                        for i, x in enumerate(v)]
-            return [walk(x, key, f"{path}[{i}]") for i, x in enumerate(v)]
-        if not isinstance(v, str):
-            return v
-        if key in NAME_KEYS:
-            out = f"{'Name' if key == 'first_name' else 'Family'}{_h(secret, person, path) % 100000:05d}"
-            return out if out != v else out + "X"
-        if key in CODE_LISTS and key != "disabilities":
-            codes = CODE_LISTS[key]
-            return codes[_h(secret, person, path) % len(codes)]
-        if _DATE.match(v) and not key.endswith("_id"):
-            try:
-                return (dt.date.fromisoformat(v) + shift).isoformat()
-            except (ValueError, OverflowError):  # no such day, or none on either side of a span of all years
-                return v
-        return v
-
-    return walk(doc, "", "$")
-
-
+# ------------------------------------------------------- checks of documents
 SENSITIVE_KEYS = ("la_child_id", "mis_child_id", "unique_pupil_number", "first_name", "surname",
                   "date_of_birth", "postcode")
 _MISSING = object()

@@ -110,26 +110,6 @@ def outgoing(payload, current, previous, deleted) -> Column:
     return _outgoing(payload, current, previous, deleted)
 
 
-def rekey(c, secret: str) -> Column:
-    @pandas_udf(_S)
-    def _rekey(text: pd.Series) -> pd.Series:
-        def one(t):
-            d = J.parse_object(_none(t))
-            return None if d is None else J.dumps(J.rekey(d, secret))
-        return text.map(one)
-    return _rekey(F.col(c))
-
-
-def scramble(c, secret: str, max_shift_days: int = 180) -> Column:
-    @pandas_udf(_S)
-    def _scramble(text: pd.Series) -> pd.Series:
-        def one(t):
-            d = J.parse_object(_none(t))
-            return None if d is None else J.dumps(J.scramble(d, secret, max_shift_days))
-        return text.map(one)
-    return _scramble(F.col(c))
-
-
 @pandas_udf(_LEAVES)
 def _survivors(orig: pd.Series, other: pd.Series) -> pd.Series:
     def one(o, x):

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 STRING = r'"(?:[^"\\]++|\\.)*+"'
 KEY = STRING + r"\s*+:\s*+"
-#: A key with its string or list of strings; else a lone string, or a key of something else with its colon.
-FIELD = rf"{KEY}(?:{STRING}|\[\s*+{STRING}(?:\s*+,\s*+{STRING})*+\s*+\])|{STRING}(?:\s*+:)?+"
+#: A key with its string or its list of plain values; else a lone string, or a key of something else with its colon.
+FIELD = rf'{KEY}(?:{STRING}|\[[^\[\]{{}}"]*+(?:{STRING}[^\[\]{{}}"]*+)++\])|{STRING}(?:\s*+:)?+'
 
 
 def _replace_each(text: Column, pattern: str, new: Callable[[Column], Column]) -> Column:
@@ -27,7 +27,7 @@ def _replace_each(text: Column, pattern: str, new: Callable[[Column], Column]) -
 def replace_strings(text: Column, new: Callable[[Column, Column], Column]) -> Column:
     """``text`` with every string value replaced by ``new(key, value)``.
 
-    A string in a list has the list's key; one without a key has the empty key.
+    A string in a list of plain values has the list's key; others in lists have the empty key.
     ``new`` returns plain text without quotes or backslashes, or null to keep
     the value as it is.
     """

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefeed.functions import docudf as U
+from carefeed.functions.pseudonyms import rekeyed_text, scrambled_text
 from carefeed.sources.tables import read_table
 
 SECRET_CONF = "spark.carefeed.pseudonymisation.secret"
@@ -25,18 +26,16 @@ def _secret(spark: SparkSession, secret: str | None) -> str:
 def rekey_documents(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
     """Every identifier and pupil number replaced by a same-length keyed token."""
     secret = _secret(spark, secret)
-    s = read_table(spark, base_dir, "api_data_staging")
-    out = s.select("id", U.rekey("json_payload", secret).alias("json_payload"))
-    return out.filter(F.col("json_payload").isNotNull())
+    s = read_table(spark, base_dir, "api_data_staging").where(U.is_json_object("json_payload"))
+    return s.select("id", rekeyed_text(F.col("json_payload"), secret).alias("json_payload"))
 
 
 def scramble_documents(spark: SparkSession, base_dir: str, secret: str | None = None,
                        max_shift_days: int = 180) -> DataFrame:
     """Test documents: placeholder names, codes redrawn from their lists, dates shifted per person."""
     secret = _secret(spark, secret)
-    s = read_table(spark, base_dir, "api_data_staging")
-    out = s.select("id", U.scramble("json_payload", secret, max_shift_days).alias("json_payload"))
-    return out.filter(F.col("json_payload").isNotNull())
+    s = read_table(spark, base_dir, "api_data_staging").where(U.is_json_object("json_payload"))
+    return s.select("id", scrambled_text(F.col("json_payload"), F.col("person_id"), secret, max_shift_days).alias("json_payload"))
 
 
 def unchanged_values_frame(pairs: DataFrame, original: str, counterpart: str) -> DataFrame:

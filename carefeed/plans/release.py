@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from carefeed.functions import docudf as U
-from carefeed.functions.docjson import CODE_LISTS, PUPIL_NUMBER_KEYS
-from carefeed.functions.jsontext import replace_strings
+from carefeed.functions.pseudonyms import anonymised_text, token
 from carefeed.functions.window import as_datetime, ts_lit
 from carefeed.sources.schemas import STATE_SCHEMA
 from carefeed.sources.state import VersionedTable
@@ -27,49 +26,12 @@ RELEASE_SCHEMA = StructType([STATE_SCHEMA[c] for c in _COLUMNS])
 QUARANTINE_SCHEMA = StructType([StructField("id", LongType()), StructField("paths", ArrayType(StringType()))])
 
 
-def token(value: Column, secret: str) -> Column:
-    """A keyed lower-case hex token as long as ``value``; null stays null."""
-    blocks = F.sequence(F.lit(0), F.floor(F.length(value) / 64).cast("int"))
-    hashes = F.transform(blocks, lambda i: F.sha2(F.concat(F.lit(f"{secret}:"), value, F.lit(":"), i.cast("string")), 256))
-    return F.substring(F.array_join(hashes, ""), F.lit(1), F.length(value))
-
-
-def anonymised_text(text: Column, person: Column, secret: str, max_shift_days: int) -> Column:
-    """A document with made-up names, codes, dates and postcodes, and tokens for ids.
-
-    All dates of a person move back by the same number of days.  Where that would
-    leave the calendar, in documents with a date before the year 1000, they move forward.
-    """
-    def number(*parts: Column) -> Column:
-        """A repeatable whole number below 16^7."""
-        digest = F.sha2(F.concat_ws(":", F.lit(secret), *parts), 256)
-        return F.conv(F.substring(digest, 1, 7), 16, 10).cast("int")
-
-    days = 1 + number(F.lit("shift"), F.coalesce(person, F.lit(""))) % max(1, max_shift_days)
-    shift = F.when(text.rlike(r'"0\d{3}-\d\d-\d\d"'), days).otherwise(-days)
-
-    def replaced(key: Column, value: Column) -> Column:
-        def five() -> Column:
-            return F.lpad((number(key, value) % 100_000).cast("string"), 5, "0")
-
-        date = F.when(value.rlike(r"\A\d{4}-\d\d-\d\d\z"), value.try_cast("date"))
-        out = F.when(key.endswith("_id") | key.isin(*PUPIL_NUMBER_KEYS), token(value, secret)) \
-            .when(key == "first_name", F.concat(F.lit("Name"), five())).when(key == "surname", F.concat(F.lit("Family"), five())) \
-            .when(key == "postcode", F.concat(F.lit("ZZ"), F.substring(five(), 1, 2), F.lit(" "), F.substring(five(), 3, 1), F.lit("ZZ")))
-        for name, codes in CODE_LISTS.items():
-            code = F.element_at(F.array(*map(F.lit, codes)), number(person, key, value) % len(codes) + 1)
-            out = out.when(key == name, code)
-        return out.when(date.isNotNull(), F.date_format(F.date_add(date, shift), "yyyy-MM-dd"))
-
-    return replace_strings(text, replaced)
-
-
 def anonymised_copy(state: DataFrame, secret: str, max_shift_days: int = 180, now: dt.datetime | None = None) -> DataFrame:
     """The copy of every row whose document is a JSON object, with ``survivors``: paths at which a real value is left.
 
     Equal ids have equal tokens in all rows and columns.
     """
-    readable = state.where(F.coalesce(U.payload_reason("json_payload"), F.lit("empty_object")) == "empty_object")
+    readable = state.where(U.is_json_object("json_payload"))
     nothing = F.lit(None).cast("string")
     copy = readable.select(
         "id", token(F.col("person_id"), secret).alias("person_id"), token(F.col("legacy_id"), secret).alias("legacy_id"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import random
 
@@ -58,27 +57,6 @@ def test_payload_reasons():
     assert J.payload_reason(' {"a":1}\n') is None
 
 
-def test_rekey_keeps_length_and_equal_values_equal():
-    doc = {"la_child_id": "12345", "child_details": {"unique_pupil_number": "A123456789012", "sex": "M"},
-           "social_care_episodes": [{"social_care_episode_id": "12345", "n_id": 3}]}
-    out = J.rekey(doc, "s")
-    assert len(out["la_child_id"]) == 5 and out["la_child_id"] == out["social_care_episodes"][0]["social_care_episode_id"]
-    assert out["child_details"]["sex"] == "M" and out["social_care_episodes"][0]["n_id"] == 3
-    assert len(J.token("x" * 100, "s")) == 100
-
-
-def test_scramble_shifts_every_date_by_one_amount():
-    # A made-up person for the test.
-    doc = {"la_child_id": "p1", "child_details": {"first_name": "Ann", "date_of_birth": "2010-01-01", "sex": "F"},
-           "social_care_episodes": [{"referral_date": "2020-02-29", "closure_date": "2020-03-10"}]}
-    out = J.scramble(doc, "s", 30)
-    import datetime as dt
-    d0 = dt.date.fromisoformat(out["child_details"]["date_of_birth"]) - dt.date(2010, 1, 1)
-    d1 = dt.date.fromisoformat(out["social_care_episodes"][0]["referral_date"]) - dt.date(2020, 2, 29)
-    assert d0 == d1 and d0.days != 0 and abs(d0.days) <= 30
-    assert out["child_details"]["first_name"] != "Ann" and out["child_details"]["sex"] in J.SEX_CODES
-
-
 def _model_keyed(curr, prev):
     """A direct restatement of the keyed-array rule, used as a brute-force check."""
     out = []
@@ -141,14 +119,6 @@ def test_hard_documents_never_stop_a_job():
         assert partial is None or partial.encode() and json.loads(partial)
         assert J.payload_reason(text) in (None, "invalid_json")
     doc = J.parse_object(HALF_EMOJI)
-    assert J.dumps(J.rekey(doc, "s")).encode() and J.dumps(J.scramble(doc, "s")).encode()
     assert [v for _, v in J.surviving_values(doc, doc)] and J.dumps(J.tombstone(doc)).encode()
     gone = J.removed_items({"social_care_episodes": []}, {"social_care_episodes": [doc]})
     assert gone and all(x is None or x.encode() for row in gone for x in row)
-
-
-def test_open_ended_dates_are_shifted_with_the_others():
-    for dates in (("9999-12-31", "2020-01-01"), ("0001-01-01", "0001-02-01"), ("0001-01-01", "9999-12-31")):
-        out = J.scramble({"la_child_id": "p", "start": dates[0], "end": dates[1]}, "s")
-        moved = [dt.date.fromisoformat(out[k]) - dt.date.fromisoformat(d) for k, d in zip(("start", "end"), dates)]
-        assert moved[0] == moved[1] != dt.timedelta(0) or dates[1] == "9999-12-31"

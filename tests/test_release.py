@@ -6,11 +6,13 @@ import datetime as dt
 import hashlib
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from carefeed.functions import docjson as J
+from carefeed.functions import pseudonyms as P
 from carefeed.functions.jsontext import replace_strings
 from carefeed.plans import release as R
 from carefeed.sources.schemas import STATE_SCHEMA
@@ -20,6 +22,12 @@ from tests.conftest import data_root
 SECRET = "made up for the test"
 
 
+def _token(value):
+    """The first characters of as many hashes as it takes."""
+    hashes = [hashlib.sha256(f"{SECRET}:{value}:{i}".encode()).hexdigest() for i in range(len(value) // 64 + 1)]
+    return "".join(hashes)[:len(value)]
+
+
 def _shape(v):
     if isinstance(v, dict):
         return {k: _shape(x) for k, x in v.items()}
@@ -48,16 +56,16 @@ def test_release_of_the_staged_state(spark, scratch_dir, folder):
         assert _shape(old) == _shape(new) and J.surviving_values(old, new) == []
         assert r["current_hash"] == hashlib.sha256(r["json_payload"].encode()).hexdigest()
         for column in ("person_id", "legacy_id"):
-            assert r[column] == (None if stored[i][column] is None else J.token(stored[i][column], SECRET))
+            assert r[column] == (None if stored[i][column] is None else _token(stored[i][column]))
         shifts = set()
         for (key, a), (_, b) in zip(_leaves(old), _leaves(new)):
             if not isinstance(a, str):
                 assert a == b
-            elif key.endswith("_id") or key in J.PUPIL_NUMBER_KEYS:
-                assert b == J.token(a, SECRET)
-            elif key in J.CODE_LISTS:
-                assert b in J.CODE_LISTS[key]
-            elif J._DATE.match(a):
+            elif key.endswith("_id") or key in P.PUPIL_NUMBER_KEYS:
+                assert b == _token(a)
+            elif key in P.CODE_LISTS:
+                assert b in P.CODE_LISTS[key]
+            elif re.fullmatch(r"\d{4}-\d\d-\d\d", a):
                 shifts.add((dt.date.fromisoformat(b) - dt.date.fromisoformat(a)).days)
             elif key in ("first_name", "surname", "postcode"):
                 assert a != b
@@ -90,3 +98,27 @@ def test_only_string_values_are_replaced(spark):
     got = spark.createDataFrame([(text,), ("{}",), (None,)], "t string").select(shown).collect()
     assert got[0][0] == r'{ "a" : "a=3", "b":[ "b=1" , "b=2" ],"c": {"d":null,"e":[1,"=1",true,{"a":"a=0"}]}, "f" : -1.5e3, "2020-01-01": {} }'
     assert (got[1][0], got[2][0]) == ("{}", None)
+
+
+def _texts(spark, expression, *texts):
+    return [json.loads(r[0]) for r in spark.createDataFrame([(t,) for t in texts], "t string").select(expression(F.col("t"))).collect()]
+
+
+def test_rekeyed_identifiers_keep_length_and_equality(spark):
+    doc = {"la_child_id": "12345", "child_details": {"unique_pupil_number": "A" * 130, "sex": "M"}, "old_id": ["12345", None, "é\\n"],
+           "social_care_episodes": [{"social_care_episode_id": "12345", "n_id": 3, "empty_id": ""}]}
+    got = _texts(spark, lambda t: P.rekeyed_text(t, SECRET), json.dumps(doc))[0]
+    doc["la_child_id"] = doc["social_care_episodes"][0]["social_care_episode_id"] = _token("12345")
+    doc["child_details"]["unique_pupil_number"] = _token("A" * 130)
+    doc["old_id"] = [_token("12345"), None, _token("é\\n")]
+    assert got == doc
+
+
+def test_dates_of_a_document_move_together(spark):
+    pairs = [("2020-02-29", "2020-03-10"), ("9999-12-31", "2020-01-01"), ("0001-01-01", "0001-02-01"), ("0001-01-01", "9999-12-31")]
+    moved = _texts(spark, lambda t: P.scrambled_text(t, F.lit("p"), SECRET, 30),
+                   *[json.dumps({"start": a, "end": b, "a_id": "2020-01-01", "note": "2020-13-01"}) for a, b in pairs])
+    for new, (a, b) in zip(moved, pairs):
+        shifts = [(dt.date.fromisoformat(new[k]) - dt.date.fromisoformat(old)).days for k, old in (("start", a), ("end", b))]
+        assert 0 < abs(shifts[0]) <= 30 and (shifts[0] == shifts[1] or b == new["end"] == "9999-12-31")
+        assert (new["a_id"], new["note"]) == ("2020-01-01", "2020-13-01")
