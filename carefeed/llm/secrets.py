@@ -12,63 +12,69 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carefeed.llm.text import read, text_of
+from carefeed.llm.text import let, read, text_of
+
+_LABEL = r"[A-Z0-9\x20]{0,40}PRIVATE KEY-----"
+#: A private key up to its last line, whatever stands between; without a last line, the key's headers and long lines only.
+PRIVATE_KEY = (rf"-----BEGIN {_LABEL}(?:(?:[^-]++|-{{1,4}}+[^-])*+-----END {_LABEL}"
+               r"|(?:[\r\n]++[A-Za-z-]++:\x20[^\r\n]*+)*+(?:\s*+[A-Za-z0-9+/=]{32,}+)*+)")
 
 #: Kinds in report order: pattern, the group whose length counts, least length.
-#: None of the patterns looks at what surrounds a match, and no group repeats,
-#: so matching takes linear time and constant stack on texts of any length.
+#: None of the patterns looks at what surrounds a match, and groups repeat
+#: without going back, so matching takes linear time and constant stack on texts
+#: of any length.
 RULES = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
     "github": (r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40),
-    "private": (r"-----BEGIN [A-Z0-9\x20]{0,40}PRIVATE KEY-----[A-Za-z0-9+/=\s]*", 0, 0),
+    "private": (PRIVATE_KEY, 0, 0),
 }
 
 #: Raise this when a rule changes, so that known blobs are scanned again.
-RULES_VERSION = 1
+RULES_VERSION = 2
 
 #: The setting that names the ledger folder of regular runs, on shared storage.
 LEDGER = "spark.carefeed.secrets.ledger"
 _ENTRIES = "blob string, rules_version int, spans array<struct<start:int,order:int,kind:string,end:int>>"
 
 
-def _spans(text: Column, kind: str, order: int) -> Column:
-    """Spans of one kind: array of (start, order, kind, end) in code points.
+def _matches(text: Column, kind: str, order: int) -> Column:
+    """Matches of one kind: their order, the text between them, and their lengths, in code points.
 
-    Splitting by the pattern gives the text between matches, so the lengths of
-    gaps and matches add up to each match's place.
+    Splitting by the pattern gives the text between matches, so running sums of
+    gaps and matches give each match's place.
     """
-    pattern, group, least = RULES[kind]
+    pattern, group, _ = RULES[kind]
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
     counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    parts = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), F.transform(found, F.length).alias("length"),
-                         F.transform(counted, F.length).alias("counted"))
-    none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
-
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + F.coalesce(part["length"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"), end.alias("end"))
-        spans = F.when(part["counted"] >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
-
-    placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(none)
+    parts = F.arrays_zip(F.transform(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), F.length).alias("gap"),
+                         F.transform(found, F.length).alias("length"), F.transform(counted, F.length).alias("counted"))
+    placed = F.transform(parts, lambda p, i: F.struct(
+        F.lit(order).alias("order"), i.alias("place"), p["gap"].alias("gap"), p["length"].alias("length"), p["counted"].alias("counted")))
+    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(
+        F.array().cast("array<struct<order:int,place:int,gap:int,length:int,counted:int>>"))
 
 
 def scan(blobs: DataFrame) -> DataFrame:
     """What the current rules find in each blob: ``blob, rules_version, spans``.
 
     ``spans`` is an array of (start, order, kind, end), sorted; places count
-    code points from 0, the end is exclusive.
+    code points from 0, the end is exclusive.  Matches are summed up as rows, so
+    the time grows with their number and no faster.
     """
-    found = F.array_sort(F.concat(*[_spans(F.col("text"), kind, i) for i, kind in enumerate(RULES)]))
-    return blobs.select("blob", F.lit(RULES_VERSION).alias("rules_version"), found.alias("spans"))
+    matches = F.concat(*[_matches(F.col("text"), kind, i) for i, kind in enumerate(RULES)])
+    rows = blobs.select("blob", F.explode_outer(matches).alias("m")).select("blob", "m.*")
+    so_far = Window.partitionBy("blob", "order").orderBy("place")
+    end = F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int")
+    kinds, least = (F.array(*map(F.lit, values)) for values in (list(RULES), [r[2] for r in RULES.values()]))
+    span = F.struct((F.col("end") - F.col("length")).alias("start"), "order", F.get(kinds, F.col("order")).alias("kind"), "end")
+    found = F.when(F.col("counted") >= F.get(least, F.col("order")), span)
+    return rows.withColumn("end", end).groupBy("blob").agg(F.array_sort(F.collect_list(found)).alias("spans")) \
+        .select("blob", F.lit(RULES_VERSION).alias("rules_version"), "spans")
 
 
 def address(text: Column) -> Column:
@@ -138,24 +144,36 @@ def redact(docs: DataFrame, mark: str = "[SECRET]", ledger: DataFrame | str | No
     unchanged.  ``ledger`` is used as in :func:`find_secrets`.
     """
     text = text_of(docs)
-    found = _found(docs, ledger)
+    spans = _found(docs, ledger).select("blob", F.inline("spans"))
+    before = Window.partitionBy("blob").orderBy("start", "order").rowsBetween(Window.unboundedPreceding, -1)
+    clear = F.when(F.col("start") >= F.col("first"), F.struct(F.col("first"), F.col("start").alias("end")))
+    kept = spans.withColumn("first", F.coalesce(F.max("end").over(before), F.lit(0))).groupBy("blob").agg(
+        F.array_sort(F.collect_list(clear)).alias("kept"), F.max("end").alias("rest"))
     rows = docs.select(address(text).alias("blob"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col("row.text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        piece = F.when(span["start"] >= state["at"], F.concat(gap, F.lit(mark))).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], piece).alias("text"))
-
-    rest = F.substring(F.col("row.text"), F.col("done.at") + 1, F.length("row.text"))
-    done = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step)
-    clean = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(F.concat("done.text", rest))
-    out = rows.join(found, "blob", "left").withColumn("done", done).withColumn("clean", clean)
-    changed = {"text": F.col("clean"),
-               "n_chars": F.when(F.col("spans").isNull(), F.col("row.n_chars"))
+    def without(blocks: Column) -> Column:
+        end = F.struct(F.col("rest").alias("first"), F.length("row.text").alias("end"))
+        return F.array_join(F.transform(F.concat("kept", F.array(end)), lambda k: _cut(blocks, k["first"], k["end"])), mark)
+
+    blocks = F.regexp_extract_all("row.text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    out = rows.join(kept, "blob", "left").withColumn("clean", F.when(F.col("kept").isNotNull(), let(blocks, without)))
+    changed = {"text": F.when(F.col("kept").isNull(), F.col("row.text")).otherwise(F.col("clean")),
+               "n_chars": F.when(F.col("kept").isNull(), F.col("row.n_chars"))
                .otherwise(F.length("clean").cast("long")) if "n_chars" in docs.columns else None}
     return out.select([changed[c].alias(c) if c in changed else F.col(f"row.`{c}`") for c in docs.columns])
 
 
+#: Code points in a block, for cutting pieces out of long texts without reading them from the beginning each time.
+BLOCK = 1024
+
+
+def _cut(blocks: Column, first: Column, end: Column) -> Column:
+    """The text from code point ``first`` to ``end`` of a text given in blocks."""
+    block = F.floor(first / BLOCK).cast("int")
+    held = F.array_join(F.slice(blocks, block + 1, F.ceil(end / BLOCK).cast("int") - block), "")
+    return F.when(end > first, F.substring(held, first % BLOCK + 1, end - first)).otherwise("")
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
