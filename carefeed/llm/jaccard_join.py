@@ -285,6 +285,17 @@ def _tie_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _edges(pairs)
 
 
+def _once_per_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose node did not occur before in the same task: repeated rows stay out of the shuffle that follows."""
+    seen: set[int] = set()
+    for batch in batches:
+        new = []
+        for node in batch.column("node").to_pylist():
+            new.append(node not in seen)
+            seen.add(node)
+        yield batch.filter(pa.array(new, pa.bool_()))
+
+
 def _link_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Edges between the items of each cluster that are linked, by exact comparison of their sets."""
     last, nodes, sets = None, [], []
@@ -304,6 +315,8 @@ def _link_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if (root, i, j) != last:
                 yield links()
                 last, nodes, sets = (root, i, j), [], []
+            if nodes and nodes[-1] == node:  # the same row, from another task
+                continue
             nodes.append(node)
             sets.append(shingles(text))
     yield links()
@@ -353,8 +366,9 @@ def _grouped(docs: DataFrame) -> DataFrame:
                .select("node", "root", "n", F.col("row.doc_id").alias("id"), F.col("row.text_key").alias("key")))
     texts = docs.select("doc_id", text_of(docs).alias("text")).withColumn("text_key", F.xxhash64("text"))
     gathered = (texts.join(members, texts["doc_id"].eqNullSafe(members["id"]) & (texts["text_key"] == members["key"]))
+                .select("root", "n", "node", "text").mapInArrow(_once_per_node, "root long, n long, node long, text string")
                 .select("root", _in_chunks("n", "node").alias("c"), "node", "text").select("root", "c.i", "c.j", "node", "text"))
-    links = gathered.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j").mapInArrow(_link_clusters, _EDGES)
+    links = gathered.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j", "node").mapInArrow(_link_clusters, _EDGES)
     groups = components(links)
 
     named = groups.join(items.select("node", "least_id"), "node")
