@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from carefeed.llm.encoding import encoder
 from carefeed.llm.text import read, text_of
@@ -32,26 +32,32 @@ def cut(length: int, most: int) -> list[tuple[int, int]]:
     return [(0, first)] * bool(first) + [(at, most) for at in range(first, length, most)]
 
 
-def tokenised_pieces(docs: DataFrame, tokenizer: str, max_tokens: int) -> DataFrame:
-    """Pieces of every document: ``doc_id, piece, start, length, ids_crc32``.
+def tokenised_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, with_ids: bool = False) -> DataFrame:
+    """Pieces of every document: ``doc_id, piece, start, length, ids_crc32`` and, if asked for, ``ids``.
 
     ``start`` counts the document's ids before the piece, ``ids_crc32`` is the
     checksum of its ids as little-endian unsigned 32-bit numbers.
     """
     schema = StructType([docs.schema["doc_id"], StructField("piece", IntegerType()), StructField("start", LongType()),
-                         StructField("length", LongType()), StructField("ids_crc32", LongType())])
+                         StructField("length", LongType()), StructField("ids_crc32", LongType()),
+                         *[StructField("ids", ArrayType(IntegerType()))] * with_ids])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).document
         for batch in batches:
-            rows = []
+            rows, held = [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 ids = encode(text)
+                if with_ids:
+                    held.append(ids)
                 rows += [(i, piece, start, length, zlib.crc32(ids[start:start + length]))
                          for piece, (start, length) in enumerate(cut(len(ids), max_tokens))]
             at, piece, *numbers = np.array(rows, np.int64).reshape(-1, 5).T
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(at)), pa.array(piece.astype(np.int32)),
-                                              *map(pa.array, numbers)], names=schema.names)
+            columns = [batch.column("doc_id").take(pa.array(at)), pa.array(piece.astype(np.int32)), *map(pa.array, numbers)]
+            if with_ids:  # pieces follow each other as the texts' ids do
+                ends = np.cumsum([0, *numbers[1]]).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([[], *held]).astype(np.int32))))
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return docs.select("doc_id", text_of(docs).alias("text")).mapInArrow(pieces, schema)
 
@@ -93,10 +99,12 @@ def best_fit(tokens: np.ndarray, capacity: tuple[int, int, int],
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, max_pieces: int | None = None,
-                   max_cost: int | None = None, block: int = 8192) -> DataFrame:
+                   max_cost: int | None = None, block: int = 8192, with_ids: bool = False) -> DataFrame:
     """Pack all documents into sequences; one row per piece.
 
-    Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+    Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``,
+    and ``ids`` before the last two if ``with_ids``: a sequence is then the ids
+    of its rows by ascending offset.
     ``tokenizer`` is the path of a tokenizer file that every executor can read.
     Each document's ids end with id 0; only documents of more than
     ``max_tokens`` ids are cut.  ``max_pieces`` and ``max_cost`` limit a
@@ -108,7 +116,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, max_
     checkpoint_dir(docs.sparkSession)
     capacity = (max_tokens, max_pieces or max_tokens, max_cost or max_tokens ** 2)
     # Written once: tokenising is the costly part, and row numbers must not change if a task is repeated.
-    pieces = tokenised_pieces(docs, tokenizer, max_tokens).checkpoint()
+    pieces = tokenised_pieces(docs, tokenizer, max_tokens, with_ids).checkpoint()
     blocks = max(1, -(-pieces.count() // block))
     dealt = pieces.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)))
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
