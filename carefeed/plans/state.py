@@ -182,7 +182,8 @@ WITH snap AS (
   SELECT pers_person_id AS person_id, nullif(trim(pers_legacy_id, ' '), '') AS legacy FROM person),
 s AS (
   SELECT person_id,
-    json_object('la_child_id', person_id, 'mis_child_id', legacy)::VARCHAR AS json_payload,
+    CASE WHEN legacy IS NULL THEN json_object('la_child_id', person_id)
+         ELSE json_object('la_child_id', person_id, 'mis_child_id', legacy) END::VARCHAR AS json_payload,
     sha256(person_id || '|' || coalesce(legacy, '')) AS current_hash FROM snap),
 latest AS (
   SELECT person_id, current_hash AS latest_hash FROM (
