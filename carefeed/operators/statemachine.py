@@ -25,9 +25,22 @@ def hashes_differ(a, b) -> Column:
     return ~F.lower(F.col(a) if isinstance(a, str) else a).eqNullSafe(F.lower(F.col(b) if isinstance(b, str) else b))
 
 
+def _outdated(stored: str, fresh: str) -> Column:
+    """The stored hash is missing, or another one than the fresh hash."""
+    return F.col(stored).isNull() | (F.lower(F.col(stored)) != F.lower(F.col(fresh)))
+
+
+def _is_deleted() -> Column:
+    return F.coalesce(F.lower(F.trim("row_state")) == "deleted", F.lit(False))
+
+
+def greatest_id(state: DataFrame) -> int:
+    return state.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+
+
 def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
                    revive: bool = False, stamp_once: bool = False, requeue_deletes: bool = False,
-                   baseline: str = "previous", stored: bool = False) -> DataFrame:
+                   baseline: str = "previous", stored: bool = False, last_id: int | None = None) -> DataFrame:
     """Merge a fresh snapshot into the state table: a left join plus an anti-join.
 
     ``snapshot`` has ``person_id, legacy_id, json_payload, current_hash``, one
@@ -44,7 +57,8 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
     ``requeue_deletes`` sets deleted rows pending so their deletion is sent;
     ``baseline="acknowledged"`` keeps ``previous_*`` at the last acknowledged
     version while an update is still unsent, so the next delta covers both changes.
-    ``stored`` says that the snapshot is a written table already.
+    ``stored`` says that the snapshot is a written table already.  ``last_id`` is
+    the greatest id in use where ``state`` is only a part of the table.
     """
     t = ts_lit(now)
     # Both branches below read the snapshot (often freshly built documents), so it is written once.
@@ -56,9 +70,9 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
     # that repeats on many rows (a full outer join could not be split).
     j = state.select(*STATE_COLUMNS).join(n, F.col("person_id") == F.col("_n_pid"), "left")
     in_n = F.col("_n_pid").isNotNull()
-    changed = in_n & (F.col("current_hash").isNull() | (F.lower(F.col("current_hash")) != F.lower(F.col("_n_hash"))))
+    changed = in_n & _outdated("current_hash", "_n_hash")
     gone = ~in_n
-    already_deleted = F.coalesce(F.lower(F.trim("row_state")) == "deleted", F.lit(False))
+    already_deleted = _is_deleted()
     newly_gone = gone & ~already_deleted if stamp_once else gone
     unsent = F.coalesce(F.lower(F.trim("submission_status")) != "sent", F.lit(True))
     keep_baseline = changed & F.lit(baseline == "acknowledged") & unsent & F.col("previous_hash").isNotNull()
@@ -90,7 +104,7 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
     # are sorted and numbered by per-partition offsets, so ids repeat across
     # re-runs, no single task sees all new people, and documents stay put.
     numbered = positions(new_ids.repartitionByRange("_n_pid"), None, ["_n_pid"], "_pos").withColumnRenamed("_n_pid", "_f_pid")
-    base = state.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+    base = greatest_id(state) if last_id is None else last_id
     fresh = n.join(numbered, F.col("_n_pid").eqNullSafe(F.col("_f_pid"))).select(
         (F.lit(int(base) + 1) + F.col("_pos")).cast("bigint").alias("id"),
         F.col("_n_pid").alias("person_id"), F.col("_n_legacy").alias("legacy_id"),
@@ -103,6 +117,21 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, now: dt.datetime,
     return kept.unionByName(fresh.select(*STATE_COLUMNS))
 
 
+def people_to_merge(state: DataFrame, snapshot: DataFrame, revive: bool = False) -> DataFrame:
+    """``person_id`` of everyone whose row a merge with ``stamp_once`` would change or add.
+
+    Only ids, hashes and row states are read, so no document moves.
+    """
+    fresh = snapshot.select(F.col("person_id").alias("_n_pid"), F.col("current_hash").alias("_n_hash"))
+    known = state.select("person_id", "current_hash", _is_deleted().alias("_deleted"))
+    there = F.col("_n_pid").isNotNull()
+    returned = F.lit(revive) & F.col("_deleted")
+    changed = known.join(fresh, F.col("person_id") == F.col("_n_pid"), "left") \
+        .where((there & (_outdated("current_hash", "_n_hash") | returned)) | (~there & ~F.col("_deleted")))
+    new = snapshot.select("person_id").join(state.select("person_id").distinct(), "person_id", "left_anti")
+    return changed.select("person_id").unionByName(new)
+
+
 def apply_rebuilds(state: DataFrame, rebuilds: DataFrame, now: dt.datetime) -> DataFrame:
     """Put rebuilt documents of some rows into the state.
 

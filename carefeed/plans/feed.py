@@ -13,11 +13,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carefeed.functions.window import DEFAULT_RUN_DATE, as_datetime, reporting_window
-from carefeed.operators.statemachine import merge_snapshot
+from carefeed.operators.statemachine import greatest_id, merge_snapshot, people_to_merge
 from carefeed.plans.blocks import DOCUMENT_TABLES
 from carefeed.plans.documents import cohort_documents
+from carefeed.plans.incremental import changed_documents, document_store
+from carefeed.sources.state import BucketedTable
 from carefeed.sources.tables import load_sources, read_table
 
 
@@ -31,7 +34,6 @@ def build_frame(tables: dict[str, DataFrame], run_date, hash: str = "document")
     docs = cohort_documents(tables, w)
     if hash == "semantic":
         from carefeed.plans.documents import fingerprint, semantic_projection
-        from pyspark.sql import functions as F
         sem = semantic_projection(tables, docs.select("person_id"), w) \
             .select("person_id", fingerprint("semantic_payload").alias("_sem"))
         docs = docs.join(sem, "person_id", "left").withColumn("current_hash", F.col("_sem")).drop("_sem")
@@ -51,37 +53,66 @@ def nightly_stage_build(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN
     return stage_frame(tables, state, run_date, now)
 
 
+def merge_changed(live: BucketedTable, documents: DataFrame, now: dt.datetime) -> int | None:
+    """Merge written documents into a bucketed state and return its newest version.
+
+    Ids and hashes alone tell whose row changes.  Stored documents are read and
+    written in those people's buckets only.  A deleted row is stamped once, when
+    its person goes missing; otherwise the result equals that of a full merge.
+    """
+    return live.update_some(
+        lambda state: people_to_merge(state, documents),
+        lambda rows, within: merge_snapshot(rows, within(documents), now, stored=True, stamp_once=True,
+                                            last_id=greatest_id(live.read())))
+
+
 def nightly_build(spark: SparkSession, source_dir: str, state_root: str, run_date=DEFAULT_RUN_DATE,
-                  now: dt.datetime | None = None, validate: bool = True) -> dict:
+                  now: dt.datetime | None = None, validate: bool = True, buckets: int | None = None) -> dict:
     """Run one nightly build and write the new state version.
 
     Returns a small report: the validation rows (advisory), the number of the
     state version that is kept as the backup (None on the first night) and that
     of the new one.  A submission may end while documents are built: they are
     then merged into the state that it left.
+
+    With ``buckets`` the state is kept in that many buckets of people, and the
+    run builds and writes only what changed since the last one.  Submissions
+    from that state need the same number.
     """
     from carefeed.plans.checks import preflight_validation_report
     from carefeed.sources.state import state_table
     report = preflight_validation_report(spark, source_dir).collect() if validate else []
     now = as_datetime(now)
-    live = state_table(spark, state_root)
+    live = state_table(spark, state_root, buckets)
     backup_version = live.pin(f"before-build-{now:%Y%m%dT%H%M%S}")
-    documents = build_frame(load_sources(spark, source_dir, DOCUMENT_TABLES), run_date).checkpoint()
-    version = live.update(lambda state: merge_snapshot(state, documents, now, stored=True))
+    tables = load_sources(spark, source_dir, DOCUMENT_TABLES)
+    if buckets:
+        documents = changed_documents(tables, reporting_window(run_date), document_store(spark, state_root, buckets))
+        version = merge_changed(live, documents, now)
+    else:
+        documents = build_frame(tables, run_date).checkpoint()
+        version = live.update(lambda state: merge_snapshot(state, documents, now, stored=True))
     return {"validation": report, "backup_version": backup_version, "state_version": version}
 
 
 def submit(spark: SparkSession, state_root: str, run_dir: str, transport, mode: str = "full",
-           now: dt.datetime | None = None, **kw) -> dict:
+           now: dt.datetime | None = None, buckets: int | None = None, **kw) -> dict:
     """Deliver ready records from the latest state and write their outcomes into the state.
 
     To resume a run that stopped, call this again with its ``run_dir``: batches
     that were acknowledged are not sent again.  Sending may take hours; outcomes
-    go into whatever state is the newest by then.
+    go into whatever state is the newest by then.  ``buckets`` is the number that
+    the state was built with; outcomes are then written to the buckets of the
+    people who were sent.
     """
-    from carefeed.plans.delivery import prepare_for_mode, record_run, send_ready
+    from carefeed.plans.delivery import prepare_for_mode, record_run, run_tables, send_ready
     from carefeed.sources.state import state_table
-    live = state_table(spark, state_root)
+    live = state_table(spark, state_root, buckets)
     log = send_ready(spark, prepare_for_mode(live.read(), mode), transport, run_dir, mode, **kw)
-    version = live.update(lambda state: record_run(spark, prepare_for_mode(state, mode), run_dir, now))
+    if buckets:
+        sent = run_tables(spark, run_dir)[0].read().select(F.explode("person_ids").alias("person_id"))
+        version = live.update_some(lambda state: sent,
+                                   lambda rows, _: record_run(spark, prepare_for_mode(rows, mode), run_dir, now))
+    else:
+        version = live.update(lambda state: record_run(spark, prepare_for_mode(state, mode), run_dir, now))
     return {"state_version": version, "attempts": log.count()}

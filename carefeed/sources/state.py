@@ -18,10 +18,11 @@ left to whoever looks after the storage.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carefeed.sources.files import file_system
 from carefeed.sources.schemas import STATE_SCHEMA
@@ -90,13 +91,19 @@ class VersionedTable:
             folder = self._write_aside(change(self.read(start)))
             if self._publish(folder, (start or 0) + 1):
                 return (start or 0) + 1
-            fs, path = file_system(self.spark, folder)
-            fs.delete(path, True)
+            self._discard(folder)
+
+    def _discard(self, folder: str) -> None:
+        """Remove a folder that this run wrote and could not publish."""
+        fs, path = file_system(self.spark, folder)
+        fs.delete(path, True)
+
+    def _typed(self, df: DataFrame) -> DataFrame:
+        return df.select([df[f.name].cast(f.dataType) for f in self.schema.fields])
 
     def _write_aside(self, df: DataFrame, *partition_by: str) -> str:
         folder = f"{self.root}/_writing-{uuid.uuid4().hex}"
-        df.select([df[f.name].cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
+        self._typed(df).write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
         return folder
 
     def _publish(self, folder: str, number: int) -> bool:
@@ -137,8 +144,97 @@ class VersionedTable:
         return [self.path_of(v) for v in self.versions()[:-keep or None] if v not in pinned]
 
 
-def state_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root.rstrip('/')}/state")
+class BucketedTable(VersionedTable):
+    """A versioned table cut into buckets by a key, of which a version may hold only some.
+
+    A bucket's rows stand in the newest version that has it, so a run writes the
+    buckets that it changes and leaves all other files alone.  A version that
+    holds all rows is marked; nothing older is looked up.  The number of buckets
+    cannot change later, so it is part of the folder's name.
+    """
+
+    WHOLE = "_whole"
+
+    def __init__(self, spark: SparkSession, root: str, schema=STATE_SCHEMA, key: str = "person_id", buckets: int = 256):
+        super().__init__(spark, f"{root.rstrip('/')}-by-{buckets}", schema)
+        self.key, self.buckets = key, buckets
+
+    def bucket(self) -> Column:
+        """The bucket of a row, from its key; rows without a key share one."""
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def folders(self, version: int | None = None) -> dict[int, str]:
+        """Where each bucket's rows stand in the given or newest version."""
+        found: dict[int, str] = {}
+        for v in reversed([v for v in self.versions() if version is None or v <= version]):
+            fs, path = file_system(self.spark, self.path_of(v))
+            names = [s.getPath().getName() for s in fs.listStatus(path)]
+            for name in names:
+                if name.startswith("bucket="):
+                    found.setdefault(int(name[len("bucket="):]), f"{self.path_of(v)}/{name}")
+            if self.WHOLE in names:
+                break
+        return found
+
+    def read(self, version: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The given or newest version, or only some buckets of it."""
+        paths = [p for b, p in sorted(self.folders(version).items()) if buckets is None or b in buckets]
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read_all(self) -> DataFrame:
+        raise NotImplementedError("versions of a bucketed table hold only what changed")
+
+    def update_some(self, affected: Callable[[DataFrame], DataFrame],
+                    change: Callable[[DataFrame, Callable[[DataFrame], DataFrame]], DataFrame]) -> int | None:
+        """Write the buckets that a change affects as the next version and return the newest version's number.
+
+        ``affected`` gets all rows and returns those keys (with the key column)
+        whose rows change or are new; it should read few columns.  ``change``
+        gets the rows of their buckets, and a function that keeps the rows of
+        the same buckets in any other table with the key column.  Where nothing
+        changes, nothing is written.  As in :meth:`update`, both are called anew
+        if another run publishes first.
+        """
+        while True:
+            start = self.latest()
+            chosen = [r[0] for r in affected(self.read(start)).select(self.bucket()).distinct().collect()]
+            if not chosen:
+                return start
+            rows = self.read(start, chosen)
+            folder = self._write_buckets(change(rows, lambda df: df.where(self.bucket().isin(chosen))))
+            if self._publish(folder, (start or 0) + 1):
+                return (start or 0) + 1
+            self._discard(folder)
+
+    def _write_buckets(self, df: DataFrame) -> str:
+        folder = f"{self.root}/_writing-{uuid.uuid4().hex}"
+        # Rebalancing gives a bucket few files, and splits one that is too large for a task.
+        self._typed(df).withColumn("bucket", self.bucket()).hint("rebalance", F.col("bucket")) \
+            .write.mode("errorifexists").partitionBy("bucket").parquet(folder)
+        return folder
+
+    def _write_aside(self, df: DataFrame, *partition_by: str) -> str:
+        if partition_by:
+            raise ValueError("a bucketed table is partitioned by its buckets only")
+        folder = self._write_buckets(df)
+        fs, path = file_system(self.spark, f"{folder}/{self.WHOLE}")
+        fs.create(path, True).close()
+        return folder
+
+    def expendable(self, keep: int = 7) -> list[str]:
+        """Folders of buckets that neither a pinned version nor one of the newest ``keep`` reads."""
+        versions = self.versions()
+        kept = {*versions[-max(keep, 1):], *self.pins().values()}
+        needed = {p for v in kept for p in self.folders(v).values()}
+        return sorted({p for v in versions for p in self.folders(v).values()} - needed)
+
+
+def state_table(spark: SparkSession, root: str, buckets: int | None = None) -> VersionedTable:
+    """The live state under ``root``; with ``buckets``, the one that is stored in that many buckets."""
+    folder = f"{root.rstrip('/')}/state"
+    return BucketedTable(spark, folder, buckets=buckets) if buckets else VersionedTable(spark, folder)
 
 
 def backup_table(spark: SparkSession, root: str) -> VersionedTable:
