@@ -50,15 +50,15 @@ def format_rule(column: str, regex: str, **kw) -> Rule:
     return Rule(column, column, lambda c: ~c.rlike(regex), **kw)
 
 
-def _entries(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One (rule, bad value, bad key, real) entry per row and rule; passing entries carry NULLs."""
+def _entries(table: DataFrame, rules: Sequence[Rule], *by: str) -> DataFrame:
+    """One (rule, bad value, bad key, real) entry per row and rule, after the columns ``by``; passing entries carry NULLs."""
     entries = []
     for r in rules:
         v = r.value(F.col(r.column)) if r.value else F.col(r.column)
         k = F.col(r.key).cast("string") if r.key else F.lit(None).cast("string")
         bad = v.isNotNull() & F.coalesce(r.violates(v), F.lit(False))
         entries.append(F.struct(F.lit(r.name).alias("rule"), F.when(bad, v).alias("v"), F.when(bad, k).alias("k")))
-    return table.select(F.explode(F.array(*entries)).alias("e")).select("e.*", F.lit(1).alias("real"))
+    return table.select(*by, F.explode(F.array(*entries)).alias("e")).select(*by, "e.*", F.lit(1).alias("real"))
 
 
 def evaluate_many(spark: SparkSession, parts: Sequence[tuple[DataFrame, Sequence[Rule]]]) -> DataFrame:
@@ -70,14 +70,33 @@ def evaluate_many(spark: SparkSession, parts: Sequence[tuple[DataFrame, Sequence
     itself is unioned in as literal rows, so a rule over an empty table still
     reports (with NULL violations) and no join is needed.
     """
-    all_rules = [r for _, rules in parts for r in rules]
-    meta = {r.name: (i, r) for i, r in enumerate(all_rules)}
+    entries = [_entries(table, rules) for table, rules in parts]
+    return report(spark, [r for _, rules in parts for r in rules], entries)
+
+
+def summarise(table: DataFrame, rules: Sequence[Rule], by: str) -> DataFrame:
+    """What :func:`report` needs to know of each part of a table: ``by, rule, v, k, real``.
+
+    A part (such as a file) has one row per rule and distinct violating value
+    and one for all that pass, so summaries of parts can stand for their rows.
+    """
+    return _entries(table, rules, by).groupBy(by, "rule", "v").agg(F.max("k").alias("k"), F.sum("real").alias("real"))
+
+
+def meaning(rules: Sequence[Rule]) -> str:
+    """A text that changes when a rule judges otherwise; summaries by other rules are of no use."""
+    return "\n".join(f"{r.name} {r.key} {(r.value or (lambda c: c))(F.col(r.column))} {r.violates(F.col(r.column))}" for r in rules)
+
+
+def report(spark: SparkSession, rules: Sequence[Rule], entries: Sequence[DataFrame]) -> DataFrame:
+    """One row per rule from the entries or summaries (``rule, v, k, real``) of all tables."""
+    meta = {r.name: (i, r) for i, r in enumerate(rules)}
     schema = StructType([StructField("rule", StringType()), StructField("v", StringType()),
                          StructField("k", StringType()), StructField("real", IntegerType())])
     from carefeed.sources.tables import literal_rows
-    out = literal_rows(spark, [(r.name, None, None, 0) for r in all_rules], schema)
-    for table, rules in parts:
-        out = out.unionByName(_entries(table, rules))
+    out = literal_rows(spark, [(r.name, None, None, 0) for r in rules], schema)
+    for found in entries:
+        out = out.unionByName(found)
     agg = out.groupBy("rule").agg(F.count_distinct("v").alias("violations"), F.max("v").alias("ex_v"),
                                   F.max("k").alias("ex_k"), F.sum("real").alias("rows"))
     entity = F.create_map(*[x for n, (_, r) in meta.items() for x in (F.lit(n), F.lit(r.entity))])

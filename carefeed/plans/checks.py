@@ -7,17 +7,21 @@ for all of its rules.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from carefeed.functions import docudf as U
 from carefeed.operators.validation import (Rule, code_rule, evaluate, evaluate_many, format_rule, length_rule,
-                                           pattern_rule)
+                                           meaning, pattern_rule, report, summarise)
 from carefeed.plans.delivery import pending_frame
 from carefeed.sources.schemas import OPTIONAL_TABLES
-from carefeed.sources.tables import read_table
+from carefeed.sources.state import VersionedTable
+from carefeed.sources.tables import FILE, files_of, read_some_files, read_table
 
 ID_CHARS = r"\A[A-Za-z0-9_-]*\z"
 UPN_FORMAT = r"\A[A-Za-z0-9]{13}\z"
@@ -88,7 +92,7 @@ def safeguarding_rules() -> dict[str, list[Rule]]:
 
 
 def _evaluate_tables(spark: SparkSession, base_dir: str, rules: dict[str, list[Rule]]) -> DataFrame:
-    return evaluate_many(spark, [(read_table(spark, base_dir, table, optional=table in OPTIONAL_TABLES), found)
+    return evaluate_many(spark, [(read_table(spark, base_dir, table, optional=table in OPTIONAL_TABLES, distinct=False), found)
                                  for table, found in rules.items()])
 
 
@@ -169,15 +173,54 @@ def preflight_validation_report(spark: SparkSession, base_dir: str, failing_only
 
     Each table is scanned once for all of its rules.
     """
-    out = _evaluate_tables(spark, base_dir, all_rules()).select(F.col("rule").alias("check_id"), "entity",
-                     F.element_at(F.split("rule", ":"), 2).alias("rule"), "violations",
-                     "example_value", "example_key")
-    if failing_only:
-        out = out.filter(F.col("violations") > 0)
+    out = _as_report(_evaluate_tables(spark, base_dir, all_rules()))
+    return out.filter(F.col("violations") > 0) if failing_only else out
+
+
+def _as_report(found: DataFrame) -> DataFrame:
+    out = found.select(F.col("rule").alias("check_id"), "entity", F.element_at(F.split("rule", ":"), 2).alias("rule"),
+                       "violations", "example_value", "example_key")
     # The report has one row per rule; sort it in one partition.
     return out.coalesce(1).orderBy(F.col("violations").desc_nulls_last(), F.col("check_id"))
 
 
+SUMMARY_SCHEMA = StructType([StructField("file", FILE), StructField("real", LongType()),
+                             *[StructField(c, StringType()) for c in ("source", "meaning", "rule", "v", "k")]])
+
+
+def summary_store(spark: SparkSession, root: str) -> VersionedTable:
+    """Where the findings in each file are kept; a run adds a version with those of new files."""
+    return VersionedTable(spark, f"{root.rstrip('/')}/validation", SUMMARY_SCHEMA)
+
+
+def changed_files_report(spark: SparkSession, base_dir: str, store: VersionedTable) -> DataFrame:
+    """The same as :func:`preflight_validation_report`, reading only files that are new or changed since an earlier run.
+
+    ``base_dir`` is a folder.  Findings in other files come from ``store``; those
+    in files that are gone, or by rules that have changed since, do not count.
+    Names of new files reach the driver, their rows do not.
+    """
+    known, rules = store.read_all(), all_rules()
+    added, current = [], []
+    for table, found in rules.items():
+        text = hashlib.sha256(meaning(found).encode()).hexdigest()
+        files = files_of(spark, base_dir, table)
+        seen = known.where((F.col("source") == table) & (F.col("meaning") == text))
+        new = files.join(seen.select("file").distinct(), "file", "left_anti")
+        paths = [r["path"] for r in new.select("path").collect()]
+        current.append(files.select(F.lit(table).alias("source"), F.lit(text).alias("meaning"), "file"))
+        if paths:
+            findings = summarise(read_some_files(spark, base_dir, table, paths), found, "file")
+            # A file without rows is noted too, so that it is not read again.
+            noted = new.select("file", *[F.lit(None).cast(SUMMARY_SCHEMA[c].dataType).alias(c) for c in ("rule", "v", "k", "real")])
+            added.append(findings.unionByName(noted).withColumns({"source": F.lit(table), "meaning": F.lit(text)}))
+    if added:
+        store.write(reduce(DataFrame.unionByName, added))
+    findings = store.read_all().where(F.col("rule").isNotNull()) \
+        .join(reduce(DataFrame.unionByName, current), ["source", "meaning", "file"], "left_semi")
+    return _as_report(report(spark, [r for found in rules.values() for r in found], [findings.select("rule", "v", "k", "real")]))
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 def _distinct_rule_sql(table, col, bad, value=None):
     v = value or col

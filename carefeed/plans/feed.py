@@ -76,12 +76,16 @@ def nightly_build(spark: SparkSession, source_dir: str, state_root: str, run_dat
     then merged into the state that it left.
 
     With ``buckets`` the state is kept in that many buckets of people, and the
-    run builds and writes only what changed since the last one.  Submissions
+    run validates, builds and writes only what changed since the last one.  Submissions
     from that state need the same number.
     """
-    from carefeed.plans.checks import preflight_validation_report
+    from carefeed.plans.checks import changed_files_report, preflight_validation_report, summary_store
     from carefeed.sources.state import state_table
-    report = preflight_validation_report(spark, source_dir).collect() if validate else []
+    report = []
+    if validate:
+        by_file = buckets and not source_dir.startswith("catalog:")
+        report = (changed_files_report(spark, source_dir, summary_store(spark, state_root)) if by_file
+                  else preflight_validation_report(spark, source_dir)).collect()
     now = as_datetime(now)
     live = state_table(spark, state_root, buckets)
     backup_version = live.pin(f"before-build-{now:%Y%m%dT%H%M%S}")

@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Folded:
-    """Where a table's rows are kept: the holding table, its columns, and how to read them."""
+    """Where a table's rows are kept: the holding table, its columns, and how to read them.
+
+    With ``repeats``, the holder may repeat a row many times.
+    """
 
     holder: str
     columns: str
     unfold: Callable[[DataFrame], DataFrame]
+    repeats: bool = False
 
 
 def _conferences(enquiries: DataFrame) -> DataFrame:
@@ -32,7 +36,7 @@ def _professionals(involvements: DataFrame) -> DataFrame:
     # Every involvement repeats its professional's details.  Where these are gone, both are NULL.
     details = ("prof_social_worker_registration_no", "prof_staff_id")
     return involvements.where(F.coalesce(*details).isNotNull()) \
-        .select(F.col("invo_professional_id").alias("prof_professional_id"), *details).distinct()
+        .select(F.col("invo_professional_id").alias("prof_professional_id"), *details)
 
 
 def _immigration(statuses: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ FOLDED = {
     "initial_cp_conference": Folded("s47_enquiry", "s47e_s47_enquiry_id string, s47e_icpc_dates array<timestamp_ntz>",
                                     _conferences),
     "professionals": Folded("involvements", "invo_professional_id string, prof_social_worker_registration_no string, "
-                                            "prof_staff_id string", _professionals),
+                                            "prof_staff_id string", _professionals, repeats=True),
     "immigration_status": Folded("legal_status", _LEGAL, _immigration),
     "permanence": Folded("legal_status", _LEGAL, _permanence),
 }

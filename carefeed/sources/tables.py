@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from carefeed.session import prepare
 from carefeed.sources.files import path_exists
@@ -56,11 +57,12 @@ def table_exists(spark: SparkSession, base: str, name: str) -> bool:
     return path_exists(spark, _path(base, name))
 
 
-def read_table(spark: SparkSession, base: str, name: str, optional: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, base: str, name: str, optional: bool = False, distinct: bool = True) -> DataFrame:
     """Read one extract table with its declared schema.
 
     An ``optional`` table that is missing is read from the table that it is
-    folded into, if there is one, and is empty otherwise.
+    folded into, if there is one, and is empty otherwise.  Without ``distinct``
+    its rows may repeat there, which saves a shuffle where repeats do no harm.
 
     ``base`` is a folder holding ``<name>.parquet`` files, or ``catalog:<db>`` to
     read catalog tables named ``<db>.<name>``; ``catalog:<db>:<prefix>`` reads
@@ -72,10 +74,44 @@ def read_table(spark: SparkSession, base: str, name: str, optional: bool = False
         return _read(spark, base, name, schema)
     folded = FOLDED.get(name)
     if folded and table_exists(spark, base, folded.holder):
-        return folded.unfold(_read(spark, base, folded.holder, StructType.fromDDL(folded.columns)))
+        rows = folded.unfold(_read(spark, base, folded.holder, StructType.fromDDL(folded.columns)))
+        return rows.distinct() if folded.repeats and distinct else rows
     return empty_table(spark, schema)
 
 
+def files_of(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """``path, file``: the files in the folder ``base`` that hold a table's rows, also where it is folded into another.
+
+    ``file`` has the name, size and time of change that rows of the file carry
+    as metadata.  File contents are not read.
+    """
+    folded = FOLDED.get(name)
+    holder = name if table_exists(spark, base, name) or not folded else folded.holder
+    if not table_exists(spark, base, holder):
+        return spark.createDataFrame([], StructType([StructField("path", StringType()), StructField("file", FILE)]))
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(_path(base, holder)) \
+        .select("path", file_identity())
+
+
+#: What tells one state of a file from another.
+FILE = StructType([StructField("file_path", StringType()), StructField("file_size", LongType()),
+                   StructField("file_modification_time", TimestampType())])
+
+
+def file_identity() -> Column:
+    """The file that a row was read from; only for rows that come straight from files."""
+    return F.struct(*[F.col(f"_metadata.{f}").alias(f) for f in ("file_path", "file_size", "file_modification_time")]) \
+        .cast(FILE).alias("file")
+
+
+def read_some_files(spark: SparkSession, base: str, name: str, paths: list[str]) -> DataFrame:
+    """A table's rows in some of its files, maybe repeated, with the column ``file``."""
+    folded = None if table_exists(spark, base, name) else FOLDED.get(name)
+    schema = StructType.fromDDL(folded.columns) if folded else SCHEMAS[name]
+    rows = spark.read.schema(schema).parquet(*paths)
+    return (folded.unfold(rows) if folded else rows).select("*", file_identity())
+
+
 def _read(spark: SparkSession, base: str, name: str, schema: StructType) -> DataFrame:
     if base.startswith("catalog:"):
         df = spark.table(_catalog_name(base, name))

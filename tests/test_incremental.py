@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carefeed.functions.window import reporting_window
 from carefeed.operators.statemachine import merge_snapshot
 from carefeed.plans.blocks import DOCUMENT_TABLES
+from carefeed.plans.checks import preflight_validation_report
 from carefeed.plans.documents import cohort_documents
 from carefeed.plans.feed import merge_changed, nightly_build, submit
 from carefeed.plans.incremental import changed_documents, document_store, people_to_rebuild, source_digests
@@ -117,8 +118,8 @@ def test_digest_ignores_order_and_sees_repeats(spark):
 
 def test_build_and_submit_in_buckets(spark, scratch_dir):
     source = os.path.join(data_root(), "sf0.001")
-    built = nightly_build(spark, source, scratch_dir, now=NOW, validate=False, buckets=8)
-    assert built["state_version"] == 1
+    built = nightly_build(spark, source, scratch_dir, now=NOW, buckets=8)
+    assert built["state_version"] == 1 and built["validation"] == preflight_validation_report(spark, source).collect()
     sent = submit(spark, scratch_dir, os.path.join(scratch_dir, "run"), _accepting_service(), now=NOW,
                   clock=lambda: NOW, buckets=8)
     live = state_table(spark, scratch_dir, 8)
