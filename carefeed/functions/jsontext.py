@@ -12,16 +12,22 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRING = r'"(?:[^"\\]++|\\.)*+"'
-KEY = STRING + r"\s*+:\s*+"
-#: A key with its string or its list of plain values; else a lone string, or a key of something else with its colon.
-FIELD = rf'{KEY}(?:{STRING}|\[[^\[\]{{}}"]*+(?:{STRING}[^\[\]{{}}"]*+)++\])|{STRING}(?:\s*+:)?+'
+INSIDE = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+STRING = f'"{INSIDE}"'
+LIST = rf'\[[^\[\]{{}}"]*+(?:{STRING}[^\[\]{{}}"]*+)++\]'
+#: What stands before a value, with its key if it has one; then a string, a list of plain values, or nothing.
+PIECE = rf'([^"]*+(?:"({INSIDE})"\s*+:\s*+)?+)({STRING}|{LIST}|)'
+ITEM = f'([^"]*+)({STRING}|)'
 
 
-def _replace_each(text: Column, pattern: str, new: Callable[[Column], Column]) -> Column:
-    """``text`` with ``new`` of every match of ``pattern``, a match at a time."""
-    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), new)
-    return F.array_join(F.zip_with(F.split(text, pattern, -1), F.concat(found, F.array(F.lit(""))), lambda gap, n: F.concat(gap, n)), "")
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _groups(text: Column, pattern: str, **groups: int) -> Column:
+    """The named groups of every match of ``pattern``, as an array of structs."""
+    return F.arrays_zip(*[F.regexp_extract_all(text, F.lit(pattern), F.lit(i)).alias(name) for name, i in groups.items()])
 
 
 def replace_strings(text: Column, new: Callable[[Column, Column], Column]) -> Column:
@@ -31,16 +37,17 @@ def replace_strings(text: Column, new: Callable[[Column, Column], Column]) -> Co
     ``new`` returns plain text without quotes or backslashes, or null to keep
     the value as it is.
     """
-    def one(key: Column, written: Column) -> Column:
+    def string(key: Column, written: Column) -> Column:
         inside = F.substring(written, F.lit(2), F.length(written) - 2)
         value = F.when(inside.contains("\\"), F.get_json_object(F.concat(F.lit('{"v":'), written, F.lit("}")), "$.v")).otherwise(inside)
-        return F.coalesce(F.concat(F.lit('"'), new(key, value), F.lit('"')), written)
+        return F.coalesce(F.concat(F.lit('"'), once(value, lambda v: new(key, v)), F.lit('"')), written)
+
+    def item(key: Column, i: Column) -> Column:
+        return F.concat(i["before"], F.when(i["written"] == "", "").otherwise(string(key, i["written"])))
 
-    def field(f: Column) -> Column:
-        head = F.regexp_extract(f, f"^{KEY}", 0)
-        key = F.regexp_extract(head, STRING, 0)
-        key = F.substring(key, F.lit(2), F.length(key) - 2)
-        rest = F.substring(f, F.length(head) + 1, F.length(f))
-        return F.concat(head, _replace_each(rest, STRING, lambda written: one(key, written)))
+    def piece(p: Column) -> Column:
+        items = F.transform(_groups(p["written"], ITEM, before=1, written=2), lambda i: item(p["key"], i))
+        return F.concat(p["before"], F.when(p["written"] == "", "").when(p["written"].startswith("["), F.array_join(items, ""))
+                        .otherwise(string(p["key"], p["written"])))
 
-    return _replace_each(text, FIELD, field)
+    return F.array_join(F.transform(_groups(text, PIECE, before=1, key=2, written=3), piece), "")

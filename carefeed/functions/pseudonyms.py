@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carefeed.functions.jsontext import replace_strings
+from carefeed.functions.jsontext import once, replace_strings
 
 # Keys of identifiers, besides those that end in _id.
 PUPIL_NUMBER_KEYS = ("unique_pupil_number", "former_unique_pupil_number")
@@ -66,7 +66,7 @@ def scrambled_text(text: Column, person: Column, secret: str, max_shift_days: in
     days = 1 + _number(max(1, int(max_shift_days)), secret, F.lit("shift"), F.coalesce(person, F.lit("")))
     shift = F.when(text.rlike(r'"0\d{3}-\d\d-\d\d"'), days).otherwise(-days)
 
-    def replaced(key: Column, value: Column) -> Column:
+    def replaced(key: Column, value: Column, shift: Column) -> Column:
         def name(prefix: str) -> Column:
             new = F.concat(F.lit(prefix), _number(100_000, secret, key, value).cast("string"))
             return F.when(new == value, F.concat(new, F.lit("X"))).otherwise(new)
@@ -78,10 +78,10 @@ def scrambled_text(text: Column, person: Column, secret: str, max_shift_days: in
         date = F.when(value.rlike(r"\A\d{4}-\d\d-\d\d\z"), value.try_cast("date"))
         moved = F.date_add(date, shift)
         # An open end that would leave the calendar stays.
-        out = out.when(~key.endswith("_id") & (moved <= "9999-12-31"), F.date_format(moved, "yyyy-MM-dd"))
+        out = out.when(~key.endswith("_id") & (moved <= "9999-12-31"), moved.cast("string"))
         return F.coalesce(also(key, value), out)
 
-    return replace_strings(text, replaced)
+    return once(shift, lambda days: replace_strings(text, lambda key, value: replaced(key, value, days)))
 
 
 def anonymised_text(text: Column, person: Column, secret: str, max_shift_days: int = 180) -> Column:

@@ -100,6 +100,13 @@ def test_only_string_values_are_replaced(spark):
     assert (got[1][0], got[2][0]) == ("{}", None)
 
 
+def test_a_documents_shift_is_worked_out_once(spark):
+    """Worked out per value, it would hash the person and search the whole text for every date."""
+    copy = spark.createDataFrame([("{}", "p")], "t string, p string").select(P.anonymised_text(F.col("t"), F.col("p"), SECRET).alias("t"))
+    plan = copy._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("d{3}-") == 1
+
+
 def _texts(spark, expression, *texts):
     return [json.loads(r[0]) for r in spark.createDataFrame([(t,) for t in texts], "t string").select(expression(F.col("t"))).collect()]
 
