@@ -24,6 +24,12 @@ _REMOVED = ArrayType(StructType([StructField("array_name", _S), StructField("epi
                                  StructField("item_key", _S), StructField("item_id", _S)]))
 
 
+def _run_once(helper):
+    """Keeps Spark from running a helper again, in workers of its own, for a later filter on its result."""
+    return helper.asNondeterministic()
+
+
+@_run_once
 @pandas_udf(_S)
 def _payload_reason(text: pd.Series) -> pd.Series:
     return text.map(lambda t: J.payload_reason(None if pd.isna(t) else t))

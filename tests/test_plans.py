@@ -8,6 +8,7 @@ import os
 import pytest
 
 from carefeed.plans import blocks, checks, cohort, deltas, delivery, documents, pseudonymise, state
+from carefeed.sources.tables import read_table
 from tests.conftest import data_root
 
 NATIVE = [
@@ -46,6 +47,15 @@ def test_native_queries_stay_in_the_jvm(spark, module, name):
     assert not any(p in plan for p in PYTHON)
 
 
+@pytest.mark.parametrize("name", ["isolated run"])
+def test_documents_pass_each_python_helper_once(spark, name):
+    """A helper that runs again for a filter on its result takes a second set of Python workers."""
+    folder = os.path.join(data_root(), "sf0.01")
+    staged = read_table(spark, folder, "api_data_staging")
+    frames = {"isolated run": lambda: delivery.pending_frame(staged).filter("ready")}
+    assert _plan(frames[name]()).count("ArrowEvalPython") == 1
+
+
 def test_window_filters_reach_the_scan(spark):
     df = cohort.referrals_in_window(spark, os.path.join(data_root(), "sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
