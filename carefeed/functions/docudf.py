@@ -54,6 +54,7 @@ def _none(x):
     return None if x is None or (isinstance(x, float) and pd.isna(x)) else x
 
 
+@_run_once
 @pandas_udf(_S)
 def _object_diff(curr: pd.Series, prev: pd.Series) -> pd.Series:
     def one(c, p):
@@ -68,6 +69,7 @@ def object_diff(curr, prev) -> Column:
     return _object_diff(F.col(curr), F.col(prev))
 
 
+@_run_once
 @pandas_udf(_S)
 def _episodes_diff(curr: pd.Series, prev: pd.Series) -> pd.Series:
     def one(c, p):
@@ -85,6 +87,7 @@ def episodes_diff(curr, prev) -> Column:
     return _episodes_diff(F.col(curr), F.col(prev))
 
 
+@_run_once
 @pandas_udf(_DELTA)
 def _delta(curr: pd.Series, prev: pd.Series, state: pd.Series) -> pd.DataFrame:
     rows = [J.delta_outcome(_none(c), _none(p), _none(s)) for c, p, s in zip(curr, prev, state)]

@@ -39,8 +39,8 @@ def prepare_deltas_frame(state: DataFrame) -> DataFrame:
     # off natively and never reach the parser.
     identical = rows.filter(same_text).select(
         "id", F.lit("identical").alias("outcome"), F.lit(None).cast("string").alias("partial"))
-    d = U.delta("json_payload", "previous_json_payload", "row_state")
-    changed = rows.filter(~same_text).select("id", d["outcome"].alias("outcome"), d["partial"].alias("partial"))
+    found = rows.filter(~same_text).select("id", U.delta("json_payload", "previous_json_payload", "row_state").alias("d"))
+    changed = found.select("id", "d.outcome", "d.partial")
     return identical.unionByName(changed)
 
 

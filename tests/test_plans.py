@@ -47,13 +47,15 @@ def test_native_queries_stay_in_the_jvm(spark, module, name):
     assert not any(p in plan for p in PYTHON)
 
 
-@pytest.mark.parametrize("name", ["isolated run"])
+@pytest.mark.parametrize("name", ["isolated run", "object_diff", "keyed_array_diff", "delta mode"])
 def test_documents_pass_each_python_helper_once(spark, name):
     """A helper that runs again for a filter on its result takes a second set of Python workers."""
     folder = os.path.join(data_root(), "sf0.01")
     staged = read_table(spark, folder, "api_data_staging")
-    frames = {"isolated run": lambda: delivery.pending_frame(staged).filter("ready")}
-    assert _plan(frames[name]()).count("ArrowEvalPython") == 1
+    frames = {"isolated run": lambda: delivery.pending_frame(staged).filter("ready"),
+              "delta mode": lambda: deltas.prepare_deltas_frame(staged).filter("partial IS NOT NULL")}
+    frame = frames[name]() if name in frames else getattr(deltas, name)(spark, folder)
+    assert _plan(frame).count("ArrowEvalPython") == 1
 
 
 def test_window_filters_reach_the_scan(spark):
