@@ -33,10 +33,10 @@ def anonymised_copy(state: DataFrame, secret: str, max_shift_days: int = 180, no
     """
     readable = state.where(U.is_json_object("json_payload"))
     nothing = F.lit(None).cast("string")
-    copy = readable.select(
+    people = readable.select(
         "id", token(F.col("person_id"), secret).alias("person_id"), token(F.col("legacy_id"), secret).alias("legacy_id"),
-        F.col("json_payload").alias("original"),
-        anonymised_text(F.col("json_payload"), F.col("person_id"), secret, max_shift_days).alias("json_payload"))
+        F.col("json_payload").alias("original"))
+    copy = people.withColumn("json_payload", anonymised_text(F.col("original"), F.col("person_id"), secret, max_shift_days))
     return copy.select(
         "id", "person_id", "legacy_id", "json_payload", F.sha2("json_payload", 256).alias("current_hash"),
         F.lit("pending").alias("submission_status"), nothing.alias("api_response"), F.lit("new").alias("row_state"),
