@@ -76,9 +76,9 @@ def scrambled_text(text: Column, person: Column, secret: str, max_shift_days: in
             drawn = F.element_at(F.array(*map(F.lit, codes)), _number(len(codes), secret, person, key, value) + 1)
             out = out.when(key == listed, drawn)
         date = F.when(value.rlike(r"\A\d{4}-\d\d-\d\d\z"), value.try_cast("date"))
-        moved = F.date_add(date, shift)
         # An open end that would leave the calendar stays.
-        out = out.when(~key.endswith("_id") & (moved <= "9999-12-31"), moved.cast("string"))
+        moved = once(F.date_add(date, shift), lambda day: F.when(day <= "9999-12-31", day.cast("string")))
+        out = out.when(~key.endswith("_id"), moved)
         return F.coalesce(also(key, value), out)
 
     return once(shift, lambda days: replace_strings(text, lambda key, value: replaced(key, value, days)))
