@@ -104,7 +104,8 @@ def test_a_documents_shift_is_worked_out_once(spark):
     """Worked out per value, it would hash the person and search the whole text for every date."""
     copy = spark.createDataFrame([("{}", "p")], "t string, p string").select(P.anonymised_text(F.col("t"), F.col("p"), SECRET).alias("t"))
     plan = copy._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("d{3}-") == 1 and plan.count("date_add(") == 1
+    # Dates are moved in two places: for single values and for those in lists.
+    assert plan.count("d{3}-") == 1 and plan.count("date_add(") == 2
 
 
 def _texts(spark, expression, *texts):
